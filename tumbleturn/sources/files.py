@@ -1,0 +1,59 @@
+"""Small control files on whichever file system Spark itself reads and writes."""
+
+from uuid import uuid4
+
+from py4j.java_gateway import JavaObject
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that system takes it."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    system, location = hadoop_path(spark, path)
+    return system.exists(location)
+
+
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The path that sorts last among those matching a glob pattern."""
+    system, location = hadoop_path(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().toString() if matches else None
+
+
+def any_data_file(spark: SparkSession, path: str) -> str | None:
+    """One non-empty file that Spark would read at ``path``, found without listing them all."""
+    system, location = hadoop_path(spark, path)
+    listing = system.listFiles(location, False)
+    while listing.hasNext():
+        status = listing.next()
+        if status.getLen() and not status.getPath().getName().startswith(("_", ".")):
+            return status.getPath().toString()
+    return None
+
+
+def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
+    """The content of a small file, or the first ``limit`` bytes of any file."""
+    system, location = hadoop_path(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
+    finally:
+        stream.close()
+
+
+def create_file(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that readers see whole or not at all; an existing file is never replaced."""
+    system, location = hadoop_path(spark, path)
+    pending = location.suffix(f".{uuid4().hex}.pending")
+    stream = system.create(pending, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(location) or not system.rename(pending, location):
+        raise FileExistsError(f"{path} was written by another job in the meantime")

@@ -1,0 +1,70 @@
+"""Intermediate tables in the cluster's shared checkpoint folder.
+
+A written table survives the loss of any executor, and tells the optimiser its true size.
+"""
+
+import tempfile
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import cache
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tumbleturn.sources.files import hadoop_path
+
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named in ``spark.checkpoint.dir``. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tumbleturn-"))
+    return context.getCheckpointDir()
+
+
+@cache
+def _session_folder(spark: SparkSession) -> str:
+    """Make this session's own folder, which is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/tumbleturn-{uuid4().hex}"
+    system, location = hadoop_path(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """A fresh path that lasts until the enclosing :func:`scratch_scope` or the application ends."""
+    return f"{_scope_folder.get() or _session_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables made inside the block, so that endless jobs do not pile them up."""
+    folder = scratch_folder(spark)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        system, location = hadoop_path(spark, folder)
+        system.delete(location, True)
+
+
+def materialise(
+    rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+) -> DataFrame:
+    """Compute ``rows`` once, now, and return them without their lineage.
+
+    ``reader`` is the session that the result belongs to, by default that of ``rows``.
+    """
+    spark = reader or rows.sparkSession
+    folder = scratch_folder(spark)
+    rows.write.partitionBy(*partition_by).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
