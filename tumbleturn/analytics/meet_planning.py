@@ -8,7 +8,7 @@ from tumbleturn.entities import ENTITIES, LANES_PER_RACE, WORKBOOK
 from tumbleturn.functions.numbers import parsed_integer
 from tumbleturn.operators.dedupe import keep_first
 from tumbleturn.operators.joins import lookup, tiled_join, with_match
-from tumbleturn.operators.ordered import running_totals, with_range_blocks
+from tumbleturn.operators.ordered import running_totals
 from tumbleturn.operators.records import as_table
 from tumbleturn.sources.scratch import materialise
 from tumbleturn.sources.tables import Season, read_table
@@ -26,8 +26,8 @@ def start_lists(nominees: DataFrame, results: DataFrame) -> DataFrame:
     """
     start_list = ["meet_event_id", "division_id"]
     order = [F.asc_nulls_last("entry_time"), "swimmer_id"]
-    seeds = with_range_blocks(materialise(_entry_times(nominees, results)), [*start_list, *order])
-    seeds = running_totals(seeds, start_list, ["block"], order, {"seed": F.lit(1)})
+    entrants = materialise(_entry_times(nominees, results))
+    seeds = running_totals(entrants, start_list, order, {"seed": F.lit(1)})
     place_in_heat = F.expr(f"int((seed - 1) % {LANES_PER_RACE})")
     return seeds.select(
         "meet_event_id",

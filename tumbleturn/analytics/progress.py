@@ -1,7 +1,7 @@
 """How each swimmer's times develop through the season.
 
 A swimmer's swims are ordered by week and then by ``source_row``. The id that all guests share can
-have billions of swims, so no window here spans a whole swimmer (see ``operators.ordered``).
+have billions of swims, which ``operators.ordered`` spreads over many tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,17 +13,14 @@ from tumbleturn.operators.ordered import previous_value, running_totals
 from tumbleturn.sources.scratch import materialise
 from tumbleturn.views.results import timed_swims, v_race_results, valid_swims
 
-# No two swims share a source row, so a block never holds more swims than this.
-BLOCK_ROWS = 2**18
-
 _SWIMMER = ("swimmer_id",)
-_BLOCKS = ("week", "block")
+_SEASON_ORDER = ("week", "source_row")
 
 
 def improvements(results: DataFrame, stroke: str = "freestyle") -> DataFrame:
     """Each swim but a swimmer's first, with the seconds gained on the swim before it."""
-    swims = _in_blocks(_swims_in(results, stroke), "division_label")
-    paired = previous_value(swims, _SWIMMER, _BLOCKS, "source_row", "time_seconds", "previous")
+    swims = _stored(_swims_in(results, stroke), "division_label")
+    paired = previous_value(swims, _SWIMMER, _SEASON_ORDER, "time_seconds", "previous")
     gain = rounded_ratio(milliseconds("previous") - milliseconds("time_seconds"), F.lit(1000))
     return paired.where("previous IS NOT NULL").select(
         "source_row",
@@ -47,7 +44,7 @@ def largest_improvements(
 
 def running_averages(results: DataFrame, stroke: str = "freestyle") -> DataFrame:
     """Each swim with the swimmer's number of swims and mean time up to and including it."""
-    return _with_running_mean(_in_blocks(_swims_in(results, stroke)), "running_avg_seconds")
+    return _with_running_mean(_stored(_swims_in(results, stroke)), "running_avg_seconds")
 
 
 def swimmer_history(results: DataFrame, name: str | None, stroke: str = "freestyle") -> DataFrame:
@@ -58,11 +55,11 @@ def swimmer_history(results: DataFrame, name: str | None, stroke: str = "freesty
     """
     swims = _swims_in(results, stroke)
     if name is None:
-        swims = _in_blocks(swims)
+        swims = _stored(swims)
         busiest = swims.groupBy("swimmer_name").count().orderBy(F.desc("count"), "swimmer_name")
         swims = swims.where(F.col("swimmer_name") == busiest.limit(1).drop("count").scalar())
     else:
-        swims = _in_blocks(swims.where(F.col("swimmer_name") == name))
+        swims = _stored(swims.where(F.col("swimmer_name") == name))
     through_week = F.sum("count").over(Window.partitionBy("swimmer_id").orderBy("week"))
     weeks = swims.groupBy("swimmer_id", "week").count()
     weeks = weeks.select("swimmer_id", "week", through_week.alias("races_so_far"))
@@ -135,15 +132,14 @@ def _swims_in(results: DataFrame, stroke: str) -> DataFrame:
     return timed_swims(results).where(F.col("stroke_type") == stroke)
 
 
-def _in_blocks(swims: DataFrame, *extra_columns: str) -> DataFrame:
+def _stored(swims: DataFrame, *extra_columns: str) -> DataFrame:
     columns = ["source_row", "swimmer_id", "swimmer_name", "week", "time_seconds", *extra_columns]
-    block = F.expr(f"source_row div {BLOCK_ROWS}")
-    return materialise(swims.select(columns)).withColumn("block", block)
+    return materialise(swims.select(columns))
 
 
 def _with_running_mean(swims: DataFrame, name: str) -> DataFrame:
     amounts = {"races_so_far": F.lit(1), "total_ms": milliseconds("time_seconds")}
-    return running_totals(swims, _SWIMMER, _BLOCKS, ["source_row"], amounts).select(
+    return running_totals(swims, _SWIMMER, _SEASON_ORDER, amounts).select(
         "source_row",
         "swimmer_id",
         "swimmer_name",

@@ -45,24 +45,20 @@ def clean_nominations(nominations: DataFrame) -> DataFrame:
 
 def clean_lanes(lanes: DataFrame) -> DataFrame:
     """Lane rows without copies. A swimmer's later lanes in a race are blanked and ``nulled``."""
-    marked = _mark_repeated_lanes(lanes.dropDuplicates(["source_row"]), lanes)
+    marked = _mark_repeated_lanes(lanes)
     nulled = F.col("repeat_of").isNotNull()
     blanked = {name: F.when(~nulled, F.col(name)) for name in BLANKED_FIELDS}
-    return marked.withColumns({**blanked, "nulled": nulled}).drop("repeat_of")
+    return marked.withColumns({**blanked, "nulled": nulled}).drop("repeat_of", "copied")
 
 
 def audit_trail(lanes: DataFrame, nominations: DataFrame) -> DataFrame:
     """One row per source row and ``fix`` that cleaning makes to it."""
-    lane_rows = lanes.groupBy("source_row", *LANE_KEY).agg(F.count("*").alias("copies"))
-    lane_rows = _mark_repeated_lanes(lane_rows, lanes).withColumn("raw_id", F.col("swimmer_id"))
+    as_typed = {"raw_id": F.col("swimmer_id")}
+    lane_rows = _mark_repeated_lanes(lanes.select("source_row", *LANE_KEY).withColumns(as_typed))
+    sign_ups = nominations.select("source_row", *NOMINATION_KEY).withColumns(as_typed)
+    sign_ups = mark_repeats(with_normalised_ids(sign_ups), NOMINATION_KEY, "source_row")
 
-    sign_ups = nominations.groupBy("source_row", *NOMINATION_KEY).agg(F.count("*").alias("copies"))
-    sign_ups = with_normalised_ids(sign_ups.withColumn("raw_id", F.col("swimmer_id")))
-    sign_ups = mark_repeats(
-        sign_ups, NOMINATION_KEY, "source_row", among=with_normalised_ids(nominations)
-    )
-
-    copies_removed = _fix("copies_removed", "copies > 1")
+    copies_removed = _fix("copies_removed", "copied")
     swimmer_nulled = _fix("swimmer_nulled", "repeat_of IS NOT NULL", kept_row="repeat_of")
     id_normalised = _fix("id_normalised", "swimmer_id <> raw_id")
     dropped = _fix("nomination_dropped", "repeat_of IS NOT NULL", kept_row="repeat_of")
@@ -123,8 +119,8 @@ def with_reading(cells: DataFrame, reading: Column) -> DataFrame:
     return cells.withColumn("_reading", reading).withColumns(columns).drop("_reading")
 
 
-def _mark_repeated_lanes(rows: DataFrame, lanes: DataFrame) -> DataFrame:
-    return mark_repeats(rows, LANE_KEY, "source_row", among=lanes.where("swimmer_id IS NOT NULL"))
+def _mark_repeated_lanes(lanes: DataFrame) -> DataFrame:
+    return mark_repeats(lanes, LANE_KEY, "source_row", only=F.isnotnull("swimmer_id"))
 
 
 def _fix(name: str, applies: str, kept_row: str = "bigint(NULL)") -> Column:

@@ -21,14 +21,16 @@ from tumbleturn.sources.tables import read_table
 
 RECORD_ID = (*WORKBOOK, "entity", "source_row")
 
-# The standard text for each kind of field, or null if the cell is unreadable and stays as it is.
-_STANDARD_TEXT: dict[Kind, Callable[[Column], Column]] = {
+# How a filled cell of each kind is cleaned. One that cannot be read stays as it is.
+_CLEANERS: dict[Kind, Callable[[Column], Column]] = {
     Kind.TEXT: lambda cell: cell,
-    Kind.FLOAT: lambda cell: F.when(parsed_number(cell).isNotNull(), trimmed(cell)),
-    Kind.INTEGER: lambda cell: parsed_integer(cell).cast("string"),
-    Kind.DATE: iso_date,
-    Kind.TIME: clock_time,
-    Kind.TYPED_ID: normalised_id,
+    Kind.FLOAT: lambda cell: (
+        F.when((trimmed(cell) == cell) | parsed_number(cell).isNull(), cell).otherwise(trimmed(cell))
+    ),
+    Kind.INTEGER: lambda cell: F.coalesce(parsed_integer(cell).cast("string"), cell),
+    Kind.DATE: lambda cell: F.coalesce(iso_date(cell), cell),
+    Kind.TIME: lambda cell: F.coalesce(clock_time(cell), cell),
+    Kind.TYPED_ID: lambda cell: empty_to_null(normalised_id(cell)),
 }
 
 # The entities whose repeats are fixed silently, with the fields that make a record a repeat.
@@ -39,11 +41,8 @@ def classify_rows(sheet_rows: DataFrame, entities: Sequence[Entity] = ALL_ENTITI
     """The rows of the entities' sheets with their ``entity`` and ``role``: header, filler, record."""
     layouts = literal_table(
         sheet_rows.sparkSession,
-        [
-            (entity.sheet, entity.name, entity.first_row, [field.kind for field in entity.fields])
-            for entity in entities
-        ],
-        "sheet string, entity string, first_row int, kinds array<string>",
+        [(entity.sheet, entity.name, entity.first_row, len(entity.fields)) for entity in entities],
+        "sheet string, entity string, first_row int, width int",
     )
     role = F.expr(
         """CASE WHEN source_row < first_row THEN 'header'
@@ -104,12 +103,12 @@ def marked_records(sheet_rows: DataFrame, entities: Sequence[Entity] = ALL_ENTIT
     ``dropped`` marks a nomination that repeats a swimmer in an event and is to be left out.
     """
     records = classify_rows(sheet_rows, entities).where("role = 'record'")
-    fields = F.transform("kinds", lambda kind, position: _clean(kind, F.get("cells", position)))
-    records = records.select(*RECORD_ID, fields.alias("fields"), *_repeat_key())
+    field_cells = F.slice("cells", 1, "width").alias("cells")
+    records = records.select(*RECORD_ID, field_cells, *_repeat_key())
     if any(entity.name in _REPEAT_KEYS for entity in entities):
-        may_repeat = records.where("entity = 'nominations' OR swimmer IS NOT NULL")
+        may_repeat = F.expr("entity = 'nominations' OR swimmer IS NOT NULL")
         key = [*WORKBOOK, "entity", "occasion", "swimmer"]
-        records = mark_repeats(records, key, "source_row", among=may_repeat)
+        records = mark_repeats(records, key, "source_row", only=may_repeat, gauge=sheet_rows)
         repeated = F.col("repeat_of").isNotNull()
     else:
         repeated = F.lit(False)
@@ -117,7 +116,7 @@ def marked_records(sheet_rows: DataFrame, entities: Sequence[Entity] = ALL_ENTIT
     nulled = repeated & (F.col("entity") == "race_lanes")
     lost = [ENTITIES["race_lanes"].position(name) for name in BLANKED_FIELDS]
     blanked = F.transform("fields", lambda value, position: F.when(~position.isin(lost), value))
-    return records.select(
+    return _with_clean_fields(records).select(
         *RECORD_ID,
         F.when(nulled, blanked).otherwise(F.col("fields")).alias("fields"),
         nulled.alias("nulled"),
@@ -178,24 +177,33 @@ def _cell(entity: Entity, field_name: str) -> Column:
     return F.get("cells", entity.position(field_name))
 
 
-def _clean(kind: Column | Kind, cell: Column) -> Column:
-    """A cell's cleaned text; its kind may be known beforehand or vary from row to row."""
-    if isinstance(kind, Kind):
-        readings = [_STANDARD_TEXT[kind](cell)]
-    else:
-        readings = [F.when(kind == each, read(cell)) for each, read in _STANDARD_TEXT.items()]
-    return empty_to_null(F.coalesce(*readings, cell))
+def _with_clean_fields(records: DataFrame) -> DataFrame:
+    def clean(kind: Column, position: Column) -> Column:
+        cell = F.get("cells", position)
+        cleaned = F.when(cell == "", None)
+        for known_kind, cleaner in _CLEANERS.items():
+            cleaned = cleaned.when(kind == known_kind, cleaner(cell))
+        return cleaned
+
+    recipes = literal_table(
+        records.sparkSession,
+        [(entity.name, [field.kind for field in entity.fields]) for entity in ALL_ENTITIES],
+        "entity string, kinds array<string>",
+    )
+    fields = F.transform("kinds", clean)
+    return records.join(F.broadcast(recipes), "entity").withColumn("fields", fields)
 
 
 def _repeat_key() -> list[Column]:
     """The race or event, as ``occasion``, and the ``swimmer`` of a lane or nomination.
 
-    They are cleaned apart from the other fields, so finding repeats need not clean those too.
+    They are cleaned ahead of the other fields, so finding repeats need not clean those too.
     """
     parts: dict[str, list[Column]] = {"occasion": [], "swimmer": []}
     for name, key in _REPEAT_KEYS.items():
         entity = ENTITIES[name]
         for choices, field_name in zip(parts.values(), key, strict=True):
-            kind = entity.fields[entity.position(field_name)].kind
-            choices.append(F.when(F.col("entity") == name, _clean(kind, _cell(entity, field_name))))
+            cell = _cell(entity, field_name)
+            cleaner = _CLEANERS[entity.fields[entity.position(field_name)].kind]
+            choices.append(F.when((F.col("entity") == name) & (cell != ""), cleaner(cell)))
     return [F.coalesce(*choices).alias(part) for part, choices in parts.items()]

@@ -3,21 +3,18 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tumbleturn.functions.text import trimmed
+from tumbleturn.functions.text import as_column, trimmed
 
 # A sign, digits with at most one decimal point, and an exponent. A cast would also take "NaN".
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _MAGNITUDE_LIMIT = 2**31
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
-
-
 def parsed_number(text: Column | str) -> Column:
     """The number in a cell as a double; null if the cell is blank, junk or beyond 32 bits."""
-    number = F.regexp_substr(trimmed(text), F.lit(_NUMBER)).cast("double")
-    return F.when(F.abs(number) < _MAGNITUDE_LIMIT, number)
+    value = trimmed(text)
+    number = value.try_cast("double")
+    return F.when(value.rlike(_NUMBER) & (F.abs(number) < _MAGNITUDE_LIMIT), number)
 
 
 def parsed_integer(text: Column | str) -> Column:
@@ -27,7 +24,7 @@ def parsed_integer(text: Column | str) -> Column:
 
 def milliseconds(seconds: Column | str) -> Column:
     """Seconds as whole milliseconds, whose sums do not depend on the order of adding."""
-    return F.round(_column(seconds) * 1000).cast("long")
+    return F.round(as_column(seconds) * 1000).cast("long")
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
@@ -36,8 +33,8 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     The rounding is done on integers, because a double cannot tell 32.495 from its neighbours.
     The result is null if the denominator is 0.
     """
-    top = _column(numerator).cast("long")
-    bottom = F.nullifzero(_column(denominator).cast("long"))
+    top = as_column(numerator).cast("long")
+    bottom = F.nullifzero(as_column(denominator).cast("long"))
     scale = 10**places
     half = F.when(top < 0, -bottom).otherwise(bottom)
     whole = F.call_function("div", top, bottom)
@@ -47,4 +44,4 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
 
 def percentage(part: Column | str, whole: Column | str, places: int = 2) -> Column:
     """One count as a percentage of another, rounded as in :func:`rounded_ratio`."""
-    return rounded_ratio(_column(part) * 100, whole, places)
+    return rounded_ratio(as_column(part) * 100, whole, places)

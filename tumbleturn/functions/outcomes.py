@@ -10,7 +10,7 @@ FAILURES = ("DNF", "DSQ")
 
 
 def _outcome_in(outcomes: tuple[str, ...]) -> Column:
-    return F.col("position_result").isin(*outcomes).eqNullSafe(True)
+    return F.expr(f"position_result IN ({', '.join(map(repr, outcomes))})").eqNullSafe(True)
 
 
 def is_win() -> Column:

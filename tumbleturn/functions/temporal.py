@@ -9,7 +9,7 @@ from tumbleturn.functions.text import trimmed
 _DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _AFTER_HOUR = r":[0-5][0-9](?::[0-5][0-9])?"
-_DAY_OF_DATE = rf"\A{_DAY}(?=(?:[ T]{_CLOCK})?\z)"
+_DATE = rf"\A{_DAY}(?:[ T]{_CLOCK})?\z"
 _TIME_24_HOUR = rf"\A(?:[01]?[0-9]|2[0-3]){_AFTER_HOUR}\z"
 _TIME_12_HOUR = rf"\A(?:0?[1-9]|1[0-2]){_AFTER_HOUR} [AaPp][Mm]\z"
 _TIME_WITH_DAY = rf"\A{_DAY} {_CLOCK}\z"
@@ -17,7 +17,8 @@ _TIME_WITH_DAY = rf"\A{_DAY} {_CLOCK}\z"
 
 def parsed_date(text: Column | str) -> Column:
     """The date in ``yyyy-MM-dd``, alone or with a time of day; null for anything else."""
-    return F.regexp_substr(trimmed(text), F.lit(_DAY_OF_DATE)).try_cast("date")
+    value = trimmed(text)
+    return F.when(value.rlike(_DATE), value.try_cast("date"))
 
 
 def iso_date(text: Column | str) -> Column:

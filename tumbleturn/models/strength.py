@@ -21,9 +21,11 @@ def strengths(records: DataFrame, iterations: int = 20) -> DataFrame:
            AS (swimmer_id, wins)""",
     )
     # Every iteration joins twice, which numbers do much faster than text. Storing fixes them.
+    # Keeping swimmers and pairs in id order lets each task sum up most of its pairs by itself.
     swimmers = materialise(
         sides.groupBy("swimmer_id")
         .agg(F.sum("meetings").alias("duels"), F.sum("wins").alias("wins"))
+        .orderBy("swimmer_id")
         .withColumn("node", F.monotonically_increasing_id())
     )
     numbers = swimmers.select("swimmer_id", "node")
@@ -31,6 +33,7 @@ def strengths(records: DataFrame, iterations: int = 20) -> DataFrame:
         records.join(numbers.toDF("swimmer_a", "a"), "swimmer_a")
         .join(numbers.toDF("swimmer_b", "b"), "swimmer_b")
         .select("a", "b", "meetings")
+        .orderBy("a")
     )
 
     ratings = swimmers.selectExpr("node", "wins", "1D AS strength")

@@ -1,7 +1,6 @@
 """Predicting swim times."""
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,16 +30,18 @@ def forecast_times(results: DataFrame) -> Forecast:
     columns = ["source_row", "swimmer_id", *_GROUP, "week", "time_seconds"]
     swims = hold_out_latest_week(valid_swims(results).select(columns))
     past, coming = swims.where("NOT held_out"), swims.where("held_out")
-    standards = materialise(past.rollup(*_GROUP).agg(_median("time_seconds").alias("standard")))
-    form = materialise(_form(_with_standard(past, standards, _GROUP, "standard")))
+    medians = materialise(past.groupBy(*_GROUP).agg(_median("time_seconds").alias("baseline")))
+    form = materialise(_form(lookup(past, medians, _GROUP)))
     abilities = form.groupBy("swimmer_id").agg(
         (F.sum("deviation") / (F.sum("swims") + _ABILITY_PRIOR)).alias("ability")
     )
     weekly_drift = form.selectExpr("try_divide(sum(joint_spread), sum(week_spread))").scalar()
-    league_standard = standards.where("event_type_id IS NULL").select("standard").scalar()
+    # For an age group or a whole event type that was not swum before.
+    event_standards = medians.groupBy("event_type_id").agg(F.avg("baseline").alias("event_standard"))
+    league_standard = medians.agg(F.avg("baseline")).scalar()
 
-    coming = _with_standard(coming, standards, _GROUP, "baseline")
-    coming = _with_standard(coming, standards, _GROUP[:1], "event_standard")
+    coming = lookup(coming, medians, _GROUP, "left")
+    coming = lookup(coming, event_standards, ["event_type_id"], "left")
     coming = lookup(coming, form, ["swimmer_id", "event_type_id"], "left")
     coming = lookup(coming, abilities, ["swimmer_id"], "left")
     talent = F.expr("deviation - swims * ability") / (F.col("swims") + _TALENT_PRIOR)
@@ -69,19 +70,10 @@ def _median(value: Column | str) -> Column:
     return F.percentile_approx(value, 0.5, accuracy=1000)
 
 
-def _with_standard(
-    swims: DataFrame, standards: DataFrame, keys: Sequence[str], name: str
-) -> DataFrame:
-    """Add the median from the level of the roll-up that is grouped by exactly ``keys``."""
-    level = " AND ".join(f"{key} IS {'NOT NULL' if key in keys else 'NULL'}" for key in _GROUP)
-    medians = standards.where(level).select(*keys, F.col("standard").alias(name))
-    return lookup(swims, medians, keys, "left")
-
-
 def _form(swims: DataFrame) -> DataFrame:
-    """Per swimmer and event type: how their log times lay to the standard, and moved by week."""
+    """Per swimmer and event type: how their log times lay to the median, and moved by week."""
     return (
-        swims.withColumn("deviation", F.expr("ln(time_seconds) - ln(standard)"))
+        swims.withColumn("deviation", F.expr("ln(time_seconds) - ln(baseline)"))
         .where(F.abs("deviation") < _MAX_LOG_DEVIATION)
         .groupBy("swimmer_id", "event_type_id")
         .agg(

@@ -99,17 +99,6 @@ def shared_keys(
     )
 
 
-def records_sharing_keys(
-    records: DataFrame, entities: Sequence[Entity], scope: Sequence[str] = ()
-) -> DataFrame:
-    """Like :func:`shared_keys`, but with one row for every record that holds such a key."""
-    keyed, parts = _key_parts(records, entities, KEY_RULES)
-    key = [*scope, "entity", "rule_name", *parts]
-    shared = keyed.groupBy(*key).count().where("count > 1")
-    holders = with_match(keyed, shared, key)
-    return holders.withColumn("key_value", F.concat_ws("|", *parts)).drop(*parts)
-
-
 def broken_references(
     records: DataFrame, entities: Sequence[Entity], scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -131,6 +120,7 @@ def broken_references(
         records.where(F.col("entity").isin(parents))
         .selectExpr(*scope, "entity AS parent", "fields[0] AS bad_value")
         .distinct()
+        .hint("shuffle_hash")
     )
     dangling = without_match(references, parent_keys, [*scope, "parent", "bad_value"])
     return dangling.withColumn("rule", F.lit(Rule.FOREIGN_KEY))

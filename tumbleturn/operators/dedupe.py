@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tumbleturn.operators import skew
 from tumbleturn.operators.joins import lookup
 
 
@@ -19,15 +20,34 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 
 def mark_repeats(
-    rows: DataFrame, keys: Sequence[str], order: str, among: DataFrame | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    only: Column | None = None,
+    gauge: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``repeat_of``: the lowest ``order`` of the row's key, or null if that is its own.
 
-    Only keys that repeat within ``among``, by default all rows, are marked. They are found by an
-    aggregate and joined back, because a window would gather every row of a key in one task.
+    Rows that agree in key and ``order`` are copies; one of them stays, and is flagged ``copied``.
+    Keys that fail the condition ``only`` are never marked as repeats.
+
+    If the first key column is spread evenly, in ``gauge`` or else in the rows themselves, one
+    window does all the work. Otherwise the repeated keys are found by an aggregate and joined
+    back, so that no key gathers in one task.
     """
-    candidates = rows if among is None else among
-    spans = candidates.groupBy(*keys).agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
-    repeated = spans.where("_first < _last").drop("_last")
-    marked = lookup(rows, repeated, keys, "left")
+    applies = F.lit(True) if only is None else only
+    if skew.is_lopsided(rows if gauge is None else gauge, keys[:1]):
+        first, last = F.min(order).alias("_first"), F.max(order).alias("_last")
+        repeated = rows.where(applies).groupBy(*keys).agg(first, last).where("_first < _last")
+        distinct = rows.groupBy(rows.columns).agg((F.count("*") > 1).alias("copied"))
+        marked = lookup(distinct, repeated.drop("_last"), keys, "left")
+    else:
+        in_order = Window.partitionBy(*keys).orderBy(order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        neighbours = {
+            "_first": F.when(applies, F.min(order).over(so_far)),
+            "_is_copy": F.lag(order).over(in_order).eqNullSafe(F.col(order)),
+            "copied": F.lead(order).over(in_order).eqNullSafe(F.col(order)),
+        }
+        marked = rows.withColumns(neighbours).where("NOT _is_copy").drop("_is_copy")
     return marked.withColumn("repeat_of", F.nullif("_first", order)).drop("_first")

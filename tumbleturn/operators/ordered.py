@@ -1,77 +1,90 @@
 """Running totals and previous values over groups that may be too large for one task.
 
-A window puts a whole group into one task. These operators cut each group into blocks, run the
-window inside each block, and carry one summary row per block forward to the later blocks.
-
-In all of them, a group's rows are ordered by the ``blocks`` columns and then by ``order``, and the
-input is read twice.
+A window puts a whole group into one task. Where that would be lopsided, these operators cut the
+rows into even blocks, run the window inside each block, and carry one summary row per block
+forward to the later ones. They read their input more than once, so it should be stored.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tumbleturn.operators import skew
 from tumbleturn.operators.joins import lookup
 from tumbleturn.sources.scratch import materialise
 
-
-def with_range_blocks(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Add ``block``, which rises with ``order`` and cuts the rows into even shares.
-
-    This is for orders without natural blocks. Spark samples the boundaries, so the result is
-    stored: every reader and every retried task must see the same ones.
-    """
-    return materialise(rows.repartitionByRange(*order).withColumn("block", F.spark_partition_id()))
+# The column that holds a row's block. Within a group it must rise with the order of the rows.
+BLOCK = "_block"
 
 
 def running_totals(
     rows: DataFrame,
     keys: Sequence[str],
-    blocks: Sequence[str],
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
 ) -> DataFrame:
     """Add, under each name in ``amounts``, its sum over the group up to and including the row."""
-    carried = {name: f"_before_{name}" for name in amounts}
-    earlier_blocks = (
-        Window.partitionBy(*keys).orderBy(*blocks).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carries = (
-        rows.groupBy(*keys, *blocks)
-        .agg(*(F.sum(amounts[name]).alias(carry) for name, carry in carried.items()))
-        .withColumns({carry: F.sum(carry).over(earlier_blocks) for carry in carried.values()})
-    )
-    block_so_far = (
-        Window.partitionBy(*keys, *blocks)
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    inside = rows.withColumns({name: F.sum(amounts[name]).over(block_so_far) for name in amounts})
-    totals = {name: F.zeroifnull(name) + F.zeroifnull(carry) for name, carry in carried.items()}
-    return lookup(inside, carries, [*keys, *blocks]).withColumns(totals).drop(*carried.values())
+    if skew.is_lopsided(rows, keys):
+        return running_totals_by_block(_in_blocks(rows, keys, order), keys, order, amounts)
+    return rows.withColumns(_sums(amounts, _up_to(0, keys, order)))
 
 
-def previous_value(
+def running_totals_by_block(
     rows: DataFrame,
     keys: Sequence[str],
-    blocks: Sequence[str],
-    order: str,
-    value: str,
-    name: str,
+    order: Sequence[Column | str],
+    amounts: Mapping[str, Column],
+) -> DataFrame:
+    """The result of :func:`running_totals` for rows that come with their own ``BLOCK``."""
+    carried = {name: f"_before_{name}" for name in amounts}
+    before = _sums({carry: F.col(carry) for carry in carried.values()}, _up_to(-1, keys, [BLOCK]))
+    block_totals = [F.sum(amounts[name]).alias(carry) for name, carry in carried.items()]
+    carries = _carries(rows, keys, block_totals, before)
+    inside = rows.withColumns(_sums(amounts, _up_to(0, [*keys, BLOCK], order)))
+    totals = {name: F.col(name) + F.zeroifnull(carry) for name, carry in carried.items()}
+    joined = lookup(inside, carries, [*keys, BLOCK], "left")
+    return joined.withColumns(totals).drop(BLOCK, "_continues", *carried.values())
+
+
+def previous_value(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
 ) -> DataFrame:
     """Add ``name``: the ``value`` of the row before in the group, null for the group's first."""
-    carries = (
-        rows.groupBy(*keys, *blocks)
-        .agg(F.max_by(value, order).alias("_carried"))
-        .withColumn("_carried", F.lag("_carried").over(Window.partitionBy(*keys).orderBy(*blocks)))
-    )
-    block = Window.partitionBy(*keys, *blocks).orderBy(order)
-    inside = rows.withColumns(
-        {name: F.lag(value).over(block), "_opens_block": F.row_number().over(block) == 1}
-    )
+    if not skew.is_lopsided(rows, keys):
+        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+
+    rows = _in_blocks(rows, keys, order)
+    last_in_block = F.max_by(value, F.struct(*order)).alias("_carried")
+    from_block_before = F.lag("_carried").over(Window.partitionBy(*keys).orderBy(BLOCK))
+    carries = _carries(rows, keys, [last_in_block], {"_carried": from_block_before})
+    block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
+    inside = rows.withColumns({name: F.lag(value).over(block), "_nth": F.row_number().over(block)})
     return (
-        lookup(inside, carries, [*keys, *blocks])
-        .withColumn(name, F.when(F.col("_opens_block"), F.col("_carried")).otherwise(F.col(name)))
-        .drop("_carried", "_opens_block")
+        lookup(inside, carries, [*keys, BLOCK], "left")
+        .withColumn(name, F.when(F.col("_nth") == 1, F.col("_carried")).otherwise(F.col(name)))
+        .drop(BLOCK, "_continues", "_carried", "_nth")
     )
+
+
+def _up_to(offset: int, keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, offset)
+
+
+def _sums(amounts: Mapping[str, Column], frame: WindowSpec) -> dict[str, Column]:
+    return {name: F.zeroifnull(F.sum(amount).over(frame)) for name, amount in amounts.items()}
+
+
+def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Spark draws the boundaries anew for every plan, so the blocks are stored to pin them."""
+    ranges = rows.repartitionByRange(*keys, *order)
+    return materialise(ranges.withColumn(BLOCK, F.spark_partition_id()))
+
+
+def _carries(
+    rows: DataFrame, keys: Sequence[str], summaries: Sequence[Column], before: Mapping[str, Column]
+) -> DataFrame:
+    """What each block but a group's first takes over from the ``summaries`` of those before it."""
+    continues = F.row_number().over(Window.partitionBy(*keys).orderBy(BLOCK)) > 1
+    blocks = rows.groupBy(*keys, BLOCK).agg(*summaries)
+    return blocks.withColumns({**before, "_continues": continues}).where("_continues")

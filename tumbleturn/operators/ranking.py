@@ -1,6 +1,6 @@
 """Exact ranks and medians in groups of any size.
 
-Rows are first reduced to their distinct scores, so only those are ever sorted per group.
+A large group is first reduced to its distinct scores, so only those are ever sorted together.
 """
 
 from collections.abc import Sequence
@@ -8,8 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tumbleturn.operators import skew
 from tumbleturn.operators.joins import lookup
-from tumbleturn.operators.ordered import running_totals
+from tumbleturn.operators.ordered import BLOCK, running_totals_by_block
 
 # Distinct values are counted up in blocks of a tenth of a unit, such as a tenth of a second.
 _BLOCKS_PER_UNIT = 10
@@ -26,11 +27,13 @@ def with_dense_rank(
     """Add ``name``: the rank within the group by ``scores``, highest first and without gaps.
 
     This suits tallies such as points and wins, which take few different values however many rows
-    a group has. The input is read twice.
+    a group has. The input is read more than once, so it should be stored.
     """
+    rank = _dense_rank(keys, scores).cast("long")
+    if not skew.is_lopsided(rows, keys):
+        return rows.withColumn(name, rank)
     levels = rows.select(*keys, *scores).distinct()
-    ranked = levels.withColumn(name, _dense_rank(keys, scores).cast("long"))
-    return lookup(rows, ranked, [*keys, *scores])
+    return lookup(rows, levels.withColumn(name, rank), [*keys, *scores])
 
 
 def top_ranks(
@@ -53,9 +56,9 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     counted = (
         rows.groupBy(*keys, value)
         .agg(F.count("*").alias("_ties"))
-        .withColumn("_block", F.rint(F.col(value) * _BLOCKS_PER_UNIT))
+        .withColumn(BLOCK, F.rint(F.col(value) * _BLOCKS_PER_UNIT))
     )
-    placed = running_totals(counted, keys, ["_block"], [value], {"last_position": F.col("_ties")})
+    placed = running_totals_by_block(counted, keys, [value], {"last_position": F.col("_ties")})
     first_position = F.expr("last_position - _ties + 1").alias("first_position")
     return placed.select(*keys, value, first_position, "last_position")
 

@@ -1,0 +1,30 @@
+"""Measuring whether a shuffle would overload one task.
+
+A window or a shared shuffle is the cheapest plan for evenly spread keys, and the worst for a hot
+one. Operators that have both kinds of plan ask here which to use. Their results are the same.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A partition is overloaded if it has this many times the mean rows, and is not tiny anyway.
+_OVERLOAD_FACTOR = 4
+_HARMLESS_ROWS = 2000
+
+# Fewer partitions than this would hide a key with a tenth of the rows.
+_MIN_PARTITIONS = 64
+
+
+def is_lopsided(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether hashing ``rows`` by ``keys`` gives some partition far more than its share.
+
+    This runs a job that reads only the key columns and shuffles only counts, so ``rows`` should
+    be a scan or a stored table.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(configured, _MIN_PARTITIONS)
+    sizes = rows.groupBy(F.pmod(F.hash(*keys), partitions)).count()
+    largest, total = sizes.selectExpr("max(count)", "sum(count)").first()
+    return bool(total) and largest > max(_OVERLOAD_FACTOR * total / partitions, _HARMLESS_ROWS)

@@ -8,6 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tumbleturn.cleaning.sheets import kept_records, marked_records
 from tumbleturn.entities import ALL_ENTITIES, ENTITIES, WORKBOOK, Entity
@@ -33,6 +34,7 @@ class Extract:
     def __init__(self, spark: SparkSession, csv_dir: str) -> None:
         release = current_release(spark, csv_dir)
         self._spark = spark
+        self._tables: dict[str, DataFrame] = {}
         self._folders = {
             name: release.folders(name)[0] if release.number else f"{csv_dir}/{name}"
             for name in (INVENTORY, *ENTITIES)
@@ -45,9 +47,13 @@ class Extract:
 
     def table(self, entity: Entity) -> DataFrame:
         """An entity's records. Fields are read as text, so that junk is reported, not fatal."""
-        columns = [f"{name} bigint" for name in ORIGIN]
-        columns += [f"{name} string" for name in entity.field_names]
-        return read_csv(self._spark, [self._folders[entity.name]], ", ".join(columns))
+        if entity.name not in self._tables:
+            schema = StructType(
+                [StructField(name, LongType()) for name in ORIGIN]
+                + [StructField(name, StringType()) for name in entity.field_names]
+            )
+            self._tables[entity.name] = read_csv(self._spark, [self._folders[entity.name]], schema)
+        return self._tables[entity.name]
 
     def records(self) -> DataFrame:
         """The records of all entities in one table."""

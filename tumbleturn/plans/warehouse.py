@@ -80,7 +80,7 @@ class Warehouse:
                 rows = rows.drop("source_row")
             return rows if club_id is None else rows.drop(*WORKBOOK)
 
-        return Season(open_table, WORKBOOK if club_id is None else ())
+        return Season(open_table, WORKBOOK if club_id is None else (), checked=True)
 
     def register_views(self) -> dict[str, DataFrame]:
         """Offer the six views, which begin with club and revision, to this session's SQL."""
@@ -224,5 +224,5 @@ def _require_sound_references(warehouse: Warehouse) -> None:
         as_records(warehouse.table(entity.name), entity, ORIGIN) for entity in ALL_ENTITIES
     )
     broken = broken_references(records, ALL_ENTITIES, WORKBOOK)
-    if examples := broken.take(5):
-        raise BrokenReferenceError(f"{broken.count()} broken references, such as {examples}")
+    if count := broken.count():
+        raise BrokenReferenceError(f"{count} broken references, such as {broken.take(5)}")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tumbleturn.functions.outcomes import PLACES, place_number
 from tumbleturn.operators.joins import lookup
-from tumbleturn.operators.ordered import running_totals, with_range_blocks
+from tumbleturn.operators.ordered import running_totals
 from tumbleturn.operators.ranking import lower_medians
 from tumbleturn.sources.scratch import materialise
 from tumbleturn.views.results import timed_swims, v_race_results
@@ -45,15 +45,14 @@ def contradicted_places(results: DataFrame) -> DataFrame:
         F.array([F.min(F.when(place > p, time)) for p in _LEADING_PLACES]).alias("best_behind"),
         F.array([F.max(F.when(place == p, time)) for p in _LEADING_PLACES]).alias("worst_at"),
     )
-    disputed = races.where(
-        F.array_contains(F.zip_with("best_behind", "worst_at", lambda a, b: a < b), True)
-    )
+    overtaken = F.zip_with("best_behind", "worst_at", lambda best, worst: best < worst)
+    disputed = materialise(races.where(F.array_contains(overtaken, True)).drop("worst_at"))
 
     # Equal times are ordered by place, so the earlier rows with a higher place are all faster.
     order = ["time_seconds", "place", "source_row"]
-    suspects = with_range_blocks(lookup(swims, disputed, ["race_id"]), ["race_id", *order])
+    suspects = materialise(lookup(swims, disputed, ["race_id"]))
     behind = {f"behind_{p}": (place > p).cast("int") for p in _LEADING_PLACES}
-    counted = running_totals(suspects, ["race_id"], ["block"], order, behind)
+    counted = running_totals(suspects, ["race_id"], order, behind)
     return counted.select(
         *columns,
         _for_own_place(F.array(*behind)).alias("faster_behind"),

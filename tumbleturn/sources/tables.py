@@ -59,12 +59,19 @@ class Season:
 
     A table is opened once, on first use, so everything built on one ``Season`` sees the same
     files. ``scope`` names the columns within which ids are unique: none for the league's own
-    tables, and club and revision for tables loaded from workbooks.
+    tables, and club and revision for tables loaded from workbooks. ``checked`` says that the
+    tables have passed all rules, so that no swimmer is in a race twice.
     """
 
-    def __init__(self, open_table: Callable[[str], DataFrame], scope: Sequence[str] = ()) -> None:
+    def __init__(
+        self,
+        open_table: Callable[[str], DataFrame],
+        scope: Sequence[str] = (),
+        checked: bool = False,
+    ) -> None:
         self._open_table = cache(open_table)
         self.scope = tuple(scope)
+        self.checked = checked
 
     @classmethod
     def from_folder(cls, spark: SparkSession, tables_dir: str) -> Self:

@@ -19,7 +19,7 @@ from tumbleturn.sources.releases import Draft
 from tumbleturn.sources.scratch import materialise
 from tumbleturn.sources.tables import Season
 from tumbleturn.streaming.feeds import keep_current
-from tumbleturn.views.results import describe_lanes, first_lanes, valid_swims
+from tumbleturn.views.results import describe_lanes, occupied_lanes, valid_swims
 
 COUNTED_LANES = KeyedTable(
     "counted_lanes",
@@ -75,8 +75,9 @@ def _entry_changes(draft: Draft, batch: DataFrame, register: Season) -> DataFram
 
     A lane that is counted already wins against its own copy, so a repeated batch changes nothing.
     """
-    arrived = first_lanes(batch).withColumn("sign", F.lit(1))
-    counted = COUNTED_LANES.read(draft, among=batch.select(*LANE_KEY)).withColumn("sign", F.lit(-1))
+    lanes = occupied_lanes(batch)
+    arrived = keep_first(lanes, LANE_KEY, ["source_row"]).withColumn("sign", F.lit(1))
+    counted = COUNTED_LANES.read(draft, among=lanes.select(*LANE_KEY)).withColumn("sign", F.lit(-1))
     contest = Window.partitionBy(*LANE_KEY).orderBy("source_row", "sign")
     changes = materialise(
         counted.unionByName(arrived.select(counted.columns))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tumbleturn.entities import LANES_PER_RACE
 from tumbleturn.functions.outcomes import is_completed
+from tumbleturn.operators import skew
 from tumbleturn.operators.dedupe import keep_first
 from tumbleturn.operators.joins import lookup
 from tumbleturn.sources.tables import Season
@@ -45,14 +46,13 @@ RESULT_COLUMNS = (
 )
 
 
-def first_lanes(lanes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The first lane row of each swimmer in each race; empty lanes are left out."""
-    occupied = lanes.where("swimmer_id IS NOT NULL AND race_id IS NOT NULL")
-    return keep_first(occupied, [*scope, "race_id", "swimmer_id"], ["source_row"])
+def occupied_lanes(lanes: DataFrame) -> DataFrame:
+    """The lane rows that name both a swimmer and a race."""
+    return lanes.where("swimmer_id IS NOT NULL AND race_id IS NOT NULL")
 
 
 def describe_lanes(lanes: DataFrame, season: Season) -> DataFrame:
-    """Add every dimension to those lane rows whose lane is real and whose race and swimmer are known.
+    """Add every dimension to the lane rows with a real lane and a known race and swimmer.
 
     Division and coach are the race's. An unknown result is treated as no result.
     """
@@ -60,7 +60,7 @@ def describe_lanes(lanes: DataFrame, season: Season) -> DataFrame:
     # Six tables are joined up per race first, so the lanes are shuffled once for all of them.
     # There is one row per race, so hashing that side is safe and spares sorting the lanes.
     races = race_details(season).hint("shuffle_hash")
-    entries = lookup(in_pool, races, season.key("race_id"))
+    entries = in_pool.join(races, season.key("race_id"))
     entries = lookup(entries, swimmer_details(season), season.key("swimmer_id"))
     outcomes = season["result_types"].withColumn("_known_result", F.col("result_type_id"))
     entries = lookup(entries, outcomes, season.key("result_type_id"), "left")
@@ -74,8 +74,13 @@ def describe_lanes(lanes: DataFrame, season: Season) -> DataFrame:
 
 def race_results(season: Season) -> DataFrame:
     """One row per entry, with every dimension attached."""
-    entries = describe_lanes(first_lanes(season["race_lanes"], season.scope), season)
-    return entries.select(*season.scope, *RESULT_COLUMNS)
+    lanes, race = occupied_lanes(season["race_lanes"]), season.key("race_id")
+    if not season.checked:
+        if not skew.is_lopsided(season["race_lanes"], race):
+            # One shuffle by race then serves both finding first lanes and joining the races.
+            lanes = lanes.repartition(*race)
+        lanes = keep_first(lanes, [*race, "swimmer_id"], ["source_row"])
+    return describe_lanes(lanes, season).selectExpr(*season.scope, *RESULT_COLUMNS)
 
 
 def timed_swims(results: DataFrame) -> DataFrame:
