@@ -33,15 +33,18 @@ def stroke_profiles(results: DataFrame) -> DataFrame:
 def cluster_profiles(profiles: DataFrame, groups: int = 4) -> DataFrame:
     """Add a ``cluster_id`` from 0, found by k-means."""
     profiles = materialise(profiles)
-    variance = " + ".join(f"var_pop({name})" for name in PROFILE_STROKES)
-    spread = profiles.selectExpr(f"count(*) * ({variance})").first()[0]
-    if not spread:
+    # K-means fails when asked for more clusters than there are different points.
+    groups = profiles.select(*PROFILE_STROKES).distinct().limit(groups).count()
+    if groups < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
 
+    variance = " + ".join(f"var_pop({name})" for name in PROFILE_STROKES)
+    spread = profiles.selectExpr(f"count(*) * ({variance})").first()[0]
     points = profiles.withColumn("features", array_to_vector(F.array(*PROFILE_STROKES)))
+    k_means = KMeans(k=groups, initSteps=groups, tol=1e-3, predictionCol="cluster_id")
     models: list[KMeansModel] = []
     for seed in range(_MAX_STARTS):
-        models.append(KMeans(k=groups, seed=seed, tol=1e-3, predictionCol="cluster_id").fit(points))
+        models.append(k_means.setSeed(seed).fit(points))
         if models[-1].summary.trainingCost <= spread / 2:
             break
     best = min(models, key=lambda model: model.summary.trainingCost)
