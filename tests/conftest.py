@@ -21,7 +21,6 @@ def spark():
         "spark.ui.showConsoleProgress": "false",
         # Thousands of tiny jobs end sooner without the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.sql.codegen.cache.maxEntries": "2000",
         # No result may depend on the time zone, not even on one that is off by 45 minutes.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

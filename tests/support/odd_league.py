@@ -15,7 +15,7 @@ _START_TIMES = (
     *("17:45:00", "7:05", "5:45 PM", " 12:00:09 am ", "12:30 pm", "1900-01-01 17:45:00"),
     *("24:00", "0:30 AM", "13:00 PM", "5.30pm", "2025-02-30 10:00:00", "17:45:60", "", "9:5"),
 )
-_REMARKS = (None, "", "NULL", " spaced ", 'a, "b"', "two\nlines", "dos\r\nline", "back\\", "#1", "≥")
+_REMARKS = (None, "", "NULL", " ≥ ", 'a, "b"', "two\nlines", "dos\r\nline", "back\\", "#1")
 _ODD_TIMES = (None, 0.0, -3.125, 3.2, 320.0, 32.495, 32.4949, math.nan, math.inf, -math.inf)
 _ODD_NUMBERS = (
     *("13.0", " 7 ", "20.9", "21", "-3.5", "0", "+.5", "5.", "1e1", "2147483647.5"),

@@ -92,11 +92,15 @@ def xlsx_file(sheets, shared_strings=None, styles=None, settings=""):
         parts["styles"] = ("styles", "styleSheet", styles)
 
     def links(targets):
-        listed = (f'<Relationship Id="{i}" Type="{LINKS}/{k}" Target="{t}"/>' for i, k, t in targets)
+        listed = (
+            f'<Relationship Id="{name}" Type="{LINKS}/{kind}" Target="{path}"/>'
+            for name, kind, path in targets
+        )
         return f'<Relationships xmlns="{PACKAGE}">{"".join(listed)}</Relationships>'
 
     names = "".join(f'<sheet name={quoteattr(s)} r:id="sheet{i}"/>' for i, s in enumerate(sheets))
-    book = f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{settings}<sheets>{names}</sheets></workbook>'
+    namespaces = f'xmlns="{MAIN}" xmlns:r="{LINKS}"'
+    book = f"<workbook {namespaces}>{settings}<sheets>{names}</sheets></workbook>"
     content = BytesIO()
     with ZipFile(content, "w", ZIP_DEFLATED) as archive:
         archive.writestr("_rels/.rels", links([("main", "officeDocument", "/xl/workbook.xml")]))

@@ -19,7 +19,8 @@ NOMINATIONS = [nomination(3, "swmr01", nomination_id="nm1"), nomination(2, "swmr
 
 def test_a_repeated_swimmer_leaves_an_empty_lane_with_its_time(spark, either_plan):
     cleaned = clean_lanes(frame(spark, "race_lanes", LANES))
-    assert rows_of(cleaned, "source_row", "swimmer_id", "result_type_id", "time_taken", "nulled") == [
+    columns = ["source_row", "swimmer_id", "result_type_id", "time_taken", "nulled"]
+    assert rows_of(cleaned, *columns) == [
         (1, "swmr01", "1st", 31.0, False),
         (6, None, None, 41.2, True),
         (7, None, "DNS", None, False),

@@ -32,7 +32,8 @@ def test_a_result_is_shown(tables_dir, capsys):
 def test_report_parameters_are_options_and_the_result_is_saved(spark, tables_dir, tmp_path):
     reports, summary = str(tmp_path / "reports"), str(tmp_path / "summary")
     options = ["--season-weeks", "1", "--tracked-week", "1", "--tracked-strokes", "freestyle"]
-    cli.main(["season_report_run", tables_dir, "--out-dir", reports, "--save-csv", summary, *options])
+    outputs = ["--out-dir", reports, "--save-csv", summary]
+    cli.main(["season_report_run", tables_dir, *options, *outputs])
 
     counts = dict(rows_of(read_csv(spark, [summary], "report string, row_count int")))
     assert (counts["full_attendance"], counts["multi_stroke_tracker"]) == (1, 2)

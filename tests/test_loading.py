@@ -16,7 +16,8 @@ from tumbleturn.sources.releases import current_release, draft_replacement
 def test_a_refused_table_keeps_its_stored_copy(spark, tmp_path):
     store = str(tmp_path / "store")
     good = register() | {"race_lanes": [lane(1, "swmr01"), lane(2, None), lane(3, None)]}
-    assert table_load(spark, write_tables(tmp_path / "good", good), store).where("loaded").count() == 10
+    outcome = table_load(spark, write_tables(tmp_path / "good", good), store)
+    assert rows_of(outcome, "loaded") == [(True,)] * 10
 
     bad = register() | {
         "race_lanes": [lane(1, "swmr01"), lane(2, "stranger", lane_number=9), *[lane(3, None)] * 2],
@@ -30,7 +31,8 @@ def test_a_refused_table_keeps_its_stored_copy(spark, tmp_path):
         ("coaches", 4, 3, False, 0),
         ("race_lanes", 4, 3, False, 0),
     ]
-    assert [stored.read(name).count() for name in ("race_lanes", "coaches", "swimmers")] == [3, 2, 1]
+    for name, delivery in {"race_lanes": good, "coaches": good, "swimmers": bad}.items():
+        assert stored.read(name).count() == len(delivery[name])
     assert rows_of(stored.read("violations/race_lanes").distinct()) == [
         ("2", "foreign_key", "swimmer_id", "stranger"),
         ("2", "range", "lane_number", "9"),

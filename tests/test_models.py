@@ -38,10 +38,8 @@ def test_strengths_equal_a_direct_iteration(odd_results):
             wins[swimmer] += 0.5 if time == other_time else time < other_time
     rating = dict.fromkeys(opponents, 1.0)
     for _ in range(20):
-        rating = {
-            who: (wins[who] + 1) / (2 / (own + 1) + sum(1 / (own + rating[o]) for o in opponents[who]))
-            for who, own in rating.items()
-        }
+        faced = {who: sum(1 / (rating[who] + rating[o]) for o in opponents[who]) for who in rating}
+        rating = {who: (wins[who] + 1) / (2 / (rating[who] + 1) + faced[who]) for who in rating}
 
     assert rows_of(strength.strengths(rivalries(odd_results))) == [
         (who, len(opponents[who]), wins[who], pytest.approx(rating[who], rel=1e-9))
@@ -122,7 +120,7 @@ def test_failure_forecast_ranks_and_is_calibrated(league_results):
 
 def test_failure_forecast_is_blind_to_the_latest_week(odd_results):
     honest, tampered = (
-        dict(rows_of(risk_forecast.forecast_failures(rows).predictions, "source_row", "probability"))
+        [row[-1] for row in rows_of(risk_forecast.forecast_failures(rows).predictions)]
         for rows in (odd_results, in_last_week(odd_results, "position_result", "DSQ"))
     )
     assert tampered == pytest.approx(honest, rel=1e-6)
@@ -161,11 +159,11 @@ def test_profiles_are_relative_and_limited(spark):
 
 
 def test_four_clusters_explain_half_the_spread(spark, data_dir, tmp_path):
-    members = stroke_profiles.stroke_profile_clusters(spark, str(data_dir / "sf0.01"), str(tmp_path))
-    members = members.toArrow().to_pandas()
+    tables_dir, out_dir = str(data_dir / "sf0.01"), str(tmp_path)
+    members = stroke_profiles.stroke_profile_clusters(spark, tables_dir, out_dir).toPandas()
     profiles = members[list(PROFILE_STROKES)]
     within = profiles - profiles.groupby(members.cluster_id).transform("mean")
-    clusters = current_release(spark, str(tmp_path)).read("clusters")
+    clusters = current_release(spark, out_dir).read("clusters")
 
     assert set(members.cluster_id) == {0, 1, 2, 3}
     assert (within**2).sum().sum() <= ((profiles - profiles.mean()) ** 2).sum().sum() / 2

@@ -81,7 +81,8 @@ def test_dense_ranks_have_no_gaps(rows, either_plan):
 
     ranked = [(*row, rank(row)) for row in ROWS]
     assert rows_of(with_dense_rank(rows, ["key"], ["value"], "rank")) == ranked
-    assert rows_of(top_ranks(rows, ["key"], ["value"], 2, "rank")) == [r for r in ranked if r[3] < 3]
+    top_two = top_ranks(rows, ["key"], ["value"], 2, "rank")
+    assert rows_of(top_two) == [row for row in ranked if row[-1] <= 2]
 
 
 def test_positions_and_medians_count_every_tie(rows):

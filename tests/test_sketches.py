@@ -69,4 +69,7 @@ def test_frequent_ids_stand_out_among_many_rare_ones(spark):
 
 def test_the_guest_id_is_overused_in_both_tables(spark, data_dir):
     found = sketches.approx_overused_ids(spark, str(data_dir / "sf0.01"))
-    assert [row[:2] for row in rows_of(found)] == [("nominations", "swmr00"), ("race_lanes", "swmr00")]
+    assert rows_of(found, "table_name", "swimmer_id") == [
+        ("nominations", "swmr00"),
+        ("race_lanes", "swmr00"),
+    ]

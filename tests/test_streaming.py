@@ -51,7 +51,8 @@ def crash(job, release, published):
 @pytest.mark.parametrize("published", [False, True])
 def test_an_earlier_lane_that_arrives_late_replaces_the_counted_one(spark, desk, published):
     def job():
-        return commands.live_season_points(spark, desk.inbox("race_lanes"), desk.register, desk.store)
+        inbox = desk.inbox("race_lanes")
+        return commands.live_season_points(spark, inbox, desk.register, desk.store)
 
     desk.deliver("race_lanes", lane(5, "swmr01", "1st"), lane(6, "swmr02", "2nd"))
     assert rows_of(job()) == [("swmr01", 1, 8, 1, 0), ("swmr02", 1, 7, 0, 0)]
@@ -69,7 +70,8 @@ def test_an_earlier_lane_that_arrives_late_replaces_the_counted_one(spark, desk,
 
 def test_a_withdrawn_best_gives_way_to_the_next_best(spark, desk):
     def job():
-        return commands.live_personal_bests(spark, desk.inbox("race_lanes"), desk.register, desk.store)
+        inbox = desk.inbox("race_lanes")
+        return commands.live_personal_bests(spark, inbox, desk.register, desk.store)
 
     desk.deliver(
         "race_lanes",

@@ -46,7 +46,8 @@ def test_not_starting_is_an_entry_but_no_failure(spark):
 
 
 def test_the_audit_has_one_row_per_swimmer_and_event(spark):
-    lanes = [lane(1, "swmr01", "DNS"), lane(2, "swmr03"), lane(3, "swmr03", race="girls/freestyle/1")]
+    second_heat = lane(3, "swmr03", race="girls/freestyle/1")
+    lanes = [lane(1, "swmr01", "DNS"), lane(2, "swmr03"), second_heat]
     sign_ups = [nomination(1, " swmr1"), nomination(2, "swmr01"), nomination(3, "swmr02")]
     audit = nomination_audit(season_of(spark, race_lanes=lanes, nominations=sign_ups))
     assert rows_of(audit, "swimmer_id", "status") == [

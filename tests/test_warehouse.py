@@ -144,7 +144,7 @@ def test_a_stopped_rebuild_is_invisible_and_then_finished(spark, uploaded, later
     assert set(Path(folder).rglob("*")) == files
 
 
-def test_tables_with_a_broken_reference_stay_unpublished(spark, later_csv_dir, tmp_path, monkeypatch):
+def test_a_broken_reference_prevents_publishing(spark, later_csv_dir, tmp_path, monkeypatch):
     typed_table = plan.typed_table
 
     def losing_the_coaches(text_table, entity, verdicts):

@@ -22,7 +22,8 @@ def division_overview(season_points: DataFrame) -> DataFrame:
         F.sum("total_points").alias("total_points"),
     )
     leaders = podium(swimmers, ranks=1).groupBy("division_id")
-    return totals.join(leaders.agg(name_list("swimmer_name").alias("winners")), "division_id", "left")
+    winners = leaders.agg(name_list("swimmer_name").alias("winners"))
+    return totals.join(winners, "division_id", "left")
 
 
 def failure_rates(results: DataFrame) -> DataFrame:

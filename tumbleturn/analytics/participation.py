@@ -25,7 +25,7 @@ def reliability(audit: DataFrame) -> DataFrame:
 
 
 def full_attendees(results: DataFrame, weeks: int = 4) -> DataFrame:
-    """One row per race division and swimmer entered there in exactly ``weeks`` weeks; DNS counts."""
+    """Each race division's swimmers who were entered there in exactly ``weeks`` weeks, DNS too."""
     return (
         results.groupBy("division_id", "division_label", "swimmer_id", "swimmer_name")
         .agg(F.count_distinct("week").alias("weeks"))

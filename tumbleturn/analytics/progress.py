@@ -68,7 +68,7 @@ def swimmer_history(results: DataFrame, name: str | None, stroke: str = "freesty
 
 
 def stroke_trends(results: DataFrame, plateau_ms_per_week: int = 100) -> DataFrame:
-    """Mean, spread and least-squares trend of each swimmer's times in a stroke, over two weeks or more.
+    """Mean, spread and least-squares trend of a swimmer's times in a stroke, given two weeks.
 
     All sums are exact integers, so that steady times give a slope of exactly 0 and a slope on the
     edge of the plateau is never misjudged.
@@ -79,10 +79,9 @@ def stroke_trends(results: DataFrame, plateau_ms_per_week: int = 100) -> DataFra
         F.col("week").cast("decimal(10, 0)").alias("w"),
         milliseconds("time_seconds").cast("decimal(18, 0)").alias("t"),
     )
-    sums = {"w": "w", "t": "t", "ww": "w * w", "tt": "t * t", "wt": "w * t"}
-    moments = swims.groupBy("swimmer_id", "stroke_type").agg(
-        F.count("*").alias("swims"), *(F.sum(F.expr(term)).alias(name) for name, term in sums.items())
-    )
+    terms = {"w": "w", "t": "t", "ww": "w * w", "tt": "t * t", "wt": "w * t"}
+    sums = (F.sum(F.expr(term)).alias(name) for name, term in terms.items())
+    moments = swims.groupBy("swimmer_id", "stroke_type").agg(F.count("*").alias("swims"), *sums)
     week_spread = F.expr("swims * ww - w * w")
     time_spread = F.expr("swims * tt - t * t").cast("double")
     joint_spread = F.expr("swims * wt - w * t")
@@ -124,7 +123,7 @@ def swimmer_running_average(
 
 
 def swimmer_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each swimmer is improving, plateauing or slowing in a stroke, and how steady they are."""
+    """Whether each swimmer is improving, plateauing or slowing in a stroke, and how steadily."""
     return stroke_trends(v_race_results(spark, tables_dir))
 
 

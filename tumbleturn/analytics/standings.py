@@ -45,7 +45,7 @@ def podium(season_points: DataFrame, ranks: int = 3) -> DataFrame:
 
 
 def rank_coaches(scorecard: DataFrame) -> DataFrame:
-    """All divisions in one ranking by rounded points per swimmer; ties leave gaps, nulls are last."""
+    """All divisions ranked by rounded points per swimmer; ties leave gaps, nulls come last."""
     columns = [
         "coach_name",
         "division_id",

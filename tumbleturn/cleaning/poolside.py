@@ -78,7 +78,7 @@ def normalise_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalise_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The start time of every meet, event and race as ``HH:mm:ss``; unreadable ones pass through."""
+    """Every meet's, event's and race's start as ``HH:mm:ss``; unreadable ones pass through."""
     times = union_all(
         read_table(spark, tables_dir, name).select(
             F.lit(name).alias("table_name"),

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tumbleturn.cleaning.poolside import BLANKED_FIELDS, LANE_KEY, NOMINATION_KEY, with_reading
 from tumbleturn.entities import ALL_ENTITIES, ENTITIES, NUMERIC_KINDS, WORKBOOK, Entity, Kind
-from tumbleturn.functions.numbers import parsed_integer, parsed_number
+from tumbleturn.functions.numbers import parsed_integer, parsed_number, trimmed_if_number
 from tumbleturn.functions.temporal import clock_time, iso_date
-from tumbleturn.functions.text import empty_to_null, normalised_id, trimmed
+from tumbleturn.functions.text import empty_to_null, normalised_id
 from tumbleturn.operators.dedupe import mark_repeats
 from tumbleturn.operators.frames import literal_table
 from tumbleturn.sources.tables import read_table
@@ -24,9 +24,7 @@ RECORD_ID = (*WORKBOOK, "entity", "source_row")
 # How a filled cell of each kind is cleaned. One that cannot be read stays as it is.
 _CLEANERS: dict[Kind, Callable[[Column], Column]] = {
     Kind.TEXT: lambda cell: cell,
-    Kind.FLOAT: lambda cell: (
-        F.when((trimmed(cell) == cell) | parsed_number(cell).isNull(), cell).otherwise(trimmed(cell))
-    ),
+    Kind.FLOAT: trimmed_if_number,
     Kind.INTEGER: lambda cell: F.coalesce(parsed_integer(cell).cast("string"), cell),
     Kind.DATE: lambda cell: F.coalesce(iso_date(cell), cell),
     Kind.TIME: lambda cell: F.coalesce(clock_time(cell), cell),
@@ -38,7 +36,7 @@ _REPEAT_KEYS = {"race_lanes": LANE_KEY, "nominations": NOMINATION_KEY}
 
 
 def classify_rows(sheet_rows: DataFrame, entities: Sequence[Entity] = ALL_ENTITIES) -> DataFrame:
-    """The rows of the entities' sheets with their ``entity`` and ``role``: header, filler, record."""
+    """The rows of the entities' sheets with ``entity`` and ``role``: header, filler or record."""
     layouts = literal_table(
         sheet_rows.sparkSession,
         [(entity.sheet, entity.name, entity.first_row, len(entity.fields)) for entity in entities],
@@ -61,7 +59,7 @@ def sheet_table(sheet_rows: DataFrame, entity: Entity) -> DataFrame:
 
 
 def cells_of_kind(sheet_rows: DataFrame, kinds: Collection[Kind]) -> DataFrame:
-    """One row per record and field of the given kinds, with ``kind`` and uncleaned ``raw_value``."""
+    """One row per record and field of the given kinds, with its ``kind`` and ``raw_value``."""
     wanted = [
         (entity.name, position, field.name, field.kind)
         for entity in ALL_ENTITIES
@@ -83,10 +81,10 @@ def cells_of_kind(sheet_rows: DataFrame, kinds: Collection[Kind]) -> DataFrame:
 
 def number_cells(sheet_rows: DataFrame) -> DataFrame:
     """Every integer and float cell with its ``status``, blank, ok or junk, and its value."""
-    cells = cells_of_kind(sheet_rows, NUMERIC_KINDS).withColumn("number", parsed_number("raw_value"))
+    cells = cells_of_kind(sheet_rows, NUMERIC_KINDS)
     kind, number = F.col("kind"), F.col("number")
     status = F.when(F.isnull("raw_value"), "blank").when(number.isNull(), "junk").otherwise("ok")
-    return cells.select(
+    return cells.withColumn("number", parsed_number("raw_value")).select(
         *RECORD_ID,
         "field",
         "raw_value",
@@ -135,7 +133,7 @@ def clean_records(sheet_rows: DataFrame, entities: Sequence[Entity] = ALL_ENTITI
 
 
 def sheet_to_table(spark: SparkSession, tables_dir: str, entity: str = "race_lanes") -> DataFrame:
-    """An entity's sheet with named columns, without titles, headers, filler rows or helper cells."""
+    """An entity's sheet with named columns, without headers, filler rows or helper cells."""
     return sheet_table(read_table(spark, tables_dir, "sheet_rows"), ENTITIES[entity])
 
 

@@ -93,9 +93,10 @@ def _parameters(target: Callable) -> list[tuple[inspect.Parameter, Any]]:
     """The parameters that a user supplies, each with its type less any ``| None``."""
     parameters = []
     for parameter in inspect.signature(target).parameters.values():
-        kind = parameter.annotation
+        declared = parameter.annotation
+        kind = get_args(declared)[0] if isinstance(declared, UnionType) else declared
         if kind is not SparkSession:
-            parameters.append((parameter, get_args(kind)[0] if isinstance(kind, UnionType) else kind))
+            parameters.append((parameter, kind))
     return parameters
 
 
@@ -108,8 +109,8 @@ def _add_parameters(parser: argparse.ArgumentParser, target: Callable) -> None:
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name, **shape)
         else:
-            flag = "--" + parameter.name.replace("_", "-")
-            parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **shape)
+            shape.update(default=parameter.default, help="default: %(default)s")
+            parser.add_argument("--" + parameter.name.replace("_", "-"), **shape)
 
 
 def _values(target: Callable, options: argparse.Namespace) -> dict[str, Any]:

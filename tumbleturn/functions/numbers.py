@@ -22,6 +22,12 @@ def parsed_integer(text: Column | str) -> Column:
     return parsed_number(text).cast("int")
 
 
+def trimmed_if_number(text: Column) -> Column:
+    """A number's own text without the white space around it; anything else stays as it is."""
+    padded_number = (trimmed(text) != text) & parsed_number(text).isNotNull()
+    return F.when(padded_number, trimmed(text)).otherwise(text)
+
+
 def milliseconds(seconds: Column | str) -> Column:
     """Seconds as whole milliseconds, whose sums do not depend on the order of adding."""
     return F.round(as_column(seconds) * 1000).cast("long")

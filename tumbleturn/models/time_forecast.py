@@ -37,17 +37,17 @@ def forecast_times(results: DataFrame) -> Forecast:
     )
     weekly_drift = form.selectExpr("try_divide(sum(joint_spread), sum(week_spread))").scalar()
     # For an age group or a whole event type that was not swum before.
-    event_standards = medians.groupBy("event_type_id").agg(F.avg("baseline").alias("event_standard"))
-    league_standard = medians.agg(F.avg("baseline")).scalar()
+    event_means = medians.groupBy("event_type_id").agg(F.avg("baseline").alias("event_mean"))
+    league_mean = medians.agg(F.avg("baseline")).scalar()
 
     coming = lookup(coming, medians, _GROUP, "left")
-    coming = lookup(coming, event_standards, ["event_type_id"], "left")
+    coming = lookup(coming, event_means, ["event_type_id"], "left")
     coming = lookup(coming, form, ["swimmer_id", "event_type_id"], "left")
     coming = lookup(coming, abilities, ["swimmer_id"], "left")
     talent = F.expr("deviation - swims * ability") / (F.col("swims") + _TALENT_PRIOR)
     drift = weekly_drift * F.expr("week - mean_week")
     offset = F.zeroifnull("ability") + F.zeroifnull(talent) + F.zeroifnull(drift)
-    standard = F.coalesce("baseline", "event_standard", league_standard)
+    standard = F.coalesce("baseline", "event_mean", league_mean)
     scored = materialise(
         coming.select(
             "source_row",

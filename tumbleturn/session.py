@@ -11,12 +11,14 @@ SETTINGS = {
     # Hot join keys, such as the id that all guests share, are split at run time.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Streams never drop late rows, so their state lasts a season and must not live on the heap.
+    # Late rows are never dropped, so streaming state lasts a season and must stay off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every column expression triples the time to build a plan.
+    # Jobs over 14 tables generate more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression makes plans slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -54,8 +54,8 @@ def _read_delivery(spark: SparkSession, delivery: str, declared: StructType) ->
     if missing:
         raise ValueError(f"{delivery} lacks the column {', '.join(missing)}")
     # Spark binds a CSV schema by position, so the declared fields are put in the header's order.
-    fields = {field.name: field for field in declared}
-    as_delivered = StructType([fields.get(name, StructField(name, StringType())) for name in header])
+    types = {field.name: field.dataType for field in declared}
+    as_delivered = StructType([StructField(name, types.get(name, StringType())) for name in header])
     options = {**_DIALECT, "multiLine": True, "lineSep": line_end, "enforceSchema": False}
     rows = spark.read.schema(as_delivered).options(**options).csv(delivery, mode="FAILFAST")
     return rows.select(declared.names)

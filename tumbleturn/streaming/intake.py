@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tumbleturn.cleaning.sheets import clean_records
 from tumbleturn.entities import ALL_ENTITIES, WORKBOOK, Entity
+from tumbleturn.operators.frames import literal_table
 from tumbleturn.operators.joins import without_match
 from tumbleturn.operators.parallel import run_together
 from tumbleturn.operators.records import as_table, store_by_entity
@@ -26,6 +27,10 @@ from tumbleturn.sources.scratch import materialise
 from tumbleturn.sources.workbooks import DecodedWorkbooks
 from tumbleturn.streaming.feeds import keep_current
 
+_SUMMARY = (
+    "club_id bigint, received bigint, refused bigint, published_revision bigint, rows_loaded bigint"
+)
+
 
 def follow_uploads(
     uploads: DataFrame, warehouse_dir: str, every: str | None = None
@@ -61,6 +66,8 @@ def take_in(draft: Draft, uploads: DataFrame) -> None:
 
 def intake_summary(warehouse: Warehouse) -> DataFrame:
     """Per club: workbooks received and refused, and the published revision with its records."""
+    if VERDICTS not in warehouse.release:
+        return literal_table(warehouse.release.spark, [], _SUMMARY)
     workbooks, counts = warehouse.workbooks(), warehouse.record_counts()
     clubs = workbooks.groupBy("club_id").agg(
         F.count("*").alias("received"),

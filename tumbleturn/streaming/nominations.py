@@ -1,18 +1,24 @@
 """Live sign-ups: cleaned as they arrive, and matched with the lanes.
 
-No row is ever too late, so there is no watermark: a store and its state cover one season.
+No row is ever too late, so each batch is merged into stored tables that cover the whole season.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tumbleturn.cleaning.poolside import is_complete_nomination, with_normalised_ids
+from tumbleturn.cleaning.poolside import complete_nominations, is_complete_nomination
 from tumbleturn.sources.keyed_tables import KeyedTable
 from tumbleturn.sources.releases import Draft, Release
+from tumbleturn.sources.scratch import materialise
 from tumbleturn.sources.tables import SCHEMAS, Season
 from tumbleturn.streaming.feeds import keep_current
-from tumbleturn.views.nominations import describe_pairs, pair_statuses, status_totals
+from tumbleturn.views.nominations import (
+    combined_statuses,
+    describe_pairs,
+    pair_statuses,
+    status_totals,
+)
 
 _PAIR = ("swimmer_id", "meet_event_id")
 
@@ -24,6 +30,7 @@ NOMINATIONS = KeyedTable(
         "date_nominated date, times_sent bigint"
     ),
 )
+RECEIVED = KeyedTable("received", key=(*_PAIR, "source_row"), schema=SCHEMAS["nominations"])
 SET_ASIDE = KeyedTable("set_aside", key=("source_row",), schema=SCHEMAS["nominations"])
 PAIR_STATUSES = KeyedTable(
     "pair_statuses", key=_PAIR, schema="swimmer_id string, meet_event_id string, status string"
@@ -37,24 +44,7 @@ def follow_nominations(
 
     Rows that lack the swimmer or the event go to ``SET_ASIDE``.
     """
-    complete = is_complete_nomination()
-    firsts = (
-        with_normalised_ids(nominations.dropDuplicates(["source_row"]))
-        # An incomplete row is a group of its own, so that it passes through in the same commit.
-        .groupBy(*_PAIR, F.when(~complete, F.col("source_row")).alias("alone"))
-        .agg(
-            F.min("source_row").alias("source_row"),
-            F.min_by("nomination_id", "source_row").alias("nomination_id"),
-            F.min_by("date_nominated", "source_row").alias("date_nominated"),
-            F.count("*").alias("times_sent"),
-        )
-    )
-
-    def store(draft: Draft, changed: DataFrame) -> None:
-        NOMINATIONS.upsert(draft, changed.where(complete))
-        SET_ASIDE.upsert(draft, changed.where(~complete))
-
-    return keep_current(firsts, store_dir, store, every)
+    return keep_current(nominations, store_dir, _store_nominations, every)
 
 
 def follow_nomination_audit(
@@ -65,13 +55,34 @@ def follow_nomination_audit(
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep ``PAIR_STATUSES`` current from two streams; either side of a pair may come first."""
+    # In the stacked stream a sign-up has no race and a lane has no event, which tells them apart.
+    both = nominations.select(*_PAIR).unionByName(
+        lanes.select("swimmer_id", "race_id"), allowMissingColumns=True
+    )
 
-    def store(draft: Draft, changed: DataFrame) -> None:
-        PAIR_STATUSES.upsert(draft, describe_pairs(changed, register))
+    def store(draft: Draft, batch: DataFrame) -> None:
+        arrived = describe_pairs(pair_statuses(batch, batch, register), register)
+        arrived = materialise(arrived.select(*_PAIR, "status"))
+        stored = PAIR_STATUSES.read(draft, among=arrived.select(*_PAIR))
+        PAIR_STATUSES.upsert(draft, combined_statuses(arrived.unionByName(stored), _PAIR))
 
-    return keep_current(pair_statuses(nominations, lanes, register), store_dir, store, every)
+    return keep_current(both, store_dir, store, every)
 
 
 def event_turnout(store: Release) -> DataFrame:
     """Each event's honoured sign-ups, no-shows and unannounced swimmers, as stored so far."""
     return PAIR_STATUSES.read(store).groupBy("meet_event_id").agg(*status_totals())
+
+
+def _store_nominations(draft: Draft, batch: DataFrame) -> None:
+    SET_ASIDE.upsert(draft, batch.where(~is_complete_nomination()).distinct())
+    arrived = complete_nominations(batch)
+    RECEIVED.upsert(draft, arrived.distinct())
+    sent = RECEIVED.read(draft, among=arrived.select(*_PAIR))
+    firsts = sent.groupBy(*_PAIR).agg(
+        F.min("source_row").alias("source_row"),
+        F.min_by("nomination_id", "source_row").alias("nomination_id"),
+        F.min_by("date_nominated", "source_row").alias("date_nominated"),
+        F.count("*").alias("times_sent"),
+    )
+    NOMINATIONS.upsert(draft, firsts)

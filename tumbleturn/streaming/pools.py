@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tumbleturn.functions.numbers import percentage
+from tumbleturn.operators.joins import lookup
 from tumbleturn.sources.keyed_tables import KeyedTable
+from tumbleturn.sources.releases import Draft
+from tumbleturn.sources.scratch import materialise
 from tumbleturn.sources.tables import Season
 from tumbleturn.streaming.feeds import keep_current
 
@@ -17,6 +20,14 @@ POOL_HOURS = KeyedTable(
         "utilisation_pct double"
     ),
 )
+LANE_TALLIES = KeyedTable(
+    "lane_tallies",
+    key=(*POOL_HOURS.key, "race_id", "row_block"),
+    schema=(
+        "pool_location string, hour_start timestamp, race_id string, row_block bigint, "
+        "slots int, used int"
+    ),
+)
 
 
 def follow_pool_utilisation(
@@ -24,18 +35,38 @@ def follow_pool_utilisation(
 ) -> StreamingQuery:
     """Keep ``POOL_HOURS`` current: how many of the lanes keyed in each UTC hour held a swimmer.
 
-    Rows can be weeks late and still revise their own hour, so there is no watermark. A row that
-    is delivered twice counts once.
+    Rows can be weeks late and still revise their own hour, so there is no watermark.
     """
     pools = register["races"].select("race_id", "pool_location")
-    hours = (
+
+    def store(draft: Draft, changed: DataFrame) -> None:
+        located = materialise(lookup(changed, pools, ["race_id"]))
+        LANE_TALLIES.upsert(draft, located)
+        hours = (
+            LANE_TALLIES.read(draft, among=located.select(*POOL_HOURS.key))
+            .groupBy(*POOL_HOURS.key)
+            .agg(F.sum("slots").alias("lane_slots"), F.sum("used").alias("lanes_used"))
+            .withColumn("utilisation_pct", percentage("lanes_used", "lane_slots", places=1))
+        )
+        POOL_HOURS.upsert(draft, hours)
+
+    return keep_current(_tallies(lanes), store_dir, store, every)
+
+
+def _tallies(lanes: DataFrame) -> DataFrame:
+    """Count the different lane rows per race, hour and block of 64 source rows.
+
+    Each row sets its own bit, so a copy changes nothing. Unlike ``dropDuplicates`` on a stream,
+    this merges copies before the shuffle and keeps one state row for a race's lanes, not eight.
+    """
+    own_bit = "shiftleft(1L, int(source_row & 63))"
+    return (
         lanes.where("recorded_at IS NOT NULL AND race_id IS NOT NULL")
-        .selectExpr("source_row", "race_id", "recorded_at", "swimmer_id IS NOT NULL AS used")
-        .dropDuplicates(["source_row"])
-        .join(pools, "race_id")
-        .groupBy("pool_location", F.window("recorded_at", "1 hour"))
-        .agg(F.count("*").alias("lane_slots"), F.count_if("used").alias("lanes_used"))
-        .withColumn("hour_start", F.col("window.start"))
-        .withColumn("utilisation_pct", percentage("lanes_used", "lane_slots", places=1))
+        .withColumn("row_block", F.shiftright("source_row", 6))
+        .groupBy("race_id", "row_block", F.window("recorded_at", "1 hour"))
+        .agg(
+            F.expr(f"bit_count(bit_or({own_bit})) AS slots"),
+            F.expr(f"bit_count(bit_or(if(swimmer_id IS NULL, 0L, {own_bit}))) AS used"),
+        )
+        .selectExpr("race_id", "row_block", "window.start AS hour_start", "slots", "used")
     )
-    return keep_current(hours, store_dir, POOL_HOURS.upsert, every)

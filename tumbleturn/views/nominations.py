@@ -1,5 +1,7 @@
 """Sign-ups compared with who really raced."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from tumbleturn.cleaning.poolside import complete_nominations
 from tumbleturn.operators.joins import lookup
 from tumbleturn.sources.tables import Season
 from tumbleturn.views.dimensions import scheduled_events, swimmer_dim
+from tumbleturn.views.results import occupied_lanes
 
 # The three statuses of a swimmer in an event, as dashboards show them.
 HONOURED = "Nominated and raced"
@@ -16,26 +19,33 @@ UNANNOUNCED = "Raced but did not nominate"
 
 def events_raced(lanes: DataFrame, season: Season) -> DataFrame:
     """The swimmer and event of each occupied lane in a known race, whatever its result."""
-    events_of_races = season["races"].select(*season.key("race_id"), "meet_event_id")
-    occupied = lanes.where("swimmer_id IS NOT NULL").join(events_of_races, season.key("race_id"))
-    return occupied.select(season.key("swimmer_id", "meet_event_id"))
+    race = season.key("race_id")
+    events_of_races = season["races"].select(*race, "meet_event_id")
+    raced = occupied_lanes(lanes).select(*race, "swimmer_id").join(events_of_races, race)
+    return raced.select(season.key("swimmer_id", "meet_event_id"))
 
 
 def pair_statuses(nominations: DataFrame, lanes: DataFrame, season: Season) -> DataFrame:
     """The ``status`` of each swimmer and event that a nomination or a lane names.
 
     DNS counts as racing. The two sides are stacked and grouped rather than joined, which takes
-    one shuffle, absorbs repeated rows and also works on streams.
+    one shuffle and absorbs repeated rows on the way.
     """
     pair = season.key("swimmer_id", "meet_event_id")
-    nominated = complete_nominations(nominations).selectExpr(*pair, "false AS raced")
-    signs = nominated.unionByName(events_raced(lanes, season).withColumn("raced", F.lit(True)))
+    nominated = complete_nominations(nominations).select(*pair, F.lit(NO_SHOW).alias("status"))
+    raced = events_raced(lanes, season).withColumn("status", F.lit(UNANNOUNCED))
+    return combined_statuses(nominated.unionByName(raced), pair)
+
+
+def combined_statuses(statuses: DataFrame, pair: Sequence[str]) -> DataFrame:
+    """One ``status`` per pair, from statuses that each reflect only some of its rows."""
+    nominated, raced = F.col("status") != UNANNOUNCED, F.col("status") != NO_SHOW
     status = (
-        F.when(F.bool_and("raced"), UNANNOUNCED)
-        .when(F.bool_or("raced"), HONOURED)
-        .otherwise(NO_SHOW)
+        F.when(~F.bool_or(nominated), UNANNOUNCED)
+        .when(~F.bool_or(raced), NO_SHOW)
+        .otherwise(HONOURED)
     )
-    return signs.groupBy(pair).agg(status.alias("status"))
+    return statuses.groupBy(*pair).agg(status.alias("status"))
 
 
 def describe_pairs(pairs: DataFrame, season: Season) -> DataFrame:
