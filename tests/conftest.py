@@ -19,8 +19,10 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # Thousands of tiny jobs end sooner without the optimising compiler.
+        # Tiny jobs end sooner without the optimising compiler, many tasks and checksum files.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.leafNodeDefaultParallelism": "2",
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # No result may depend on the time zone, not even on one that is off by 45 minutes.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tumbleturn.operators.parallel import shuffle_partitions
+
 # A partition is overloaded if it has this many times the mean rows, and is not tiny anyway.
 _OVERLOAD_FACTOR = 4
 _HARMLESS_ROWS = 2000
@@ -23,8 +25,7 @@ def is_lopsided(rows: DataFrame, keys: Sequence[str]) -> bool:
     This runs a job that reads only the key columns and shuffles only counts, so ``rows`` should
     be a scan or a stored table.
     """
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(configured, _MIN_PARTITIONS)
+    partitions = max(shuffle_partitions(rows.sparkSession), _MIN_PARTITIONS)
     sizes = rows.groupBy(F.pmod(F.hash(*keys), partitions)).count()
     largest, total = sizes.selectExpr("max(count)", "sum(count)").first()
     return bool(total) and largest > max(_OVERLOAD_FACTOR * total / partitions, _HARMLESS_ROWS)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tumbleturn.entities import WORKBOOK
-from tumbleturn.operators.parallel import spread
+from tumbleturn.operators.parallel import shuffle_partitions, spread
 from tumbleturn.sources import files, xlsx
 from tumbleturn.sources.releases import publish
 from tumbleturn.sources.scratch import materialise
@@ -37,10 +37,10 @@ _DECODED = pa.schema(
 
 
 class DecodedWorkbooks:
-    """The content of workbook files, which are decoded once however often it is used."""
+    """The content of workbook files, one per workbook, decoded once however often it is used."""
 
     def __init__(self, workbook_files: DataFrame) -> None:
-        uploads = spread(workbook_files.select(*WORKBOOK, "file_bytes"))
+        uploads = workbook_files.select(*WORKBOOK, "file_bytes")
         self._decoded = materialise(uploads.mapInArrow(_decode, from_arrow_schema(_DECODED)))
 
     @property
@@ -57,8 +57,16 @@ class DecodedWorkbooks:
 def read_workbook_files(spark: SparkSession, source: str) -> DataFrame:
     """The ``workbooks`` table in the folder ``source``, or else the XLSX files under it."""
     if files.exists(spark, table_path(source, "workbooks")):
-        return read_table(spark, source, "workbooks")
-    return label_files(spark.read.format("binaryFile").options(**XLSX_FOLDER_OPTIONS).load(source))
+        return spread(read_table(spark, source, "workbooks"))
+    return one_file_each(label_files(spark.read.load(source, "binaryFile", **XLSX_FOLDER_OPTIONS)))
+
+
+def one_file_each(uploads: DataFrame) -> DataFrame:
+    """One file per workbook, always the same one if it was uploaded twice, on every core."""
+    spark = uploads.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    by_workbook = uploads.repartition(tasks, *WORKBOOK).groupBy(*WORKBOOK)
+    return by_workbook.agg(F.max("file_bytes").alias("file_bytes"))
 
 
 def label_files(binary_files: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from tumbleturn.plans.warehouse import (
 from tumbleturn.quality.workbook_checks import assess_workbooks, find_violations, take_inventory
 from tumbleturn.sources.releases import Draft
 from tumbleturn.sources.scratch import materialise
-from tumbleturn.sources.workbooks import DecodedWorkbooks
+from tumbleturn.sources.workbooks import DecodedWorkbooks, one_file_each
 from tumbleturn.streaming.feeds import keep_current
 
 _SUMMARY = (
@@ -40,14 +40,14 @@ def follow_uploads(
     A batch writes only the records of the clubs that it changes. Refused workbooks are listed with
     their reason, as in a rebuild, and a workbook that was assessed before is ignored.
     """
-    return keep_current(uploads.dropDuplicates(list(WORKBOOK)), warehouse_dir, take_in, every)
+    return keep_current(uploads, warehouse_dir, take_in, every)
 
 
 def take_in(draft: Draft, uploads: DataFrame) -> None:
     """Decode, clean and check uploaded workbooks, and add those worth publishing to the draft."""
     if VERDICTS in draft:
-        uploads = materialise(without_match(uploads, draft.read(VERDICTS), WORKBOOK))
-    workbooks = DecodedWorkbooks(uploads)
+        uploads = without_match(uploads, draft.read(VERDICTS), WORKBOOK)
+    workbooks = DecodedWorkbooks(one_file_each(uploads))
     records = store_by_entity(clean_records(workbooks.sheet_rows))
     violations = materialise(find_violations(records))
     inventory = take_inventory(workbooks.sheet_rows, workbooks.outcomes)
