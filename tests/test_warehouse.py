@@ -8,17 +8,17 @@ from pathlib import Path
 import pytest
 
 from tests.support.builders import frame, write_tables
-from tests.support.comparing import rows_of
+from tests.support.comparing import assert_same_result, rows_of
 from tests.support.failures import Stopped
 from tests.support.workbooks import sheet_rows_of, sound_workbook, xlsx_of
-from tumbleturn.analytics.best_times import fastest_swims
 from tumbleturn.entities import ENTITIES, WORKBOOK
 from tumbleturn.plans import warehouse as plan
 from tumbleturn.plans.extract import extract_sheet_rows
 from tumbleturn.plans.publishing import adhoc_view_sql
+from tumbleturn.plans.reports import club_report_run
 from tumbleturn.plans.warehouse import BrokenReferenceError, Warehouse, rebuild, table_sizes
+from tumbleturn.sources.club_csv import heading
 from tumbleturn.sources.releases import current_release
-from tumbleturn.views.results import race_results
 
 GENEROUS = [["r1", "1st", "20"], ["r2", "2nd", "20"]]
 
@@ -58,6 +58,8 @@ def later_csv_dir(spark, tmp_path_factory):
     csv_dir = tmp_path_factory.mktemp("csv")
     for name in release.data_sets:
         shutil.copytree(release.folders(name)[0].removeprefix("file:"), csv_dir / name)
+    stray = "club_id,revision,source_row,lane_type_id,lane_number\n7,1,2,l1,1\n"
+    (csv_dir / "lane_types" / "stray.csv").write_text(stray)
     return str(csv_dir)
 
 
@@ -108,15 +110,33 @@ def test_tables_are_typed_and_keep_unreadable_dates(spark, uploaded):
     assert rows_of(club["role_types"], "role_description") == [('Says "go",\r\nloudly',)]
 
 
-def test_analyses_and_sql_run_on_the_warehouse(spark, uploaded):
+def test_analyses_and_sql_run_on_the_warehouse(spark, uploaded, tmp_path):
     warehouse_dir = f"{uploaded[0]}/warehouse"
-    results = race_results(Warehouse.open(spark, warehouse_dir).season(club_id=2))
-    assert rows_of(fastest_swims(results), "swimmer_name", "fastest_time") == [("Al Brook", 31.5)]
+    assert club_report_run(spark, warehouse_dir, 2, str(tmp_path)).count() == 12
+    report = current_release(spark, str(tmp_path)).read
+    assert rows_of(report("season_best_times"), "swimmer_id", "fastest_time") == [("swmr01", 31.5)]
+    assert rows_of(report("division_leaderboard"), "total_points") == [(7,), (8,)]
+    assert rows_of(report("lane_utilisation"), "utilisation_pct") == [(66.7,)]
 
     statement = "SELECT club_id, count(*) AS pairs FROM v_nomination_audit GROUP BY ALL"
     assert rows_of(adhoc_view_sql(spark, warehouse_dir, statement=statement)) == [(1, 2), (2, 2)]
 
 
+def test_a_clubs_own_csv_files_load_like_its_workbook(spark, uploaded, tmp_path):
+    assert [heading("result_type_id"), heading("race_id")] == ["resultTypeID", "raceInstanceID"]
+    for number, (name, records) in enumerate(sound_workbook().items()):
+        header = [heading(field) for field in ENTITIES[name].field_names]
+        with (tmp_path / f"{number}.csv").open("w", newline="", encoding="utf-8") as lines:
+            csv.writer(lines).writerows(row[: len(header)][::-1] for row in [header, *records])
+
+    summary = plan.import_club_csv(spark, str(tmp_path), f"{tmp_path}/out", club_id=2)
+    assert rows_of(summary) == [(2, 1, "published", 0, 21, 2)]
+    imported = Warehouse.open(spark, f"{tmp_path}/out/warehouse")
+    from_workbook = Warehouse.open(spark, f"{uploaded[0]}/warehouse")
+    for name in ENTITIES:
+        assert_same_result(imported.table(name), from_workbook.table(name).where("club_id = 2"))
+
+
 def test_a_stopped_rebuild_is_invisible_and_then_finished(spark, uploaded, later_csv_dir, tmp_path):
     folder = str(shutil.copytree(f"{uploaded[0]}/warehouse", tmp_path / "warehouse"))
     earlier = Warehouse.open(spark, folder).release
@@ -139,6 +159,8 @@ def test_a_stopped_rebuild_is_invisible_and_then_finished(spark, uploaded, later
         for entity, records in sound_workbook(nominations=[]).items()
     }
 
+    assert rows_of(warehouse.workbooks(), "reason") == [(None,), ("missing_sheet",), ("unlisted",)]
+
     files = set(Path(folder).rglob("*"))
     assert rebuild(spark, later_csv_dir, folder).release == warehouse.release
     assert set(Path(folder).rglob("*")) == files

@@ -1,7 +1,6 @@
 """Reading XLSX files."""
 
 import pytest
-from pyspark.errors import PySparkException
 
 from tests.support.comparing import rows_of
 from tests.support.workbooks import sheet_rows_of, sound_workbook, xlsx_file, xlsx_of
@@ -90,9 +89,11 @@ def test_no_corruption_escapes_as_an_unexpected_error():
 def test_a_folder_of_files_is_scanned_and_unreadable_ones_are_listed(spark, tmp_path):
     good = xlsx_of(sound_workbook())
     half_good = xlsx_file({"Fine": "<row><c><v>1</v></c></row>", "Broken": "<row>"})
-    # Apart from the first, these uploads are made up to be unreadable or beside the point.
+    # Apart from the first, these uploads are made up to be repeated, misnamed or unreadable.
     uploads = {
         "7_2.xlsx": good,
+        "late/7_2.xlsx": good,
+        "final version 2.xlsx": good,
         "late/8-1.XLSX": good[:500],
         "9_1.xlsx": half_good,
         "10_1.xlsx": b"not a workbook",
@@ -105,10 +106,5 @@ def test_a_folder_of_files_is_scanned_and_unreadable_ones_are_listed(spark, tmp_
     sheet_rows = workbook_scan(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     unreadable = current_release(spark, str(tmp_path / "out")).read("unreadable_files")
     assert rows_of(sheet_rows) == sorted(sheet_rows_of({(7, 2): sound_workbook()}))
-    assert rows_of(unreadable, "club_id", "revision") == [(8, 1), (9, 1), (10, 1)]
-
-
-def test_a_file_without_club_and_revision_is_not_guessed_at(spark, tmp_path):
-    (tmp_path / "final version.xlsx").write_bytes(xlsx_of(sound_workbook()))
-    with pytest.raises(PySparkException, match="not named CLUB_REVISION"):
-        workbook_scan(spark, str(tmp_path))
+    assert rows_of(unreadable, "club_id") == [(None,), (8,), (9,), (10,)]
+    assert rows_of(unreadable)[0][-1].endswith("2.xlsx is not named CLUB_REVISION.xlsx")

@@ -7,7 +7,7 @@ from tumbleturn.cleaning.sheets import clean_records
 from tumbleturn.entities import ENTITIES, LANES_PER_RACE, WORKBOOK
 from tumbleturn.functions.numbers import parsed_integer
 from tumbleturn.operators.dedupe import keep_first
-from tumbleturn.operators.joins import lookup, tiled_join, with_match
+from tumbleturn.operators.joins import lookup, tiled_join, with_counts, with_match
 from tumbleturn.operators.ordered import running_totals
 from tumbleturn.operators.records import as_table
 from tumbleturn.sources.scratch import materialise
@@ -65,9 +65,7 @@ def staffing_gaps(sheet_rows: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("assigned"), F.expr("count_if(active_status = 'ACTIVE') AS active"))
     )
     return (
-        needed.select(*post, "number_required")
-        .join(staffed, post, "left")
-        .fillna(0, ["assigned", "active"])
+        with_counts(needed.select(*post, "number_required"), staffed, post)
         .withColumn("shortfall", F.expr("number_required - active"))
         .where("shortfall > 0")
     )

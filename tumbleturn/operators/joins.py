@@ -31,6 +31,12 @@ def without_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, table.select(*keys), keys, "left_anti")
 
 
+def with_counts(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the other columns of ``counts``, 0 for a key that it lacks. Both hold each key once."""
+    counted = [name for name in counts.columns if name not in keys]
+    return rows.join(counts, list(keys), "left").fillna(0, counted)
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, tile_rows: int = 64
 ) -> DataFrame:

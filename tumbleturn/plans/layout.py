@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbleturn.operators.frames import literal_table, union_all
+from tumbleturn.operators.joins import with_counts
 from tumbleturn.operators.parallel import run_together
 from tumbleturn.sources.releases import Draft, draft_replacement
 from tumbleturn.sources.tables import read_table
@@ -57,7 +58,7 @@ def key_spread(table: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("max(count) FILTER (WHERE key IS NOT NULL) AS largest_key_rows"),
     )
     listed = literal_table(table.sparkSession, [(key,) for key in keys], "key_column string")
-    return listed.join(figures, "key_column", "left").fillna(0)
+    return with_counts(listed, figures, ["key_column"])
 
 
 def layout_write(

@@ -12,6 +12,7 @@ from tumbleturn.functions.numbers import percentage
 from tumbleturn.functions.outcomes import is_failure
 from tumbleturn.operators.frames import row_counts
 from tumbleturn.operators.parallel import run_together
+from tumbleturn.plans.warehouse import Warehouse
 from tumbleturn.sources.releases import Draft, Release, draft_replacement
 from tumbleturn.sources.scratch import materialise, scratch_scope
 from tumbleturn.sources.tables import Season
@@ -77,9 +78,19 @@ def season_report_run(
 ) -> DataFrame:
     """Run the twelve season analyses, and count the rows of each written report."""
     season = Season.from_folder(spark, tables_dir)
-    release = write_season_reports(spark, season, out_dir, parameters)
-    reports = {name: release.read(name) for name in sorted(release.data_sets)}
-    return row_counts(reports, "report", "row_count")
+    return _report_sizes(write_season_reports(spark, season, out_dir, parameters))
+
+
+def club_report_run(
+    spark: SparkSession,
+    warehouse_dir: str,
+    club_id: int,
+    out_dir: str | None = None,
+    parameters: ReportParameters | None = None,
+) -> DataFrame:
+    """Run the twelve season analyses for one club of a warehouse, and count their rows."""
+    season = Warehouse.open(spark, warehouse_dir).season(club_id)
+    return _report_sizes(write_season_reports(spark, season, out_dir, parameters))
 
 
 def dashboard_refresh(
@@ -104,6 +115,11 @@ def dashboard_refresh(
     return draft.publish().read("overview/headline_figures")
 
 
+def _report_sizes(release: Release) -> DataFrame:
+    reports = {name: release.read(name) for name in sorted(release.data_sets)}
+    return row_counts(reports, "report", "row_count")
+
+
 def _views_on_stored_results(season: Season) -> dict[str, DataFrame]:
     return season_views(season, results=materialise(race_results(season).drop(*_UNREPORTED)))
 

@@ -6,7 +6,7 @@ A warehouse folder also holds ``workbooks``, the verdict on every workbook that
 
 import logging
 from collections.abc import Callable
-from functools import partial
+from functools import cache, partial
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,11 +18,12 @@ from tumbleturn.functions.numbers import parsed_integer, parsed_number
 from tumbleturn.functions.temporal import parsed_date
 from tumbleturn.operators.constraints import broken_references
 from tumbleturn.operators.frames import literal_table, union_all
-from tumbleturn.operators.joins import lookup, with_match
+from tumbleturn.operators.joins import lookup, with_counts, with_match
 from tumbleturn.operators.parallel import run_together
 from tumbleturn.operators.records import as_records
 from tumbleturn.plans.extract import ORIGIN, Extract, extract_sheet_rows, workbook_extract
 from tumbleturn.quality.workbook_checks import assess_workbooks, find_violations
+from tumbleturn.sources.club_csv import read_club_csv
 from tumbleturn.sources.releases import Release, current_release, draft_replacement, publish
 from tumbleturn.sources.scratch import materialise, scratch_folder
 from tumbleturn.sources.tables import Season, read_table
@@ -148,8 +149,9 @@ def rebuild(
 
     draft = draft_replacement(spark, warehouse_dir)
     step = partial(draft.write_once, run_key=source)
-    found = step(VIOLATIONS, lambda: find_violations(materialise(extract.records())))
-    verdicts = step(VERDICTS, lambda: with_status(assess_workbooks(extract.inventory(), found)))
+    records = cache(lambda: materialise(extract.records()))
+    violations = step(VIOLATIONS, lambda: find_violations(records()))
+    verdicts = step(VERDICTS, lambda: _verdicts(extract.inventory(), records(), violations))
 
     def load(entity: Entity) -> None:
         step(entity.name, lambda: typed_table(extract.table(entity), entity, verdicts))
@@ -166,13 +168,8 @@ def load_summary(warehouse: Warehouse, results: DataFrame) -> DataFrame:
     """Each workbook's status and violations, with its published records and race ``results``."""
     loaded = warehouse.record_counts().groupBy(*WORKBOOK).agg(F.sum("records").alias("rows_loaded"))
     entries = results.groupBy(*WORKBOOK).agg(F.count("*").alias("entries"))
-    return (
-        warehouse.workbooks()
-        .select(*WORKBOOK, "status", "violations")
-        .join(loaded, list(WORKBOOK), "left")
-        .join(entries, list(WORKBOOK), "left")
-        .fillna(0)
-    )
+    verdicts = warehouse.workbooks().select(*WORKBOOK, "status", "violations")
+    return with_counts(with_counts(verdicts, loaded, WORKBOOK), entries, WORKBOOK)
 
 
 def table_sizes(warehouse: Warehouse) -> DataFrame:
@@ -182,7 +179,7 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
         F.sum("records").alias("rows_loaded"), F.count_distinct("club_id").alias("clubs")
     )
     names = literal_table(counts.sparkSession, [(name,) for name in ENTITIES], "entity string")
-    return names.join(sizes, "entity", "left").fillna(0)
+    return with_counts(names, sizes, ["entity"])
 
 
 def rebuild_from_csv(spark: SparkSession, csv_dir: str, warehouse_dir: str) -> DataFrame:
@@ -195,9 +192,14 @@ def warehouse_rebuild(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Extract the ``sheet_rows`` table to ``csv``, and rebuild ``warehouse`` from there."""
-    out_dir = out_dir or scratch_folder(spark)
-    extract_sheet_rows(read_table(spark, tables_dir, "sheet_rows"), f"{out_dir}/csv")
-    return rebuild_from_csv(spark, f"{out_dir}/csv", f"{out_dir}/warehouse")
+    return _extract_and_rebuild(read_table(spark, tables_dir, "sheet_rows"), out_dir)
+
+
+def import_club_csv(
+    spark: SparkSession, folder: str, out_dir: str, club_id: int = 1, revision: int = 1
+) -> DataFrame:
+    """Build a ``warehouse`` from one club's own CSV files, one per entity."""
+    return _extract_and_rebuild(read_club_csv(spark, folder, club_id, revision), out_dir)
 
 
 def workbooks_to_leaderboard(
@@ -219,6 +221,18 @@ def workbooks_to_leaderboard(
     return publish(spark, f"{out_dir}/reports", reports).read("leaderboards")
 
 
+def _extract_and_rebuild(sheet_rows: DataFrame, out_dir: str | None) -> DataFrame:
+    out_dir = out_dir or scratch_folder(sheet_rows.sparkSession)
+    extract_sheet_rows(sheet_rows, f"{out_dir}/csv")
+    return rebuild_from_csv(sheet_rows.sparkSession, f"{out_dir}/csv", f"{out_dir}/warehouse")
+
+
+def _verdicts(inventory: DataFrame, records: DataFrame, violations: DataFrame) -> DataFrame:
+    """Records that the inventory does not account for are refused openly, not passed over."""
+    offered = inventory.join(records.select(*WORKBOOK).distinct(), list(WORKBOOK), "full")
+    return with_status(assess_workbooks(offered, violations))
+
+
 def _require_sound_references(warehouse: Warehouse) -> None:
     records = union_all(
         as_records(warehouse.table(entity.name), entity, ORIGIN) for entity in ALL_ENTITIES

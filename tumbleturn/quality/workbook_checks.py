@@ -21,6 +21,7 @@ from tumbleturn.operators.constraints import (
     value_rules,
 )
 from tumbleturn.operators.frames import union_all
+from tumbleturn.operators.joins import with_counts
 from tumbleturn.sources.scratch import materialise
 from tumbleturn.sources.tables import read_table
 
@@ -33,14 +34,15 @@ def take_inventory(sheet_rows: DataFrame, file_outcomes: DataFrame | None = None
     """
     expected = [entity.sheet for entity in ALL_ENTITIES]
     known_sheet = F.when(F.col("sheet").isin(expected), F.col("sheet"))
+    sheets = sheet_rows.select(*WORKBOOK, known_sheet.alias("sheet")).distinct()
     junk = F.format_string("%s row %d: %s", "entity", "source_row", "field")
     evidence = [
-        sheet_rows.select(*WORKBOOK, known_sheet.alias("sheet")).distinct(),
+        sheets.withColumn("error", F.lit(None).cast("string")),
         number_cells(sheet_rows).where("status = 'junk'").select(*WORKBOOK, junk.alias("junk")),
     ]
-    if file_outcomes is None:
-        file_outcomes = sheet_rows.limit(0).selectExpr(*WORKBOOK, "string(NULL) AS error")
-    findings = union_all([*evidence, file_outcomes], pad=True).groupBy(*WORKBOOK)
+    if file_outcomes is not None:
+        evidence.append(file_outcomes)
+    findings = union_all(evidence, pad=True).groupBy(*WORKBOOK)
     missing = F.array_join(F.array_except(F.lit(expected), F.collect_set("sheet")), ", ")
     return findings.agg(
         F.min("error").alias("error"),
@@ -84,7 +86,7 @@ def assess_workbooks(inventory: DataFrame, violations: DataFrame) -> DataFrame:
     return inventory.join(counts, list(WORKBOOK), "left").selectExpr(
         *WORKBOOK,
         "zeroifnull(violations) AS violations",
-        """CASE WHEN status IS DISTINCT FROM 'ok' THEN coalesce(status, 'unknown')
+        """CASE WHEN status IS DISTINCT FROM 'ok' THEN coalesce(status, 'unlisted')
                 WHEN junk_numbers > 0 THEN 'junk_number'
                 WHEN violations > 0 THEN 'broken_rules' END AS reason""",
         "detail",
@@ -95,8 +97,8 @@ def per_workbook_and_entity(workbooks: DataFrame, *tallies: DataFrame) -> DataFr
     """14 rows for each row of ``workbooks``, with the counts in ``tallies`` or else zeros."""
     rows = workbooks.withColumn("entity", F.explode(F.lit(list(ENTITIES))))
     for tally in tallies:
-        rows = rows.join(tally, [*WORKBOOK, "entity"], "left")
-    return rows.fillna(0)
+        rows = with_counts(rows, tally, [*WORKBOOK, "entity"])
+    return rows
 
 
 def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,12 +141,13 @@ def row_count_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account for every row of each workbook's 14 sheets: header, filler, dropped or clean."""
     sheet_rows = read_table(spark, tables_dir, "sheet_rows")
     role = F.col("role")
-    roles = classify_rows(sheet_rows).groupBy(*WORKBOOK, "entity").agg(
+    classified, marked = classify_rows(sheet_rows), marked_records(sheet_rows)
+    roles = classified.groupBy(*WORKBOOK, "entity").agg(
         F.count("*").alias("source_rows"),
         F.count_if(role == "header").alias("header_rows"),
         F.count_if(role == "filler").alias("filler_rows"),
     )
-    outcomes = marked_records(sheet_rows).groupBy(*WORKBOOK, "entity").agg(
+    outcomes = marked.groupBy(*WORKBOOK, "entity").agg(
         F.count_if("dropped").alias("duplicates_dropped"),
         F.count_if(~F.col("dropped")).alias("clean_rows"),
     )

@@ -45,11 +45,18 @@ def read_csv(spark: SparkSession, deliveries: Sequence[str], schema: StructType
     return union_all(_read_delivery(spark, delivery, declared) for delivery in deliveries)
 
 
+def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The column names and line end of a file. Unless told it, Spark rewrites quoted CRLF."""
+    start = read_bytes(spark, path, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
+    header = next(csv.reader(io.StringIO(start, newline="")), [])
+    return header, "\r\n" if start.partition("\n")[0].endswith("\r") else "\n"
+
+
 def _read_delivery(spark: SparkSession, delivery: str, declared: StructType) -> DataFrame:
     sample = any_data_file(spark, delivery)
     if sample is None:
         return literal_table(spark, [], declared)
-    header, line_end = _read_header(spark, sample)
+    header, line_end = read_header(spark, sample)
     missing = [name for name in declared.names if name not in header]
     if missing:
         raise ValueError(f"{delivery} lacks the column {', '.join(missing)}")
@@ -59,10 +66,3 @@ def _read_delivery(spark: SparkSession, delivery: str, declared: StructType) ->
     options = {**_DIALECT, "multiLine": True, "lineSep": line_end, "enforceSchema": False}
     rows = spark.read.schema(as_delivered).options(**options).csv(delivery, mode="FAILFAST")
     return rows.select(declared.names)
-
-
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
-    """The column names and line end of a file. Unless told it, Spark rewrites quoted CRLF."""
-    start = read_bytes(spark, path, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    header = next(csv.reader(io.StringIO(start, newline="")), [])
-    return header, "\r\n" if start.partition("\n")[0].endswith("\r") else "\n"

@@ -18,11 +18,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, of which there should be few."""
+    system, location = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+
+
 def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern."""
+    """The path that sorts last among those matching a glob pattern, however many they are."""
     system, location = hadoop_path(spark, pattern)
-    matches = system.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
+    statuses = system.globStatus(location)
+    return statuses[-1].getPath().toString() if statuses else None
 
 
 def any_data_file(spark: SparkSession, path: str) -> str | None:

@@ -40,8 +40,7 @@ class DecodedWorkbooks:
     """The content of workbook files, one per workbook, decoded once however often it is used."""
 
     def __init__(self, workbook_files: DataFrame) -> None:
-        uploads = workbook_files.select(*WORKBOOK, "file_bytes")
-        self._decoded = materialise(uploads.mapInArrow(_decode, from_arrow_schema(_DECODED)))
+        self._decoded = materialise(workbook_files.mapInArrow(_decode, from_arrow_schema(_DECODED)))
 
     @property
     def sheet_rows(self) -> DataFrame:
@@ -66,21 +65,23 @@ def one_file_each(uploads: DataFrame) -> DataFrame:
     spark = uploads.sparkSession
     tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
     by_workbook = uploads.repartition(tasks, *WORKBOOK).groupBy(*WORKBOOK)
-    return by_workbook.agg(F.max("file_bytes").alias("file_bytes"))
+    return by_workbook.agg(*(F.max(name).alias(name) for name in uploads.drop(*WORKBOOK).columns))
 
 
 def label_files(binary_files: DataFrame) -> DataFrame:
     """Take club and revision from file names such as ``1042_3.xlsx``.
 
-    Any other name fails the job, since guessing could publish a file under the wrong club.
+    Guessing at another name could publish a file under the wrong club. Such a file gets no club,
+    a digest of its path as revision and its path as ``misnamed``, and will count as unreadable.
     """
-    complaint = F.format_string("%s is not named CLUB_REVISION.xlsx", "path")
-    named_well = F.col("path").rlike(_CLUB_AND_REVISION)
-    path = F.when(named_well, F.col("path")).otherwise(F.raise_error(complaint))
+    club_id, revision = (
+        F.regexp_extract("path", _CLUB_AND_REVISION, group).try_cast("long") for group in (1, 2)
+    )
     return binary_files.select(
-        F.regexp_extract(path, _CLUB_AND_REVISION, 1).cast("long").alias("club_id"),
-        F.regexp_extract(path, _CLUB_AND_REVISION, 2).cast("long").alias("revision"),
+        club_id.alias("club_id"),
+        F.coalesce(revision, F.xxhash64("path")).alias("revision"),
         F.col("content").alias("file_bytes"),
+        F.when(club_id.isNull(), F.col("path")).alias("misnamed"),
     )
 
 
@@ -98,12 +99,9 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Give each file's sheet rows, and one row without a sheet that tells how reading went."""
     pending: list[tuple] = []
     for batch in batches:
-        for club_id, revision, content in zip(*batch.columns, strict=True):
-            workbook = (club_id.as_py(), revision.as_py())
-            try:
-                rows, error = xlsx.decode_workbook(content.as_py()), None
-            except xlsx.DECODING_ERRORS as problem:
-                rows, error = [], f"{type(problem).__name__}: {problem}"
+        for upload in batch.to_pylist():
+            workbook = (upload["club_id"], upload["revision"])
+            rows, error = _rows_or_error(upload["file_bytes"], upload.get("misnamed"))
             pending.extend((*workbook, *row, None) for row in rows)
             pending.append((*workbook, None, None, None, error))
             if len(pending) >= _ROWS_PER_BATCH:
@@ -112,6 +110,15 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from _to_batches(pending)
 
 
+def _rows_or_error(content: bytes, misnamed: str | None) -> tuple[list[xlsx.SheetRow], str | None]:
+    if misnamed:
+        return [], f"{misnamed} is not named CLUB_REVISION.xlsx"
+    try:
+        return xlsx.decode_workbook(content), None
+    except xlsx.DECODING_ERRORS as problem:
+        return [], f"{type(problem).__name__}: {problem}"
+
+
 def _to_batches(rows: list[tuple]) -> Iterator[pa.RecordBatch]:
     for start in range(0, len(rows), _ROWS_PER_BATCH):
         columns = zip(*rows[start : start + _ROWS_PER_BATCH], strict=True)

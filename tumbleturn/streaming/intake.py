@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tumbleturn.cleaning.sheets import clean_records
 from tumbleturn.entities import ALL_ENTITIES, WORKBOOK, Entity
 from tumbleturn.operators.frames import literal_table
-from tumbleturn.operators.joins import without_match
+from tumbleturn.operators.joins import with_counts, without_match
 from tumbleturn.operators.parallel import run_together
 from tumbleturn.operators.records import as_table, store_by_entity
 from tumbleturn.plans.extract import ORIGIN
@@ -75,4 +75,4 @@ def intake_summary(warehouse: Warehouse) -> DataFrame:
         F.expr("max(revision) FILTER (WHERE status = 'published') AS published_revision"),
     )
     loaded = counts.groupBy("club_id").agg(F.sum("records").alias("rows_loaded"))
-    return clubs.join(loaded, "club_id", "left").fillna(0, ["rows_loaded"])
+    return with_counts(clubs, loaded, ["club_id"])
