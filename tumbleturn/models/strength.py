@@ -33,7 +33,7 @@ def strengths(records: DataFrame, iterations: int = 20) -> DataFrame:
         records.join(numbers.toDF("swimmer_a", "a"), "swimmer_a")
         .join(numbers.toDF("swimmer_b", "b"), "swimmer_b")
         .select("a", "b", "meetings")
-        .orderBy("a")
+        .orderBy("a", "b")
     )
 
     ratings = swimmers.selectExpr("node", "wins", "1D AS strength")

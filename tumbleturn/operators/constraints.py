@@ -120,7 +120,6 @@ def broken_references(
         records.where(F.col("entity").isin(parents))
         .selectExpr(*scope, "entity AS parent", "fields[0] AS bad_value")
         .distinct()
-        .hint("shuffle_hash")
     )
     dangling = without_match(references, parent_keys, [*scope, "parent", "bad_value"])
     return dangling.withColumn("rule", F.lit(Rule.FOREIGN_KEY))

@@ -55,4 +55,4 @@ def tiled_join(
     left = lookup(left, crowded, keys, "left").withColumn("_tile", own_tile).drop("_tiles")
     right = lookup(right, crowded, keys, "left").withColumn("_tile", every_tile).drop("_tiles")
     # A broadcast join would keep each side's file splits and so undo the tiling.
-    return left.hint("shuffle_hash").join(right, [*keys, "_tile"]).drop("_tile")
+    return left.hint("merge").join(right, [*keys, "_tile"]).drop("_tile")

@@ -14,7 +14,7 @@ from tumbleturn.sources.releases import Draft, Release
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A data set with one row per key.
+    """A data set with one row per key, which is never null.
 
     An upsert writes only the changed rows, and a read takes each key's newest row, so the cost of
     a write follows the size of the change rather than that of the table.
@@ -34,10 +34,10 @@ class KeyedTable:
             return literal_table(release.spark, [], self.schema)
         versions = release.read(self.name)
         if among is not None:
-            versions = with_match(versions, among.distinct(), among.columns)
+            versions = self._narrowed(versions, among.distinct())
         if len(release.folders(self.name)) > 1:
             versions = self._live(versions)
-        return versions.where("NOT _deleted").drop("_release", "_deleted")
+        return versions.where("NOT _deleted").select(StructType.fromDDL(self.schema).names)
 
     def upsert(self, draft: Draft, rows: DataFrame, delete_when: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key; those meeting ``delete_when`` are deleted."""
@@ -50,5 +50,11 @@ class KeyedTable:
         )
         draft.append(self.name, versions, live=self._live)
 
+    def _narrowed(self, versions: DataFrame, among: DataFrame) -> DataFrame:
+        if len(among.columns) < len(self.key):
+            return with_match(versions, among, among.columns)
+        # A whole key has only a few versions and cannot be hot, so this join may share its shuffle.
+        return versions.join(among, list(self.key), "left_semi")
+
     def _live(self, versions: DataFrame) -> DataFrame:
         return keep_first(versions, self.key, [F.desc("_release")]).where("NOT _deleted")

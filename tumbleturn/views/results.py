@@ -58,8 +58,8 @@ def describe_lanes(lanes: DataFrame, season: Season) -> DataFrame:
     """
     in_pool = lanes.where(f"lane_number BETWEEN 1 AND {LANES_PER_RACE}")
     # Six tables are joined up per race first, so the lanes are shuffled once for all of them.
-    # There is one row per race, so hashing that side is safe and spares sorting the lanes.
-    races = race_details(season).hint("shuffle_hash")
+    # Spark overrates the size of that side, and without the hint might broadcast the lanes.
+    races = race_details(season).hint("merge")
     entries = in_pool.join(races, season.key("race_id"))
     entries = lookup(entries, swimmer_details(season), season.key("swimmer_id"))
     outcomes = season["result_types"].withColumn("_known_result", F.col("result_type_id"))
@@ -73,10 +73,13 @@ def describe_lanes(lanes: DataFrame, season: Season) -> DataFrame:
 
 
 def race_results(season: Season) -> DataFrame:
-    """One row per entry, with every dimension attached."""
+    """One row per entry, with every dimension attached.
+
+    Unless the season is ``checked``, this first scans the lanes' race ids to choose its plan.
+    """
     lanes, race = occupied_lanes(season["race_lanes"]), season.key("race_id")
     if not season.checked:
-        if not skew.is_lopsided(season["race_lanes"], race):
+        if not skew.is_lopsided(season["race_lanes"].where("race_id IS NOT NULL"), race):
             # One shuffle by race then serves both finding first lanes and joining the races.
             lanes = lanes.repartition(*race)
         lanes = keep_first(lanes, [*race, "swimmer_id"], ["source_row"])
