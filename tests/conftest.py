@@ -9,7 +9,7 @@ from tests.support.builders import write_tables
 from tests.support.odd_league import odd_league
 from tumbleturn import build_session
 from tumbleturn.operators import skew
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.views.results import v_race_results
 
 
@@ -19,8 +19,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
-        # Tiny jobs end sooner without the optimising compiler, many tasks and checksum files.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Tiny jobs end sooner with few tasks and without checksum files.
         "spark.sql.leafNodeDefaultParallelism": "2",
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         # No result may depend on the time zone, not even on one that is off by 45 minutes.

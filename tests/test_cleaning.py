@@ -6,7 +6,7 @@ from tests.support.workbooks import sheet_rows_of, sound_workbook
 from tumbleturn.cleaning.poolside import audit_trail, clean_lanes, clean_nominations
 from tumbleturn.cleaning.sheets import clean_records
 from tumbleturn.quality.workbook_checks import find_violations, take_inventory
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 
 LANES = [
     *[lane(6, "swmr01", "2nd", 41.2)] * 2,

@@ -29,6 +29,12 @@ def test_a_result_is_shown(tables_dir, capsys):
     assert "Bo Creek" not in shown
 
 
+def test_a_result_is_sorted_on_request(tables_dir, capsys):
+    cli.main(["division_top_n", tables_dir, "--order-by", "total_points"])
+    shown = capsys.readouterr().out
+    assert shown.index("Bo Creek") < shown.index("Al Brook")
+
+
 def test_report_parameters_are_options_and_the_result_is_saved(spark, tables_dir, tmp_path):
     reports, summary = str(tmp_path / "reports"), str(tmp_path / "summary")
     options = ["--season-weeks", "1", "--tracked-week", "1", "--tracked-strokes", "freestyle"]

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import frame
 from tests.support.comparing import rows_of
+from tumbleturn.scratch import materialise, scratch_scope, shared_folder
 from tumbleturn.sources import releases
 from tumbleturn.sources.csv_files import read_csv, write_csv
 from tumbleturn.sources.keyed_tables import KeyedTable
 from tumbleturn.sources.releases import current_release, draft_replacement, draft_update, publish
-from tumbleturn.sources.scratch import materialise, scratch_scope, shared_folder
 
 AWKWARD_TEXTS = (
     *("a,b", '"', '""', 'a "b"', "back\\", '\\"', "a\nb", "a\r\nb", "\r", " x ", " ", "\t"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tumbleturn.operators.dedupe import keep_first
 from tumbleturn.operators.joins import lookup
 from tumbleturn.operators.ranking import value_positions
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.views.results import timed_swims, v_race_results, valid_swims
 
 

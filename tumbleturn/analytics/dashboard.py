@@ -7,7 +7,7 @@ from tumbleturn.analytics.standings import podium
 from tumbleturn.functions.numbers import percentage
 from tumbleturn.functions.outcomes import entry_totals
 from tumbleturn.functions.text import name_list
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.views.nominations import UNANNOUNCED, v_nomination_audit
 from tumbleturn.views.results import v_race_results
 from tumbleturn.views.totals import v_season_points

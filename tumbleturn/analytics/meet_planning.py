@@ -10,7 +10,7 @@ from tumbleturn.operators.dedupe import keep_first
 from tumbleturn.operators.joins import lookup, tiled_join, with_counts, with_match
 from tumbleturn.operators.ordered import running_totals
 from tumbleturn.operators.records import as_table
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.tables import Season, read_table
 from tumbleturn.views.nominations import sign_ups
 from tumbleturn.views.results import race_results, valid_swims

@@ -10,7 +10,7 @@ from tumbleturn.functions.numbers import percentage
 from tumbleturn.functions.outcomes import entry_totals
 from tumbleturn.functions.text import name_list
 from tumbleturn.operators.joins import lookup, with_match
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.tables import Season
 from tumbleturn.views.nominations import status_totals, v_nomination_audit
 from tumbleturn.views.results import v_race_results

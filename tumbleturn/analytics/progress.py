@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tumbleturn.functions.numbers import milliseconds, rounded_ratio
 from tumbleturn.operators.joins import lookup
 from tumbleturn.operators.ordered import previous_value, running_totals
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.views.results import timed_swims, v_race_results, valid_swims
 
 _SWIMMER = ("swimmer_id",)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tumbleturn.entities import GUEST_ID
 from tumbleturn.operators.components import connected_components
 from tumbleturn.operators.joins import lookup, tiled_join
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.views.results import v_race_results, valid_swims
 
 

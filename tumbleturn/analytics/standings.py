@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tumbleturn.functions.outcomes import entry_totals
 from tumbleturn.operators.joins import lookup
 from tumbleturn.operators.ranking import top_ranks, value_positions, with_dense_rank
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.tables import Season
 from tumbleturn.views.dimensions import swimmer_dim
 from tumbleturn.views.results import race_results, v_race_results

@@ -54,6 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     command = available[options.command]
     result = command(build_session(options.master), **_values(command, options))
+    if options.order_by:
+        result = result.orderBy(*options.order_by)
     if options.save_parquet:
         result.write.parquet(options.save_parquet)
     elif options.save_csv:
@@ -73,6 +75,7 @@ def _is_command(member: Any) -> bool:
 def _parser(available: Mapping[str, Command]) -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="the Spark master; leave it out under spark-submit")
+    shared.add_argument("--order-by", nargs="+", metavar="COLUMN", help="sort the result")
     output = shared.add_mutually_exclusive_group()
     output.add_argument("--show", type=int, default=20, metavar="ROWS", help="print this many rows")
     output.add_argument("--save-parquet", metavar="DIR", help="write the result to a new folder")

@@ -1,12 +1,15 @@
 """Forecasts are made for the latest week and learn only from the weeks before it."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.releases import publish
-from tumbleturn.sources.scratch import materialise
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -17,9 +20,11 @@ class Forecast:
     metrics: DataFrame
 
     def publish(self, out_dir: str | None) -> DataFrame:
-        """Publish both, and return the predictions."""
+        """Publish both, log the metrics and return the predictions."""
         data_sets = {"predictions": self.predictions, "metrics": self.metrics}
-        return publish(self.predictions.sparkSession, out_dir, data_sets).read("predictions")
+        release = publish(self.predictions.sparkSession, out_dir, data_sets)
+        log.info("On the latest week: %s", release.read("metrics").first().asDict())
+        return release.read("predictions")
 
 
 def hold_out_latest_week(rows: DataFrame) -> DataFrame:

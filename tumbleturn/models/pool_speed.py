@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbleturn.operators.joins import lookup
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.views.results import v_race_results, valid_swims
 
 _MAX_ITERATIONS = 500

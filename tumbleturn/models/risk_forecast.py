@@ -11,7 +11,7 @@ from tumbleturn.cleaning.poolside import clean_nominations
 from tumbleturn.functions.outcomes import is_failure
 from tumbleturn.models.holdout import Forecast, hold_out_latest_week
 from tumbleturn.operators.joins import lookup
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.tables import Season
 from tumbleturn.views.nominations import NO_SHOW, UNANNOUNCED, audited_pairs
 from tumbleturn.views.results import v_race_results

@@ -5,8 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.releases import draft_replacement
-from tumbleturn.sources.scratch import materialise
 from tumbleturn.views.results import v_race_results, valid_swims
 
 PROFILE_STROKES = ("freestyle", "backstroke", "breaststroke", "butterfly")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tumbleturn.models.holdout import Forecast, hold_out_latest_week
 from tumbleturn.operators.joins import lookup
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.views.results import v_race_results, valid_swims
 
 _GROUP = ("event_type_id", "division_label")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tumbleturn.operators.joins import lookup
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 
 
 def connected_components(links: DataFrame) -> DataFrame:

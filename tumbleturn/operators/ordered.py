@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tumbleturn.operators import skew
 from tumbleturn.operators.joins import lookup
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 
 # The column that holds a row's block. Within a group it must rise with the order of the rows.
 BLOCK = "_block"

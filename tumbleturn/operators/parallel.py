@@ -28,11 +28,6 @@ def run_together(
     return {name: future.result() for name, future in running.items()}
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many partitions the session shuffles, which its owner sizes to the data."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan whose rows are few but costly to process.
 

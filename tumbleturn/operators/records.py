@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tumbleturn.entities import ALL_ENTITIES, Entity
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 
 
 def as_records(table: DataFrame, entity: Entity, keep: Sequence[Column | str]) -> DataFrame:
@@ -28,7 +28,7 @@ def as_table(records: DataFrame, entity: Entity, keep: Sequence[str]) -> DataFra
 
 def store_by_entity(records: DataFrame) -> DataFrame:
     """Store records so that taking out one entity reads only that entity's files."""
-    return materialise(records.hint("rebalance", "entity"), partition_by=["entity"])
+    return materialise(records, partition_by=["entity"])
 
 
 def record_key() -> Column:

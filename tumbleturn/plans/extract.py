@@ -17,9 +17,9 @@ from tumbleturn.operators.joins import without_match
 from tumbleturn.operators.parallel import run_together
 from tumbleturn.operators.records import as_records, as_table, store_by_entity
 from tumbleturn.quality.workbook_checks import per_workbook_and_entity, take_inventory
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.csv_files import read_csv
 from tumbleturn.sources.releases import Draft, Release, current_release, draft_replacement
-from tumbleturn.sources.scratch import materialise
 from tumbleturn.sources.workbooks import DecodedWorkbooks, read_workbook_files
 
 INVENTORY = "workbooks"
@@ -57,7 +57,9 @@ class Extract:
 
     def records(self) -> DataFrame:
         """The records of all entities in one table."""
-        return union_all(as_records(self.table(entity), entity, ORIGIN) for entity in ALL_ENTITIES)
+        opening = {entity.name: partial(self.table, entity) for entity in ALL_ENTITIES}
+        tables = run_together(self._spark, opening)
+        return union_all(as_records(tables[entity.name], entity, ORIGIN) for entity in ALL_ENTITIES)
 
     def fingerprint(self) -> str:
         """A digest of the files' names, sizes and times, which changes when any of them does."""

@@ -13,8 +13,8 @@ from tumbleturn.functions.outcomes import is_failure
 from tumbleturn.operators.frames import row_counts
 from tumbleturn.operators.parallel import run_together
 from tumbleturn.plans.warehouse import Warehouse
+from tumbleturn.scratch import materialise, scratch_scope
 from tumbleturn.sources.releases import Draft, Release, draft_replacement
-from tumbleturn.sources.scratch import materialise, scratch_scope
 from tumbleturn.sources.tables import Season
 from tumbleturn.views.catalog import season_views
 from tumbleturn.views.results import race_results

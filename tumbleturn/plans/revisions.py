@@ -9,9 +9,9 @@ from tumbleturn.functions.numbers import parsed_number
 from tumbleturn.operators.dedupe import keep_first
 from tumbleturn.operators.joins import lookup, with_match
 from tumbleturn.operators.records import as_table, record_key
+from tumbleturn.scratch import materialise, scratch_folder
 from tumbleturn.sources.keyed_tables import KeyedTable
 from tumbleturn.sources.releases import Release, current_release, draft_update
-from tumbleturn.sources.scratch import materialise, scratch_folder
 from tumbleturn.sources.tables import read_table
 
 CLUB_LANES = KeyedTable(

@@ -23,9 +23,9 @@ from tumbleturn.operators.parallel import run_together
 from tumbleturn.operators.records import as_records
 from tumbleturn.plans.extract import ORIGIN, Extract, extract_sheet_rows, workbook_extract
 from tumbleturn.quality.workbook_checks import assess_workbooks, find_violations
+from tumbleturn.scratch import materialise, scratch_folder
 from tumbleturn.sources.club_csv import read_club_csv
 from tumbleturn.sources.releases import Release, current_release, draft_replacement, publish
-from tumbleturn.sources.scratch import materialise, scratch_folder
 from tumbleturn.sources.tables import Season, read_table
 from tumbleturn.views.catalog import register_views, season_views
 

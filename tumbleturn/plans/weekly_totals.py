@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbleturn.functions.outcomes import entry_totals
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.keyed_tables import KeyedTable
 from tumbleturn.sources.releases import Release, current_release, draft_update
-from tumbleturn.sources.scratch import materialise
 from tumbleturn.views.results import v_race_results
 
 SEASON_TOTALS = KeyedTable(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tumbleturn.functions.text import trimmed
 from tumbleturn.operators.joins import tiled_join, with_match
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.tables import read_table
 
 # What two registrations of one person must agree on exactly.

@@ -7,7 +7,7 @@ from tumbleturn.functions.outcomes import PLACES, place_number
 from tumbleturn.operators.joins import lookup
 from tumbleturn.operators.ordered import running_totals
 from tumbleturn.operators.ranking import lower_medians
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.views.results import timed_swims, v_race_results
 
 # Every place that another swimmer can be placed behind.

@@ -22,7 +22,7 @@ from tumbleturn.operators.constraints import (
 )
 from tumbleturn.operators.frames import union_all
 from tumbleturn.operators.joins import with_counts
-from tumbleturn.sources.scratch import materialise
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.tables import read_table
 
 

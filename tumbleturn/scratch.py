@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tumbleturn.sources.files import hadoop_path
+from tumbleturn.files import hadoop_path
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 

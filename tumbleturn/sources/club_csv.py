@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tumbleturn import files
 from tumbleturn.entities import ALL_ENTITIES, Entity
 from tumbleturn.operators.frames import literal_table, union_all
-from tumbleturn.sources import files
 from tumbleturn.sources.csv_files import read_csv, read_header
 from tumbleturn.sources.tables import SCHEMAS
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tumbleturn.files import any_data_file, read_bytes
 from tumbleturn.operators.frames import literal_table, union_all
-from tumbleturn.sources.files import any_data_file, read_bytes
 
 # Left to itself, Spark escapes quotes with a backslash, trims values and drops microseconds.
 _DIALECT = {

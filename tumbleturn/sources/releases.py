@@ -10,6 +10,7 @@ release as it was. Nothing is ever deleted here; expiring old releases is left t
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -19,10 +20,12 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tumbleturn import files
 from tumbleturn.operators.parallel import run_together
-from tumbleturn.sources import files
+from tumbleturn.scratch import scratch_folder
 from tumbleturn.sources.csv_files import read_csv, write_csv
-from tumbleturn.sources.scratch import scratch_folder
+
+log = logging.getLogger(__name__)
 
 # A data set that has grown to this many folders is rewritten as one by the next append.
 MAX_PARTS = 16
@@ -117,6 +120,7 @@ class Draft(Release):
         listed = {name: asdict(data_set) for name, data_set in sorted(self.data_sets.items())}
         manifest = json.dumps({"data_sets": listed, "notes": notes})
         files.create_file(self.spark, f"{self.root}/_releases/{self.number:010d}.json", manifest)
+        log.info("Published release %d of %s: %s", self.number, self.root, ", ".join(listed))
         return Release(self.spark, self.root, self.number, dict(self.data_sets), notes)
 
     def _part(self, name: str) -> str:

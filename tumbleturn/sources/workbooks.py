@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tumbleturn import files
 from tumbleturn.entities import WORKBOOK
-from tumbleturn.operators.parallel import shuffle_partitions, spread
-from tumbleturn.sources import files, xlsx
+from tumbleturn.operators.parallel import spread
+from tumbleturn.scratch import materialise
+from tumbleturn.sources import xlsx
 from tumbleturn.sources.releases import publish
-from tumbleturn.sources.scratch import materialise
 from tumbleturn.sources.tables import read_table, table_path
 
 # The decoding code travels with its tasks, so executors need not have this package installed.
@@ -61,11 +62,9 @@ def read_workbook_files(spark: SparkSession, source: str) -> DataFrame:
 
 
 def one_file_each(uploads: DataFrame) -> DataFrame:
-    """One file per workbook, always the same one if it was uploaded twice, on every core."""
-    spark = uploads.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-    by_workbook = uploads.repartition(tasks, *WORKBOOK).groupBy(*WORKBOOK)
-    return by_workbook.agg(*(F.max(name).alias(name) for name in uploads.drop(*WORKBOOK).columns))
+    """One file per workbook, and always the same one if it was uploaded under several names."""
+    others = (F.max(name).alias(name) for name in uploads.columns if name not in WORKBOOK)
+    return uploads.groupBy(*WORKBOOK).agg(*others)
 
 
 def label_files(binary_files: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tumbleturn.scratch import materialise, scratch_scope
 from tumbleturn.sources.releases import Draft, current_release, draft_update
-from tumbleturn.sources.scratch import materialise, scratch_scope
 from tumbleturn.sources.tables import SCHEMAS
 from tumbleturn.sources.workbooks import XLSX_FOLDER_OPTIONS, label_files
 

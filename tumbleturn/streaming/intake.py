@@ -22,8 +22,8 @@ from tumbleturn.plans.warehouse import (
     with_status,
 )
 from tumbleturn.quality.workbook_checks import assess_workbooks, find_violations, take_inventory
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.releases import Draft
-from tumbleturn.sources.scratch import materialise
 from tumbleturn.sources.workbooks import DecodedWorkbooks, one_file_each
 from tumbleturn.streaming.feeds import keep_current
 
@@ -48,7 +48,8 @@ def take_in(draft: Draft, uploads: DataFrame) -> None:
     if VERDICTS in draft:
         uploads = without_match(uploads, draft.read(VERDICTS), WORKBOOK)
     workbooks = DecodedWorkbooks(one_file_each(uploads))
-    records = store_by_entity(clean_records(workbooks.sheet_rows))
+    # Batches are small and many; gathering each entity first keeps their files few.
+    records = store_by_entity(clean_records(workbooks.sheet_rows).hint("rebalance", "entity"))
     violations = materialise(find_violations(records))
     inventory = take_inventory(workbooks.sheet_rows, workbooks.outcomes)
     verdicts = assess_workbooks(inventory, violations)

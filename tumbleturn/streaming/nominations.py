@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tumbleturn.cleaning.poolside import complete_nominations, is_complete_nomination
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.keyed_tables import KeyedTable
 from tumbleturn.sources.releases import Draft, Release
-from tumbleturn.sources.scratch import materialise
 from tumbleturn.sources.tables import SCHEMAS, Season
 from tumbleturn.streaming.feeds import keep_current
 from tumbleturn.views.nominations import (

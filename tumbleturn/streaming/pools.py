@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tumbleturn.functions.numbers import percentage
 from tumbleturn.operators.joins import lookup
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.keyed_tables import KeyedTable
 from tumbleturn.sources.releases import Draft
-from tumbleturn.sources.scratch import materialise
 from tumbleturn.sources.tables import Season
 from tumbleturn.streaming.feeds import keep_current
 

@@ -14,9 +14,9 @@ from tumbleturn.functions.outcomes import entry_tallies
 from tumbleturn.operators.dedupe import keep_first
 from tumbleturn.operators.frames import union_all
 from tumbleturn.operators.joins import with_match, without_match
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.keyed_tables import KeyedTable
 from tumbleturn.sources.releases import Draft
-from tumbleturn.sources.scratch import materialise
 from tumbleturn.sources.tables import Season
 from tumbleturn.streaming.feeds import keep_current
 from tumbleturn.views.results import describe_lanes, occupied_lanes, valid_swims
