@@ -1,12 +1,16 @@
 """What the reporting jobs publish."""
 
+from collections import Counter
+
 import pytest
 from pyspark.errors import ParseException
 
 from tests.support.builders import lane, register, write_tables
 from tests.support.comparing import assert_same_result, defined_result, rows_of
+from tumbleturn.cleaning.poolside import cleaning_audit
 from tumbleturn.plans.publishing import adhoc_view_sql, publish_views
 from tumbleturn.plans.reports import dashboard_refresh, season_report_run
+from tumbleturn.quality.season_checks import load_validation_report
 from tumbleturn.sources.releases import current_release
 
 
@@ -22,6 +26,20 @@ def test_every_published_data_set_matches_its_definition(spark, odd_dir, tmp_pat
         assert_same_result(release.read(name), defined_result(odd_dir, definition))
 
 
+def test_the_validation_report_is_published_with_the_roster(spark, odd_dir, tmp_path):
+    report = load_validation_report(spark, odd_dir, str(tmp_path))
+    roster = current_release(spark, str(tmp_path)).read("division_roster")
+    assert rows_of(report, "passed") == [(None,)] * 12 + [(False,)] * 3
+    assert_same_result(roster, defined_result(odd_dir, "division_roster"))
+
+
+def test_the_audit_trail_is_published_with_its_counts(spark, odd_dir, tmp_path):
+    fixes = Counter(rows_of(cleaning_audit(spark, odd_dir, str(tmp_path)), "table_name", "fix"))
+    counts = current_release(spark, str(tmp_path)).read("fix_counts")
+    assert len(fixes) == 5
+    assert rows_of(counts) == [(*fix, count) for fix, count in fixes.items()]
+
+
 def test_publishing_again_replaces_the_views_for_every_reader(spark, tmp_path):
     views_dir = str(tmp_path / "views")
     for swimmer in ("swmr01", "swmr02"):

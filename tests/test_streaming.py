@@ -12,7 +12,8 @@ from tests.support.workbooks import sound_workbook, xlsx_of
 from tumbleturn.plans.warehouse import Warehouse
 from tumbleturn.sources.releases import current_release
 from tumbleturn.streaming import commands
-from tumbleturn.streaming.nominations import SET_ASIDE
+from tumbleturn.streaming.feeds import table_feed
+from tumbleturn.streaming.nominations import NOMINATIONS, SET_ASIDE, follow_nominations
 
 WEEK_2 = "boys/freestyle/2"
 
@@ -32,7 +33,9 @@ class Desk:
 
     def deliver(self, table, *rows):
         self.deliveries += 1
-        write_file(f"{self.inbox(table)}/{self.deliveries}.parquet", table, rows)
+        # A running job must never see half a file.
+        write_file(self.folder / "pending", table, rows)
+        (self.folder / "pending").rename(f"{self.inbox(table)}/{self.deliveries}.parquet")
 
 
 @pytest.fixture
@@ -128,6 +131,21 @@ def test_the_first_sign_up_wins_even_if_it_arrives_last(spark, desk):
     assert rows_of(set_aside, "source_row") == [(6,), (7,), (8,)]
 
 
+def test_a_running_job_picks_up_each_new_delivery(spark, desk):
+    feed = table_feed(spark, desk.inbox("nominations"), "nominations")
+    query = follow_nominations(feed, desk.store, every="100 milliseconds")
+    try:
+        for row in (1, 2):
+            desk.deliver("nominations", nomination(row, "swmr01"))
+            # One wait can end on a listing that began just before the delivery; a second cannot.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            stored = NOMINATIONS.read(current_release(spark, desk.store))
+            assert rows_of(stored, "times_sent") == [(row,)]
+    finally:
+        query.stop()
+
+
 def test_a_pair_changes_status_whichever_side_comes_second(spark, desk):
     def job():
         inboxes = desk.inbox("nominations"), desk.inbox("race_lanes")

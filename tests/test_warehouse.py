@@ -11,14 +11,17 @@ from tests.support.builders import frame, write_tables
 from tests.support.comparing import assert_same_result, rows_of
 from tests.support.failures import Stopped
 from tests.support.workbooks import sheet_rows_of, sound_workbook, xlsx_of
+from tumbleturn import cli
 from tumbleturn.entities import ENTITIES, WORKBOOK
 from tumbleturn.plans import warehouse as plan
 from tumbleturn.plans.extract import extract_sheet_rows
 from tumbleturn.plans.publishing import adhoc_view_sql
 from tumbleturn.plans.reports import club_report_run
 from tumbleturn.plans.warehouse import BrokenReferenceError, Warehouse, rebuild, table_sizes
+from tumbleturn.sources import releases
 from tumbleturn.sources.club_csv import heading
 from tumbleturn.sources.releases import current_release
+from tumbleturn.streaming.intake import take_in
 
 GENEROUS = [["r1", "1st", "20"], ["r2", "2nd", "20"]]
 
@@ -166,7 +169,9 @@ def test_a_stopped_rebuild_is_invisible_and_then_finished(spark, uploaded, later
     assert set(Path(folder).rglob("*")) == files
 
 
-def test_a_broken_reference_prevents_publishing(spark, later_csv_dir, tmp_path, monkeypatch):
+def test_a_broken_reference_prevents_publishing_until_a_fresh_rebuild(
+    spark, later_csv_dir, tmp_path, monkeypatch
+):
     typed_table = plan.typed_table
 
     def losing_the_coaches(text_table, entity, verdicts):
@@ -177,3 +182,21 @@ def test_a_broken_reference_prevents_publishing(spark, later_csv_dir, tmp_path,
     with pytest.raises(BrokenReferenceError, match="1 broken references.*coach_id"):
         rebuild(spark, later_csv_dir, str(tmp_path))
     assert current_release(spark, str(tmp_path)).number == 0
+
+    monkeypatch.undo()
+    monkeypatch.setattr(cli, "build_session", lambda master: spark)
+    cli.main(["rebuild_from_csv", later_csv_dir, str(tmp_path), "--from-scratch"])
+    assert Warehouse.open(spark, str(tmp_path)).table("coaches").count() == 1
+
+
+def test_uploads_extend_a_rebuilt_warehouse_and_compaction_drops_superseded_records(
+    spark, uploaded, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(releases, "MAX_PARTS", 1)
+    folder = str(shutil.copytree(f"{uploaded[0]}/warehouse", tmp_path / "warehouse"))
+    draft = releases.draft_update(current_release(spark, folder))
+    take_in(draft, frame(spark, "workbooks", [(2, 5, xlsx_of(sound_workbook()))]))
+    release = draft.publish()
+
+    assert rows_of(release.read("coaches"), *WORKBOOK) == [(1, 2), (2, 5)]
+    assert rows_of(Warehouse(release).violations(), *WORKBOOK) == [(1, 3)]

@@ -4,7 +4,8 @@ WITH daily AS (
     FROM valid_swims
     ORDER BY time_seconds, source_row
 )
-SELECT *, lag(record_time) OVER history AS previous_record, lead(meet_date) OVER history AS broken_on
+SELECT
+    *, lag(record_time) OVER history AS previous_record, lead(meet_date) OVER history AS broken_on
 FROM daily
 WHERE NOT EXISTS (
     SELECT 1 FROM daily earlier

@@ -108,7 +108,7 @@ def _add_parameters(parser: argparse.ArgumentParser, target: Callable) -> None:
         if dataclasses.is_dataclass(kind):
             _add_parameters(parser, kind)
             continue
-        shape = {"type": get_args(kind)[0], "nargs": "+"} if get_origin(kind) else {"type": kind}
+        shape = _argument_shape(kind)
         if parameter.default is parameter.empty:
             parser.add_argument(parameter.name, **shape)
         else:
@@ -116,6 +116,12 @@ def _add_parameters(parser: argparse.ArgumentParser, target: Callable) -> None:
             parser.add_argument("--" + parameter.name.replace("_", "-"), **shape)
 
 
+def _argument_shape(kind: Any) -> dict[str, Any]:
+    if kind is bool:
+        return {"action": "store_true"}
+    return {"type": get_args(kind)[0], "nargs": "+"} if get_origin(kind) else {"type": kind}
+
+
 def _values(target: Callable, options: argparse.Namespace) -> dict[str, Any]:
     return {
         parameter.name: (

@@ -133,22 +133,24 @@ def rebuild(
     csv_dir: str,
     warehouse_dir: str,
     on_table_finished: Callable[[str], None] | None = None,
+    from_scratch: bool = False,
 ) -> Warehouse:
     """Build a new warehouse version from extracted CSV files and publish it as a whole.
 
     Loading is all or nothing per workbook. A run that stopped is continued from its finished
     tables if the CSV files are still the same, and files that are published already are not
-    loaded again. ``on_table_finished`` is told of each table, for reporting progress.
+    loaded again; ``from_scratch`` redoes everything, as is needed after a rule has changed.
+    ``on_table_finished`` is told of each table, for reporting progress.
     """
     extract = Extract(spark, csv_dir)
     source = extract.fingerprint()
     current = Warehouse.open(spark, warehouse_dir)
-    if current.release.notes.get("source") == source:
+    if current.release.notes.get("source") == source and not from_scratch:
         log.info("%s is built from these files already", warehouse_dir)
         return current
 
     draft = draft_replacement(spark, warehouse_dir)
-    step = partial(draft.write_once, run_key=source)
+    step = partial(draft.write_once, run_key=draft.attempt if from_scratch else source)
     records = cache(lambda: materialise(extract.records()))
     violations = step(VIOLATIONS, lambda: find_violations(records()))
     verdicts = step(VERDICTS, lambda: _verdicts(extract.inventory(), records(), violations))
@@ -182,9 +184,12 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     return with_counts(names, sizes, ["entity"])
 
 
-def rebuild_from_csv(spark: SparkSession, csv_dir: str, warehouse_dir: str) -> DataFrame:
+def rebuild_from_csv(
+    spark: SparkSession, csv_dir: str, warehouse_dir: str, from_scratch: bool = False
+) -> DataFrame:
     """Rebuild a warehouse from extracted CSV files, and say how each workbook fared."""
-    warehouse = rebuild(spark, csv_dir, warehouse_dir)
+    report_progress = partial(log.info, "Table %s is finished")
+    warehouse = rebuild(spark, csv_dir, warehouse_dir, report_progress, from_scratch)
     return load_summary(warehouse, warehouse.register_views()["v_race_results"])
 
 
