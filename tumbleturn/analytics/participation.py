@@ -17,6 +17,9 @@ from tumbleturn.views.results import v_race_results
 
 TRACKED_STROKES = ("freestyle", "butterfly", "medley")
 
+# The dashboard's filter columns, each with its bit in the number of a subset of them.
+_FILTER_BITS = {"week": 4, "stroke_type": 2, "division_label": 1}
+
 
 def reliability(audit: DataFrame) -> DataFrame:
     """One row: the audit's pairs per status, and the share of sign-ups that were not honoured."""
@@ -128,18 +131,30 @@ def all_rounder_results(
 def participation_cube(results: DataFrame) -> DataFrame:
     """Totals for every subset of week, stroke and age group; a column summed over reads ``ALL``.
 
-    ``totalled_over`` adds 4 for the week, 2 for the stroke and 1 for the age group.
+    ``totalled_over`` adds 4 for the week, 2 for the stroke and 1 for the age group. A plain
+    ``cube`` would shuffle eight copies of every entry to count different swimmers; here a
+    swimmer's few totals are brought together first and copied after the shuffle.
     """
-    filters = ["week", "stroke_type", "division_label"]
-    cube = results.cube(*filters).agg(
-        F.grouping_id().cast("int").alias("totalled_over"),
-        F.count("*").alias("entries"),
-        F.count_distinct("swimmer_id").alias("swimmers"),
-        *entry_totals("total_points", "dnf_dsq"),
+    cells = (
+        results.groupBy("swimmer_id", *_FILTER_BITS)
+        .agg(F.count("*").alias("entries"), *entry_totals("total_points", "dnf_dsq"))
+        .repartition("swimmer_id")
     )
-    labels = (f"coalesce(string({name}), 'ALL') AS {name}" for name in filters)
-    return cube.selectExpr(
-        "totalled_over", *labels, "entries", "swimmers", "total_points", "dnf_dsq"
+    subsets = F.sequence(F.lit(0), F.lit(sum(_FILTER_BITS.values())))
+    kept_or_null = {
+        name: F.expr(f"if(totalled_over & {bit} = 0, {name}, NULL)")
+        for name, bit in _FILTER_BITS.items()
+    }
+    sums = [F.sum(name).alias(name) for name in ("entries", "total_points", "dnf_dsq")]
+    labels = (f"coalesce(string({name}), 'ALL') AS {name}" for name in _FILTER_BITS)
+    return (
+        cells.withColumn("totalled_over", F.explode(subsets))
+        .withColumns(kept_or_null)
+        .groupBy("swimmer_id", "totalled_over", *_FILTER_BITS)
+        .agg(*sums)
+        .groupBy("totalled_over", *_FILTER_BITS)
+        .agg(F.count("*").alias("swimmers"), *sums)
+        .selectExpr("totalled_over", *labels, "entries", "swimmers", "total_points", "dnf_dsq")
     )
 
 
