@@ -30,13 +30,18 @@ def texts(docs: DataFrame, *more: Column | str) -> DataFrame:
 
 
 def one_per_id(docs: DataFrame) -> DataFrame:
-    """As :func:`texts`, with the rows that share an id reduced to the greatest of their texts."""
-    rows = texts(docs)
-    repeated = materialise(rows.groupBy("doc_id").count().where("count > 1"))
+    """Of rows that share a ``doc_id``, only one with the greatest text. No other row is moved."""
+    repeated = materialise(docs.groupBy("doc_id").count().where("count > 1"))
     if repeated.isEmpty():
-        return rows
-    merged = with_ids(rows, repeated).groupBy("doc_id").agg(F.max("text").alias("text"))
-    return without_ids(rows, repeated).unionByName(merged)
+        return docs
+    greatest = F.max_by(F.struct("*"), F.coalesce("text", F.lit(""))).alias("row")
+    merged = with_ids(docs, repeated).groupBy("doc_id").agg(greatest).select("row.*")
+    return without_ids(docs, repeated).union(merged)
+
+
+def word_count(text: Column | str) -> Column:
+    """The number of words between ASCII white space."""
+    return F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -65,12 +70,16 @@ def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
 class Copies:
     """Documents grouped by equal text, so that a text is worked on once however often it occurs.
 
-    ``members`` gives each doc_id the ``original_id``, which is the least of its group, and the
-    group's number of ``copies``. ``originals`` has the doc_id and text of those least.
+    ``members`` gives each doc_id its ``n_bytes``, the ``original_id``, which is the least of its
+    group, and the group's number of ``copies``. ``originals`` has the doc_id and text of those.
     """
 
     def __init__(self, docs: DataFrame) -> None:
-        digests = materialise(docs.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest")))
+        digests = materialise(
+            docs.selectExpr(
+                "doc_id", "bigint(octet_length(text)) AS n_bytes", "unhex(sha2(text, 256)) AS digest"
+            )
+        )
         groups = digests.groupBy("digest").agg(
             F.min("doc_id").alias("original_id"), F.count("*").alias("copies")
         )

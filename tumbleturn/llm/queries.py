@@ -6,9 +6,17 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tumbleturn.llm.corpus import read_documents
+from tumbleturn.llm.corpus import read_benchmark, read_documents, texts
+from tumbleturn.llm.decontamination import benchmark_matches
+from tumbleturn.llm.jaccard_join import jaccard_join
 from tumbleturn.llm.language_id import identify_languages, learn_languages
 from tumbleturn.llm.language_model import score_documents
+from tumbleturn.llm.license_templates import COMMON_NAMES
+from tumbleturn.llm.licenses import license_spans, license_word_count
+from tumbleturn.llm.mixing import mixing_plan
+from tumbleturn.llm.overlap import Similarity
+from tumbleturn.llm.passages import remove_passages, repeated_passages
+from tumbleturn.llm.suffix_dedup import remove_repeats
 from tumbleturn.llm.token_files import read_token_files, write_token_files
 from tumbleturn.scratch import scratch_folder
 
@@ -28,6 +36,92 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "n_spans")
 
 
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that each text names or quotes, and the best ``score`` among them, or 0.
+
+    The base columns cover only the plain names of the MIT, Apache and GPL licenses: how often they
+    stand in the text, and the first and last word at which one starts.
+    """
+    docs = read_documents(spark, tables_dir)
+    base = F.col("template").isin(list(COMMON_NAMES))
+    found = (
+        license_spans(docs)
+        .groupBy("doc_id")
+        .agg(
+            F.count_if(base).alias("n_base"),
+            F.min(F.when(base, F.col("start"))).alias("first_word"),
+            F.max(F.when(base, F.col("start"))).alias("last_word"),
+            _listed(F.when(base, F.col("label"))).alias("base_labels"),
+            _listed(F.col("label")).alias("labels"),
+            F.max("score").alias("score"),
+        )
+    )
+    sizes = texts(docs).select("doc_id", license_word_count("text").alias("n_words"))
+    nothing = {"n_base": 0, "base_labels": "", "labels": "", "score": 0.0}
+    return sizes.join(found, "doc_id", "left").fillna(nothing)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each document holds items of the ``benchmark`` table, how many, and how much of one."""
+    docs = read_documents(spark, tables_dir)
+    found = (
+        benchmark_matches(docs, read_benchmark(spark, tables_dir))
+        .where("leak")
+        .groupBy("doc_id")
+        .agg(
+            F.lit(True).alias("contaminated"),
+            F.count("*").alias("n_leaks"),
+            F.count_if(F.col("verdict") == "reparameterised").alias("n_reparameterised"),
+            F.max("coverage").alias("coverage"),
+            _listed(F.col("item_id")).alias("items"),
+        )
+    )
+    clean = {"contaminated": False, "n_leaks": 0, "n_reparameterised": 0, "coverage": 0, "items": ""}
+    return texts(docs).select("doc_id").join(found, "doc_id", "left").fillna(clean)
+
+
+def exact_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text loses, and a digest of what it keeps, if all repeats of 200 bytes go."""
+    return remove_repeats(read_documents(spark, tables_dir), length=200).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(starts)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A mix as large as the corpus with much more even sources, each read at most four times."""
+    return mixing_plan(read_documents(spark, tables_dir))
+
+
+def jaccard_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The groups of documents linked by sharing nine tenths of their word trigrams."""
+    return jaccard_join(read_documents(spark, tables_dir), Similarity(3, 0.9))
+
+
+def fuzzy_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each text loses if all but the first copy of every passage of 50 words go.
+
+    ``times_copied`` counts the passages whose first copy it holds, and ``has_repeat`` tells whether
+    it holds any copy.
+    """
+    docs = read_documents(spark, tables_dir)
+    passages = repeated_passages(docs)
+    copied = passages.groupBy(F.col("source_id").alias("doc_id")).count()
+    cleaned = remove_passages(docs, passages).withColumn("text", F.sha2("text", 256))
+    return cleaned.join(copied, "doc_id", "left").selectExpr(
+        "doc_id",
+        "n_spans > 0 OR count IS NOT NULL AS has_repeat",
+        "n_words",
+        "n_removed",
+        "n_spans",
+        "coalesce(count, 0) AS times_copied",
+        "text AS kept_sha256",
+    )
+
+
 def token_file_index(
     spark: SparkSession,
     tables_dir: str,
@@ -56,3 +150,8 @@ def export_tokens(
 def _fold(folds: int) -> Column:
     """A split by id that any other tool can reproduce."""
     return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def _listed(values: Column) -> Column:
+    """The different non-null values of a group, sorted and joined by commas."""
+    return F.array_join(F.sort_array(F.collect_set(values)).cast("array<string>"), ",")
