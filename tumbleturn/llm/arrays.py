@@ -50,6 +50,24 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(changes))
 
 
+def sort_order(hashes: np.ndarray) -> np.ndarray:
+    """As ``argsort``, but several times faster: the positions ride along in the lowest bits."""
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = np.sort((hashes & ~low_bits) | np.arange(len(hashes), dtype=np.uint64))
+    order = (order & low_bits).view(np.int64)
+    return order[np.argsort(hashes[order], kind="stable")]
+
+
+def distinct(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The different hashes in order, and the number of each given one among them."""
+    order = sort_order(hashes)
+    in_order = hashes[order]
+    starts, lengths = runs(in_order)
+    index = np.empty_like(order)
+    index[order] = owners(lengths)
+    return in_order[starts], index
+
+
 def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The union of half-open spans, as spans in order that neither touch nor overlap."""
     starts, ends = np.sort(starts), np.sort(ends)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tumbleturn.llm.arrays import offsets_of, pack, runs, unpack
+from tumbleturn.llm.arrays import distinct, offsets_of, pack, runs, unpack
 from tumbleturn.llm.tasks import MEGABYTE, map_texts
 from tumbleturn.scratch import materialise
 
@@ -96,7 +96,7 @@ class CountedBlocks:
             counts = []
             for kind, keys in enumerate(keys_of(block)):
                 totals = [unpack(row["totals"]) for row in slices if row["kind"] == kind]
-                index = np.unique(keys.hashes, return_inverse=True)[1]
+                _, index = distinct(keys.hashes)
                 counts.append(Counts(np.concatenate([np.zeros(0, np.int64), *totals]), index))
             return work(block, counts)
 
@@ -143,14 +143,14 @@ def _slices(
 def _tally(keys: Keys) -> tuple[np.ndarray, np.ndarray]:
     if keys.weights is None:
         return np.unique(keys.hashes, return_counts=True)
-    hashes, index = np.unique(keys.hashes, return_inverse=True)
+    hashes, index = distinct(keys.hashes)
     return hashes, np.bincount(index, keys.weights).astype(np.int64)
 
 
 def _answer(slices: pa.Table) -> pa.Table:
     keys, counts = (list(map(unpack, slices[name].to_pylist())) for name in ("keys", "counts"))
     cuts = offsets_of(np.array(list(map(len, keys))))[1:-1]
-    index = np.unique(np.concatenate(keys), return_inverse=True)[1]
+    _, index = distinct(np.concatenate(keys).view(np.uint64))
     totals = np.bincount(index, np.concatenate(counts)).astype(np.int64)
     return pa.table(
         {

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import cache, wraps
 from importlib import resources
 from importlib.resources.abc import Traversable
+from threading import Lock
 
 import pyarrow as pa
 from pyspark import SparkContext
@@ -20,6 +21,7 @@ MEGABYTE = 1 << 20
 _PACKAGE = __name__.partition(".")[0]
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_shipping = Lock()
 
 
 def prepare_workers(spark: SparkSession) -> None:
@@ -27,7 +29,8 @@ def prepare_workers(spark: SparkSession) -> None:
 
     A batch size that the session has set for itself is left alone.
     """
-    _ship_package(spark.sparkContext)
+    with _shipping:
+        _ship_package(spark.sparkContext)
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, 4 * MEGABYTE)
 
