@@ -13,7 +13,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tumbleturn.llm.arrays import merge_spans, minimisers, offsets_of, owners, ranges, runs
@@ -85,7 +85,7 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     later = copies.members.where("doc_id <> original_id")
     sizes = materialise(with_ids(docs, later).select("doc_id", word_count("text").alias("n")))
     whole = later.join(sizes.where(F.col("n") >= search.min_words), "doc_id")
-    return aligned.distinct().union(
+    return _outermost(aligned).union(
         whole.selectExpr("doc_id", "original_id", "0L", "n", "0L", "n", "1D")
     )
 
@@ -222,6 +222,15 @@ def _align(search: PassageSearch, row: dict) -> Iterator[dict]:
         }
 
 
+def _outermost(passages: DataFrame) -> DataFrame:
+    """Two chains can grow into the same passage; drop those within another from the same source."""
+    in_order = Window.partitionBy("doc_id", "source_id").orderBy(
+        "start", F.desc("end"), F.desc("identity"), "source_start", "source_end"
+    )
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return passages.withColumn("reached", reached).where("end > zeroifnull(reached)").drop("reached")
+
+
 def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
     data, offsets = text_bytes(batch["text"])
     word_starts, _ = word_spans(data, offsets, NOT_SPACE)
