@@ -8,7 +8,6 @@ import pytest
 from tests.support.builders import write_tables
 from tests.support.odd_league import odd_league
 from tumbleturn import build_session
-from tumbleturn.operators import skew
 from tumbleturn.scratch import materialise
 from tumbleturn.views.results import v_race_results
 
@@ -34,6 +33,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_dir():
     """The folder that holds the sample leagues sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder with the sample leagues", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -69,8 +70,7 @@ def configure(spark):
         spark.conf.set(name, value)
 
 
-@pytest.fixture(params=["even", "lopsided"])
-def either_plan(request, monkeypatch, configure):
-    """Run a test once with the plans for even keys and once with those for hot keys."""
-    monkeypatch.setattr(skew, "is_lopsided", lambda rows, keys: request.param == "lopsided")
+@pytest.fixture
+def many_partitions(configure):
+    """Keep even a few rows spread over several tasks, as many rows would be."""
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})

@@ -2,6 +2,7 @@
 
 from datetime import date
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.support.builders import entry, frame, lane, meet_day, results_of, season_of
@@ -51,6 +52,21 @@ def test_improvement_looks_back_past_a_failed_swim(spark):
     assert rows_of(gains, "week", "prev_week_time", "improvement_seconds") == [(3, 33.0, 1.5)]
 
 
+@pytest.mark.parametrize("huge", [9e11, 9e14, 1e16, 1e300, 1.7e308])
+def test_a_huge_time_counts_and_leaves_other_swimmers_alone(spark, huge):
+    typos = [entry("typo", 1, huge)] * 11 + [entry("typo", 2, 30.0)]
+    results = results_of(spark, [entry("a", 1, 32.49), entry("a", 2, 32.5), *typos])
+
+    gains = rows_of(progress.improvements(results), "improvement_seconds")
+    assert gains == [(-0.01,), *[(0.0,)] * 10, (huge - 30,)]
+    means = [row[-2] for row in rows_of(progress.running_averages(results))]
+    assert means[:2] == [32.49, 32.5]
+    assert means[2:] == pytest.approx([huge] * 11 + [huge / 12 * 11])
+    steady, wild = rows_of(progress.stroke_trends(results))
+    assert steady[3:] == (32.495, pytest.approx(0.01 / 2**0.5), 0.01, "plateauing")
+    assert wild[3:] == pytest.approx((huge / 12 * 11, huge / 12**0.5, -huge, "improving"))
+
+
 def test_running_means_round_halves_up_and_count_by_swim_or_by_week(spark):
     results = results_of(spark, [entry("a", 1, 32.49), entry("a", 1, 32.5), entry("a", 2, 31.01)])
     by_swim = progress.running_averages(results)
@@ -127,7 +143,7 @@ def test_outliers_lie_strictly_beyond_half_and_twice_the_lower_median(spark):
     ]
 
 
-def test_equal_times_and_shared_places_are_no_conflict(spark, either_plan):
+def test_equal_times_and_shared_places_are_no_conflict(spark, many_partitions):
     swims = [("1st", 32.0), ("2nd", 32.0), ("2nd", 31.0), ("8th", 30.0), ("DSQ", 10.0)]
     entries = [entry(f"s{n}", time=time, result=place) for n, (place, time) in enumerate(swims)]
     conflicts = contradicted_places(results_of(spark, entries))
@@ -177,7 +193,7 @@ def test_competition_groups_equal_a_search_of_the_whole_league(league_results):
     assert rows_of(rivals.linked_groups(league_results)) == expected
 
 
-def test_heats_are_seeded_by_earlier_times_only(spark, either_plan):
+def test_heats_are_seeded_by_earlier_times_only(spark, many_partitions):
     nominees = results_of(spark, [entry(swimmer, week=2) for swimmer in "abcdefghi"])
     swims = [entry("i", 1, 31.0), entry("h", 1, 30.0), entry("a", 2, 20.0), entry("b", 1, 0.0)]
     lists = start_lists(nominees.withColumn("meet_event_id", F.lit("me")), results_of(spark, swims))

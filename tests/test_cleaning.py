@@ -17,7 +17,7 @@ LANES = [
 NOMINATIONS = [nomination(3, "swmr01", nomination_id="nm1"), nomination(2, "swmr1")]
 
 
-def test_a_repeated_swimmer_leaves_an_empty_lane_with_its_time(spark, either_plan):
+def test_a_repeated_swimmer_leaves_an_empty_lane_with_its_time(spark, many_partitions):
     cleaned = clean_lanes(frame(spark, "race_lanes", LANES))
     columns = ["source_row", "swimmer_id", "result_type_id", "time_taken", "nulled"]
     assert rows_of(cleaned, *columns) == [

@@ -6,7 +6,6 @@ import pytest
 
 from tests.support.comparing import DEFINITIONS, assert_same_result, defined_result
 from tumbleturn.cli import commands
-from tumbleturn.operators import skew
 
 QUERIES = {name: query for name, query in commands().items() if name in DEFINITIONS}
 
@@ -15,8 +14,8 @@ QUERIES = {name: query for name, query in commands().items() if name in DEFINITI
 def league(request, spark, data_dir, odd_dir):
     """A folder of tables, and the pending result of each selected query over it.
 
-    The odd league is run with the plans for hot keys. Queries this small mostly wait for planning,
-    so several run at once, each in a session with its own temporary views.
+    Queries this small mostly wait for planning, so several run at once, each in a session with its
+    own temporary views.
     """
     tables_dir = odd_dir if request.param == "odd" else str(data_dir / "sf0.001")
     selected = [
@@ -28,14 +27,15 @@ def league(request, spark, data_dir, odd_dir):
     def run(name):
         return QUERIES[name](spark.newSession(), tables_dir).toArrow()
 
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
-        if request.param == "odd":
-            patch.setattr(skew, "is_lopsided", lambda rows, keys: True)
+    with ThreadPoolExecutor(4) as pool:
         yield tables_dir, {name: pool.submit(run, name) for name in selected}
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_matches_its_definition(league, name):
+def test_query_matches_its_definition(league, odd_dir, name):
     tables_dir, results = league
-    assert_same_result(results[name].result(), defined_result(tables_dir, name))
+    result = results[name].result()
+    assert_same_result(result, defined_result(tables_dir, name))
+    # The odd league has every kind of fault, so no query can pass there by finding nothing.
+    assert result.num_rows or tables_dir != odd_dir

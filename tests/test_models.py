@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import entry, results_of
 from tests.support.comparing import assert_same_result, rows_of
+from tumbleturn import Season
 from tumbleturn.analytics.rivals import rivalries
 from tumbleturn.models import pool_speed, risk_forecast, strength, stroke_profiles, time_forecast
 from tumbleturn.models.stroke_profiles import PROFILE_STROKES
 from tumbleturn.sources.releases import current_release
+from tumbleturn.views.dimensions import race_details
 from tumbleturn.views.results import valid_swims
 
 
@@ -143,6 +145,18 @@ def test_no_show_forecast_ranks_and_is_calibrated(spark, data_dir, tmp_path):
     assert reported.area_under_roc == pytest.approx(area, abs=1e-3)
 
 
+def test_no_show_forecast_is_blind_to_the_latest_week(spark, data_dir):
+    season = Season.from_folder(spark, str(data_dir / "sf0.001"))
+    lanes = season["race_lanes"].join(race_details(season).where("week = 4"), "race_id", "left_anti")
+    honest, tampered = (
+        risk_forecast.forecast_no_shows(tables).predictions.toArrow()
+        for tables in (season, season.replacing(race_lanes=lanes))
+    )
+    assert rows_of(tampered, "no_show") != rows_of(honest, "no_show")
+    expected = [pytest.approx(row, rel=1e-6) for row in rows_of(honest.drop_columns("no_show"))]
+    assert rows_of(tampered.drop_columns("no_show")) == expected
+
+
 def test_profiles_are_relative_and_limited(spark):
     times = {"even": (30.0, 30.0, 30.0, 30.0 * math.exp(0.2)), "typo": (3000.0, 30.0, 30.0, 30.0)}
     entries = [

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import frame
 from tests.support.comparing import rows_of
-from tumbleturn.operators import skew
 from tumbleturn.operators.components import connected_components
 from tumbleturn.operators.dedupe import keep_first, mark_repeats
 from tumbleturn.operators.joins import lookup, tiled_join, with_match, without_match
@@ -33,12 +32,10 @@ def rows(spark):
     return frame(spark, SCHEMA, ROWS[::-1])
 
 
-def test_a_hot_key_is_noticed_only_when_it_matters(spark):
-    many = spark.range(30_000)
-    assert skew.is_lopsided(many.selectExpr("if(id % 3 = 0, NULL, id) AS key"), ["key"])
-    assert not skew.is_lopsided(many.selectExpr("id div 8 AS key"), ["key"])
-    assert not skew.is_lopsided(spark.range(100).selectExpr("0 AS key"), ["key"])
-    assert not skew.is_lopsided(spark.range(0), ["id"])
+@pytest.fixture(params=[None, "id div 7"])
+def block(request, many_partitions):
+    """Blocks as drawn by Spark, and as stated by the caller."""
+    return request.param and F.expr(request.param)
 
 
 def test_keep_first_follows_the_order_and_not_the_storage(rows):
@@ -46,7 +43,7 @@ def test_keep_first_follows_the_order_and_not_the_storage(rows):
     assert rows_of(kept) == sorted(group[0] for group in GROUPS.values())
 
 
-def test_mark_repeats_merges_copies_and_spares_exempt_keys(spark, either_plan):
+def test_mark_repeats_merges_copies_and_spares_exempt_keys(spark, many_partitions):
     copies = ROWS[:20] * 2
     rows = frame(spark, SCHEMA, ROWS + copies)
     marked = mark_repeats(rows, ["key"], "id", only=F.isnotnull("key"))
@@ -58,8 +55,9 @@ def test_mark_repeats_merges_copies_and_spares_exempt_keys(spark, either_plan):
     assert rows_of(marked) == [(*row, row in copies, repeat_of(row)) for row in ROWS]
 
 
-def test_running_totals_carry_across_blocks(rows, either_plan):
-    totals = running_totals(rows, ["key"], ["id"], {"sum": F.col("value"), "count": F.lit(1)})
+def test_running_totals_carry_across_blocks(rows, block):
+    amounts = {"sum": F.col("value"), "count": F.lit(1)}
+    totals = running_totals(rows, ["key"], ["id"], amounts, block)
     assert rows_of(totals) == sorted(
         (*group[index], total, index + 1)
         for group in GROUPS.values()
@@ -67,15 +65,15 @@ def test_running_totals_carry_across_blocks(rows, either_plan):
     )
 
 
-def test_previous_value_crosses_blocks(rows, either_plan):
-    assert rows_of(previous_value(rows, ["key"], ["id"], "value", "before")) == sorted(
+def test_previous_value_crosses_blocks(rows, block):
+    assert rows_of(previous_value(rows, ["key"], ["id"], "value", "before", block)) == sorted(
         (*row, before[2])
         for group in GROUPS.values()
         for before, row in pairwise([(None, None, None), *group])
     )
 
 
-def test_dense_ranks_have_no_gaps(rows, either_plan):
+def test_dense_ranks_have_no_gaps(rows, many_partitions):
     def rank(row):
         return len({value for *_, value in GROUPS[row[1]] if value >= row[2]})
 

@@ -5,12 +5,28 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.builders import lane, register, write_tables
+from tumbleturn import Season
 from tumbleturn.cli import commands
 from tumbleturn.operators.joins import lookup, without_match
+from tumbleturn.views.results import in_stroke, of_swimmers, race_results
 
 QUERIES = commands()
 
 
+def steps_after(plan, scan):
+    """For each line of a plan that matches ``scan``, the steps that its rows go through next."""
+    path, found = [], []
+    for line in plan.splitlines():
+        step = line.lstrip(" :+-")
+        depth = len(line) - len(step)
+        path = [(above, text) for above, text in path if above < depth]
+        if re.search(scan, step):
+            found.append([text for _, text in reversed(path)])
+        path.append((depth, step))
+    return found
+
+
 @pytest.fixture
 def plan_of(capsys, configure):
     configure({"spark.sql.maxMetadataStringLength": "2000"})
@@ -71,7 +87,44 @@ def test_best_rows_are_picked_before_the_shuffle(spark, odd_dir, plan_of, name):
     assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit.*Partial", plan)
 
 
-def test_all_sheets_are_cleaned_in_one_scan_without_python(spark, odd_dir, plan_of):
+def test_only_lanes_and_nominations_are_shuffled_to_clean_the_sheets(
+    spark, odd_dir, plan_of, nothing_is_small
+):
     plan = plan_of(QUERIES["extract_entities"](spark, odd_dir))
-    assert plan.count("sheet_rows.parquet") == 1
+    (other_sheets,) = steps_after(plan, "FileScan.*Coach_done")
+    assert not any("Exchange hashpartitioning" in step for step in other_sheets)
     assert "Python" not in plan
+
+
+def test_lanes_of_a_hot_race_are_cleaned_from_the_columns_in_use(spark, tmp_path, plan_of):
+    lanes = [lane(row, "swmr01", remark="a long remark") for row in range(5000)]
+    tables_dir = write_tables(tmp_path, register() | {"race_lanes": lanes})
+    query = QUERIES["lane_utilisation"](spark, tables_dir)
+    assert not re.search("remark|recorded_at|time_taken|Window", plan_of(query))
+    assert query.first()[2:4] == (5000, 1)
+
+
+@pytest.mark.parametrize("name", ["v_race_results", "null_out_duplicates", "extract_entities"])
+def test_building_a_plan_starts_no_job(spark, odd_dir, name):
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", name)
+    QUERIES[name](spark, odd_dir)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert spark.sparkContext.statusTracker().getJobIdsForGroup(name) == []
+
+
+@pytest.mark.parametrize(
+    "narrowed",
+    [lambda season: in_stroke(season, "medley"), lambda season: of_swimmers(season, F.expr("age = 9"))],
+)
+def test_unwanted_lanes_go_before_their_first_shuffle(spark, odd_dir, plan_of, narrowed):
+    plan = plan_of(race_results(narrowed(Season.from_folder(spark, odd_dir))))
+    (steps,) = steps_after(plan, "race_lanes.parquet")
+    assert "LeftSemi" in next(step for step in steps if re.search("Join|Exchange", step))
+
+
+def test_season_points_are_added_up_before_any_shuffle_by_swimmer(
+    spark, odd_dir, plan_of, nothing_is_small
+):
+    (steps,) = steps_after(plan_of(QUERIES["v_season_points"](spark, odd_dir)), "race_lanes.parquet")
+    by_swimmer = r"partial_sum|hashpartitioning\((coalesce\()?swimmer_id"
+    assert "partial_sum" in next(step for step in steps if re.search(by_swimmer, step))

@@ -10,7 +10,7 @@ from tumbleturn.views.results import race_results
 from tumbleturn.views.totals import coach_scorecard, season_points
 
 
-def test_only_the_first_lane_can_be_an_entry(spark, either_plan):
+def test_only_the_first_lane_can_be_an_entry(spark, many_partitions):
     lanes = [
         lane(1, "swmr01", "1st", lane_number=9),
         lane(2, "swmr01", "1st"),

@@ -1,5 +1,7 @@
 """Best times: records, personal bests and league-wide ranking lists."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,13 +9,21 @@ from tumbleturn.operators.dedupe import keep_first
 from tumbleturn.operators.joins import lookup
 from tumbleturn.operators.ranking import value_positions
 from tumbleturn.scratch import materialise
-from tumbleturn.views.results import timed_swims, v_race_results, valid_swims
+from tumbleturn.sources.tables import Season
+from tumbleturn.views.results import (
+    in_stroke,
+    race_results,
+    timed_swims,
+    v_race_results,
+    valid_swims,
+)
 
 
-def fastest_swims(results: DataFrame) -> DataFrame:
+def fastest_swims(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The one fastest swim per stroke and race division; among equal times the earliest."""
-    order = ["time_seconds", "week", "source_row"]
-    return keep_first(timed_swims(results), ["division_id", "stroke_type"], order).selectExpr(
+    record, order = [*scope, "division_id", "stroke_type"], ["time_seconds", "week", "source_row"]
+    return keep_first(timed_swims(results), record, order).selectExpr(
+        *scope,
         "stroke_type",
         "division_id",
         "division_label",
@@ -24,14 +34,16 @@ def fastest_swims(results: DataFrame) -> DataFrame:
     )
 
 
-def peak_weeks(results: DataFrame, stroke: str = "freestyle") -> DataFrame:
+def peak_weeks(
+    results: DataFrame, stroke: str = "freestyle", scope: Sequence[str] = ()
+) -> DataFrame:
     """How many swimmers first swam their best time in a stroke in each week."""
     return (
         timed_swims(results)
         .where(F.col("stroke_type") == stroke)
-        .groupBy("swimmer_id")
+        .groupBy(*scope, "swimmer_id")
         .agg(F.min(F.struct("time_seconds", "week"))["week"].alias("pb_week"))
-        .groupBy("pb_week")
+        .groupBy(*scope, "pb_week")
         .agg(F.count("*").alias("swimmers_with_pb_this_week"))
     )
 
@@ -81,7 +93,8 @@ def personal_best_weeks(
     spark: SparkSession, tables_dir: str, stroke: str = "freestyle"
 ) -> DataFrame:
     """Whether swimmers peaked early or late: how many set their best time in each week."""
-    return peak_weeks(v_race_results(spark, tables_dir), stroke)
+    season = in_stroke(Season.from_folder(spark, tables_dir), stroke)
+    return peak_weeks(race_results(season), stroke)
 
 
 def age_group_rankings(spark: SparkSession, tables_dir: str) -> DataFrame:

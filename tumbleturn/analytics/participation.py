@@ -9,11 +9,11 @@ from tumbleturn.cleaning.poolside import clean_lanes
 from tumbleturn.functions.numbers import percentage
 from tumbleturn.functions.outcomes import entry_totals
 from tumbleturn.functions.text import name_list
-from tumbleturn.operators.joins import lookup, with_match
+from tumbleturn.operators.joins import lookup, with_match, with_total
 from tumbleturn.scratch import materialise
 from tumbleturn.sources.tables import Season
 from tumbleturn.views.nominations import status_totals, v_nomination_audit
-from tumbleturn.views.results import v_race_results
+from tumbleturn.views.results import of_swimmers, race_results, v_race_results
 
 TRACKED_STROKES = ("freestyle", "butterfly", "medley")
 
@@ -21,30 +21,31 @@ TRACKED_STROKES = ("freestyle", "butterfly", "medley")
 _FILTER_BITS = {"week": 4, "stroke_type": 2, "division_label": 1}
 
 
-def reliability(audit: DataFrame) -> DataFrame:
-    """One row: the audit's pairs per status, and the share of sign-ups that were not honoured."""
+def reliability(audit: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The audit's pairs per status, and the share of sign-ups that were not honoured."""
     rate = percentage("nominated_no_show", F.expr("nominated_and_raced + nominated_no_show"))
-    return audit.agg(*status_totals()).withColumn("nomination_no_show_rate_pct", rate)
+    totals = audit.groupBy(*scope).agg(*status_totals())
+    return totals.withColumn("nomination_no_show_rate_pct", rate)
 
 
-def full_attendees(results: DataFrame, weeks: int = 4) -> DataFrame:
+def full_attendees(results: DataFrame, weeks: int = 4, scope: Sequence[str] = ()) -> DataFrame:
     """Each race division's swimmers who were entered there in exactly ``weeks`` weeks, DNS too."""
     return (
-        results.groupBy("division_id", "division_label", "swimmer_id", "swimmer_name")
+        results.groupBy(*scope, "division_id", "division_label", "swimmer_id", "swimmer_name")
         .agg(F.count_distinct("week").alias("weeks"))
         .where(F.col("weeks") == weeks)
     )
 
 
-def attendance_lists(results: DataFrame, weeks: int = 4) -> DataFrame:
+def attendance_lists(results: DataFrame, weeks: int = 4, scope: Sequence[str] = ()) -> DataFrame:
     """The rows of :func:`full_attendees` as one count and one list of names per division.
 
     A list is a single value and so must fit in one task; where a division has tens of millions of
     such swimmers, read :func:`full_attendees` instead.
     """
     return (
-        full_attendees(results, weeks)
-        .groupBy("division_id", "division_label")
+        full_attendees(results, weeks, scope)
+        .groupBy(*scope, "division_id", "division_label")
         .agg(
             F.count("*").alias("fully_committed_swimmers"),
             name_list("swimmer_name").alias("swimmer_names"),
@@ -52,24 +53,26 @@ def attendance_lists(results: DataFrame, weeks: int = 4) -> DataFrame:
     )
 
 
-def frequent_failures(results: DataFrame, min_races: int = 3) -> DataFrame:
+def frequent_failures(
+    results: DataFrame, min_races: int = 3, scope: Sequence[str] = ()
+) -> DataFrame:
     """Swimmers, per age group raced in, whose DNF and DSQ rate is above the season's.
 
     Only those with ``min_races`` entries take part, and the season's rate pools their entries.
     """
     rates = materialise(
-        results.groupBy("swimmer_id", "swimmer_name", "division_label")
+        results.groupBy(*scope, "swimmer_id", "swimmer_name", "division_label")
         .agg(F.count("*").alias("races"), *entry_totals("dnf_dsq"))
         .where(F.col("races") >= min_races)
     )
-    season = rates.agg(F.struct(F.sum("races").alias("races"), F.sum("dnf_dsq").alias("dnf_dsq")))
+    season = F.struct(F.sum("races").alias("races"), F.sum("dnf_dsq").alias("dnf_dsq"))
     # The rates are compared by multiplying out, as dividing could make unequal ones look equal.
     above_season = (
         "cast(dnf_dsq AS decimal(19, 0)) * season.races"
         " > cast(season.dnf_dsq AS decimal(19, 0)) * races"
     )
     return (
-        rates.withColumn("season", season.scalar())
+        with_total(rates, scope, "season", season)
         .where(above_season)
         .withColumn("swimmer_dnf_rate_pct", percentage("dnf_dsq", "races"))
         .withColumn("season_avg_pct", percentage("season.dnf_dsq", "season.races"))
@@ -82,16 +85,18 @@ def lanes_filled(season: Season) -> DataFrame:
 
     It reads the lanes themselves, since the race results leave empty lanes out.
     """
-    per_race = (
-        clean_lanes(season["race_lanes"])
-        .groupBy("race_id")
-        .agg(F.count("*").alias("slots"), F.count("swimmer_id").alias("used"))
+    lanes = season["race_lanes"]
+    if not season.checked:
+        lanes = clean_lanes(lanes, season.scope)
+    race = season.key("race_id")
+    per_race = lanes.groupBy(race).agg(
+        F.count("*").alias("slots"), F.count("swimmer_id").alias("used")
     )
-    per_race = per_race.join(season["races"].select("race_id", "meet_event_id"), "race_id")
-    per_race = lookup(per_race, season["meet_events"], ["meet_event_id"])
+    per_race = per_race.join(season["races"].select(*race, "meet_event_id"), race)
+    per_race = lookup(per_race, season["meet_events"], season.key("meet_event_id"))
     return (
-        lookup(per_race, season["event_types"], ["event_type_id"])
-        .groupBy("event_description", "stroke_type")
+        lookup(per_race, season["event_types"], season.key("event_type_id"))
+        .groupBy(*season.scope, "event_description", "stroke_type")
         .agg(F.sum("slots").alias("total_lane_slots"), F.sum("used").alias("lanes_used"))
         .withColumn("utilisation_pct", percentage("lanes_used", "total_lane_slots", places=1))
     )
@@ -103,11 +108,13 @@ def all_rounder_results(
     age: int = 13,
     gender: str = "M",
     strokes: Sequence[str] = TRACKED_STROKES,
+    scope: Sequence[str] = (),
 ) -> DataFrame:
     """All of a week's entries by swimmers of one age and gender who entered each of ``strokes``."""
     chosen = (F.col("swimmer_age") == age) & (F.col("swimmer_gender") == gender)
     entries = materialise(
         results.where(chosen & (F.col("week") == week)).selectExpr(
+            *scope,
             "source_row",
             "swimmer_id",
             "swimmer_name AS competitor",
@@ -121,11 +128,11 @@ def all_rounder_results(
     )
     all_rounders = (
         entries.where(F.col("stroke_type").isin(*strokes))
-        .groupBy("swimmer_id")
+        .groupBy(*scope, "swimmer_id")
         .agg(F.count_distinct("stroke_type").alias("strokes"))
         .where(F.col("strokes") == len(set(strokes)))
     )
-    return with_match(entries, all_rounders, ["swimmer_id"]).drop("stroke_type")
+    return with_match(entries, all_rounders, [*scope, "swimmer_id"]).drop("stroke_type")
 
 
 def participation_cube(results: DataFrame) -> DataFrame:
@@ -187,7 +194,9 @@ def multi_stroke_tracker(
     strokes: Sequence[str] = TRACKED_STROKES,
 ) -> DataFrame:
     """A week's results of the swimmers of one age and gender who entered every listed stroke."""
-    return all_rounder_results(v_race_results(spark, tables_dir), week, age, gender, strokes)
+    chosen = (F.col("age") == age) & (F.col("gender") == gender)
+    season = of_swimmers(Season.from_folder(spark, tables_dir), chosen)
+    return all_rounder_results(race_results(season), week, age, gender, strokes)
 
 
 def participation_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:

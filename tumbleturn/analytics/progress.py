@@ -1,28 +1,47 @@
 """How each swimmer's times develop through the season.
 
 A swimmer's swims are ordered by week and then by ``source_row``. The id that all guests share can
-have billions of swims, which ``operators.ordered`` spreads over many tasks.
+have billions of swims, which ``operators.ordered`` spreads over many tasks. For that it reads the
+race results twice, so they should be stored.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tumbleturn.functions.numbers import milliseconds, rounded_ratio
+from tumbleturn.functions.numbers import (
+    SHRINK,
+    mean_time,
+    milliseconds,
+    time_addends,
+    time_difference,
+)
+from tumbleturn.operators.dedupe import keep_first
 from tumbleturn.operators.joins import lookup
 from tumbleturn.operators.ordered import previous_value, running_totals
 from tumbleturn.scratch import materialise
-from tumbleturn.views.results import timed_swims, v_race_results, valid_swims
+from tumbleturn.sources.tables import Season
+from tumbleturn.views.results import (
+    in_stroke,
+    race_results,
+    timed_swims,
+    v_race_results,
+    valid_swims,
+)
 
-_SWIMMER = ("swimmer_id",)
 _SEASON_ORDER = ("week", "source_row")
+_SWIM = ("source_row", "swimmer_id", "swimmer_name", "week", "time_seconds")
 
 
-def improvements(results: DataFrame, stroke: str = "freestyle") -> DataFrame:
+def improvements(
+    results: DataFrame, stroke: str = "freestyle", scope: Sequence[str] = ()
+) -> DataFrame:
     """Each swim but a swimmer's first, with the seconds gained on the swim before it."""
-    swims = _stored(_swims_in(results, stroke), "division_label")
-    paired = previous_value(swims, _SWIMMER, _SEASON_ORDER, "time_seconds", "previous")
-    gain = rounded_ratio(milliseconds("previous") - milliseconds("time_seconds"), F.lit(1000))
+    swims, swimmer = _swims_in(results, stroke), [*scope, "swimmer_id"]
+    paired = previous_value(swims, swimmer, _SEASON_ORDER, "time_seconds", "previous", _block())
     return paired.where("previous IS NOT NULL").select(
+        *scope,
         "source_row",
         "swimmer_id",
         "swimmer_name",
@@ -30,21 +49,27 @@ def improvements(results: DataFrame, stroke: str = "freestyle") -> DataFrame:
         "week",
         F.col("time_seconds").alias("time_this_week"),
         F.col("previous").alias("prev_week_time"),
-        gain.alias("improvement_seconds"),
+        time_difference("previous", "time_seconds").alias("improvement_seconds"),
     )
 
 
 def largest_improvements(
-    results: DataFrame, stroke: str = "freestyle", limit: int = 15
+    results: DataFrame, stroke: str = "freestyle", limit: int = 15, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``limit`` largest rows of :func:`improvements`."""
+    """The ``limit`` largest rows of :func:`improvements` within each ``scope``."""
     largest_first = [F.desc("improvement_seconds"), "swimmer_id", "week", "source_row"]
-    return improvements(results, stroke).orderBy(largest_first).limit(limit)
+    return keep_first(improvements(results, stroke, scope), scope, largest_first, limit)
 
 
-def running_averages(results: DataFrame, stroke: str = "freestyle") -> DataFrame:
+def running_averages(
+    results: DataFrame, stroke: str = "freestyle", scope: Sequence[str] = ()
+) -> DataFrame:
     """Each swim with the swimmer's number of swims and mean time up to and including it."""
-    return _with_running_mean(_stored(_swims_in(results, stroke)), "running_avg_seconds")
+    swims, swimmer = _swims_in(results, stroke), [*scope, "swimmer_id"]
+    amounts = {"races_so_far": F.lit(1), **time_addends("time_seconds")}
+    return running_totals(swims, swimmer, _SEASON_ORDER, amounts, _block()).select(
+        *scope, *_SWIM, mean_time("races_so_far").alias("running_avg_seconds"), "races_so_far"
+    )
 
 
 def swimmer_history(results: DataFrame, name: str | None, stroke: str = "freestyle") -> DataFrame:
@@ -54,16 +79,14 @@ def swimmer_history(results: DataFrame, name: str | None, stroke: str = "freesty
     swims of one week show the same number.
     """
     swims = _swims_in(results, stroke)
-    if name is None:
-        swims = _stored(swims)
-        busiest = swims.groupBy("swimmer_name").count().orderBy(F.desc("count"), "swimmer_name")
-        swims = swims.where(F.col("swimmer_name") == busiest.limit(1).drop("count").scalar())
-    else:
-        swims = _stored(swims.where(F.col("swimmer_name") == name))
+    busiest = swims.groupBy("swimmer_name").count().orderBy(F.desc("count"), "swimmer_name")
+    wanted = busiest.limit(1).drop("count").scalar() if name is None else name
+    swims = materialise(swims.where(F.col("swimmer_name") == wanted))
+
     through_week = F.sum("count").over(Window.partitionBy("swimmer_id").orderBy("week"))
     weeks = swims.groupBy("swimmer_id", "week").count()
     weeks = weeks.select("swimmer_id", "week", through_week.alias("races_so_far"))
-    means = _with_running_mean(swims, "running_avg").drop("races_so_far")
+    means = running_averages(swims, stroke).selectExpr(*_SWIM, "running_avg_seconds AS running_avg")
     return lookup(means, weeks, ["swimmer_id", "week"])
 
 
@@ -71,34 +94,51 @@ def stroke_trends(results: DataFrame, plateau_ms_per_week: int = 100) -> DataFra
     """Mean, spread and least-squares trend of a swimmer's times in a stroke, given two weeks.
 
     All sums are exact integers, so that steady times give a slope of exactly 0 and a slope on the
-    edge of the plateau is never misjudged.
+    edge of the plateau is never misjudged. Only where a huge time makes 38 digits too few does a
+    figure come from floating point instead.
     """
     swims = valid_swims(results).select(
         "swimmer_id",
         "stroke_type",
         F.col("week").cast("decimal(10, 0)").alias("w"),
         milliseconds("time_seconds").cast("decimal(18, 0)").alias("t"),
+        (F.col("time_seconds") * SHRINK).alias("shrunk"),
+    )
+    terms = {"t": "t", "tt": "t * t", "wt": "w * t"}
+    moments = swims.groupBy("swimmer_id", "stroke_type").agg(
+        *map(F.expr, ("count(*) AS swims", "sum(w) AS w", "sum(w * w) AS ww")),
+        *(
+            F.expr(f"if(count(t) = count(*), try_sum({term}), NULL) AS {name}")
+            for name, term in terms.items()
+        ),
+        (F.avg("shrunk") / SHRINK).alias("rough_mean"),
+        (F.stddev("shrunk") / SHRINK).alias("rough_stddev"),
+        (F.regr_slope("shrunk", "w") / SHRINK).alias("rough_slope"),
     )
-    terms = {"w": "w", "t": "t", "ww": "w * w", "tt": "t * t", "wt": "w * t"}
-    sums = (F.sum(F.expr(term)).alias(name) for name, term in terms.items())
-    moments = swims.groupBy("swimmer_id", "stroke_type").agg(F.count("*").alias("swims"), *sums)
     week_spread = F.expr("swims * ww - w * w")
-    time_spread = F.expr("swims * tt - t * t").cast("double")
-    joint_spread = F.expr("swims * wt - w * t")
-    plateau = week_spread * plateau_ms_per_week
+    time_spread = F.expr("double(try_multiply(swims, tt) - try_multiply(t, t))")
+    joint_spread = F.expr("try_subtract(try_multiply(swims, wt), try_multiply(w, t))")
+
+    def steeper_than_plateau(direction: int) -> Column:
+        exactly = joint_spread * direction > week_spread * plateau_ms_per_week
+        return F.coalesce(exactly, F.col("rough_slope") * direction > plateau_ms_per_week / 1000)
+
     trend = (
-        F.when(joint_spread < -plateau, "improving")
-        .when(joint_spread > plateau, "slowing")
+        F.when(steeper_than_plateau(-1), "improving")
+        .when(steeper_than_plateau(1), "slowing")
         .otherwise("plateauing")
     )
     count = F.col("swims")
+    mean = F.col("t").cast("double") / count / 1000
+    stddev = F.sqrt(time_spread / count / (count - 1)) / 1000
+    slope = joint_spread.cast("double") / (week_spread * 1000)
     return moments.where(week_spread > 0).select(
         "swimmer_id",
         "stroke_type",
         "swims",
-        (F.col("t").cast("double") / count / 1000).alias("mean_seconds"),
-        (F.sqrt(time_spread / count / (count - 1)) / 1000).alias("stddev_seconds"),
-        (joint_spread.cast("double") / (week_spread * 1000)).alias("seconds_per_week"),
+        F.coalesce(mean, "rough_mean").alias("mean_seconds"),
+        F.coalesce(stddev, "rough_stddev").alias("stddev_seconds"),
+        F.coalesce(slope, "rough_slope").alias("seconds_per_week"),
         trend.alias("trend"),
     )
 
@@ -107,19 +147,19 @@ def weekly_improvement(
     spark: SparkSession, tables_dir: str, stroke: str = "freestyle", limit: int = 15
 ) -> DataFrame:
     """The largest improvements in a stroke from one swim to the next."""
-    return largest_improvements(v_race_results(spark, tables_dir), stroke, limit)
+    return largest_improvements(_stored_swims(spark, tables_dir, stroke), stroke, limit)
 
 
 def running_average(spark: SparkSession, tables_dir: str, stroke: str = "freestyle") -> DataFrame:
     """Each swimmer's running mean time in a stroke through the season."""
-    return running_averages(v_race_results(spark, tables_dir), stroke)
+    return running_averages(_stored_swims(spark, tables_dir, stroke), stroke)
 
 
 def swimmer_running_average(
     spark: SparkSession, tables_dir: str, name: str | None = None, stroke: str = "freestyle"
 ) -> DataFrame:
     """One swimmer's swims with a running mean, found by name; by default the busiest name."""
-    return swimmer_history(v_race_results(spark, tables_dir), name, stroke)
+    return swimmer_history(_stored_swims(spark, tables_dir, stroke), name, stroke)
 
 
 def swimmer_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,19 +171,11 @@ def _swims_in(results: DataFrame, stroke: str) -> DataFrame:
     return timed_swims(results).where(F.col("stroke_type") == stroke)
 
 
-def _stored(swims: DataFrame, *extra_columns: str) -> DataFrame:
-    columns = ["source_row", "swimmer_id", "swimmer_name", "week", "time_seconds", *extra_columns]
-    return materialise(swims.select(columns))
+def _stored_swims(spark: SparkSession, tables_dir: str, stroke: str) -> DataFrame:
+    swims = timed_swims(race_results(in_stroke(Season.from_folder(spark, tables_dir), stroke)))
+    return materialise(swims.select(*_SWIM, "division_label", "stroke_type", "completed_flag"))
 
 
-def _with_running_mean(swims: DataFrame, name: str) -> DataFrame:
-    amounts = {"races_so_far": F.lit(1), "total_ms": milliseconds("time_seconds")}
-    return running_totals(swims, _SWIMMER, _SEASON_ORDER, amounts).select(
-        "source_row",
-        "swimmer_id",
-        "swimmer_name",
-        "week",
-        "time_seconds",
-        rounded_ratio("total_ms", F.col("races_so_far") * 1000).alias(name),
-        "races_so_far",
-    )
+def _block() -> Column:
+    """A stretch of the season's order that holds at most a million of one swimmer's swims."""
+    return F.struct("week", F.shiftright("source_row", 20).alias("stretch"))

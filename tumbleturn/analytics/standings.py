@@ -44,7 +44,7 @@ def podium(season_points: DataFrame, ranks: int = 3) -> DataFrame:
     return ranked.select(*_LEADERBOARD_COLUMNS)
 
 
-def rank_coaches(scorecard: DataFrame) -> DataFrame:
+def rank_coaches(scorecard: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """All divisions ranked by rounded points per swimmer; ties leave gaps, nulls come last."""
     columns = [
         "coach_name",
@@ -57,17 +57,19 @@ def rank_coaches(scorecard: DataFrame) -> DataFrame:
         "dnf_dsq_rate_pct",
     ]
     best_first = F.expr("coalesce(-points_per_swimmer, double('Infinity'))")
-    divisions = materialise(scorecard.select(columns)).withColumn("sort_value", best_first)
-    ranked = lookup(divisions, value_positions(divisions, [], "sort_value"), ["sort_value"])
-    return ranked.select(F.col("first_position").alias("points_rank"), *columns)
+    divisions = materialise(scorecard.select(*scope, *columns)).withColumn("sort_value", best_first)
+    positions = value_positions(divisions, scope, "sort_value")
+    ranked = lookup(divisions, positions, [*scope, "sort_value"])
+    return ranked.select(*scope, F.col("first_position").alias("points_rank"), *columns)
 
 
-def top_performers(results: DataFrame) -> DataFrame:
+def top_performers(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The swimmers with the most points in each race division and week, with all ties."""
     totals = results.groupBy(
-        "division_id", "division_label", "week", "swimmer_id", "swimmer_name"
+        *scope, "division_id", "division_label", "week", "swimmer_id", "swimmer_name"
     ).agg(F.sum("points").alias("weekly_points"))
-    return top_ranks(totals, ["division_id", "week"], ["weekly_points"], 1, "rank").drop("rank")
+    contest = [*scope, "division_id", "week"]
+    return top_ranks(totals, contest, ["weekly_points"], 1, "rank").drop("rank")
 
 
 def standings_by_week(results: DataFrame, swimmers: DataFrame) -> DataFrame:

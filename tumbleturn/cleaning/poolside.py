@@ -3,6 +3,8 @@
 "First" always means the lowest ``source_row``, and rows with the same ``source_row`` are copies.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,9 +45,9 @@ def clean_nominations(nominations: DataFrame) -> DataFrame:
     return keep_first(with_normalised_ids(nominations), NOMINATION_KEY, ["source_row"])
 
 
-def clean_lanes(lanes: DataFrame) -> DataFrame:
+def clean_lanes(lanes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Lane rows without copies. A swimmer's later lanes in a race are blanked and ``nulled``."""
-    marked = _mark_repeated_lanes(lanes)
+    marked = _mark_repeated_lanes(lanes, scope)
     nulled = F.col("repeat_of").isNotNull()
     blanked = {name: F.when(~nulled, F.col(name)) for name in BLANKED_FIELDS}
     return marked.withColumns({**blanked, "nulled": nulled}).drop("repeat_of", "copied")
@@ -119,8 +121,8 @@ def with_reading(cells: DataFrame, reading: Column) -> DataFrame:
     return cells.withColumn("_reading", reading).withColumns(columns).drop("_reading")
 
 
-def _mark_repeated_lanes(lanes: DataFrame) -> DataFrame:
-    return mark_repeats(lanes, LANE_KEY, "source_row", only=F.isnotnull("swimmer_id"))
+def _mark_repeated_lanes(lanes: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    return mark_repeats(lanes, [*scope, *LANE_KEY], "source_row", only=F.isnotnull("swimmer_id"))
 
 
 def _fix(name: str, applies: str, kept_row: str = "bigint(NULL)") -> Column:

@@ -16,7 +16,7 @@ from tumbleturn.functions.numbers import parsed_integer, parsed_number, trimmed_
 from tumbleturn.functions.temporal import clock_time, iso_date
 from tumbleturn.functions.text import empty_to_null, normalised_id
 from tumbleturn.operators.dedupe import mark_repeats
-from tumbleturn.operators.frames import literal_table
+from tumbleturn.operators.frames import literal_table, union_all
 from tumbleturn.sources.tables import read_table
 
 RECORD_ID = (*WORKBOOK, "entity", "source_row")
@@ -100,16 +100,14 @@ def marked_records(sheet_rows: DataFrame, entities: Sequence[Entity] = ALL_ENTIT
     ``nulled`` marks a lane that repeats a swimmer in a race and has lost swimmer and result.
     ``dropped`` marks a nomination that repeats a swimmer in an event and is to be left out.
     """
-    records = classify_rows(sheet_rows, entities).where("role = 'record'")
-    field_cells = F.slice("cells", 1, "width").alias("cells")
-    records = records.select(*RECORD_ID, field_cells, *_repeat_key())
-    if any(entity.name in _REPEAT_KEYS for entity in entities):
-        may_repeat = F.expr("entity = 'nominations' OR swimmer IS NOT NULL")
-        key = [*WORKBOOK, "entity", "occasion", "swimmer"]
-        records = mark_repeats(records, key, "source_row", only=may_repeat, gauge=sheet_rows)
-        repeated = F.col("repeat_of").isNotNull()
-    else:
-        repeated = F.lit(False)
+    contested = [entity for entity in entities if entity.name in _REPEAT_KEYS]
+    plain = [entity for entity in entities if entity not in contested]
+    parts = []
+    if plain:
+        parts.append(_raw_records(sheet_rows, plain).withColumn("repeated", F.lit(False)))
+    if contested:
+        parts.append(_with_repeats(_raw_records(sheet_rows, contested)))
+    records, repeated = union_all(parts), F.col("repeated")
 
     nulled = repeated & (F.col("entity") == "race_lanes")
     lost = [ENTITIES["race_lanes"].position(name) for name in BLANKED_FIELDS]
@@ -175,6 +173,19 @@ def _cell(entity: Entity, field_name: str) -> Column:
     return F.get("cells", entity.position(field_name))
 
 
+def _raw_records(sheet_rows: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+    records = classify_rows(sheet_rows, entities).where("role = 'record'")
+    return records.select(*RECORD_ID, F.slice("cells", 1, "width").alias("cells"))
+
+
+def _with_repeats(records: DataFrame) -> DataFrame:
+    """Flag the ``repeated`` lanes and nominations. Only these two sheets ever need a shuffle."""
+    may_repeat = F.expr("entity = 'nominations' OR swimmer IS NOT NULL")
+    key = [*WORKBOOK, "entity", "occasion", "swimmer"]
+    marked = mark_repeats(records.select("*", *_repeat_key()), key, "source_row", may_repeat)
+    return marked.select(*records.columns, F.isnotnull("repeat_of").alias("repeated"))
+
+
 def _with_clean_fields(records: DataFrame) -> DataFrame:
     def clean(kind: Column, position: Column) -> Column:
         cell = F.get("cells", position)

@@ -9,6 +9,12 @@ from tumbleturn.functions.text import as_column, trimmed
 _NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 _MAGNITUDE_LIMIT = 2**31
 
+# Times below this are counted in whole milliseconds. A double beyond it hardly holds them anyway.
+_EXACT_SECONDS = 1e12
+
+# Multiplying by this power of two loses nothing, and keeps even sums of squares of times finite.
+SHRINK = 2.0**-540
+
 
 def parsed_number(text: Column | str) -> Column:
     """The number in a cell as a double; null if the cell is blank, junk or beyond 32 bits."""
@@ -29,8 +35,31 @@ def trimmed_if_number(text: Column) -> Column:
 
 
 def milliseconds(seconds: Column | str) -> Column:
-    """Seconds as whole milliseconds, whose sums do not depend on the order of adding."""
-    return F.round(as_column(seconds) * 1000).cast("long")
+    """Seconds as whole milliseconds, whose sums are exact; null for a time too huge for that."""
+    time = as_column(seconds)
+    return F.when(F.abs(time) < _EXACT_SECONDS, F.round(time * 1000).cast("long"))
+
+
+def time_addends(seconds: Column | str) -> dict[str, Column]:
+    """Any finite time as two parts whose sums cannot overflow, for :func:`mean_time`."""
+    exact = milliseconds(seconds)
+    return {
+        "exact_ms": F.zeroifnull(exact).cast("decimal(19, 0)"),
+        "huge_shrunk": F.when(exact.isNull(), as_column(seconds) * SHRINK).otherwise(0.0),
+    }
+
+
+def mean_time(count: Column | str, places: int = 2) -> Column:
+    """The rounded mean from sums of :func:`time_addends`, which go by the same names."""
+    count, huge = as_column(count), F.col("huge_shrunk")
+    inexact = F.round(huge / count / SHRINK + F.col("exact_ms").cast("double") / 1000 / count, places)
+    return F.when(huge == 0, rounded_ratio("exact_ms", count * 1000, places)).otherwise(inexact)
+
+
+def time_difference(first: Column | str, second: Column | str) -> Column:
+    """One finite time less another, rounded to hundredths."""
+    exact = rounded_ratio(milliseconds(first) - milliseconds(second), F.lit(1000))
+    return F.coalesce(exact, F.round(as_column(first) - as_column(second), 2))
 
 
 def rounded_ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
@@ -39,12 +68,12 @@ def rounded_ratio(numerator: Column | str, denominator: Column | str, places: in
     The rounding is done on integers, because a double cannot tell 32.495 from its neighbours.
     The result is null if the denominator is 0.
     """
-    top = as_column(numerator).cast("long")
+    top = as_column(numerator)
     bottom = F.nullifzero(as_column(denominator).cast("long"))
     scale = 10**places
     half = F.when(top < 0, -bottom).otherwise(bottom)
     whole = F.call_function("div", top, bottom)
-    fraction = F.call_function("div", top % bottom * (2 * scale) + half, bottom * 2)
+    fraction = F.call_function("div", (top % bottom).cast("long") * (2 * scale) + half, bottom * 2)
     return (whole * scale + fraction) / scale
 
 

@@ -5,49 +5,47 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tumbleturn.operators import skew
 from tumbleturn.operators.joins import lookup
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """One row per key: the first in ``order``.
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int = 1
+) -> DataFrame:
+    """Of each key, the first row in ``order``, or the first ``limit`` rows.
 
-    Spark applies the limit in every input partition before it shuffles, so a hot key sends on one
-    row per partition.
+    Spark applies the limit in every input partition before it shuffles, so a hot key sends on only
+    that many rows per partition.
     """
+    if not keys:
+        return rows.orderBy(*order).limit(limit)
     position = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
+    return rows.withColumn("_position", position).where(f"_position <= {limit}").drop("_position")
 
 
 def mark_repeats(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: str,
-    only: Column | None = None,
-    gauge: DataFrame | None = None,
+    rows: DataFrame, keys: Sequence[str], order: str, only: Column | None = None
 ) -> DataFrame:
     """Add ``repeat_of``: the lowest ``order`` of the row's key, or null if that is its own.
 
     Rows that agree in key and ``order`` are copies; one of them stays, and is flagged ``copied``.
     Keys that fail the condition ``only`` are never marked as repeats.
 
-    If the first key column is spread evenly, in ``gauge`` or else in the rows themselves, one
-    window does all the work. Otherwise the repeated keys are found by an aggregate and joined
-    back, so that no key gathers in one task.
+    The keys that occur more than once are counted from the key columns alone and joined back, and
+    only their rows are searched for copies. No key gathers in one task, and a column that is not
+    used afterwards is never read.
     """
-    applies = F.lit(True) if only is None else only
-    if skew.is_lopsided(rows if gauge is None else gauge, keys[:1]):
-        first, last = F.min(order).alias("_first"), F.max(order).alias("_last")
-        repeated = rows.where(applies).groupBy(*keys).agg(first, last).where("_first < _last")
-        distinct = rows.groupBy(rows.columns).agg((F.count("*") > 1).alias("copied"))
-        marked = lookup(distinct, repeated.drop("_last"), keys, "left")
-    else:
-        in_order = Window.partitionBy(*keys).orderBy(order)
-        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        neighbours = {
-            "_first": F.when(applies, F.min(order).over(so_far)),
-            "_is_copy": F.lag(order).over(in_order).eqNullSafe(F.col(order)),
-            "copied": F.lead(order).over(in_order).eqNullSafe(F.col(order)),
-        }
-        marked = rows.withColumns(neighbours).where("NOT _is_copy").drop("_is_copy")
-    return marked.withColumn("repeat_of", F.nullif("_first", order)).drop("_first")
+    # An exempt row has its own order as part of the key, and so meets nothing but its copies.
+    exempt = F.lit(False) if only is None else ~only.eqNullSafe(True)
+    keyed, contest = rows.withColumn("_alone", F.when(exempt, F.col(order))), [*keys, "_alone"]
+    tallies = keyed.groupBy(contest).agg(F.min(order).alias("_first"), F.count("*").alias("_rows"))
+    marked = lookup(keyed, tallies.where("_rows > 1").drop("_rows"), contest, "left")
+
+    others = [F.first(name).alias(name) for name in rows.columns if name not in (*keys, order)]
+    contested = (
+        marked.where("_first IS NOT NULL")
+        .groupBy(*keys, order, "_first")
+        .agg((F.count("*") > 1).alias("copied"), *others)
+    )
+    single = marked.where("_first IS NULL").withColumn("copied", F.lit(False)).drop("_alone")
+    repeat_of = F.nullif("_first", order).alias("repeat_of")
+    return single.unionByName(contested).select(*rows.columns, "copied", repeat_of)

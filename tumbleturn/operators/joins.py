@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tumbleturn.scratch import materialise
@@ -37,6 +37,12 @@ def with_counts(rows: DataFrame, counts: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(counts, list(keys), "left").fillna(0, counted)
 
 
+def with_total(rows: DataFrame, keys: Sequence[str], name: str, aggregate: Column) -> DataFrame:
+    """Add an aggregate over each row's group, or over all rows; these are read twice."""
+    totals = rows.groupBy(*keys).agg(aggregate.alias(name))
+    return lookup(rows, totals, keys) if keys else rows.withColumn(name, totals.scalar())
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, tile_rows: int = 64
 ) -> DataFrame:

@@ -1,8 +1,11 @@
 """Running totals and previous values over groups that may be too large for one task.
 
-A window puts a whole group into one task. Where that would be lopsided, these operators cut the
-rows into even blocks, run the window inside each block, and carry one summary row per block
-forward to the later ones. They read their input more than once, so it should be stored.
+A window puts a whole group into one task. These operators cut the rows into blocks, give each block
+one extra row that sums up the blocks before it, and run the window inside each block. They read
+their input more than once, so it should be stored.
+
+``block`` is an expression that rises with the order of a group's rows and is the same for only a
+bounded number of them. Without one, the rows are sorted into even ranges and stored once more.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,12 +13,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tumbleturn.operators import skew
-from tumbleturn.operators.joins import lookup
 from tumbleturn.scratch import materialise
 
-# The column that holds a row's block. Within a group it must rise with the order of the rows.
-BLOCK = "_block"
+_BLOCK, _CARRY = "_block", "_carry"
 
 
 def running_totals(
@@ -23,68 +23,67 @@ def running_totals(
     keys: Sequence[str],
     order: Sequence[Column | str],
     amounts: Mapping[str, Column],
+    block: Column | None = None,
 ) -> DataFrame:
     """Add, under each name in ``amounts``, its sum over the group up to and including the row."""
-    if skew.is_lopsided(rows, keys):
-        return running_totals_by_block(_in_blocks(rows, keys, order), keys, order, amounts)
-    return rows.withColumns(_sums(amounts, _up_to(0, keys, order)))
+    rows = _in_blocks(rows, keys, order, block).withColumns(dict(amounts))
+    earlier = _across_blocks(keys).rowsBetween(Window.unboundedPreceding, -1)
+    so_far = _within_block(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stacked = _with_carries(
+        rows,
+        keys,
+        [F.sum(name).alias(name) for name in amounts],
+        {name: F.sum(name).over(earlier) for name in amounts},
+    )
+    totals = {name: F.zeroifnull(F.sum(name).over(so_far)) for name in amounts}
+    return _without_carries(stacked.withColumns(totals))
 
 
-def running_totals_by_block(
+def previous_value(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[Column | str],
-    amounts: Mapping[str, Column],
-) -> DataFrame:
-    """The result of :func:`running_totals` for rows that come with their own ``BLOCK``."""
-    carried = {name: f"_before_{name}" for name in amounts}
-    before = _sums({carry: F.col(carry) for carry in carried.values()}, _up_to(-1, keys, [BLOCK]))
-    block_totals = [F.sum(amounts[name]).alias(carry) for name, carry in carried.items()]
-    carries = _carries(rows, keys, block_totals, before)
-    inside = rows.withColumns(_sums(amounts, _up_to(0, [*keys, BLOCK], order)))
-    totals = {name: F.col(name) + F.zeroifnull(carry) for name, carry in carried.items()}
-    joined = lookup(inside, carries, [*keys, BLOCK], "left")
-    return joined.withColumns(totals).drop(BLOCK, "_continues", *carried.values())
-
-
-def previous_value(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str
+    order: Sequence[str],
+    value: str,
+    name: str,
+    block: Column | None = None,
 ) -> DataFrame:
     """Add ``name``: the ``value`` of the row before in the group, null for the group's first."""
-    if not skew.is_lopsided(rows, keys):
-        return rows.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
-
-    rows = _in_blocks(rows, keys, order)
-    last_in_block = F.max_by(value, F.struct(*order)).alias("_carried")
-    from_block_before = F.lag("_carried").over(Window.partitionBy(*keys).orderBy(BLOCK))
-    carries = _carries(rows, keys, [last_in_block], {"_carried": from_block_before})
-    block = Window.partitionBy(*keys, BLOCK).orderBy(*order)
-    inside = rows.withColumns({name: F.lag(value).over(block), "_nth": F.row_number().over(block)})
-    return (
-        lookup(inside, carries, [*keys, BLOCK], "left")
-        .withColumn(name, F.when(F.col("_nth") == 1, F.col("_carried")).otherwise(F.col(name)))
-        .drop(BLOCK, "_continues", "_carried", "_nth")
+    stacked = _with_carries(
+        _in_blocks(rows, keys, order, block),
+        keys,
+        [F.max_by(value, F.struct(*order)).alias(value)],
+        {value: F.lag(value).over(_across_blocks(keys))},
     )
+    return _without_carries(stacked.withColumn(name, F.lag(value).over(_within_block(keys, order))))
 
 
-def _up_to(offset: int, keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, offset)
+def _across_blocks(keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(_BLOCK)
 
 
-def _sums(amounts: Mapping[str, Column], frame: WindowSpec) -> dict[str, Column]:
-    return {name: F.zeroifnull(F.sum(amount).over(frame)) for name, amount in amounts.items()}
+def _within_block(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
+    return Window.partitionBy(*keys, _BLOCK).orderBy(F.asc_nulls_last(_CARRY), *order)
 
 
-def _in_blocks(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Spark draws the boundaries anew for every plan, so the blocks are stored to pin them."""
+def _in_blocks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], block: Column | None
+) -> DataFrame:
+    if block is not None:
+        return rows.withColumn(_BLOCK, block)
+    # Spark draws the boundaries anew for every plan, so the ranges are stored to pin them.
     ranges = rows.repartitionByRange(*keys, *order)
-    return materialise(ranges.withColumn(BLOCK, F.spark_partition_id()))
+    return materialise(ranges.withColumn(_BLOCK, F.spark_partition_id()))
 
 
-def _carries(
+def _with_carries(
     rows: DataFrame, keys: Sequence[str], summaries: Sequence[Column], before: Mapping[str, Column]
 ) -> DataFrame:
-    """What each block but a group's first takes over from the ``summaries`` of those before it."""
-    continues = F.row_number().over(Window.partitionBy(*keys).orderBy(BLOCK)) > 1
-    blocks = rows.groupBy(*keys, BLOCK).agg(*summaries)
-    return blocks.withColumns({**before, "_continues": continues}).where("_continues")
+    """Give each block but a group's first a row made from the ``summaries`` of those before it."""
+    continues = F.row_number().over(_across_blocks(keys)) > 1
+    blocks = rows.groupBy(*keys, _BLOCK).agg(*summaries)
+    carries = blocks.withColumns({**before, _CARRY: continues}).where(_CARRY)
+    return rows.unionByName(carries, allowMissingColumns=True)
+
+
+def _without_carries(stacked: DataFrame) -> DataFrame:
+    return stacked.where(F.isnull(_CARRY)).drop(_BLOCK, _CARRY)

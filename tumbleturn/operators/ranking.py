@@ -1,6 +1,6 @@
 """Exact ranks and medians in groups of any size.
 
-A large group is first reduced to its distinct scores, so only those are ever sorted together.
+A group is first reduced to its distinct scores, so only those are ever sorted together.
 """
 
 from collections.abc import Sequence
@@ -8,9 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tumbleturn.operators import skew
 from tumbleturn.operators.joins import lookup
-from tumbleturn.operators.ordered import BLOCK, running_totals_by_block
+from tumbleturn.operators.ordered import running_totals
 
 # Distinct values are counted up in blocks of a tenth of a unit, such as a tenth of a second.
 _BLOCKS_PER_UNIT = 10
@@ -30,8 +29,6 @@ def with_dense_rank(
     a group has. The input is read more than once, so it should be stored.
     """
     rank = _dense_rank(keys, scores).cast("long")
-    if not skew.is_lopsided(rows, keys):
-        return rows.withColumn(name, rank)
     levels = rows.select(*keys, *scores).distinct()
     return lookup(rows, levels.withColumn(name, rank), [*keys, *scores])
 
@@ -53,12 +50,9 @@ def value_positions(rows: DataFrame, keys: Sequence[str], value: str) -> DataFra
     One row per group and non-null ``value``, with the ``first_position`` and ``last_position``,
     from 1, of the rows that hold it. ``first_position`` is their rank with gaps after ties.
     """
-    counted = (
-        rows.groupBy(*keys, value)
-        .agg(F.count("*").alias("_ties"))
-        .withColumn(BLOCK, F.rint(F.col(value) * _BLOCKS_PER_UNIT))
-    )
-    placed = running_totals_by_block(counted, keys, [value], {"last_position": F.col("_ties")})
+    counted = rows.groupBy(*keys, value).agg(F.count("*").alias("_ties"))
+    block = F.rint(F.col(value) * _BLOCKS_PER_UNIT)
+    placed = running_totals(counted, keys, [value], {"last_position": F.col("_ties")}, block)
     first_position = F.expr("last_position - _ties + 1").alias("first_position")
     return placed.select(*keys, value, first_position, "last_position")
 

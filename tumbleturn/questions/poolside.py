@@ -14,9 +14,9 @@ _LANE_COLUMNS = ("source_row", "race_id", "lane_number", "swimmer_id", "time_tak
 
 
 def impossible_lanes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lane rows to key in again: a lane that the pool lacks, or a swimmer who took no time."""
+    """The lane rows to key in again: none of the pool's lanes, or a swimmer who took no time."""
     lane = F.col("lane_number")
-    no_such_lane = (lane <= 0) | (lane > LANES_PER_RACE)
+    no_such_lane = lane.isNull() | (lane <= 0) | (lane > LANES_PER_RACE)
     no_time_taken = (F.col("time_taken") <= 0) & (F.col("swimmer_id") != "")
     lanes = read_table(spark, tables_dir, "race_lanes")
     return lanes.where(no_such_lane | no_time_taken).select(*_LANE_COLUMNS)

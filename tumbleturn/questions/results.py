@@ -6,7 +6,7 @@ Every window here runs over totals per week, day or stroke, so it sees only a fe
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tumbleturn.functions.numbers import milliseconds, rounded_ratio
+from tumbleturn.functions.numbers import mean_time, rounded_ratio, time_addends
 from tumbleturn.functions.outcomes import NOT_COMPLETED, place_number
 from tumbleturn.functions.text import name_list
 from tumbleturn.operators.ranking import top_ranks
@@ -50,13 +50,16 @@ def league_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def average_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mean time per event type and age group, to the hundredth and to the tenth."""
-    total, count = F.sum(milliseconds("time_seconds")), F.count("*") * 1000
+    group = ["event_type_id", "division_label"]
+    sums = (F.sum(part).alias(name) for name, part in time_addends("time_seconds").items())
     return (
         valid_swims(v_race_results(spark, tables_dir))
-        .groupBy("event_type_id", "division_label")
-        .agg(
-            rounded_ratio(total, count, places=2).alias("mean_hundredths"),
-            rounded_ratio(total, count, places=1).alias("mean_tenths"),
+        .groupBy(group)
+        .agg(F.count("*").alias("swims"), *sums)
+        .select(
+            *group,
+            mean_time("swims", places=2).alias("mean_hundredths"),
+            mean_time("swims", places=1).alias("mean_tenths"),
         )
     )
 

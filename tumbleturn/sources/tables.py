@@ -86,6 +86,12 @@ class Season:
     def __getitem__(self, name: str) -> DataFrame:
         return self._open_table(name)
 
+    def replacing(self, **tables: DataFrame) -> Self:
+        """The same season with some tables replaced, such as by a part of their rows."""
+        return type(self)(
+            lambda name: tables[name] if name in tables else self[name], self.scope, self.checked
+        )
+
     def key(self, *id_columns: str) -> list[str]:
         """The columns to join or group on so that the given ids mean one thing each."""
         return [*self.scope, *id_columns]

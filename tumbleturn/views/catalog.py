@@ -7,18 +7,19 @@ from pyspark.sql import DataFrame
 from tumbleturn.sources.tables import Season
 from tumbleturn.views.dimensions import swimmer_dim
 from tumbleturn.views.nominations import nomination_audit
-from tumbleturn.views.results import race_results, weekly_trends
+from tumbleturn.views.results import race_results, unnamed_results, weekly_trends
 from tumbleturn.views.totals import coach_scorecard, season_points
 
 
 def season_views(season: Season, results: DataFrame | None = None) -> dict[str, DataFrame]:
     """All views of a season. Pass stored race ``results`` to have the others built on them."""
+    entries = unnamed_results(season) if results is None else results
     results = race_results(season) if results is None else results
     swimmers = swimmer_dim(season)
     return {
         "v_race_results": results,
         "v_swimmer_dim": swimmers,
-        "v_season_points": season_points(results, swimmers, season.scope),
+        "v_season_points": season_points(entries, swimmers, season.scope),
         "v_weekly_trends": weekly_trends(results, season.scope),
         "v_coach_scorecard": coach_scorecard(results, season.scope),
         "v_nomination_audit": nomination_audit(season),

@@ -4,15 +4,17 @@ An *entry* is a swimmer's first lane in a race. A *swim* is an entry that was co
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbleturn.entities import LANES_PER_RACE
 from tumbleturn.functions.outcomes import is_completed
-from tumbleturn.operators import skew
 from tumbleturn.operators.dedupe import keep_first
-from tumbleturn.operators.joins import lookup
+from tumbleturn.operators.joins import lookup, with_match
+from tumbleturn.scratch import materialise
 from tumbleturn.sources.tables import Season
 from tumbleturn.views.dimensions import race_details, swimmer_details
 
@@ -51,39 +53,82 @@ def occupied_lanes(lanes: DataFrame) -> DataFrame:
     return lanes.where("swimmer_id IS NOT NULL AND race_id IS NOT NULL")
 
 
-def describe_lanes(lanes: DataFrame, season: Season) -> DataFrame:
-    """Add every dimension to the lane rows with a real lane and a known race and swimmer.
+@dataclass(frozen=True)
+class Dimensions:
+    """What lanes are joined to. Six tables are joined up per race, so lanes shuffle once for all."""
+
+    scope: tuple[str, ...]
+    outcomes: DataFrame
+    races: DataFrame
+    swimmers: DataFrame
+
+    @classmethod
+    def of(cls, season: Season) -> Self:
+        """The dimensions of a season's register."""
+        return cls(season.scope, season["result_types"], race_details(season), swimmer_details(season))
+
+    def stored(self) -> Self:
+        """The same, computed once, for a job that describes many batches of lanes."""
+        tables = map(materialise, (self.outcomes, self.races, self.swimmers))
+        return type(self)(self.scope, *tables)
+
+    def with_races(self, lanes: DataFrame) -> DataFrame:
+        """Add result and race to the lane rows with a real lane and a known race.
+
+        Division and coach are the race's. An unknown result is treated as no result.
+        """
+        in_pool = lanes.where(f"lane_number BETWEEN 1 AND {LANES_PER_RACE}")
+        outcomes = self.outcomes.withColumn("_known_result", F.col("result_type_id"))
+        entries = lookup(in_pool, outcomes, [*self.scope, "result_type_id"], "left")
+        entries = lookup(entries, self.races, [*self.scope, "race_id"])
+        derived = {
+            "result_type_id": F.col("_known_result"),
+            "time_seconds": F.expr("if(abs(time_taken) < double('Infinity'), time_taken, NULL)"),
+            "completed_flag": is_completed().cast("int"),
+        }
+        return entries.withColumns(derived).drop("_known_result")
+
+    def describe(self, lanes: DataFrame) -> DataFrame:
+        """The rows of :meth:`with_races` whose swimmer is known, with that swimmer's details."""
+        return lookup(self.with_races(lanes), self.swimmers, [*self.scope, "swimmer_id"])
 
-    Division and coach are the race's. An unknown result is treated as no result.
-    """
-    in_pool = lanes.where(f"lane_number BETWEEN 1 AND {LANES_PER_RACE}")
-    # Six tables are joined up per race first, so the lanes are shuffled once for all of them.
-    # Spark overrates the size of that side, and without the hint might broadcast the lanes.
-    races = race_details(season).hint("merge")
-    entries = in_pool.join(races, season.key("race_id"))
-    entries = lookup(entries, swimmer_details(season), season.key("swimmer_id"))
-    outcomes = season["result_types"].withColumn("_known_result", F.col("result_type_id"))
-    entries = lookup(entries, outcomes, season.key("result_type_id"), "left")
-    derived = {
-        "result_type_id": F.col("_known_result"),
-        "time_seconds": F.expr("if(abs(time_taken) < double('Infinity'), time_taken, NULL)"),
-        "completed_flag": is_completed().cast("int"),
-    }
-    return entries.withColumns(derived).drop("_known_result")
+
+def first_lanes(season: Season) -> DataFrame:
+    """Each swimmer's first lane row in each race."""
+    lanes = occupied_lanes(season["race_lanes"])
+    if season.checked:
+        return lanes
+    return keep_first(lanes, season.key("race_id", "swimmer_id"), ["source_row"])
 
 
 def race_results(season: Season) -> DataFrame:
-    """One row per entry, with every dimension attached.
+    """One row per entry, with every dimension attached."""
+    entries = Dimensions.of(season).describe(first_lanes(season))
+    return entries.selectExpr(*season.scope, *RESULT_COLUMNS)
+
 
-    Unless the season is ``checked``, this first scans the lanes' race ids to choose its plan.
+def unnamed_results(season: Season) -> DataFrame:
+    """The race results before the register of swimmers is joined, so with unknown swimmers too.
+
+    Totals per swimmer are best taken from these, and joined to the register afterwards.
     """
-    lanes, race = occupied_lanes(season["race_lanes"]), season.key("race_id")
-    if not season.checked:
-        if not skew.is_lopsided(season["race_lanes"].where("race_id IS NOT NULL"), race):
-            # One shuffle by race then serves both finding first lanes and joining the races.
-            lanes = lanes.repartition(*race)
-        lanes = keep_first(lanes, [*race, "swimmer_id"], ["source_row"])
-    return describe_lanes(lanes, season).selectExpr(*season.scope, *RESULT_COLUMNS)
+    return Dimensions.of(season).with_races(first_lanes(season))
+
+
+def in_stroke(season: Season, stroke: str) -> Season:
+    """The season with only one stroke's races, so that other lanes go before the first shuffle."""
+    kinds = season["event_types"].where(F.col("stroke_type") == stroke)
+    events = with_match(season["meet_events"], kinds, season.key("event_type_id"))
+    races = with_match(season["races"], events, season.key("meet_event_id"))
+    lanes = with_match(season["race_lanes"], races, season.key("race_id"))
+    return season.replacing(event_types=kinds, race_lanes=lanes)
+
+
+def of_swimmers(season: Season, chosen: Column) -> Season:
+    """The season with only some swimmers, so that other lanes go before the first shuffle."""
+    swimmers = season["swimmers"].where(chosen)
+    lanes = with_match(season["race_lanes"], swimmers, season.key("swimmer_id"))
+    return season.replacing(swimmers=swimmers, race_lanes=lanes)
 
 
 def timed_swims(results: DataFrame) -> DataFrame:

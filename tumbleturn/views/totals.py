@@ -9,7 +9,7 @@ from tumbleturn.functions.numbers import percentage, rounded_ratio
 from tumbleturn.functions.outcomes import entry_totals
 from tumbleturn.sources.tables import Season
 from tumbleturn.views.dimensions import swimmer_dim
-from tumbleturn.views.results import race_results, v_race_results
+from tumbleturn.views.results import unnamed_results, v_race_results
 
 
 def season_points(results: DataFrame, swimmers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -57,7 +57,7 @@ def coach_scorecard(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 def v_season_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Season totals for every swimmer, including those who never raced."""
     season = Season.from_folder(spark, tables_dir)
-    return season_points(race_results(season), swimmer_dim(season))
+    return season_points(unnamed_results(season), swimmer_dim(season))
 
 
 def v_coach_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
