@@ -1,5 +1,6 @@
 """What the loading jobs leave in their stores."""
 
+import csv
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -52,6 +53,11 @@ def test_stored_and_quarantined_rows_are_together_the_cleaned_rows(spark, odd_di
 def test_exporting_twice_does_not_double_the_rows(spark, odd_dir, tmp_path):
     counts = [csv_sink(spark, odd_dir, str(tmp_path), table="coaches").count() for _ in range(2)]
     assert counts == [5, 5]
+    ids = []
+    for path in (tmp_path / "coaches").rglob("*.csv"):
+        with path.open(newline="", encoding="utf-8") as lines:
+            ids += [record["coach_id"] for record in csv.DictReader(lines)]
+    assert len(ids) == len(set(ids)) == 5
 
 
 def test_clustering_splits_hot_and_null_keys_and_keeps_the_others_together(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import ParseException
 
@@ -49,6 +50,7 @@ def test_publishing_again_replaces_the_views_for_every_reader(spark, tmp_path):
     statement = "WITH r AS (SELECT swimmer_id, '{x}' AS mark FROM v_race_results) SELECT * FROM r;"
     from_elsewhere = adhoc_view_sql(spark.newSession(), views_dir, statement=statement)
     assert rows_of(spark.sql(statement)) == rows_of(from_elsewhere) == [("swmr02", "{x}")]
+    assert rows_of(pq.read_table(f"{views_dir}/v_race_results"), "swimmer_id") == [("swmr02",)]
 
 
 def test_an_analyst_cannot_run_a_command(spark, odd_dir):

@@ -4,6 +4,7 @@ import csv
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.support.builders import frame
 from tests.support.comparing import rows_of
+from tumbleturn import files
 from tumbleturn.scratch import materialise, scratch_scope, shared_folder
 from tumbleturn.sources import releases
 from tumbleturn.sources.csv_files import read_csv, write_csv
@@ -46,6 +48,21 @@ def test_csv_columns_are_found_by_name_in_each_delivery(spark, tmp_path):
     assert rows_of(table) == [("007", date(2012, 1, 31)), ("A\r\nB", None)]
 
 
+def test_a_delivery_is_read_at_any_depth(spark, tmp_path):
+    for name in ("day=1/a.csv", "late/again/b.csv", "_temporary/c.csv"):
+        (tmp_path / name).parent.mkdir(parents=True)
+        (tmp_path / name).write_text(f"name\n{name}\n")
+    table = read_csv(spark, [str(tmp_path)], "name string")
+    assert rows_of(table) == [("day=1/a.csv",), ("late/again/b.csv",)]
+
+
+def test_a_header_of_any_length_is_read(spark, tmp_path):
+    extras = [f"{'long heading ' * 10}{number}" for number in range(1000)]
+    with (tmp_path / "a.csv").open("w", newline="") as lines:
+        csv.writer(lines).writerows([["two\nlines", *extras, "name"], ["", *extras, "Al"]])
+    assert rows_of(read_csv(spark, [str(tmp_path)], "name string")) == [("Al",)]
+
+
 def test_a_missing_csv_column_is_named(spark, tmp_path):
     (tmp_path / "a.csv").write_text("name\nAl\n")
     with pytest.raises(ValueError, match="lacks the column age"):
@@ -89,6 +106,52 @@ def test_publishing_leaves_other_files_alone(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "kept"
 
 
+def test_the_newest_of_many_releases_is_found_in_a_few_steps(spark, tmp_path, monkeypatch):
+    for number in range(1, 71):
+        assert draft_replacement(spark, str(tmp_path)).publish().number == number
+    monkeypatch.setattr(files, "exists", Mock(wraps=files.exists))
+    monkeypatch.delattr(files, "matches")
+    assert current_release(spark, str(tmp_path)).number == 70
+    assert files.exists.call_count < 16
+
+
+def test_an_export_keeps_its_address_and_replaces_only_its_own_files(spark, tmp_path):
+    def export(name, rows):
+        draft = draft_replacement(spark, str(tmp_path))
+        draft.write(name, spark.range(rows))
+        draft.export()
+
+    export("a", 5)
+    (tmp_path / "a" / "notes.txt").write_text("kept")
+    export("a", 2)
+    assert spark.read.parquet(f"{tmp_path}/a/*.parquet").count() == 2
+    assert (tmp_path / "a" / "notes.txt").read_text() == "kept"
+
+    (tmp_path / "theirs").mkdir()
+    with pytest.raises(FileExistsError, match="theirs"):
+        export("theirs", 1)
+
+
+def test_a_small_change_touches_a_small_share_of_a_large_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(releases, "MAX_PARTS", 2)
+    monkeypatch.setattr(releases, "RANGE_BYTES", 20_000)
+    table = KeyedTable("lanes", key=("race", "lane"), schema="race string, lane int, time bigint")
+    lanes = spark.range(40_000).selectExpr("id div 8 AS race", "id % 8 AS lane", "xxhash64(id) time")
+    release, parts = current_release(spark, str(tmp_path)), []
+    for change in ([], [("7", 0, 0)], [("7", 1, 31)], [("7", 2, 32)]):
+        draft = draft_update(release)
+        table.upsert(draft, frame(spark, table.schema, change) if change else lanes, F.expr("time = 0"))
+        release = draft.publish()
+        parts.append(release.folders("lanes"))
+    assert len({first for first, *_ in parts}) == 1
+
+    one_race = table.read(release, among=frame(spark, "race string", [("7",)]))
+    assert rows_of(one_race)[:2] == [("7", 1, 31), ("7", 2, 32)]
+    assert (one_race.count(), table.read(release).count()) == (7, 39_999)
+    assert len(one_race.inputFiles()) <= len(table.read(release).inputFiles()) / 8
+    assert table.read(release, among=frame(spark, "race string", [])).isEmpty()
+
+
 def test_a_keyed_table_follows_upserts_and_deletes_through_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(releases, "MAX_PARTS", 2)
     table = KeyedTable("table", key=("key",), schema="key string, value int")

@@ -1,6 +1,7 @@
 """The streaming jobs. Each call starts its job anew, so every test also resumes from a stop."""
 
-from datetime import UTC, datetime
+import os
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,10 +10,12 @@ from tests.support.builders import lane, meet_day, nomination, register, write_f
 from tests.support.comparing import rows_of
 from tests.support.failures import stopping_at_release
 from tests.support.workbooks import sound_workbook, xlsx_of
+from tumbleturn import Season
 from tumbleturn.plans.warehouse import Warehouse
 from tumbleturn.sources.releases import current_release
-from tumbleturn.streaming import commands
+from tumbleturn.streaming import commands, results
 from tumbleturn.streaming.feeds import table_feed
+from tumbleturn.streaming.intake import UPLOADED_FILES
 from tumbleturn.streaming.nominations import NOMINATIONS, SET_ASIDE, follow_nominations
 
 WEEK_2 = "boys/freestyle/2"
@@ -44,6 +47,11 @@ def desk(tmp_path, configure):
     return Desk(tmp_path)
 
 
+def backdate(path):
+    month_ago = (datetime.now(UTC) - timedelta(days=30)).timestamp()
+    os.utime(path, (month_ago, month_ago))
+
+
 def crash(job, release, published):
     """Let a job die in the batch that makes this release, which Spark will then repeat."""
     with pytest.raises(StreamingQueryException, match="Stopped"):
@@ -185,3 +193,49 @@ def test_only_a_higher_sound_revision_replaces_a_clubs_records(spark, desk):
     assert rows_of(warehouse.violations(), "club_id", "rule") == [(2, "foreign_key")]
     refused = warehouse.workbooks().where("status = 'refused'")
     assert rows_of(refused, "reason") == [("broken_rules",), ("damaged",)]
+
+
+def test_a_file_that_is_a_month_old_is_loaded(spark, desk):
+    def job():
+        return commands.live_nominations(spark, desk.inbox("nominations"), desk.store)
+
+    desk.deliver("nominations", nomination(1, "swmr01"))
+    job()
+    desk.deliver("nominations", nomination(2, "swmr02"))
+    backdate(desk.folder / "nominations" / "2.parquet")
+    assert rows_of(job(), "swimmer_id") == [("swmr01",), ("swmr02",)]
+
+
+def test_every_upload_is_used_or_listed_however_old(spark, desk):
+    def job():
+        return rows_of(commands.live_workbook_intake(spark, desk.inbox("uploads"), desk.store))
+
+    good, inbox = xlsx_of(sound_workbook()), desk.folder / "uploads"
+    (inbox / "late").mkdir(parents=True)
+    # The first and the last of these uploads are made up to be unreadable.
+    (inbox / "1_1.xlsx").write_bytes(good[:200])
+    (inbox / "2_1.xlsx").write_bytes(good)
+    assert job() == [(1, 1, 1, None, 0), (2, 1, 0, 1, 21)]
+    for name, content in {"1_1": good, "2_1": good, "3_1": b""}.items():
+        (inbox / "late" / f"{name}.xlsx").write_bytes(content)
+        backdate(inbox / "late" / f"{name}.xlsx")
+
+    assert job() == [(1, 1, 0, 1, 21), (2, 1, 0, 1, 21), (3, 1, 1, None, 0)]
+    listed = rows_of(UPLOADED_FILES.read(current_release(spark, desk.store)), "path", "error")
+    used = [path.rpartition("uploads/")[2] for path, error in listed if error is None]
+    assert (len(listed), used) == (5, ["2_1.xlsx", "late/1_1.xlsx"])
+
+
+def test_the_register_is_joined_up_once_and_not_for_each_batch(spark, desk):
+    feed = table_feed(spark, desk.inbox("race_lanes"), "race_lanes")
+    season = Season.from_folder(spark, desk.register)
+    query = results.follow_season_points(feed, season, desk.store, every="100 milliseconds")
+    try:
+        (desk.folder / "register").rename(desk.folder / "out of reach")
+        desk.deliver("race_lanes", lane(1, "swmr01", "1st"))
+        query.processAllAvailable()
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    totals = results.LIVE_TOTALS.read(current_release(spark, desk.store))
+    assert rows_of(totals) == [("swmr01", 1, 8, 1, 0)]

@@ -92,19 +92,24 @@ def test_a_folder_of_files_is_scanned_and_unreadable_ones_are_listed(spark, tmp_
     # Apart from the first, these uploads are made up to be repeated, misnamed or unreadable.
     uploads = {
         "7_2.xlsx": good,
-        "late/7_2.xlsx": good,
+        "late/7_2.xlsx": xlsx_of(sound_workbook(nominations=[])),
+        "7-2.xlsx": b"zzz, junk that sorts last by content and first by name",
+        "also late/7_2.xlsx": good[:500],
+        "also late/11_1.xlsx": b"",
         "final version 2.xlsx": good,
         "late/8-1.XLSX": good[:500],
         "9_1.xlsx": half_good,
         "10_1.xlsx": b"not a workbook",
         "notes.txt": b"ignored",
     }
-    (tmp_path / "in" / "late").mkdir(parents=True)
     for name, content in uploads.items():
+        (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / "in" / name).write_bytes(content)
 
     sheet_rows = workbook_scan(spark, str(tmp_path / "in"), str(tmp_path / "out"))
     unreadable = current_release(spark, str(tmp_path / "out")).read("unreadable_files")
     assert rows_of(sheet_rows) == sorted(sheet_rows_of({(7, 2): sound_workbook()}))
-    assert rows_of(unreadable, "club_id") == [(None,), (8,), (9,), (10,)]
+    assert rows_of(unreadable, "club_id") == [(None,), (7,), (7,), (8,), (9,), (10,), (11,)]
     assert rows_of(unreadable)[0][-1].endswith("2.xlsx is not named CLUB_REVISION.xlsx")
+    (repeated,) = current_release(spark, str(tmp_path / "out")).read("repeated_files").collect()
+    assert repeated.path.endswith("in/late/7_2.xlsx")

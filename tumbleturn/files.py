@@ -24,24 +24,37 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern, however many they are."""
-    system, location = hadoop_path(spark, pattern)
-    statuses = system.globStatus(location)
-    return statuses[-1].getPath().toString() if statuses else None
-
-
 def any_data_file(spark: SparkSession, path: str) -> str | None:
-    """One non-empty file that Spark would read at ``path``, found without listing them all."""
+    """One non-empty file that Spark would read at or below ``path``, found without listing all."""
     system, location = hadoop_path(spark, path)
-    listing = system.listFiles(location, False)
+    listing = system.listStatusIterator(location)
     while listing.hasNext():
         status = listing.next()
-        if status.getLen() and not status.getPath().getName().startswith(("_", ".")):
-            return status.getPath().toString()
+        found = status.getPath().toString()
+        if status.getPath().getName().startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            if below := any_data_file(spark, found):
+                return below
+        elif status.getLen():
+            return found
     return None
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below ``path``."""
+    system, location = hadoop_path(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a path that is not in use."""
+    (system, source), (_, target) = hadoop_path(spark, path), hadoop_path(spark, new_path)
+    system.mkdirs(target.getParent())
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"Could not move {path} to {new_path}")
+
+
 def read_bytes(spark: SparkSession, path: str, limit: int | None = None) -> bytes:
     """The content of a small file, or the first ``limit`` bytes of any file."""
     system, location = hadoop_path(spark, path)

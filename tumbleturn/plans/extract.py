@@ -1,16 +1,18 @@
 """Extraction: from clubs' workbooks to one clean CSV data set per entity.
 
 Beside the 14 data sets lies ``workbooks``, which lists every workbook with the status of its
-extraction. Every record carries its club, revision and sheet row.
+extraction. ``skipped_files`` lists the XLSX files whose content was not used, and why. Every record
+carries its club, revision and sheet row.
 """
 
+from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from tumbleturn.cleaning.sheets import kept_records, marked_records
+from tumbleturn.cleaning.sheets import clean_records, kept_records, marked_records
 from tumbleturn.entities import ALL_ENTITIES, ENTITIES, WORKBOOK, Entity
 from tumbleturn.operators.frames import union_all
 from tumbleturn.operators.joins import without_match
@@ -27,6 +29,9 @@ INVENTORY = "workbooks"
 # The columns that trace a record back to where it was typed.
 ORIGIN = (*WORKBOOK, "source_row")
 
+# These sheets hold most rows, so each is worth a scan that goes straight to its CSV files.
+_LARGE_SHEETS = (ENTITIES["race_lanes"], ENTITIES["nominations"])
+
 
 class Extract:
     """The CSV data sets that a folder holds now, as a published release or as plain subfolders."""
@@ -34,7 +39,6 @@ class Extract:
     def __init__(self, spark: SparkSession, csv_dir: str) -> None:
         release = current_release(spark, csv_dir)
         self._spark = spark
-        self._tables: dict[str, DataFrame] = {}
         self._folders = {
             name: release.folders(name)[0] if release.number else f"{csv_dir}/{name}"
             for name in (INVENTORY, *ENTITIES)
@@ -47,13 +51,11 @@ class Extract:
 
     def table(self, entity: Entity) -> DataFrame:
         """An entity's records. Fields are read as text, so that junk is reported, not fatal."""
-        if entity.name not in self._tables:
-            schema = StructType(
-                [StructField(name, LongType()) for name in ORIGIN]
-                + [StructField(name, StringType()) for name in entity.field_names]
-            )
-            self._tables[entity.name] = read_csv(self._spark, [self._folders[entity.name]], schema)
-        return self._tables[entity.name]
+        schema = StructType(
+            [StructField(name, LongType()) for name in ORIGIN]
+            + [StructField(name, StringType()) for name in entity.field_names]
+        )
+        return read_csv(self._spark, [self._folders[entity.name]], schema)
 
     def records(self) -> DataFrame:
         """The records of all entities in one table."""
@@ -71,7 +73,20 @@ class Extract:
 def extract_sheet_rows(sheet_rows: DataFrame, csv_dir: str | None = None) -> Release:
     """Publish the clean records of all workbooks, failed ones too, for the loader to assess."""
     draft = draft_replacement(sheet_rows.sparkSession, csv_dir)
-    _write_data_sets(draft, store_by_entity(marked_records(sheet_rows)), take_inventory(sheet_rows))
+    small = [entity for entity in ALL_ENTITIES if entity not in _LARGE_SHEETS]
+
+    def write_large(entity: Entity) -> None:
+        _write_entities(draft, clean_records(sheet_rows, [entity]), [entity])
+
+    def write_small() -> None:
+        _write_entities(draft, store_by_entity(clean_records(sheet_rows, small)), small)
+
+    writes = {
+        "small sheets": write_small,
+        **{entity.name: partial(write_large, entity) for entity in _LARGE_SHEETS},
+        INVENTORY: lambda: draft.write_csv(INVENTORY, take_inventory(sheet_rows)),
+    }
+    run_together(draft.spark, writes)
     return draft.publish()
 
 
@@ -86,8 +101,6 @@ def workbook_extract(spark: SparkSession, source: str, csv_dir: str | None = Non
     usable_rows = without_match(workbooks.sheet_rows, inventory.where("status <> 'ok'"), WORKBOOK)
     marked = store_by_entity(marked_records(usable_rows))
 
-    draft = draft_replacement(spark, csv_dir)
-    _write_data_sets(draft, marked, inventory)
     tallies = marked.groupBy(*WORKBOOK, "entity").agg(
         F.count_if(~F.col("dropped")).alias("rows_written"),
         F.count_if("nulled").alias("duplicates_nulled"),
@@ -96,13 +109,16 @@ def workbook_extract(spark: SparkSession, source: str, csv_dir: str | None = Non
     audit = per_workbook_and_entity(inventory, tallies).select(
         *WORKBOOK, "entity", "status", "rows_written", "duplicates_nulled", "duplicates_dropped"
     )
-    draft.write_csv("audit", audit)
+    skipped = workbooks.unreadable.union(workbooks.repeated)
+    reports = {"audit": audit, INVENTORY: inventory, "skipped_files": skipped}
+    draft = draft_replacement(spark, csv_dir)
+    _write_entities(draft, kept_records(marked), ALL_ENTITIES, **reports)
     return draft.publish().read("audit")
 
 
-def _write_data_sets(draft: Draft, marked: DataFrame, inventory: DataFrame) -> None:
-    records = kept_records(marked)
-    tables = {entity.name: as_table(records, entity, ORIGIN) for entity in ALL_ENTITIES}
-    data_sets = {INVENTORY: inventory, **tables}
+def _write_entities(
+    draft: Draft, records: DataFrame, entities: Iterable[Entity], **others: DataFrame
+) -> None:
+    data_sets = {**others, **{entity.name: as_table(records, entity, ORIGIN) for entity in entities}}
     writes = {name: partial(draft.write_csv, name, rows) for name, rows in data_sets.items()}
     run_together(draft.spark, writes)

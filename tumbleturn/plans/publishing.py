@@ -1,5 +1,7 @@
 """Offering the six views to SQL users and outside tools."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,11 +23,11 @@ ENTRIES_BY_AGE_GROUP = """
 
 
 def export_views(spark: SparkSession, season: Season, views_dir: str | None = None) -> Release:
-    """Publish the six views as Parquet data sets. The race results are computed only once."""
+    """Export each view as Parquet to the subfolder of its name, from results computed once."""
     draft = draft_replacement(spark, views_dir)
     views = season_views(season, results=draft.write("v_race_results", race_results(season)))
     draft.write_all({name: view for name, view in views.items() if name not in draft})
-    return draft.publish()
+    return draft.export()
 
 
 def attach_views(spark: SparkSession, folder: str) -> list[str]:
@@ -33,7 +35,7 @@ def attach_views(spark: SparkSession, folder: str) -> list[str]:
     release = current_release(spark, folder)
     if "v_race_results" in release:
         views = {name: release.read(name) for name in release.data_sets}
-    elif VERDICTS in release:
+    elif VERDICTS.name in release:
         views = season_views(Warehouse(release).season())
     else:
         views = season_views(Season.from_folder(spark, folder))
@@ -43,9 +45,16 @@ def attach_views(spark: SparkSession, folder: str) -> list[str]:
 
 def publish_views(spark: SparkSession, tables_dir: str, views_dir: str | None = None) -> DataFrame:
     """Export the six views, make them queryable, and give control totals of what readers see."""
-    release = export_views(spark, Season.from_folder(spark, tables_dir), views_dir)
-    names = attach_views(spark, release.root)
-    return union_all(_control_totals(name, spark.table(name)) for name in names)
+    return _attach_and_total(export_views(spark, Season.from_folder(spark, tables_dir), views_dir))
+
+
+def export_warehouse(spark: SparkSession, warehouse_dir: str, export_dir: str) -> DataFrame:
+    """Refresh all clubs' six views at ``EXPORT_DIR/VIEW``, and give their control totals.
+
+    A dashboard tool that is pointed at these folders once finds each new load there.
+    """
+    season = Warehouse.open(spark, warehouse_dir).season()
+    return _attach_and_total(export_views(spark, season, export_dir), season.scope)
 
 
 def adhoc_view_sql(
@@ -63,9 +72,14 @@ def adhoc_view_sql(
     return publish(spark, out_dir, {"result": result}).read("result")
 
 
-def _control_totals(name: str, view: DataFrame) -> DataFrame:
+def _attach_and_total(exported: Release, scope: Sequence[str] = ()) -> DataFrame:
+    names = attach_views(exported.spark, exported.root)
+    return union_all(_control_totals(name, exported.spark.table(name), scope) for name in names)
+
+
+def _control_totals(name: str, view: DataFrame, scope: Sequence[str]) -> DataFrame:
     absent = F.lit(None).cast("long")
-    swimmers = F.count_distinct("swimmer_id") if "swimmer_id" in view.columns else absent
+    swimmers = F.count_distinct(*scope, "swimmer_id") if "swimmer_id" in view.columns else absent
     scored = [column for column in ("points", "total_points") if column in view.columns]
     points = F.zeroifnull(F.sum(scored[0])) if scored else absent
     return view.agg(

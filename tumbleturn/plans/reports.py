@@ -1,4 +1,4 @@
-"""The two scheduled reporting jobs: the season's analyses and the dashboard's data."""
+"""The scheduled reporting jobs: the analyses of the league or of each club, and the dashboard."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -8,20 +8,37 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbleturn.analytics import best_times, dashboard, participation, progress, standings
+from tumbleturn.entities import WORKBOOK
 from tumbleturn.functions.numbers import percentage
 from tumbleturn.functions.outcomes import is_failure
-from tumbleturn.operators.frames import row_counts
+from tumbleturn.operators.frames import row_counts, union_all
 from tumbleturn.operators.parallel import run_together
-from tumbleturn.plans.warehouse import Warehouse
+from tumbleturn.plans.warehouse import Warehouse, add_sheet_rows
 from tumbleturn.scratch import materialise, scratch_scope
 from tumbleturn.sources.releases import Draft, Release, draft_replacement
-from tumbleturn.sources.tables import Season
+from tumbleturn.sources.tables import Season, read_table
 from tumbleturn.views.catalog import season_views
 from tumbleturn.views.results import race_results
 
 # Columns of the race results that no report reads, and that are therefore not stored for them.
 _UNREPORTED = ("race_lane_id", "race_id", "pool_location", "meet_id")
 
+# For each report, the columns that tell a club's rows apart, and then its main figure.
+_KEYS_AND_FIGURE = {
+    "weekly_improvement": ("source_row", "improvement_seconds"),
+    "division_leaderboard": ("swimmer_id", "division_rank"),
+    "season_best_times": ("stroke_type", "division_id", "fastest_time"),
+    "running_average": ("source_row", "running_avg_seconds"),
+    "coach_ranking": ("division_id", "points_rank"),
+    "nomination_reliability": ("nomination_no_show_rate_pct",),
+    "full_attendance": ("division_id", "fully_committed_swimmers"),
+    "weekly_top_performer": ("division_id", "week", "swimmer_id", "weekly_points"),
+    "dnf_anomalies": ("swimmer_id", "division_label", "season_avg_pct"),
+    "lane_utilisation": ("event_description", "stroke_type", "utilisation_pct"),
+    "personal_best_weeks": ("pb_week", "swimmers_with_pb_this_week"),
+    "multi_stroke_tracker": ("source_row", "points"),
+}
+
 
 @dataclass(frozen=True)
 class ReportParameters:
@@ -43,8 +60,11 @@ def write_season_reports(
     out_dir: str | None = None,
     parameters: ReportParameters | None = None,
 ) -> Release:
-    """Publish the twelve analyses together, one folder each, from race results computed once."""
-    asked = parameters or ReportParameters()
+    """Export the twelve analyses, each to the subfolder of its name, from results computed once.
+
+    In a season of many clubs, each is analysed as if it were alone, and all in the same jobs.
+    """
+    asked, scope = parameters or ReportParameters(), season.scope
     tracked = (asked.tracked_week, asked.tracked_age, asked.tracked_gender, asked.tracked_strokes)
     draft = draft_replacement(spark, out_dir)
     with scratch_scope(spark):
@@ -52,22 +72,28 @@ def write_season_reports(
         results, audit = views["v_race_results"], views["v_nomination_audit"]
         reports = {
             "weekly_improvement": lambda: progress.largest_improvements(
-                results, asked.stroke, asked.improvements_listed
+                results, asked.stroke, asked.improvements_listed, scope
+            ),
+            "division_leaderboard": lambda: standings.leaderboard(views["v_season_points"], scope),
+            "season_best_times": lambda: best_times.fastest_swims(results, scope),
+            "running_average": lambda: progress.running_averages(results, asked.stroke, scope),
+            "coach_ranking": lambda: standings.rank_coaches(views["v_coach_scorecard"], scope),
+            "nomination_reliability": lambda: _reliability_of_each(season, audit),
+            "full_attendance": lambda: participation.attendance_lists(
+                results, asked.season_weeks, scope
+            ),
+            "weekly_top_performer": lambda: standings.top_performers(results, scope),
+            "dnf_anomalies": lambda: participation.frequent_failures(
+                results, asked.min_races, scope
             ),
-            "division_leaderboard": lambda: standings.leaderboard(views["v_season_points"]),
-            "season_best_times": lambda: best_times.fastest_swims(results),
-            "running_average": lambda: progress.running_averages(results, asked.stroke),
-            "coach_ranking": lambda: standings.rank_coaches(views["v_coach_scorecard"]),
-            "nomination_reliability": lambda: participation.reliability(audit),
-            "full_attendance": lambda: participation.attendance_lists(results, asked.season_weeks),
-            "weekly_top_performer": lambda: standings.top_performers(results),
-            "dnf_anomalies": lambda: participation.frequent_failures(results, asked.min_races),
             "lane_utilisation": lambda: participation.lanes_filled(season),
-            "personal_best_weeks": lambda: best_times.peak_weeks(results, asked.stroke),
-            "multi_stroke_tracker": lambda: participation.all_rounder_results(results, *tracked),
+            "personal_best_weeks": lambda: best_times.peak_weeks(results, asked.stroke, scope),
+            "multi_stroke_tracker": lambda: participation.all_rounder_results(
+                results, *tracked, scope
+            ),
         }
         _build_and_write(draft, reports)
-    return draft.publish()
+    return draft.export()
 
 
 def season_report_run(
@@ -93,6 +119,40 @@ def club_report_run(
     return _report_sizes(write_season_reports(spark, season, out_dir, parameters))
 
 
+def warehouse_reports(
+    spark: SparkSession,
+    warehouse_dir: str,
+    out_dir: str | None = None,
+    parameters: ReportParameters | None = None,
+) -> DataFrame:
+    """Run the twelve season analyses for every club of a warehouse at once.
+
+    The result is an index of the written reports: each row's club, its key and its main figure.
+    """
+    season = Warehouse.open(spark, warehouse_dir).season()
+    written = write_season_reports(spark, season, out_dir, parameters)
+    return union_all(
+        written.read(name).select(
+            *WORKBOOK,
+            F.lit(name).alias("report"),
+            F.concat_ws("|", *keys).alias("row_key"),
+            F.col(figure).cast("double").alias("figure"),
+        )
+        for name, (*keys, figure) in _KEYS_AND_FIGURE.items()
+    )
+
+
+def club_season_reports(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str | None = None,
+    parameters: ReportParameters | None = None,
+) -> DataFrame:
+    """Run the twelve analyses on each club's highest sound workbook in ``sheet_rows``."""
+    warehouse = add_sheet_rows(read_table(spark, tables_dir, "sheet_rows"))
+    return warehouse_reports(spark, warehouse.release.root, out_dir, parameters)
+
+
 def dashboard_refresh(
     spark: SparkSession, tables_dir: str, dashboard_dir: str | None = None
 ) -> DataFrame:
@@ -115,6 +175,12 @@ def dashboard_refresh(
     return draft.publish().read("overview/headline_figures")
 
 
+def _reliability_of_each(season: Season, audit: DataFrame) -> DataFrame:
+    """A club in which nobody signed up or raced has its row too, as the league would."""
+    figures = participation.reliability(audit, season.scope)
+    return season["workbooks"].join(figures, season.key(), "left") if season.scope else figures
+
+
 def _report_sizes(release: Release) -> DataFrame:
     reports = {name: release.read(name) for name in sorted(release.data_sets)}
     return row_counts(reports, "report", "row_count")

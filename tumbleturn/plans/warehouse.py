@@ -7,31 +7,48 @@ A warehouse folder also holds ``workbooks``, the verdict on every workbook that
 import logging
 from collections.abc import Callable
 from functools import cache, partial
+from threading import Lock
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tumbleturn.analytics.standings import leaderboard
+from tumbleturn.cleaning.sheets import clean_records
 from tumbleturn.entities import ALL_ENTITIES, ENTITIES, WORKBOOK, Entity, Kind, load_levels
 from tumbleturn.functions.numbers import parsed_integer, parsed_number
 from tumbleturn.functions.temporal import parsed_date
 from tumbleturn.operators.constraints import broken_references
 from tumbleturn.operators.frames import literal_table, union_all
-from tumbleturn.operators.joins import lookup, with_counts, with_match
+from tumbleturn.operators.joins import lookup, with_counts, with_match, without_match
 from tumbleturn.operators.parallel import run_together
-from tumbleturn.operators.records import as_records
+from tumbleturn.operators.records import as_records, as_table, store_by_entity
 from tumbleturn.plans.extract import ORIGIN, Extract, extract_sheet_rows, workbook_extract
-from tumbleturn.quality.workbook_checks import assess_workbooks, find_violations
-from tumbleturn.scratch import materialise, scratch_folder
+from tumbleturn.quality.workbook_checks import assess_workbooks, find_violations, take_inventory
+from tumbleturn.scratch import materialise, scratch_folder, scratch_scope
 from tumbleturn.sources.club_csv import read_club_csv
-from tumbleturn.sources.releases import Release, current_release, draft_replacement, publish
+from tumbleturn.sources.keyed_tables import KeyedTable
+from tumbleturn.sources.releases import (
+    Draft,
+    Release,
+    current_release,
+    draft_replacement,
+    draft_update,
+    publish,
+)
 from tumbleturn.sources.tables import Season, read_table
 from tumbleturn.views.catalog import register_views, season_views
 
 log = logging.getLogger(__name__)
 
-VERDICTS = "workbooks"
+VERDICTS = KeyedTable(
+    "workbooks",
+    key=WORKBOOK,
+    schema=(
+        "club_id bigint, revision bigint, violations bigint, reason string, detail string, "
+        "status string"
+    ),
+)
 VIOLATIONS = "violations"
 
 _PARSERS = {Kind.INTEGER: parsed_integer, Kind.FLOAT: parsed_number, Kind.DATE: parsed_date}
@@ -54,7 +71,12 @@ class Warehouse:
 
     def workbooks(self) -> DataFrame:
         """Every workbook offered, with its ``status`` and, if refused, the ``reason``."""
-        return self.release.read(VERDICTS)
+        return VERDICTS.read(self.release)
+
+    def unassessed(self, rows: DataFrame) -> DataFrame:
+        """The rows whose workbook has no verdict yet, or only that it could not be read."""
+        verdicts = VERDICTS.read(self.release, among=rows.select("club_id"))
+        return without_match(rows, verdicts.where("reason IS DISTINCT FROM 'damaged'"), WORKBOOK)
 
     def violations(self) -> DataFrame:
         """The broken rules of the refused workbooks, by entity, sheet row and field."""
@@ -63,14 +85,16 @@ class Warehouse:
     def table(self, name: str) -> DataFrame:
         """The published records of an entity, for all clubs."""
         rows = self.release.read(name)
-        # Once a stream has appended to a table, it may hold revisions that were since superseded.
+        # Once workbooks were added to a table, it may hold revisions that were since superseded.
         appended_to = len(self.release.folders(name)) > 1
         return only_published(rows, self.workbooks()) if appended_to else rows
 
     def season(self, club_id: int | None = None) -> Season:
-        """All clubs' tables for the views, or one club's tables, on which every analysis runs."""
+        """All clubs' tables and the published ``workbooks``, or one club's tables by themselves."""
 
         def open_table(name: str) -> DataFrame:
+            if name == VERDICTS.name:
+                return self.workbooks().where("status = 'published'").select(*WORKBOOK)
             rows = self.table(name)
             if club_id is not None:
                 rows = rows.where(F.col("club_id") == club_id)
@@ -151,21 +175,72 @@ def rebuild(
 
     draft = draft_replacement(spark, warehouse_dir)
     step = partial(draft.write_once, run_key=draft.attempt if from_scratch else source)
-    records = cache(lambda: materialise(extract.records()))
-    violations = step(VIOLATIONS, lambda: find_violations(records()))
-    verdicts = step(VERDICTS, lambda: _verdicts(extract.inventory(), records(), violations))
+    parse_once, parsing = cache(lambda: store_by_entity(extract.records())), Lock()
+
+    def records() -> DataFrame:
+        with parsing:
+            return parse_once()
 
-    def load(entity: Entity) -> None:
-        step(entity.name, lambda: typed_table(extract.table(entity), entity, verdicts))
+    def load(entity: Entity, verdicts: DataFrame) -> None:
+        step(entity.name, lambda: typed_table(as_table(records(), entity, ORIGIN), entity, verdicts))
         if on_table_finished:
             on_table_finished(entity.name)
 
-    for level in load_levels():
-        run_together(spark, {entity.name: partial(load, entity) for entity in level})
-    _require_sound_references(Warehouse(draft))
+    def judge(violations: DataFrame) -> DataFrame:
+        return VERDICTS.versions(draft, _verdicts(extract.inventory(), records(), violations))
+
+    with scratch_scope(spark):
+        violations = step(VIOLATIONS, lambda: find_violations(records()))
+        verdicts = step(VERDICTS.name, partial(judge, violations))
+        for level in load_levels():
+            run_together(spark, {entity.name: partial(load, entity, verdicts) for entity in level})
+    require_sound_references(Warehouse(draft))
     return Warehouse(draft.publish(source=source))
 
 
+def add_workbooks(draft: Draft, records: DataFrame, inventory: DataFrame) -> None:
+    """Check the records of the new workbooks in ``inventory``, and add those worth publishing.
+
+    Only the clubs concerned have their verdicts revised and their records written.
+    """
+    # Additions are small and many; gathering each entity first keeps their files few.
+    records = store_by_entity(records.hint("rebalance", "entity"))
+    violations = materialise(find_violations(records))
+    arrived = materialise(assess_workbooks(inventory, violations))
+    earlier = VERDICTS.read(draft, among=arrived.select("club_id")).drop("status")
+    standing = without_match(earlier, arrived, WORKBOOK)
+    verdicts = materialise(with_status(arrived.unionByName(standing)))
+    VERDICTS.upsert(draft, verdicts)
+    still_published = partial(only_published, verdicts=VERDICTS.read(draft))
+
+    def add(entity: Entity) -> None:
+        rows = typed_table(as_table(records, entity, ORIGIN), entity, verdicts)
+        draft.append(entity.name, rows, live=still_published)
+
+    writes = {entity.name: partial(add, entity) for entity in ALL_ENTITIES}
+    run_together(draft.spark, {**writes, VIOLATIONS: partial(draft.append, VIOLATIONS, violations)})
+
+
+def add_sheet_rows(sheet_rows: DataFrame, warehouse_dir: str | None = None) -> Warehouse:
+    """Add the workbooks that a warehouse has not seen, straight from their sheet rows."""
+    spark = sheet_rows.sparkSession
+    draft = draft_update(current_release(spark, warehouse_dir or scratch_folder(spark)))
+    new = Warehouse(draft).unassessed(sheet_rows)
+    with scratch_scope(spark):
+        add_workbooks(draft, clean_records(new), take_inventory(new))
+    return Warehouse(draft.publish())
+
+
+def require_sound_references(warehouse: Warehouse) -> None:
+    """Raise ``BrokenReferenceError`` if the written tables refer to a record that they lack."""
+    records = union_all(
+        as_records(warehouse.table(entity.name), entity, ORIGIN) for entity in ALL_ENTITIES
+    )
+    broken = broken_references(records, ALL_ENTITIES, WORKBOOK)
+    if count := broken.count():
+        raise BrokenReferenceError(f"{count} broken references, such as {broken.take(5)}")
+
+
 def load_summary(warehouse: Warehouse, results: DataFrame) -> DataFrame:
     """Each workbook's status and violations, with its published records and race ``results``."""
     loaded = warehouse.record_counts().groupBy(*WORKBOOK).agg(F.sum("records").alias("rows_loaded"))
@@ -236,12 +311,3 @@ def _verdicts(inventory: DataFrame, records: DataFrame, violations: DataFrame) -
     """Records that the inventory does not account for are refused openly, not passed over."""
     offered = inventory.join(records.select(*WORKBOOK).distinct(), list(WORKBOOK), "full")
     return with_status(assess_workbooks(offered, violations))
-
-
-def _require_sound_references(warehouse: Warehouse) -> None:
-    records = union_all(
-        as_records(warehouse.table(entity.name), entity, ORIGIN) for entity in ALL_ENTITIES
-    )
-    broken = broken_references(records, ALL_ENTITIES, WORKBOOK)
-    if count := broken.count():
-        raise BrokenReferenceError(f"{count} broken references, such as {broken.take(5)}")

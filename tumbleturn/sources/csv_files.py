@@ -24,7 +24,7 @@ _DIALECT = {
 
 # A file whose fields may hold line breaks is read by one task, so files are kept short.
 _ROWS_PER_FILE = 2_000_000
-_MAX_HEADER_BYTES = 16_384
+_FIRST_READ_BYTES = 16_384
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -36,10 +36,10 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, deliveries: Sequence[str], schema: StructType | str) -> DataFrame:
     """Read deliveries of CSV files as one table with the declared ``schema``.
 
-    A delivery is a file, or a folder of files that share a header. Columns are found by header
-    name, extra ones are ignored and empty fields are null. A missing column raises ``ValueError``
-    at once; a value that does not fit its type, or a file whose header is unlike the rest of its
-    delivery, fails the read.
+    A delivery is a file, or a folder whose files, at any depth, share a header. Columns are found
+    by header name, extra ones are ignored and empty fields are null. A missing column raises
+    ``ValueError`` at once; a value that does not fit its type, or a file whose header is unlike the
+    rest of its delivery, fails the read.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return union_all(_read_delivery(spark, delivery, declared) for delivery in deliveries)
@@ -47,9 +47,15 @@ def read_csv(spark: SparkSession, deliveries: Sequence[str], schema: StructType
 
 def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     """The column names and line end of a file. Unless told it, Spark rewrites quoted CRLF."""
-    start = read_bytes(spark, path, _MAX_HEADER_BYTES).decode("utf-8-sig", errors="replace")
-    header = next(csv.reader(io.StringIO(start, newline="")), [])
-    return header, "\r\n" if start.partition("\n")[0].endswith("\r") else "\n"
+    wanted = _FIRST_READ_BYTES
+    while True:
+        content = read_bytes(spark, path, wanted)
+        lines = io.StringIO(content.decode("utf-8-sig", errors="replace"), newline="")
+        header = next(csv.reader(lines), [])
+        first_record = lines.getvalue()[: lines.tell()]
+        if lines.read(1) or len(content) < wanted:
+            return header, "\r\n" if first_record.endswith("\r\n") else "\n"
+        wanted *= 4
 
 
 def _read_delivery(spark: SparkSession, delivery: str, declared: StructType) -> DataFrame:
@@ -64,5 +70,5 @@ def _read_delivery(spark: SparkSession, delivery: str, declared: StructType) ->
     types = {field.name: field.dataType for field in declared}
     as_delivered = StructType([StructField(name, types.get(name, StringType())) for name in header])
     options = {**_DIALECT, "multiLine": True, "lineSep": line_end, "enforceSchema": False}
-    rows = spark.read.schema(as_delivered).options(**options).csv(delivery, mode="FAILFAST")
-    return rows.select(declared.names)
+    reader = spark.read.schema(as_delivered).options(**options)
+    return reader.csv(delivery, mode="FAILFAST", recursiveFileLookup=True).select(declared.names)

@@ -14,10 +14,10 @@ from tumbleturn.sources.releases import Draft, Release
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A data set with one row per key, which is never null.
+    """A data set with one row per key.
 
-    An upsert writes only the changed rows, and a read takes each key's newest row, so the cost of
-    a write follows the size of the change rather than that of the table.
+    An upsert writes only the changed rows, and a read takes each key's newest row. Large tables are
+    clustered by their first key column, so looking up a few of its values reads only a few files.
     """
 
     name: str
@@ -32,23 +32,29 @@ class KeyedTable:
         """
         if self.name not in release:
             return literal_table(release.spark, [], self.schema)
-        versions = release.read(self.name)
+        versions = release.read(self.name, near=among)
         if among is not None:
             versions = self._narrowed(versions, among.distinct())
         if len(release.folders(self.name)) > 1:
-            versions = self._live(versions)
+            versions = self._newest(versions)
         return versions.where("NOT _deleted").select(StructType.fromDDL(self.schema).names)
 
     def upsert(self, draft: Draft, rows: DataFrame, delete_when: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key; those meeting ``delete_when`` are deleted."""
+        versions = self.versions(draft, rows, delete_when)
+        draft.append(self.name, versions, self._newest, F.col("_deleted"), cluster_by=self.key[0])
+
+    def versions(
+        self, draft: Draft, rows: DataFrame, delete_when: Column | None = None
+    ) -> DataFrame:
+        """Rows as they are stored, with the release that wrote them."""
         columns = [
             F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(self.schema)
         ]
         deleted = F.lit(False) if delete_when is None else delete_when.eqNullSafe(True)
-        versions = rows.select(
+        return rows.select(
             *columns, F.lit(draft.number).alias("_release"), deleted.alias("_deleted")
         )
-        draft.append(self.name, versions, live=self._live)
 
     def _narrowed(self, versions: DataFrame, among: DataFrame) -> DataFrame:
         if len(among.columns) < len(self.key):
@@ -56,5 +62,5 @@ class KeyedTable:
         # A whole key has only a few versions and cannot be hot, so this join may share its shuffle.
         return versions.join(among, list(self.key), "left_semi")
 
-    def _live(self, versions: DataFrame) -> DataFrame:
-        return keep_first(versions, self.key, [F.desc("_release")]).where("NOT _deleted")
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return keep_first(versions, self.key, [F.desc("_release")])

@@ -6,18 +6,26 @@ A job writes its data sets to fresh subfolders and then adds one small manifest
     OUT/0000000002-1f0c9a7e/NAME/part-...    plain Parquet or CSV files
 
 Readers follow the newest manifest, so they never see half a run, and a failed run leaves the last
-release as it was. Nothing is ever deleted here; expiring old releases is left to the operator.
+release as it was. An export for other tools is moved to addresses that never change instead::
+
+    OUT/NAME/part-...                        the current files, and no others
+    OUT/_earlier/0000000002-1f0c9a7e/NAME/   the files that release 2 replaced
+
+Nothing is ever deleted here. The operator may expire old data, but must keep the manifests.
 """
 
 import json
 import logging
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from itertools import count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tumbleturn import files
@@ -27,17 +35,31 @@ from tumbleturn.sources.csv_files import read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
-# A data set that has grown to this many folders is rewritten as one by the next append.
+# A data set that grows beyond this many folders has its newest ones merged.
 MAX_PARTS = 16
 
+# A clustered part is cut into hash ranges of about this size, so that a lookup reads only a few.
+RANGE_BYTES = 64 << 20
+_MAX_RANGES = 1 << 16
+
+# This file marks a folder as written by an export, which a later export may therefore replace.
+_EXPORT_MARK = "_EXPORTED"
+
 
 @dataclass(frozen=True)
 class DataSet:
-    """A manifest's entry for one data set; ``parts`` are folders relative to the output folder."""
+    """A manifest's entry for one data set; ``parts`` are folders relative to the output folder.
+
+    One that is appended to has the ``sizes`` of its parts, and for those that are cut up by the
+    column ``cluster_by`` their number of ``ranges``, which is a power of two.
+    """
 
     file_format: str
     schema: dict[str, Any]
     parts: list[str]
+    sizes: dict[str, int] = field(default_factory=dict)
+    ranges: dict[str, int] = field(default_factory=dict)
+    cluster_by: str | None = None
 
 
 @dataclass
@@ -59,13 +81,29 @@ class Release:
             raise LookupError(f"No data set {name!r} is published in {self.root}")
         return [f"{self.root}/{part}" for part in self.data_sets[name].parts]
 
-    def read(self, name: str) -> DataFrame:
-        """A data set, with the schema it was written with."""
-        folders = self.folders(name)
-        schema = StructType.fromJson(self.data_sets[name].schema)
-        if self.data_sets[name].file_format == "csv":
+    def read(self, name: str, near: DataFrame | None = None) -> DataFrame:
+        """A data set, with the schema it was written with.
+
+        If ``near`` has the column that the data set is clustered by, files that can hold none of
+        its values are left out.
+        """
+        folders, data_set = self.folders(name), self.data_sets[name]
+        schema = StructType.fromJson(data_set.schema)
+        if data_set.file_format == "csv":
             return read_csv(self.spark, folders, schema)
-        return self.spark.read.schema(schema).parquet(*folders)
+        if near is not None and data_set.ranges and data_set.cluster_by in near.columns:
+            column = schema[data_set.cluster_by]
+            folders = self._folders_near(data_set, near.select(near[column.name].cast(column.dataType)))
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _folders_near(self, data_set: DataSet, values: DataFrame) -> list[str]:
+        finest = _range_of(values.columns[0], max(data_set.ranges.values()))
+        wanted = values.agg(F.collect_set(finest)).first()[0]
+        folders = [f"{self.root}/{part}" for part in data_set.parts if part not in data_set.ranges]
+        for part, ranges in data_set.ranges.items():
+            numbers = ",".join({str(number % ranges) for number in wanted})
+            folders += files.matches(self.spark, f"{self.root}/{part}/range={{{numbers}}}")
+        return folders
 
 
 @dataclass
@@ -101,39 +139,97 @@ class Draft(Release):
         return written
 
     def append(
-        self, name: str, rows: DataFrame, live: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        live: Callable[[DataFrame], DataFrame] | None = None,
+        tombstone: Column | None = None,
+        cluster_by: str | None = None,
     ) -> None:
-        """Add rows to a data set, usually without rewriting what it holds.
+        """Add rows to a data set, at a cost that follows the rows rather than the data set.
 
-        ``live`` picks the rows worth keeping when the data set is due to be compacted.
+        When there are too many parts, the newest are merged, and an older one only if they outweigh
+        it. ``live`` then picks the rows worth keeping. Those that are a ``tombstone`` for older
+        rows go only once all parts are merged.
         """
-        earlier = self.data_sets[name].parts if name in self else []
-        if len(earlier) >= MAX_PARTS:
-            everything = self.read(name).unionByName(rows)
-            self.write(name, live(everything) if live else everything)
-        else:
-            self.write(name, rows)
-            self.data_sets[name] = replace(self.data_sets[name], parts=[*earlier, self._part(name)])
+        earlier = self.data_sets.get(name, DataSet("parquet", {}, []))
+        self.write(name, rows)
+        schema, parts = self.data_sets[name].schema, [*earlier.parts, self._part(name)]
+        sizes = [earlier.sizes.get(part) or self._size(part) for part in parts]
+        ranges, kept = dict(earlier.ranges), _parts_to_keep(sizes)
+
+        wanted = 1 << (sum(sizes[kept:]) // RANGE_BYTES).bit_length() if cluster_by else 1
+        if kept < len(parts) - 1 or wanted > 1:
+            self.data_sets[name] = DataSet("parquet", schema, parts[kept:])
+            merged, part = self.read(name), f"{self._part(name)}-merged"
+            merged = live(merged) if live else merged
+            if tombstone is not None and not kept:
+                merged = merged.where(~tombstone)
+            writer = merged.write
+            if wanted > 1:
+                ranges[part] = min(wanted, _MAX_RANGES)
+                merged = merged.withColumn("range", _range_of(cluster_by, ranges[part]))
+                writer = merged.hint("rebalance", "range").write.partitionBy("range")
+            writer.parquet(f"{self.root}/{part}")
+            parts[kept:], sizes[kept:] = [part], [self._size(part)]
+
+        ranges = {part: ranges[part] for part in parts if part in ranges}
+        by_part = dict(zip(parts, sizes, strict=True))
+        self.data_sets[name] = DataSet("parquet", schema, parts, by_part, ranges, cluster_by)
+
+    def export(self) -> Release:
+        """Publish each data set at ``ROOT/NAME``, for tools that know nothing of manifests.
+
+        All are written by now, so only the short moment of renaming is not atomic. Files that
+        someone else put at an address stay there, and a folder that no export made is refused.
+        """
+        addresses = {name: f"{self.root}/{name}" for name in self.data_sets}
+        in_use = [path for path in addresses.values() if files.exists(self.spark, path)]
+        for address in in_use:
+            if not files.exists(self.spark, f"{address}/{_EXPORT_MARK}"):
+                raise FileExistsError(f"{address} was not written by an export")
+
+        for name, address in addresses.items():
+            (written,) = self.folders(name)
+            files.create_file(self.spark, f"{written}/{_EXPORT_MARK}", "")
+            if address in in_use:
+                for path in files.matches(self.spark, f"{address}/[!_.]*"):
+                    if not (entry := path.rpartition("/")[2]).startswith("part-"):
+                        files.move(self.spark, path, f"{written}/{entry}")
+                files.move(self.spark, address, f"{self.root}/_earlier/{self._part(name)}")
+            files.move(self.spark, written, address)
+            self.data_sets[name] = replace(self.data_sets[name], parts=[name])
+        return self.publish()
 
     def publish(self, **notes: Any) -> Release:
         """Make the draft the current release. Fails if another job published first."""
         listed = {name: asdict(data_set) for name, data_set in sorted(self.data_sets.items())}
         manifest = json.dumps({"data_sets": listed, "notes": notes})
-        files.create_file(self.spark, f"{self.root}/_releases/{self.number:010d}.json", manifest)
+        files.create_file(self.spark, _manifest_path(self.root, self.number), manifest)
         log.info("Published release %d of %s: %s", self.number, self.root, ", ".join(listed))
         return Release(self.spark, self.root, self.number, dict(self.data_sets), notes)
 
     def _part(self, name: str) -> str:
         return f"{self.number:010d}-{self.attempt}/{name}"
 
+    def _size(self, part: str) -> int:
+        return files.size(self.spark, f"{self.root}/{part}")
+
 
 def current_release(spark: SparkSession, root: str) -> Release:
-    """What readers of an output folder see now."""
-    path = files.last_match(spark, f"{root}/_releases/*.json")
-    if path is None:
+    """What readers of an output folder see now.
+
+    Releases are numbered without gaps, so the newest is found by bisection and without a listing.
+    """
+
+    def missing(number: int) -> bool:
+        return not files.exists(spark, _manifest_path(root, number))
+
+    beyond = next(1 << power for power in count() if missing(1 << power))
+    if beyond == 1:
         return Release(spark, root)
-    manifest = json.loads(files.read_bytes(spark, path))
-    number = int(path.rpartition("/")[2].removesuffix(".json"))
+    number = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=missing) - 1
+    manifest = json.loads(files.read_bytes(spark, _manifest_path(root, number)))
     data_sets = {name: DataSet(**entry) for name, entry in manifest["data_sets"].items()}
     return Release(spark, root, number, data_sets, manifest["notes"])
 
@@ -154,3 +250,21 @@ def publish(spark: SparkSession, root: str | None, data_sets: Mapping[str, DataF
     draft = draft_replacement(spark, root)
     draft.write_all(data_sets)
     return draft.publish()
+
+
+def _manifest_path(root: str, number: int) -> str:
+    return f"{root}/_releases/{number:010d}.json"
+
+
+def _range_of(column: str, ranges: int) -> Column:
+    return F.pmod(F.xxhash64(column), ranges)
+
+
+def _parts_to_keep(sizes: list[int]) -> int:
+    """How many of the oldest parts stay as they are; the others become one."""
+    if len(sizes) <= MAX_PARTS:
+        return len(sizes) - 1
+    kept = MAX_PARTS - 1
+    while kept and sizes[kept - 1] <= sum(sizes[kept:]):
+        kept -= 1
+    return kept

@@ -1,7 +1,9 @@
 """Reading many XLSX workbooks into rows of cell text."""
 
+import re
 import sys
 from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -11,6 +13,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tumbleturn import files
 from tumbleturn.entities import WORKBOOK
+from tumbleturn.operators.dedupe import keep_first
+from tumbleturn.operators.frames import literal_table
+from tumbleturn.operators.joins import without_match
 from tumbleturn.operators.parallel import spread
 from tumbleturn.scratch import materialise
 from tumbleturn.sources import xlsx
@@ -23,12 +28,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 XLSX_FOLDER_OPTIONS = {"pathGlobFilter": "*.[xX][lL][sS][xX]", "recursiveFileLookup": "true"}
 
+REPEATED = "another file was taken for this club and revision"
+
 _CLUB_AND_REVISION = r"/([0-9]{1,18})[-_]([0-9]{1,18})\.[^./]+\z"
 _ROWS_PER_BATCH = 10_000
 _DECODED = pa.schema(
     {
         "club_id": pa.int64(),
         "revision": pa.int64(),
+        "path": pa.string(),
         "sheet": pa.string(),
         "source_row": pa.int64(),
         "cells": pa.list_(pa.string()),
@@ -38,40 +46,57 @@ _DECODED = pa.schema(
 
 
 class DecodedWorkbooks:
-    """The content of workbook files, one per workbook, decoded once however often it is used."""
+    """The content of workbook files, decoded once however often it is used.
 
-    def __init__(self, workbook_files: DataFrame) -> None:
-        self._decoded = materialise(workbook_files.mapInArrow(_decode, from_arrow_schema(_DECODED)))
+    Of several files for one workbook, the readable one whose ``path`` sorts first is taken. Rows
+    without that column, as in the ``workbooks`` table, are one per workbook anyway.
 
-    @property
-    def sheet_rows(self) -> DataFrame:
-        """One row per sheet row that holds a value; ``cells`` runs from column A."""
-        return self._decoded.where("sheet IS NOT NULL").drop("error")
+    ``sheet_rows`` has one row per sheet row that holds a value, with ``cells`` from column A.
+    ``outcomes`` has one per workbook, with an ``error`` if it has no readable file. The files that
+    were not taken are listed, each with its ``error``, in ``unreadable`` and ``repeated``.
+    """
 
-    @property
-    def outcomes(self) -> DataFrame:
-        """One row per file, with the ``error`` that made it unreadable, if any."""
-        return self._decoded.where("sheet IS NULL").select(*WORKBOOK, "error")
+    def __init__(self, workbook_files: DataFrame) -> None:
+        decoded = materialise(workbook_files.mapInArrow(_decode, from_arrow_schema(_DECODED)))
+        rows = decoded.where("sheet IS NOT NULL")
+        taken = offered = decoded.where("sheet IS NULL").select(*WORKBOOK, "path", "error")
+        repeated = offered.limit(0)
+        if "path" in workbook_files.columns:
+            taken = keep_first(offered, WORKBOOK, [F.isnotnull("error"), "path"])
+            repeated = materialise(without_match(offered.where("error IS NULL"), taken, ["path"]))
+            rows = without_match(rows, repeated, ["path"])
+
+        self.sheet_rows = rows.drop("path", "error")
+        self.outcomes = taken.drop("path")
+        self.unreadable = offered.where("error IS NOT NULL")
+        self.repeated = repeated.withColumn("error", F.lit(REPEATED))
 
 
 def read_workbook_files(spark: SparkSession, source: str) -> DataFrame:
     """The ``workbooks`` table in the folder ``source``, or else the XLSX files under it."""
     if files.exists(spark, table_path(source, "workbooks")):
         return spread(read_table(spark, source, "workbooks"))
-    return one_file_each(label_files(spark.read.load(source, "binaryFile", **XLSX_FOLDER_OPTIONS)))
+    scan = scan_xlsx_folder(spark, source)
+    return label_files(scan).union(empty_files(scan))
+
+
+def scan_xlsx_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and ``content`` of the XLSX files at any depth of a folder."""
+    return spark.read.load(folder, "binaryFile", **XLSX_FOLDER_OPTIONS)
 
 
-def one_file_each(uploads: DataFrame) -> DataFrame:
-    """One file per workbook, and always the same one if it was uploaded under several names."""
-    others = (F.max(name).alias(name) for name in uploads.columns if name not in WORKBOOK)
-    return uploads.groupBy(*WORKBOOK).agg(*others)
+def empty_files(scan: DataFrame) -> DataFrame:
+    """The labelled files of zero bytes, which a scan has in its listing but gives no row for."""
+    paths = [(re.sub(r"\A(\w+:)///", r"\1/", unquote(address)),) for address in scan.inputFiles()]
+    listed = literal_table(scan.sparkSession, paths, "path string")
+    return label_files(without_match(listed, scan, ["path"]).withColumn("content", F.lit(b"")))
 
 
 def label_files(binary_files: DataFrame) -> DataFrame:
     """Take club and revision from file names such as ``1042_3.xlsx``.
 
-    Guessing at another name could publish a file under the wrong club. Such a file gets no club,
-    a digest of its path as revision and its path as ``misnamed``, and will count as unreadable.
+    Guessing at another name could publish a file under the wrong club. Such a file gets no club
+    and a digest of its path as revision, and will count as unreadable.
     """
     club_id, revision = (
         F.regexp_extract("path", _CLUB_AND_REVISION, group).try_cast("long") for group in (1, 2)
@@ -80,17 +105,19 @@ def label_files(binary_files: DataFrame) -> DataFrame:
         club_id.alias("club_id"),
         F.coalesce(revision, F.xxhash64("path")).alias("revision"),
         F.col("content").alias("file_bytes"),
-        F.when(club_id.isNull(), F.col("path")).alias("misnamed"),
+        "path",
     )
 
 
 def workbook_scan(spark: SparkSession, source: str, out_dir: str | None = None) -> DataFrame:
     """Every sheet row of every workbook, with formulas as their cached values.
 
-    A file that is not readable as XLSX gives no rows and is listed in ``unreadable_files``.
+    A file that is not readable as XLSX gives no rows and is listed in ``unreadable_files``. Further
+    readable files for the same workbook are listed in ``repeated_files``.
     """
     workbooks = DecodedWorkbooks(read_workbook_files(spark, source))
-    publish(spark, out_dir, {"unreadable_files": workbooks.outcomes.where("error IS NOT NULL")})
+    skipped = {"unreadable_files": workbooks.unreadable, "repeated_files": workbooks.repeated}
+    publish(spark, out_dir, skipped)
     return workbooks.sheet_rows
 
 
@@ -99,21 +126,21 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     pending: list[tuple] = []
     for batch in batches:
         for upload in batch.to_pylist():
-            workbook = (upload["club_id"], upload["revision"])
-            rows, error = _rows_or_error(upload["file_bytes"], upload.get("misnamed"))
-            pending.extend((*workbook, *row, None) for row in rows)
-            pending.append((*workbook, None, None, None, error))
+            file = (upload["club_id"], upload["revision"], upload.get("path"))
+            rows, error = _rows_or_error(upload)
+            pending.extend((*file, *row, None) for row in rows)
+            pending.append((*file, None, None, None, error))
             if len(pending) >= _ROWS_PER_BATCH:
                 yield from _to_batches(pending)
                 pending = []
     yield from _to_batches(pending)
 
 
-def _rows_or_error(content: bytes, misnamed: str | None) -> tuple[list[xlsx.SheetRow], str | None]:
-    if misnamed:
-        return [], f"{misnamed} is not named CLUB_REVISION.xlsx"
+def _rows_or_error(upload: dict) -> tuple[list[xlsx.SheetRow], str | None]:
+    if upload["club_id"] is None:
+        return [], f"{upload.get('path')} is not named CLUB_REVISION.xlsx"
     try:
-        return xlsx.decode_workbook(content), None
+        return xlsx.decode_workbook(upload["file_bytes"]), None
     except xlsx.DECODING_ERRORS as problem:
         return [], f"{type(problem).__name__}: {problem}"
 

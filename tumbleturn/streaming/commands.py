@@ -10,14 +10,14 @@ from tumbleturn.plans.warehouse import Warehouse
 from tumbleturn.sources.releases import current_release
 from tumbleturn.sources.tables import Season
 from tumbleturn.streaming import intake, nominations, pools, results
-from tumbleturn.streaming.feeds import table_feed, xlsx_feed
+from tumbleturn.streaming.feeds import table_feed
 
 
 def live_workbook_intake(
     spark: SparkSession, xlsx_inbox: str, warehouse_dir: str, every: str | None = None
 ) -> DataFrame:
     """Take in uploaded XLSX files, and keep each club's newest sound workbook published."""
-    intake.follow_uploads(xlsx_feed(spark, xlsx_inbox), warehouse_dir, every).awaitTermination()
+    intake.follow_inbox(spark, xlsx_inbox, warehouse_dir, every).awaitTermination()
     return intake.intake_summary(Warehouse.open(spark, warehouse_dir))
 
 

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from tumbleturn.scratch import materialise, scratch_scope
 from tumbleturn.sources.releases import Draft, current_release, draft_update
@@ -14,18 +14,20 @@ FILES_PER_BATCH = 1000
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 
+# Spark would pass over a file that is a week older than the newest, and a moved file keeps its age.
+_ANY_AGE = "1000000d"
+
 
 def table_feed(
     spark: SparkSession, inbox: str, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The rows of a table as a stream, from Parquet files that arrive in ``inbox``."""
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox, recursiveFileLookup=True)
+    return _reader(spark, SCHEMAS[table], files_per_batch).parquet(inbox, recursiveFileLookup=True)
 
 
 def xlsx_feed(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Workbooks as a stream, from files named ``CLUB_REVISION.xlsx`` that arrive in ``inbox``."""
-    reader = spark.readStream.schema(_BINARY_FILE).option("maxFilesPerTrigger", files_per_batch)
+    reader = _reader(spark, _BINARY_FILE, files_per_batch)
     return label_files(reader.load(inbox, "binaryFile", **XLSX_FOLDER_OPTIONS))
 
 
@@ -58,3 +60,8 @@ def keep_current(
         .trigger(**trigger)
         .start(checkpointLocation=f"{store_dir}/_checkpoint")
     )
+
+
+def _reader(spark: SparkSession, schema: str, files_per_batch: int) -> DataStreamReader:
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+    return spark.readStream.schema(schema).options(**limits)

@@ -1,31 +1,25 @@
 """Taking workbooks into the warehouse as clubs upload them."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tumbleturn.cleaning.sheets import clean_records
-from tumbleturn.entities import ALL_ENTITIES, WORKBOOK, Entity
 from tumbleturn.operators.frames import literal_table
 from tumbleturn.operators.joins import with_counts, without_match
-from tumbleturn.operators.parallel import run_together
-from tumbleturn.operators.records import as_table, store_by_entity
-from tumbleturn.plans.extract import ORIGIN
-from tumbleturn.plans.warehouse import (
-    VERDICTS,
-    VIOLATIONS,
-    Warehouse,
-    only_published,
-    typed_table,
-    with_status,
-)
-from tumbleturn.quality.workbook_checks import assess_workbooks, find_violations, take_inventory
-from tumbleturn.scratch import materialise
+from tumbleturn.plans.warehouse import VERDICTS, Warehouse, add_workbooks
+from tumbleturn.quality.workbook_checks import take_inventory
+from tumbleturn.sources.keyed_tables import KeyedTable
 from tumbleturn.sources.releases import Draft
-from tumbleturn.sources.workbooks import DecodedWorkbooks, one_file_each
-from tumbleturn.streaming.feeds import keep_current
+from tumbleturn.sources.workbooks import REPEATED, DecodedWorkbooks, empty_files, scan_xlsx_folder
+from tumbleturn.streaming.feeds import keep_current, xlsx_feed
+
+# Every file that came through an inbox, with an ``error`` if its content was not used.
+UPLOADED_FILES = KeyedTable(
+    "files",
+    key=("path", "n_bytes"),
+    schema="path string, n_bytes int, club_id bigint, revision bigint, error string",
+)
 
 _SUMMARY = (
     "club_id bigint, received bigint, refused bigint, published_revision bigint, rows_loaded bigint"
@@ -38,36 +32,42 @@ def follow_uploads(
     """Keep each club's highest sound workbook published in a warehouse, new or rebuilt before.
 
     A batch writes only the records of the clubs that it changes. Refused workbooks are listed with
-    their reason, as in a rebuild, and a workbook that was assessed before is ignored.
+    their reason, as in a rebuild. A workbook is assessed once, unless no file of it was readable.
     """
     return keep_current(uploads, warehouse_dir, take_in, every)
 
 
-def take_in(draft: Draft, uploads: DataFrame) -> None:
-    """Decode, clean and check uploaded workbooks, and add those worth publishing to the draft."""
-    if VERDICTS in draft:
-        uploads = without_match(uploads, draft.read(VERDICTS), WORKBOOK)
-    workbooks = DecodedWorkbooks(one_file_each(uploads))
-    # Batches are small and many; gathering each entity first keeps their files few.
-    records = store_by_entity(clean_records(workbooks.sheet_rows).hint("rebalance", "entity"))
-    violations = materialise(find_violations(records))
-    inventory = take_inventory(workbooks.sheet_rows, workbooks.outcomes)
-    verdicts = assess_workbooks(inventory, violations)
-    if VERDICTS in draft:
-        verdicts = verdicts.unionByName(draft.read(VERDICTS).drop("status"))
-    verdicts = draft.write(VERDICTS, with_status(verdicts))
+def follow_inbox(
+    spark: SparkSession, inbox: str, warehouse_dir: str, every: str | None = None
+) -> StreamingQuery:
+    """As :func:`follow_uploads` for a folder, each file of which ends up in ``UPLOADED_FILES``."""
+
+    def take_in_and_list(draft: Draft, batch: DataFrame) -> None:
+        arrived = batch.union(empty_files(scan_xlsx_folder(spark, inbox)))
+        arrived = arrived.withColumn("n_bytes", F.length("file_bytes"))
+        listed = UPLOADED_FILES.read(draft, among=arrived.select(*UPLOADED_FILES.key))
+        new = without_match(arrived, listed, UPLOADED_FILES.key)
+        too_late = without_match(new, Warehouse(draft).unassessed(new), ["path"])
+
+        workbooks = take_in(draft, new)
+        skipped = workbooks.unreadable.union(workbooks.repeated).select("path", "error")
+        skipped = skipped.union(too_late.select("path", F.lit(REPEATED)))
+        UPLOADED_FILES.upsert(draft, new.join(skipped, "path", "left"))
 
-    def add(entity: Entity) -> None:
-        rows = typed_table(as_table(records, entity, ORIGIN), entity, verdicts)
-        draft.append(entity.name, rows, live=partial(only_published, verdicts=verdicts))
+    return keep_current(xlsx_feed(spark, inbox), warehouse_dir, take_in_and_list, every)
 
-    writes = {entity.name: partial(add, entity) for entity in ALL_ENTITIES}
-    run_together(draft.spark, {**writes, VIOLATIONS: partial(draft.append, VIOLATIONS, violations)})
+
+def take_in(draft: Draft, uploads: DataFrame) -> DecodedWorkbooks:
+    """Decode, clean and check uploaded workbooks, and add those worth publishing to the draft."""
+    workbooks = DecodedWorkbooks(Warehouse(draft).unassessed(uploads))
+    inventory = take_inventory(workbooks.sheet_rows, workbooks.outcomes)
+    add_workbooks(draft, clean_records(workbooks.sheet_rows), inventory)
+    return workbooks
 
 
 def intake_summary(warehouse: Warehouse) -> DataFrame:
     """Per club: workbooks received and refused, and the published revision with its records."""
-    if VERDICTS not in warehouse.release:
+    if VERDICTS.name not in warehouse.release:
         return literal_table(warehouse.release.spark, [], _SUMMARY)
     workbooks, counts = warehouse.workbooks(), warehouse.record_counts()
     clubs = workbooks.groupBy("club_id").agg(

@@ -8,19 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tumbleturn.cleaning.poolside import complete_nominations, is_complete_nomination
+from tumbleturn.operators.joins import lookup
 from tumbleturn.scratch import materialise
 from tumbleturn.sources.keyed_tables import KeyedTable
 from tumbleturn.sources.releases import Draft, Release
 from tumbleturn.sources.tables import SCHEMAS, Season
 from tumbleturn.streaming.feeds import keep_current
-from tumbleturn.views.nominations import (
-    combined_statuses,
-    describe_pairs,
-    pair_statuses,
-    status_totals,
-)
+from tumbleturn.views.dimensions import scheduled_events, swimmer_dim
+from tumbleturn.views.nominations import combined_statuses, pair_statuses, status_totals
 
-_PAIR = ("swimmer_id", "meet_event_id")
+# Sign-ups arrive event by event, so the event leads the key and the tables are clustered by it.
+_PAIR = ("meet_event_id", "swimmer_id")
 
 NOMINATIONS = KeyedTable(
     "nominations",
@@ -59,10 +57,12 @@ def follow_nomination_audit(
     both = nominations.select(*_PAIR).unionByName(
         lanes.select("swimmer_id", "race_id"), allowMissingColumns=True
     )
+    events = materialise(scheduled_events(register).select("meet_event_id"))
+    swimmers = materialise(swimmer_dim(register).select("swimmer_id"))
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        arrived = describe_pairs(pair_statuses(batch, batch, register), register)
-        arrived = materialise(arrived.select(*_PAIR, "status"))
+        arrived = lookup(pair_statuses(batch, batch, register), events, ["meet_event_id"])
+        arrived = materialise(lookup(arrived, swimmers, ["swimmer_id"]))
         stored = PAIR_STATUSES.read(draft, among=arrived.select(*_PAIR))
         PAIR_STATUSES.upsert(draft, combined_statuses(arrived.unionByName(stored), _PAIR))
 

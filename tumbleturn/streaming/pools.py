@@ -14,7 +14,7 @@ from tumbleturn.streaming.feeds import keep_current
 
 POOL_HOURS = KeyedTable(
     "pool_hours",
-    key=("pool_location", "hour_start"),
+    key=("hour_start", "pool_location"),
     schema=(
         "pool_location string, hour_start timestamp, lane_slots bigint, lanes_used bigint, "
         "utilisation_pct double"

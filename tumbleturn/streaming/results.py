@@ -19,7 +19,7 @@ from tumbleturn.sources.keyed_tables import KeyedTable
 from tumbleturn.sources.releases import Draft
 from tumbleturn.sources.tables import Season
 from tumbleturn.streaming.feeds import keep_current
-from tumbleturn.views.results import describe_lanes, occupied_lanes, valid_swims
+from tumbleturn.views.results import Dimensions, occupied_lanes, valid_swims
 
 COUNTED_LANES = KeyedTable(
     "counted_lanes",
@@ -52,9 +52,10 @@ def follow_season_points(
     lanes: DataFrame, register: Season, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``LIVE_TOTALS`` current for every swimmer with an entry."""
+    dimensions = Dimensions.of(register).stored()
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        _update_totals(draft, _entry_changes(draft, batch, register))
+        _update_totals(draft, _entry_changes(draft, batch, dimensions))
 
     return keep_current(lanes.drop(*_UNUSED), store_dir, store, every)
 
@@ -63,14 +64,15 @@ def follow_personal_bests(
     lanes: DataFrame, register: Season, store_dir: str, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``PERSONAL_BESTS`` current per swimmer and event type; of equal times the first wins."""
+    dimensions = Dimensions.of(register).stored()
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        _update_bests(draft, _entry_changes(draft, batch, register), register)
+        _update_bests(draft, _entry_changes(draft, batch, dimensions), dimensions)
 
     return keep_current(lanes.drop(*_UNUSED), store_dir, store, every)
 
 
-def _entry_changes(draft: Draft, batch: DataFrame, register: Season) -> DataFrame:
+def _entry_changes(draft: Draft, batch: DataFrame, dimensions: Dimensions) -> DataFrame:
     """Update the counted lanes, and give the entries added (``sign`` 1) and withdrawn (-1).
 
     A lane that is counted already wins against its own copy, so a repeated batch changes nothing.
@@ -85,7 +87,7 @@ def _entry_changes(draft: Draft, batch: DataFrame, register: Season) -> DataFram
         .where("prevails = (sign = 1)")
     )
     COUNTED_LANES.upsert(draft, changes.where("prevails"))
-    return describe_lanes(changes, register)
+    return dimensions.near(changes).describe(changes)
 
 
 def _update_totals(draft: Draft, changes: DataFrame) -> None:
@@ -101,7 +103,7 @@ def _update_totals(draft: Draft, changes: DataFrame) -> None:
     LIVE_TOTALS.upsert(draft, totals, delete_when=F.col("races_entered") == 0)
 
 
-def _update_bests(draft: Draft, changes: DataFrame, register: Season) -> None:
+def _update_bests(draft: Draft, changes: DataFrame, dimensions: Dimensions) -> None:
     key = PERSONAL_BESTS.key
     swims = materialise(_as_bests(changes, "sign"))
     standing = PERSONAL_BESTS.read(draft, among=swims.select(*key))
@@ -113,7 +115,7 @@ def _update_bests(draft: Draft, changes: DataFrame, register: Season) -> None:
     vacated = materialise(with_match(standing, withdrawn, ["source_row"]).select(*key))
     if not vacated.isEmpty():
         lanes = COUNTED_LANES.read(draft, among=vacated.select("swimmer_id"))
-        remaining = with_match(_as_bests(describe_lanes(lanes, register)), vacated, key)
+        remaining = with_match(_as_bests(dimensions.describe(lanes)), vacated, key)
         candidates += [remaining, vacated]
 
     order = [F.asc_nulls_last("best_time"), "set_on", "source_row"]

@@ -4,7 +4,7 @@ An *entry* is a swimmer's first lane in a race. A *swim* is an entry that was co
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,6 +72,16 @@ class Dimensions:
         tables = map(materialise, (self.outcomes, self.races, self.swimmers))
         return type(self)(self.scope, *tables)
 
+    def near(self, lanes: DataFrame) -> Self:
+        """Only the races and swimmers of some stored lanes, so that a small batch shuffles little."""
+
+        def named(table: DataFrame, id_column: str) -> DataFrame:
+            key = [*self.scope, id_column]
+            return with_match(table, lanes.select(key).distinct(), key)
+
+        races, swimmers = named(self.races, "race_id"), named(self.swimmers, "swimmer_id")
+        return replace(self, races=races, swimmers=swimmers)
+
     def with_races(self, lanes: DataFrame) -> DataFrame:
         """Add result and race to the lane rows with a real lane and a known race.
 
