@@ -20,6 +20,21 @@ _IRREGULAR_HEADINGS = {
     "nomination_id": "nominationInstanceID",
 }
 
+# They name an entity's file after the entity, as in "coaches.csv", except for these.
+_IRREGULAR_FILES = {
+    "meets": "racemeet_instances",
+    "meet_events": "racemeet_event_instances",
+    "races": "race_instances",
+    "race_lanes": "race_lane_instances",
+    "official_roles": "official_racemeet_roles",
+    "nominations": "nomination_instances",
+}
+
+
+def file_name(entity: Entity) -> str:
+    """What a club calls the CSV file of an entity."""
+    return f"{_IRREGULAR_FILES.get(entity.name, entity.name)}.csv"
+
 
 def heading(field_name: str) -> str:
     """What a club's CSV files call a field."""
