@@ -11,7 +11,7 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
-from types import UnionType
+from types import ModuleType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,15 +39,24 @@ def commands() -> dict[str, Command]:
     found: dict[str, Command] = {workbook_scan.__name__: workbook_scan}
     for package in (importlib.import_module(f"tumbleturn.{name}") for name in _PACKAGES):
         for listed in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, member in vars(importlib.import_module(listed.name)).items():
-                if _is_command(member) and member.__module__ == listed.name:
-                    found[name] = member
+            found |= commands_of(importlib.import_module(listed.name))
     return found
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one command, and show or save its result."""
-    available = commands()
+def commands_of(module: ModuleType) -> dict[str, Command]:
+    """The commands that one module defines, by name."""
+    return {
+        name: member
+        for name, member in vars(module).items()
+        if _is_command(member) and member.__module__ == module.__name__
+    }
+
+
+def main(
+    arguments: Sequence[str] | None = None, available: Mapping[str, Command] | None = None
+) -> None:
+    """Run one of the ``available`` commands, or of the league's, and show or save its result."""
+    available = available or commands()
     options = _parser(available).parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tumbleturn").setLevel(logging.INFO)
