@@ -4,6 +4,9 @@ Seeds are word k-mers, thinned to the least of each few so that equal stretches
 Every occurrence of a seed is joined to that seed's first occurrence in the corpus. A passage with a
 million copies so gives a million matches rather than all their pairs. The matches of a document
 with one source are chained, and each chain is aligned on the words around it.
+
+Each seed of a passage might first occur in some other text than the passage does. K-mers as long as
+a whole passage are therefore joined too, unthinned, so that no word-for-word repeat is ever missed.
 """
 
 from collections.abc import Iterable, Iterator
@@ -29,8 +32,9 @@ from tumbleturn.scratch import materialise
 _PAGE_WORDS, _REACH = 128, 64
 # In a tandem repeat such as "ha ha ha", one seed is kept in every so many words.
 _TANDEM_WORDS = 16
-# Matches with a source are taken for chance unless this many lie close, over this share of a passage.
+# Matches with a source count as chance unless this many lie close, over this share of a passage.
 _SUPPORT_SEEDS, _SUPPORT_SHARE = 3, 0.3
+_CHAINS = "doc_id long, source_id long, chain array<array<long>>, verbatim boolean"
 _PASSAGES = (
     "doc_id long, source_id long, start long, end long, source_start long, source_end long, "
     "identity double"
@@ -71,23 +75,28 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     copies = Copies(docs)
     seeds = _shared_seeds(copies.originals, search)
     firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "position")).alias("first"))
-    match = F.expr("struct(first.doc_id AS source_id, position AS x, first.position AS y)")
+    match = F.expr("struct(first.doc_id AS source_id, position AS x, first.position AS y, whole)")
     chains = materialise(
         lookup(seeds, firsts, ["seed"])
         .where("first <> struct(doc_id, position)")
         .groupBy("doc_id")
         .agg(F.collect_list(match).alias("matches"))
-        .mapInArrow(partial(_chains, search), "doc_id long, source_id long, chain array<array<long>>")
+        .mapInArrow(partial(_chains, search), _CHAINS)
         .withColumn("chain_id", F.monotonically_increasing_id())
     )
-    aligned = _with_pages(chains, docs).mapInArrow(partial(_alignments, search), _PASSAGES)
+    paged = _with_pages(chains.where("NOT verbatim"), docs)
+    aligned = paged.mapInArrow(partial(_alignments, search), _PASSAGES)
 
     later = copies.members.where("doc_id <> original_id")
     sizes = materialise(with_ids(docs, later).select("doc_id", word_count("text").alias("n")))
-    whole = later.join(sizes.where(F.col("n") >= search.min_words), "doc_id")
-    return _outermost(aligned).union(
-        whole.selectExpr("doc_id", "original_id", "0L", "n", "0L", "n", "1D")
+    verbatim = (
+        chains.where("verbatim")
+        .selectExpr("doc_id", "source_id", "chain[0][0] x", "chain[0][1] y", "chain[0][2] n")
+        .union(later.join(sizes, "doc_id").selectExpr("doc_id", "original_id", "0L", "0L", "n"))
+        .where(F.col("n") >= search.min_words)
+        .selectExpr("doc_id", "source_id", "x", "x + n", "y", "y + n", "1D")
     )
+    return _outermost(aligned.union(verbatim))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -103,25 +112,35 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 
 @stored_result
 def _shared_seeds(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """The occurrences of the seeds that occur more than once."""
+    """The occurrences of the seeds, short ones and ``whole`` passages, that are not unique."""
 
     def repeated(block: Block, counts: list[Counts]) -> pa.Table:
-        hashes, row, position = _seeds(search, block)
-        columns = {"seed": hashes.view(np.int64), "doc_id": block["doc_id"][row]}
-        shared = counts[0].totals[counts[0].index] > 1
-        return pa.table({**columns, "position": position}).filter(shared)
+        tables = []
+        for whole, seeds, (totals, index) in zip((False, True), kinds(block), counts, strict=True):
+            shared = totals[index] > 1
+            hashes, row, position = (column[shared] for column in seeds)
+            places = {"doc_id": block["doc_id"][row], "position": position}
+            flags = np.full(len(row), whole)
+            tables.append(pa.table({"seed": hashes.view(np.int64), **places, "whole": flags}))
+        return pa.concat_tables(tables)
+
+    def kinds(block: Block) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        words = Words.from_block(block)
+        whole = words.ngrams(search.min_words)
+        every = whole.hashes, owners(whole.lengths), ranges(0, whole.lengths)
+        return [_short_seeds(search, words), every]
 
     blocks = CountedBlocks(
         docs,
         lambda batch: Words.of(batch["text"]).to_block(),
-        lambda block: [Keys(_seeds(search, block)[0])],
+        lambda block: [Keys(hashes) for hashes, _, _ in kinds(block)],
     )
-    return blocks.map(repeated, "seed long, doc_id long, position long")
+    return blocks.map(repeated, "seed long, doc_id long, position long, whole boolean")
 
 
-def _seeds(search: PassageSearch, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _short_seeds(search: PassageSearch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The hash, document number and position of each seed."""
-    kmers = Words.from_block(block).ngrams(search.seed_words)
+    kmers = words.ngrams(search.seed_words)
     offsets = offsets_of(kmers.lengths)
     windows = ranges(offsets[:-1], np.maximum(kmers.lengths - search.seed_spacing + 1, 0))
     chosen = minimisers(kmers.hashes, search.seed_spacing)[windows]
@@ -136,24 +155,39 @@ def _seeds(search: PassageSearch, block: Block) -> tuple[np.ndarray, np.ndarray,
 def _chains(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), batch["matches"].value_lengths().to_numpy())
-        columns = [doc_ids, *(field.to_numpy() for field in batch["matches"].flatten().flatten())]
+        columns = [doc_ids, *map(np.asarray, batch["matches"].flatten().flatten())]
         order = np.lexsort(columns[2::-1])
-        doc_ids, sources, x, y = (column[order] for column in columns)
-
-        first, count = runs(doc_ids, sources, np.cumsum(np.diff(x, prepend=0) > _REACH))
-        extent = x[first + count - 1] - x[first] + search.seed_words
-        supported = (count >= _SUPPORT_SEEDS) & (extent >= _SUPPORT_SHARE * search.min_words)
+        *matches, whole = (column[order] for column in columns)
         found = [
-            {"doc_id": doc_ids[at], "source_id": sources[at], "chain": chain}
-            for at, size in zip(first[supported], count[supported], strict=True)
-            for chain in _chain_seeds(search, x[at : at + size], y[at : at + size])
+            *_supported_chains(search, *(column[~whole] for column in matches)),
+            *_verbatim_runs(search, *(column[whole] for column in matches)),
         ]
         if found:
             yield pa.RecordBatch.from_pylist(found)
 
 
+def _supported_chains(
+    search: PassageSearch, doc_ids: np.ndarray, sources: np.ndarray, x: np.ndarray, y: np.ndarray
+) -> Iterator[dict]:
+    first, count = runs(doc_ids, sources, np.cumsum(np.diff(x, prepend=0) > _REACH))
+    extent = x[first + count - 1] - x[first] + search.seed_words
+    supported = (count >= _SUPPORT_SEEDS) & (extent >= _SUPPORT_SHARE * search.min_words)
+    for at, size in zip(first[supported], count[supported], strict=True):
+        pair = {"doc_id": doc_ids[at], "source_id": sources[at]}
+        for chain in _chain_seeds(search, x[at : at + size], y[at : at + size]):
+            yield {**pair, "chain": chain, "verbatim": False}
+
+
+def _verbatim_runs(
+    search: PassageSearch, doc_ids: np.ndarray, sources: np.ndarray, x: np.ndarray, y: np.ndarray
+) -> Iterator[dict]:
+    for at, count in zip(*runs(doc_ids, sources, x - y, x - np.arange(len(x))), strict=True):
+        match = Match(x[at], y[at], count - 1 + search.min_words)
+        yield {"doc_id": doc_ids[at], "source_id": sources[at], "chain": [match], "verbatim": True}
+
+
 def _chain_seeds(search: PassageSearch, x: np.ndarray, y: np.ndarray) -> Iterator[list[Match]]:
-    """Fuse touching seeds of a diagonal, chain them, and part chains where they jump out of reach."""
+    """Fuse touching seeds of a diagonal, chain them, and part chains that jump out of reach."""
     first, count = runs(x - y, np.cumsum(np.diff(x, prepend=0) > search.seed_words))
     sizes = x[first + count - 1] - x[first] + search.seed_words
     matches = list(map(Match, x[first].tolist(), y[first].tolist(), sizes.tolist()))
@@ -228,7 +262,8 @@ def _outermost(passages: DataFrame) -> DataFrame:
         "start", F.desc("end"), F.desc("identity"), "source_start", "source_end"
     )
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return passages.withColumn("reached", reached).where("end > zeroifnull(reached)").drop("reached")
+    marked = passages.withColumn("reached", F.zeroifnull(reached))
+    return marked.where("end > reached").drop("reached")
 
 
 def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
