@@ -54,7 +54,8 @@ def test_words_have_equal_hashes_exactly_if_they_are_equal(texts):
     assert found.lengths.tolist() == [len(words_of(text)) for text in texts]
     assert len(set(zip(words, found.hashes, strict=True))) == len(set(words))
     assert len(set(found.hashes)) == len(set(words))
-    assert len(set(found.shingles(3).hashes)) == len(set().union(*(shingles_of(t, 3) for t in texts)))
+    shingles = set().union(*(shingles_of(text, 3) for text in texts))
+    assert len(set(found.shingles(3).hashes)) == len(shingles)
 
 
 def test_portions_cover_all_texts_and_cut_none():
@@ -82,7 +83,8 @@ def test_viterbi_finds_the_best_of_all_labellings(seed):
 
     def worth(start, path):
         switches = sum(a != b for a, b in pairwise(path))
-        return priors[path[0]] + scores[path, range(start, start + len(path))].sum() - 1.5 * switches
+        evidence = scores[path, range(start, start + len(path))].sum()
+        return priors[path[0]] + evidence - 1.5 * switches
 
     for start, end in pairwise(np.unique(arrays.offsets_of(lengths))):
         best = max(worth(start, path) for path in product(range(3), repeat=end - start))
@@ -116,8 +118,8 @@ def test_the_first_chain_is_the_best_possible(triples):
     for match in matches:
         best[match] = match.size + max([0, *(best[each] - toll(each, match) for each in best)])
     chains = chain_matches(matches, gap_cost=0.25, overlap=0)
-    worth = sum(match.size for match in chains[0]) - sum(toll(*pair) for pair in pairwise(chains[0]))
-    assert worth == max(best.values())
+    tolls = sum(toll(*pair) for pair in pairwise(chains[0]))
+    assert sum(match.size for match in chains[0]) - tolls == max(best.values())
     assert sorted(match for chain in chains for match in chain) == matches
 
 

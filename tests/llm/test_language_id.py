@@ -14,8 +14,8 @@ from tumbleturn.llm.language_id import (
 
 
 def labelled(seeds, n_words):
-    languages = list(SYLLABLES)
-    return [(seed, prose(seed, n_words, languages[seed % 3]), languages[seed % 3]) for seed in seeds]
+    languages = {seed: list(SYLLABLES)[seed % 3] for seed in seeds}
+    return [(seed, prose(seed, n_words, lang), lang) for seed, lang in languages.items()]
 
 
 @pytest.fixture(scope="module")

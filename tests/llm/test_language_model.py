@@ -32,7 +32,7 @@ def direct_scores(rows, order):
     for doc_id, text in sorted(rows, key=lambda row: row[0]):
         own = ngrams(text)
         known = sum(counts[ngram[-1:]] > 0 for ngram in own)
-        base, score = (sum(math.log10(probability(ngram[-n:])) for ngram in own) for n in (1, order))
+        base, score = (sum(math.log10(probability(each[-n:])) for each in own) for n in (1, order))
         yield doc_id, doc_id % 3 == 0, len(own), known, len(learned), base, score
 
 

@@ -62,7 +62,8 @@ def test_the_report_counts_the_names_that_a_plain_search_finds(spark, tmp_path):
         expected.append((doc_id, len(words), len(places), *bounds, labels))
     report = rows_of(document_licenses(spark, str(tmp_path)))
     assert [row[:6] for row in report] == expected
-    assert {row[0]: row[6:] for row in report if row[0] in (2, 6)} == {2: ("", 0), 6: ("gpl,lgpl", 1)}
+    all_labels = {row[0]: row[6:] for row in report}
+    assert (all_labels[2], all_labels[6]) == (("", 0), ("gpl,lgpl", 1))
 
 
 def test_a_template_needs_a_word(spark):

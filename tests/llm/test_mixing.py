@@ -26,7 +26,8 @@ def entropy(exponent):
 @pytest.mark.parametrize("evenness", [0, 0.3, 0.8, 1])
 def test_the_exponent_meets_the_target_entropy(evenness):
     solved = solve_temperature(SIZES, SOURCES, MixTarget(evenness))
-    assert entropy(solved.exponent) == pytest.approx(entropy(1) + evenness * (np.log(6) - entropy(1)))
+    wanted = entropy(1) + evenness * (np.log(6) - entropy(1))
+    assert entropy(solved.exponent) == pytest.approx(wanted)
     assert (SIZES**solved.exponent / solved.scale * solved.budget / SIZES).max() <= 4 + 1e-9
 
 

@@ -2,7 +2,15 @@
 
 import pytest
 
-from tests.llm.corpora import ODD_TEXTS, documents, edited, linked_groups, prose, shingles_of, untidy
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    documents,
+    edited,
+    linked_groups,
+    prose,
+    shingles_of,
+    untidy,
+)
 from tests.support.comparing import rows_of
 from tumbleturn.llm import counting, overlap
 from tumbleturn.llm.jaccard_join import drop_near_duplicates, jaccard_join
@@ -46,7 +54,7 @@ def test_one_whole_row_of_each_group_stays(spark):
 def test_bands_and_verification_give_the_true_groups(spark, monkeypatch):
     monkeypatch.setattr(overlap, "BLOCK_DOCUMENTS", 16)
     found = near_duplicate_groups(untidy(documents(spark, TEXTS), repeat=[3]))
-    assert rows_of(found) == [(doc_id, group) for doc_id, _, group, _ in linked_groups(TEXTS, 5, 80)]
+    assert rows_of(found) == [(row[0], row[2]) for row in linked_groups(TEXTS, 5, 80)]
 
 
 def test_likeness_estimates_the_jaccard_index(spark):
@@ -58,7 +66,8 @@ def test_likeness_estimates_the_jaccard_index(spark):
     *estimates, blank = (row[1] for row in rows_of(prints.select("n", likeness("a", "b"))))
 
     own, sets = shingles_of(text, 5), [shingles_of(other, 5) for other in others]
-    assert estimates == pytest.approx([len(own & each) / len(own | each) for each in sets], abs=0.12)
+    true = [len(own & each) / len(own | each) for each in sets]
+    assert estimates == pytest.approx(true, abs=0.12)
     assert (estimates[0], estimates[-1], blank) == (1, 0, 1)
 
 

@@ -1,6 +1,5 @@
 """The pipeline stage by stage, and every job on a table without rows."""
 
-import inspect
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import documents, edited, prose, untidy
 from tests.support.comparing import rows_of
+from tumbleturn.cli import commands_of
 from tumbleturn.llm import queries
 from tumbleturn.operators.frames import literal_table
 from tumbleturn.scratch import materialise
@@ -50,11 +50,7 @@ def test_each_stage_drops_what_it_should_and_changes_no_row(spark, tmp_path):
     assert [row[0] for row in rows_of(corpus_pipeline.run(spark, tables_dir))] == mixed
 
 
-JOBS = [corpus_pipeline.run] + [
-    job
-    for _, job in inspect.getmembers(queries, inspect.isfunction)
-    if job.__module__ == queries.__name__ and "tables_dir" in inspect.signature(job).parameters
-]
+JOBS = [corpus_pipeline.run, *commands_of(queries).values()]
 
 
 @pytest.fixture(scope="module")

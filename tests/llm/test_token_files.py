@@ -18,6 +18,7 @@ from tumbleturn.llm import encoding
 from tumbleturn.llm.token_files import read_token_files, write_token_files
 
 TEXTS = ODD_TEXTS | {n: prose(n, 3 * n, "bb").title() + ".\n" for n in range(60)}
+TRICKY_CHARACTERS = "aeΣİs'1. \n\x0b\x1c\N{NO-BREAK SPACE}\N{COMBINING ACUTE ACCENT}"
 
 
 def tokenizer_file(name):
@@ -25,7 +26,8 @@ def tokenizer_file(name):
 
 
 @pytest.mark.parametrize(
-    ("name", "end_id", "dtype"), [("word_bpe_49k.json", 2, "<u2"), ("byte_bpe_50k.json", 70_000, "<u4")]
+    ("name", "end_id", "dtype"),
+    [("word_bpe_49k.json", 2, "<u2"), ("byte_bpe_50k.json", 70_000, "<u4")],
 )
 def test_the_files_hold_every_row_in_order(spark, configure, tmp_path, name, end_id, dtype):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
@@ -56,7 +58,7 @@ def test_remembering_and_forgetting_words_changes_no_id(monkeypatch):
     assert encoder.word_by_word
 
     @settings(deadline=None, derandomize=True, database=None, max_examples=300)
-    @given(st.lists(st.text("aeΣs'1. \n\x0b\x1c ́İ") | st.text(), min_size=1))
+    @given(st.lists(st.text(TRICKY_CHARACTERS) | st.text(), min_size=1))
     def compare(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         ids, lengths = encoder.encode(pa.array(texts))

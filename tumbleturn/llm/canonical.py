@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 NAME = "<name>"
 
 # Words, single kana and Han characters, numbers such as 1,250.5, and currency and percent signs.
-_TOKEN = r"[\p{L}\p{M}&&[^぀-鿿]]+|\d+(?:[.,]\d+){0,6}|[぀-鿿\p{N}\p{Sc}%]"
+_UNSPACED = r"\x{3040}-\x{9FFF}"
+_TOKEN = "|".join(
+    (
+        r"[\p{L}\p{M}&&[^" + _UNSPACED + "]]+",
+        r"\d+(?:[.,]\d+){0,6}",
+        "[" + _UNSPACED + r"\p{N}\p{Sc}%]",
+    )
+)
 
 # The words that each placeholder stands for, besides digits for numbers and capitals for names.
 SLOT_WORDS = {

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 # An alignment goes on past an edit of up to this many words if so many then agree again.
 _LONGEST_SKIP, _RESUMING_WORDS = 4, 3
-_SKIPS = sorted(product(range(_LONGEST_SKIP + 1), repeat=2), key=lambda skip: (max(skip), sum(skip)))
+_SKIPS = sorted(product(range(_LONGEST_SKIP + 1), repeat=2), key=lambda by: (max(by), sum(by)))
 
 
 class Match(NamedTuple):

@@ -55,8 +55,8 @@ def with_ids(docs: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def without_ids(docs: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``doc_id`` does not occur in a stored table."""
-    return _by_id(docs, stored, "left_anti")
+    """The rows of ``docs``, unchanged, that have a ``doc_id`` which a stored table lacks."""
+    return _by_id(docs.where("doc_id IS NOT NULL"), stored, "left_anti")
 
 
 def attach(docs: DataFrame, findings: DataFrame) -> DataFrame:
@@ -75,11 +75,8 @@ class Copies:
     """
 
     def __init__(self, docs: DataFrame) -> None:
-        digests = materialise(
-            docs.selectExpr(
-                "doc_id", "bigint(octet_length(text)) AS n_bytes", "unhex(sha2(text, 256)) AS digest"
-            )
-        )
+        columns = "bigint(octet_length(text)) AS n_bytes", "unhex(sha2(text, 256)) AS digest"
+        digests = materialise(docs.selectExpr("doc_id", *columns))
         groups = digests.groupBy("digest").agg(
             F.min("doc_id").alias("original_id"), F.count("*").alias("copies")
         )

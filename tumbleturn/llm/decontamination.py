@@ -55,7 +55,8 @@ def benchmark_matches(
     items = materialise(
         benchmark.select("item_id", "text")
         .distinct()
-        .select("item_id", F.xxhash64("item_id", "text").alias("item"), tokens("text").alias("words"))
+        .withColumn("item", F.xxhash64("item_id", "text"))
+        .select("item_id", "item", tokens("text").alias("words"))
         .withColumn("item_tokens", F.size("words"))
         .where(F.col("item_tokens") >= evidence.shortest_item)
     )
@@ -83,16 +84,15 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, evidence: Evidence = Evidence()
 ) -> DataFrame:
     """The rows, with all their columns, of the documents into which no benchmark item leaked."""
-    leaks = benchmark_matches(docs, benchmark, evidence).where("leak")
-    return without_ids(docs.where("doc_id IS NOT NULL"), leaks)
+    return without_ids(docs, benchmark_matches(docs, benchmark, evidence).where("leak"))
 
 
 def _aligned_tokens(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
-    """For each occurrence with enough matches, the ``position`` of each matched ``item_position``."""
+    """For each occurrence with enough matches, the ``position`` of each ``item_position``."""
     known = materialise(_item_windows(items, evidence.window))
     widths = [row.width for row in known.select("width").distinct().take(evidence.window)]
     form = F.transform(tokens("text"), lambda token: F.xxhash64(canonical(token)))
-    windows = F.array(*(_window_hashes("form", F.lit(width)) for width in widths or [evidence.window]))
+    windows = F.array(*(_window_hashes("form", F.lit(n)) for n in widths or [evidence.window]))
     diagonals = (
         docs.select("doc_id", form.alias("form"))
         .select("doc_id", F.explode(windows).alias("hashes"))

@@ -14,7 +14,7 @@ from tumbleturn.llm.arrays import list_column
 # About 30 MB of words and their ids are remembered by each Python worker.
 REMEMBERED_WORDS = 1_000_000
 
-# Steps of a tokenizer that never look across white space, and those that also cut at it and drop it.
+# Tokenizer steps that never look across white space, and those that also cut at it and drop it.
 _LOCAL_STEPS = (
     *({"type": name} for name in ("NFC", "NFD", "Lowercase", "StripAccents")),
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -76,7 +76,8 @@ class Encoder:
     def _tokenize(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode
         ids = [encode(text, add_special_tokens=False).ids for text in texts.to_pylist()]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+        lengths = np.fromiter(map(len, ids), np.int64)
+        return np.fromiter(chain.from_iterable(ids), np.uint32), lengths
 
 
 @lru_cache(maxsize=1)

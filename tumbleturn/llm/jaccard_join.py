@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tumbleturn.llm.arrays import list_column, offsets_of, ranges
-from tumbleturn.llm.corpus import Copies, one_per_id, texts, with_ids
+from tumbleturn.llm.corpus import Copies, one_per_id, texts, without_ids
 from tumbleturn.llm.counting import Block, CountedBlocks, Counts, Keys
 from tumbleturn.llm.overlap import Similarity, link_groups
 from tumbleturn.llm.tasks import stored_result
@@ -35,8 +35,8 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each group of linked documents: that with the least id."""
-    firsts = jaccard_join(docs, similarity).where("doc_id = component_id")
-    return one_per_id(with_ids(docs, firsts))
+    later = jaccard_join(docs, similarity).where("doc_id <> component_id")
+    return one_per_id(without_ids(docs, later))
 
 
 @stored_result

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tumbleturn.llm.arrays import offsets_of, owners, ranges, runs
-from tumbleturn.llm.corpus import texts, with_ids
+from tumbleturn.llm.corpus import texts, without_ids
 from tumbleturn.llm.scripts import SCRIPT_RANGES, ScriptWords
 from tumbleturn.llm.tasks import MEGABYTE, map_texts
 from tumbleturn.operators.frames import literal_table
@@ -160,8 +160,8 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, with all their columns, of the documents that are mostly in a learned language."""
     found = identify_languages(docs, profiles)
-    accepted = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
-    return with_ids(docs, materialise(found.where(accepted).select("doc_id")))
+    rejected = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score)
+    return without_ids(docs, materialise(found.where(rejected).select("doc_id")))
 
 
 def viterbi(

@@ -49,8 +49,8 @@ NOTICES = {
         software and associated documentation files (the "Software"), to deal in the Software
         without restriction, including without limitation the rights to use, copy, modify, merge,
         publish, distribute, sublicense, and/or sell copies of the Software""",
-    "apache": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this
-        file except in compliance with the License. You may obtain a copy of the License at""",
+    "apache": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
+        this file except in compliance with the License. You may obtain a copy of the License at""",
     "gpl": """is free software: you can redistribute it and/or modify it under the terms of the GNU
         General Public License as published by the Free Software Foundation""",
     "lgpl": """is free software: you can redistribute it and/or modify it under the terms of the GNU

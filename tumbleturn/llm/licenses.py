@@ -54,7 +54,7 @@ def license_spans(
         grams.selectExpr("doc_id", "posexplode(grams) AS (position, gram)")
         .join(F.broadcast(_template_positions(spark, wordings)), "gram")
         .groupBy("doc_id", "number", F.expr("position - template_position").alias("diagonal"))
-        .agg(F.count("*").alias("votes"), F.min("position").alias("low"), F.max("position").alias("high"))
+        .agg(*map(F.expr, ("count(*) AS votes", "min(position) AS low", "max(position) AS high")))
     )
     facts = F.broadcast(_template_facts(spark, templates, sizes, min_score))
     candidates = materialise(
@@ -110,8 +110,8 @@ def _template_facts(
         edits = 0 if template.exact else int(round(size * (1 - min_score), 9))
         least_votes = size - gram_words + 1 - gram_words * edits
         rows.append((number, template.label, template.text, gram_words, edits, least_votes))
-    schema = "number long, label string, template string, gram_words long, edits long, least_votes long"
-    return literal_table(spark, rows, schema)
+    names = "number long, label string, template string"
+    return literal_table(spark, rows, f"{names}, gram_words long, edits long, least_votes long")
 
 
 def _rolling_grams(widths: Sequence[int], batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -131,7 +131,8 @@ def _verify(wordings: Sequence[np.ndarray], batch: pa.RecordBatch) -> pa.RecordB
         exact, inexact = [], []
         for span in row["spans"]:
             wanted, margin = wordings[span["number"]], (GRAM_WORDS + 1) * span["edits"]
-            edits = least_edits(wanted, hashes[max(span["start"] - margin, 0) : span["end"] + margin])
+            around = hashes[max(span["start"] - margin, 0) : span["end"] + margin]
+            edits = least_edits(wanted, around)
             if edits <= span["edits"]:
                 scored = {**span, "doc_id": row["doc_id"], "score": 1 - edits / len(wanted)}
                 (inexact if span["edits"] else exact).append(scored)

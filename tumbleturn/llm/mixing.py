@@ -78,7 +78,7 @@ def solve_temperature(sizes: np.ndarray, sources: np.ndarray, target: MixTarget)
 
 
 def source_quotas(sized: DataFrame, target: MixTarget = MixTarget()) -> DataFrame:
-    """Each ``source``'s documents, tokens, ``weight`` and ``quota``, from rows with ``n_tokens``."""
+    """Each ``source``'s size, ``weight`` and ``quota`` of tokens, from rows with ``n_tokens``."""
     totals = materialise(
         sized.groupBy("source").agg(F.count("*").alias("docs"), F.sum("n_tokens").alias("tokens"))
     )

@@ -2,9 +2,9 @@
 
 Candidates are documents that share a bucket. Their pairs are never made into rows. Each document
 goes into a block of similar ones, and two blocks that share a bucket meet in a tile. There the
-document-by-shingle incidence of one is multiplied with that of the other, which gives the overlap of
-every pair at once. A tile returns a row per document: its number of links, and one document of its
-group. A huge bucket makes many tiles of the usual size, and no link is lost.
+document-by-shingle incidence of one is multiplied with that of the other, which gives the overlap
+of every pair at once. A tile returns a row per document: its number of links, and one document of
+its group. A huge bucket makes many tiles of the usual size, and no link is lost.
 """
 
 from dataclasses import dataclass
@@ -151,7 +151,8 @@ def _tile_visits(entries: DataFrame) -> DataFrame:
         lookup(members.select("doc_id", "own", "bucket"), neighbours, ["bucket"])
         .drop("bucket")
         .distinct()
-        .selectExpr("*", "explode(transform(sequence(0, blocks - 1), n -> xxhash64(home, n))) other")
+        .withColumn("number", F.expr("explode(sequence(0, blocks - 1))"))
+        .withColumn("other", F.xxhash64("home", "number"))
         .selectExpr(
             "doc_id",
             "least(own, other) AS left",
@@ -191,8 +192,8 @@ def _linked_pairs(
     sizes = np.bincount(rows, minlength=len(on_left))
 
     # The overlap is at most the smaller set and the union at least the larger.
-    fits = np.minimum.outer(sizes, sizes) >= similarity.least_overlap(np.maximum.outer(sizes, sizes))
-    fits &= np.outer(on_left, on_right)
+    could_link = sizes[:, None] >= similarity.least_overlap(sizes)
+    fits = could_link & could_link.T & np.outer(on_left, on_right)
     if (on_left & on_right).all():
         fits = np.triu(fits, 1)
 

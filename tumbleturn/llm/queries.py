@@ -62,7 +62,7 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each document holds items of the ``benchmark`` table, how many, and how much of one."""
+    """Whether each document holds items of the ``benchmark`` table, which, and how much of one."""
     docs = read_documents(spark, tables_dir)
     found = (
         benchmark_matches(docs, read_benchmark(spark, tables_dir))
@@ -76,7 +76,8 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
             _listed(F.col("item_id")).alias("items"),
         )
     )
-    clean = {"contaminated": False, "n_leaks": 0, "n_reparameterised": 0, "coverage": 0, "items": ""}
+    figures = dict.fromkeys(["n_leaks", "n_reparameterised", "coverage"], 0)
+    clean = {"contaminated": False, **figures, "items": ""}
     return texts(docs).select("doc_id").join(found, "doc_id", "left").fillna(clean)
 
 

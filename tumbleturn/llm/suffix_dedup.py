@@ -55,7 +55,7 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     cleared = _unmatched_windows(copies.originals, suspects, length).groupBy("doc_id")
     cleared = cleared.agg(F.collect_list(F.struct("start", "end")).alias("cleared"))
 
-    # Cleared runs lie within suspect ones, so sorting all bounds pairs up what is left between them.
+    # Cleared runs lie within suspect ones, so sorting all bounds pairs up what is left of those.
     matched = """filter(
         zip_with(
             sort_array(concat(runs.start, coalesce(cleared.end, array()))),
@@ -121,8 +121,9 @@ def _unmatched_windows(docs: DataFrame, suspects: DataFrame, length: int) -> Dat
     shards = (suspects.agg(F.sum(windows)).first()[0] or 0) // SHARD_SUFFIXES
     shards += docs.sparkSession.sparkContext.defaultParallelism
 
-    cut = f"""inline(transform(runs, run -> struct(run.start, run.anchor, run.occurrences,
-        substring(bytes, int(run.start) + 1, int(run.end - run.start) + {length - 1}) AS fragment)))"""
+    piece = f"substring(bytes, int(run.start) + 1, int(run.end - run.start) + {length - 1})"
+    cut = f"""inline(transform(
+        runs, run -> struct(run.start, run.anchor, run.occurrences, {piece} AS fragment)))"""
     holders = with_ids(docs, suspects).selectExpr("doc_id", "binary(text) AS bytes")
     fragments = (
         holders.join(suspects, "doc_id")

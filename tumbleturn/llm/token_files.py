@@ -58,7 +58,8 @@ class Shard:
             with reader(f"{root}/{name}.{suffix}") as file:
                 return np.frombuffer(file.read_buffer(), dtype)
 
-        return cls(array("tokens", f"<u{token_bytes}"), array("offsets", "<i8"), array("ids", "<i8"))
+        tokens = array("tokens", f"<u{token_bytes}")
+        return cls(tokens, array("offsets", "<i8"), array("ids", "<i8"))
 
     def __getitem__(self, number: int) -> np.ndarray:
         return self.tokens[self.offsets[number] : self.offsets[number + 1]]
