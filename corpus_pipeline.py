@@ -1,4 +1,4 @@
-"""From raw documents to token files for training: identify, deduplicate, decontaminate, mix, encode.
+"""From raw documents to token files: identify, deduplicate, decontaminate, mix and encode.
 
 Each stage takes what the one before it kept, and all but the last return those rows unchanged, with
 any extra columns. Rows without an id go at once, and an empty table passes through every stage.
@@ -25,12 +25,12 @@ def identify(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies, and one of repeated rows."""
+    """Keep the document with the least id in each group of near copies or repeated rows."""
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table, as it is or with new values."""
+    """Drop the documents that hold an item of the ``benchmark`` table, also with new values."""
     return drop_contaminated(docs, read_benchmark(spark, sf_dir))
 
 
