@@ -64,7 +64,7 @@ def deliver(folder, workbook, reverse=False):
 
 
 @pytest.mark.parametrize(("job", "data_sets"), [(warehouse_reports, 12), (export_warehouse, 6)])
-def test_each_club_gets_what_it_would_get_alone(spark, warehouse, club_dirs, tmp_path, job, data_sets):
+def test_each_club_gets_what_it_would_alone(spark, warehouse, club_dirs, tmp_path, job, data_sets):
     summary = job(spark, warehouse.release.root, str(tmp_path))
     names = current_release(spark, str(tmp_path)).data_sets
     tables = {name: pq.read_table(tmp_path / name) for name in names}
@@ -150,7 +150,8 @@ def test_only_sound_newer_deliveries_replace_a_club(spark, tmp_path):
         (2, 2, "Kit", "Marsh"),
         (3, 1, "Kit", "Marsh"),
     ]
-    assert rows_of(stored.table("role_types"), "role_description") == [('Says "go",\r\nloudly',)] * 3
+    descriptions = rows_of(stored.table("role_types"), "role_description")
+    assert descriptions == [('Says "go",\r\nloudly',)] * 3
 
     files = set(Path(warehouse_dir).rglob("*"))
     assert rows_of(import_deliveries(spark, str(second), warehouse_dir)) == report

@@ -147,7 +147,8 @@ def test_no_show_forecast_ranks_and_is_calibrated(spark, data_dir, tmp_path):
 
 def test_no_show_forecast_is_blind_to_the_latest_week(spark, data_dir):
     season = Season.from_folder(spark, str(data_dir / "sf0.001"))
-    lanes = season["race_lanes"].join(race_details(season).where("week = 4"), "race_id", "left_anti")
+    latest_races = race_details(season).where("week = 4")
+    lanes = season["race_lanes"].join(latest_races, "race_id", "left_anti")
     honest, tampered = (
         risk_forecast.forecast_no_shows(tables).predictions.toArrow()
         for tables in (season, season.replacing(race_lanes=lanes))

@@ -114,7 +114,10 @@ def test_building_a_plan_starts_no_job(spark, odd_dir, name):
 
 @pytest.mark.parametrize(
     "narrowed",
-    [lambda season: in_stroke(season, "medley"), lambda season: of_swimmers(season, F.expr("age = 9"))],
+    [
+        lambda season: in_stroke(season, "medley"),
+        lambda season: of_swimmers(season, F.col("age") == 9),
+    ],
 )
 def test_unwanted_lanes_go_before_their_first_shuffle(spark, odd_dir, plan_of, narrowed):
     plan = plan_of(race_results(narrowed(Season.from_folder(spark, odd_dir))))
@@ -125,6 +128,7 @@ def test_unwanted_lanes_go_before_their_first_shuffle(spark, odd_dir, plan_of, n
 def test_season_points_are_added_up_before_any_shuffle_by_swimmer(
     spark, odd_dir, plan_of, nothing_is_small
 ):
-    (steps,) = steps_after(plan_of(QUERIES["v_season_points"](spark, odd_dir)), "race_lanes.parquet")
+    plan = plan_of(QUERIES["v_season_points"](spark, odd_dir))
+    (steps,) = steps_after(plan, "race_lanes.parquet")
     by_swimmer = r"partial_sum|hashpartitioning\((coalesce\()?swimmer_id"
     assert "partial_sum" in next(step for step in steps if re.search(by_swimmer, step))

@@ -136,11 +136,12 @@ def test_a_small_change_touches_a_small_share_of_a_large_table(spark, tmp_path,
     monkeypatch.setattr(releases, "MAX_PARTS", 2)
     monkeypatch.setattr(releases, "RANGE_BYTES", 20_000)
     table = KeyedTable("lanes", key=("race", "lane"), schema="race string, lane int, time bigint")
-    lanes = spark.range(40_000).selectExpr("id div 8 AS race", "id % 8 AS lane", "xxhash64(id) time")
+    lanes = spark.range(40_000).selectExpr("id div 8 race", "id % 8 lane", "xxhash64(id) time")
     release, parts = current_release(spark, str(tmp_path)), []
     for change in ([], [("7", 0, 0)], [("7", 1, 31)], [("7", 2, 32)]):
         draft = draft_update(release)
-        table.upsert(draft, frame(spark, table.schema, change) if change else lanes, F.expr("time = 0"))
+        rows = frame(spark, table.schema, change) if change else lanes
+        table.upsert(draft, rows, delete_when=F.col("time") == 0)
         release = draft.publish()
         parts.append(release.folders("lanes"))
     assert len({first for first, *_ in parts}) == 1

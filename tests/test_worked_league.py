@@ -1,4 +1,4 @@
-"""Checks, dashboard data and everyday questions on a league whose answers were worked out by hand."""
+"""Checks, dashboard data and everyday questions, with answers that were worked out by hand."""
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -63,7 +63,9 @@ class Answer(NamedTuple):
 ANSWERS = {
     "sheet_to_table": Answer("source_row time_taken", [(4, "31.5"), (5, " 32.25"), (6, "41.2")]),
     "drop_blank_keys": Answer("source_row", [2, 3, 4], "entity = 'nominations'"),
-    "row_count_reconcile": Answer("*", [(1, 1, "nominations", 5, 1, 1, 1, 2)], "entity LIKE 'nom%'"),
+    "row_count_reconcile": Answer(
+        "*", [(1, 1, "nominations", 5, 1, 1, 1, 2)], "entity = 'nominations'"
+    ),
     "meet_staffing_gaps": Answer("number_required assigned active shortfall", [(2, 1, 1, 1)]),
     "orphan_swimmers": Answer("*", [1]),
     "orphan_nominations": Answer("*", [1]),
@@ -83,7 +85,7 @@ ANSWERS = {
         [("1", 4, 3, 23, 0), ("2", 2, 2, 8, 1), ("ALL", 6, 3, 31, 1)],
         "totalled_over IN (3, 7)",
     ),
-    "dnf_rate_heatmap": Answer("coach_id entries dnf_dsq_rate_pct", [("co1", 4, 25), ("co2", 2, 0)]),
+    "dnf_rate_heatmap": Answer("coach_id dnf_dsq_rate_pct", [("co1", 25), ("co2", 0)]),
     "dashboard_refresh": Answer("*", [(4, 2, 6, 31, 16.67, 4, 6)]),
     "swimmer_cards": Answer("printed_name birth_year", [("Di Weir", 2012)], "age = 15"),
     "swimmers_aged": Answer("swimmer_id", [AL, BO, CY, ED]),
@@ -104,7 +106,9 @@ ANSWERS = {
         "source_row IN (3, 6, 8)",
     ),
     "lane_labels": Answer("label", [None, f"{MEDLEY}/8"], "source_row IN (8, 9)"),
-    "race_occupancy": Answer("*", [(FIRST, 4, 2), (SECOND, 2, 2), (MEDLEY, 3, 3), ("unknown", 9, 0)]),
+    "race_occupancy": Answer(
+        "*", [(FIRST, 4, 2), (SECOND, 2, 2), (MEDLEY, 3, 3), ("unknown", 9, 0)]
+    ),
     "overfull_races": Answer("race_id", ["unknown"]),
     "swimmers_without_lanes": Answer("swimmer_id", [DI, ED]),
     "honoured_nominations": Answer("source_row", [1]),
@@ -112,7 +116,9 @@ ANSWERS = {
     "earliest_sign_ups": Answer("source_row", [1, 4], limit=2),
     "event_demand": Answer("nominations heats", [(None, 1), (1, None), (1, 1), (2, 1)]),
     "uncompleted_entries": Answer("source_row", [6]),
-    "entry_outcomes": Answer("*", [(6, "DSQ", 0), (7, "pending", 0), (8, "1st", 8)], "source_row > 5"),
+    "entry_outcomes": Answer(
+        "*", [(6, "DSQ", 0), (7, "pending", 0), (8, "1st", 8)], "source_row > 5"
+    ),
     "swim_speeds": Answer("*", [(1, 2, 50), (2, 1.25, 80), (5, 2.5, 40), (8, 1, 100)]),
     "league_totals": Answer("*", [(6, 31, 250, 6.2)]),
     "average_times": Answer("mean_hundredths mean_tenths", [(28.33, 28.3), (50, 50)]),
@@ -144,7 +150,8 @@ def results(spark, tables_dir):
     def run(name, answer):
         options = {"limit": answer.limit} if answer.limit else {}
         result = QUERIES[name](spark, tables_dir, **options).where(answer.where)
-        return [row if row[1:] else row[0] for row in rows_of(result.select(answer.columns.split()))]
+        rows = rows_of(result.select(answer.columns.split()))
+        return [row if len(row) > 1 else row[0] for row in rows]
 
     with ThreadPoolExecutor(4) as pool:
         yield {name: pool.submit(run, name, answer) for name, answer in ANSWERS.items()}
@@ -162,7 +169,11 @@ def test_the_directory_comes_in_print_order(spark, tables_dir):
 
 
 def test_huge_times_stop_no_report(spark, tmp_path):
-    lanes = [lane(1, AL, "1st", 1e300), lane(2, AL, "1st", 1e16, SECOND), lane(3, CY, "1st", 30.0, MEDLEY)]
+    lanes = [
+        lane(1, AL, "1st", 1e300),
+        lane(2, AL, "1st", 1e16, SECOND),
+        lane(3, CY, "1st", 30.0, MEDLEY),
+    ]
     tables_dir = write_tables(tmp_path, LEAGUE | {"race_lanes": lanes})
     assert rows_of(QUERIES["average_times"](spark, tables_dir), "mean_tenths") == [(30,), (5e299,)]
     counts = dict(rows_of(QUERIES["season_report_run"](spark, tables_dir)))

@@ -52,7 +52,8 @@ def time_addends(seconds: Column | str) -> dict[str, Column]:
 def mean_time(count: Column | str, places: int = 2) -> Column:
     """The rounded mean from sums of :func:`time_addends`, which go by the same names."""
     count, huge = as_column(count), F.col("huge_shrunk")
-    inexact = F.round(huge / count / SHRINK + F.col("exact_ms").cast("double") / 1000 / count, places)
+    ordinary = F.col("exact_ms").cast("double") / 1000
+    inexact = F.round(huge / count / SHRINK + ordinary / count, places)
     return F.when(huge == 0, rounded_ratio("exact_ms", count * 1000, places)).otherwise(inexact)
 
 

@@ -31,7 +31,9 @@ _MERGED_BY = {
 _IN_ORDER_OF_ARRIVAL = ("race_lanes", "nominations")
 
 
-def consolidate(spark: SparkSession, warehouse_dir: str, league_dir: str | None = None) -> DataFrame:
+def consolidate(
+    spark: SparkSession, warehouse_dir: str, league_dir: str | None = None
+) -> DataFrame:
     """Write a warehouse's clubs as league tables that every league-wide job can read.
 
     Beside them lies ``id_map``, which is returned: each record's local and league id, how many
@@ -85,7 +87,8 @@ def _league_table(clubs: Season, entity: Entity, shifts: DataFrame) -> DataFrame
     if entity.name in _MERGED_BY:
         rows = keep_first(rows, [key], entity.field_names)
     if entity.name in _IN_ORDER_OF_ARRIVAL:
-        rows = lookup(rows, shifts, ["club_id"]).withColumn("source_row", F.expr("source_row + shift"))
+        rows = lookup(rows, shifts, ["club_id"])
+        rows = rows.withColumn("source_row", F.expr("source_row + shift"))
     # Columns that no workbook has, such as the remark, become null.
     return rows.to(StructType.fromDDL(SEASON_SCHEMAS[entity.name]))
 
@@ -93,9 +96,8 @@ def _league_table(clubs: Season, entity: Entity, shifts: DataFrame) -> DataFrame
 def _row_shifts(clubs: Season) -> DataFrame:
     """What to add to each club's row numbers to put them after those of the clubs before it."""
     rows = union_all(clubs[name].select("club_id", "source_row") for name in _IN_ORDER_OF_ARRIVAL)
-    spans = materialise(
-        rows.groupBy("club_id").agg(F.min("source_row").alias("low"), F.max("source_row").alias("high"))
-    )
+    bounds = F.min("source_row").alias("low"), F.max("source_row").alias("high")
+    spans = materialise(rows.groupBy("club_id").agg(*bounds))
     placed = running_totals(spans, [], ["club_id"], {"last": F.expr("high - low + 1")})
     return placed.selectExpr("club_id", "last - high AS shift")
 
@@ -118,7 +120,8 @@ def _id_map(clubs: Season, league: Season) -> DataFrame:
     )
     mentions = union_all([ids, *references], pad=True).groupBy("entity", "league_id")
     tallies = mentions.agg(
-        F.count("local_id").alias("sharing"), F.count_if(F.isnull("local_id")).alias("referring_rows")
+        F.count("local_id").alias("sharing"),
+        F.count_if(F.isnull("local_id")).alias("referring_rows"),
     )
     return lookup(ids, tallies, ["entity", "league_id"])
 

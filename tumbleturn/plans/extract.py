@@ -119,6 +119,6 @@ def workbook_extract(spark: SparkSession, source: str, csv_dir: str | None = Non
 def _write_entities(
     draft: Draft, records: DataFrame, entities: Iterable[Entity], **others: DataFrame
 ) -> None:
-    data_sets = {**others, **{entity.name: as_table(records, entity, ORIGIN) for entity in entities}}
+    data_sets = others | {entity.name: as_table(records, entity, ORIGIN) for entity in entities}
     writes = {name: partial(draft.write_csv, name, rows) for name, rows in data_sets.items()}
     run_together(draft.spark, writes)

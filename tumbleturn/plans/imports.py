@@ -33,7 +33,8 @@ def import_deliveries(spark: SparkSession, deliveries_dir: str, warehouse_dir: s
     deliveries with their reason and violations. One that it has assessed before is not read again,
     so a correction needs a new revision.
     """
-    warehouse, offered = Warehouse.open(spark, warehouse_dir), list_deliveries(spark, deliveries_dir)
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    offered = list_deliveries(spark, deliveries_dir)
     with scratch_scope(spark):
         assessed = VERDICTS.read(warehouse.release, among=offered.select("club_id"))
         new = materialise(without_match(offered, assessed, WORKBOOK))

@@ -37,7 +37,7 @@ def count_checks(records: DataFrame) -> DataFrame:
 def compare_counts(
     warehouse: Warehouse, expected: DataFrame, report_dir: str | None = None
 ) -> DataFrame:
-    """Export and return ``expected_counts``: what each club has stored against what is ``expected``.
+    """Export and return ``expected_counts``: each club's stored counts against the listed ones.
 
     Every club that the warehouse or the list knows gets all 16 checks, and one without a listed
     count is neither passed nor failed. A listed check that does not exist has no ``actual`` and

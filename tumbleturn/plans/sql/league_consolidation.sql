@@ -11,7 +11,8 @@ WITH league_records AS (
 ), referred AS (
     SELECT parent.entity, parent.league_id, count(*) AS referring_rows
     FROM (
-        SELECT club_id, unnest(field_names[2:]) AS field, unnest(fields[2:]) AS id FROM league_records
+        SELECT club_id, unnest(field_names[2:]) AS field, unnest(fields[2:]) AS id
+        FROM league_records
     ) child
     JOIN league_records parent
         ON parent.club_id = child.club_id AND parent.field_names[1] = field AND parent.local_id = id

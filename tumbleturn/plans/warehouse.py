@@ -182,7 +182,10 @@ def rebuild(
             return parse_once()
 
     def load(entity: Entity, verdicts: DataFrame) -> None:
-        step(entity.name, lambda: typed_table(as_table(records(), entity, ORIGIN), entity, verdicts))
+        def build() -> DataFrame:
+            return typed_table(as_table(records(), entity, ORIGIN), entity, verdicts)
+
+        step(entity.name, build)
         if on_table_finished:
             on_table_finished(entity.name)
 

@@ -74,7 +74,8 @@ def list_deliveries(spark: SparkSession, deliveries_dir: str) -> DataFrame:
 
     Whatever has another name gets no club, and a digest of its name as revision.
     """
-    names = [(path.rpartition("/")[2],) for path in files.matches(spark, f"{deliveries_dir}/[!_.]*")]
+    paths = files.matches(spark, f"{deliveries_dir}/[!_.]*")
+    names = [(path.rpartition("/")[2],) for path in paths]
     return _labelled(literal_table(spark, names, "folder string"))
 
 

@@ -93,7 +93,8 @@ class Release:
             return read_csv(self.spark, folders, schema)
         if near is not None and data_set.ranges and data_set.cluster_by in near.columns:
             column = schema[data_set.cluster_by]
-            folders = self._folders_near(data_set, near.select(near[column.name].cast(column.dataType)))
+            values = near.select(near[column.name].cast(column.dataType))
+            folders = self._folders_near(data_set, values)
         return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def _folders_near(self, data_set: DataSet, values: DataFrame) -> list[str]:

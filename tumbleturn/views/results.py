@@ -55,7 +55,7 @@ def occupied_lanes(lanes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dimensions:
-    """What lanes are joined to. Six tables are joined up per race, so lanes shuffle once for all."""
+    """What lanes are joined to. Six tables are joined up per race, so lanes shuffle only once."""
 
     scope: tuple[str, ...]
     outcomes: DataFrame
@@ -65,7 +65,8 @@ class Dimensions:
     @classmethod
     def of(cls, season: Season) -> Self:
         """The dimensions of a season's register."""
-        return cls(season.scope, season["result_types"], race_details(season), swimmer_details(season))
+        tables = season["result_types"], race_details(season), swimmer_details(season)
+        return cls(season.scope, *tables)
 
     def stored(self) -> Self:
         """The same, computed once, for a job that describes many batches of lanes."""
@@ -73,7 +74,7 @@ class Dimensions:
         return type(self)(self.scope, *tables)
 
     def near(self, lanes: DataFrame) -> Self:
-        """Only the races and swimmers of some stored lanes, so that a small batch shuffles little."""
+        """Only the races and swimmers of some stored lanes, so that a small batch moves little."""
 
         def named(table: DataFrame, id_column: str) -> DataFrame:
             key = [*self.scope, id_column]
