@@ -44,6 +44,13 @@ def test_the_join_finds_every_link(spark):
     assert rows_of(jaccard_join(docs, Similarity(3, 0.9))) == linked_groups(TEXTS, 3, 90)
 
 
+def test_a_large_tight_group_needs_no_tiles(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "BLOCK_DOCUMENTS", 4)
+    monkeypatch.setattr(overlap, "_tile_links", None)
+    texts = {n: f"{prose(1, 100)} page{n % 50}" for n in range(60)}
+    assert rows_of(jaccard_join(documents(spark, texts))) == linked_groups(texts, 5, 80)
+
+
 def test_one_whole_row_of_each_group_stays(spark):
     docs = untidy(documents(spark, TEXTS), repeat=[0, 401])
     firsts = {group for _, _, group, _ in linked_groups(TEXTS, 5, 80)}

@@ -22,20 +22,23 @@ from tumbleturn.llm.words import Words, incidence
 
 
 @stored_result
-def jaccard_join(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def jaccard_join(
+    docs: DataFrame, similarity: Similarity = Similarity(), count_links: bool = True
+) -> DataFrame:
     """Each document's ``n_shingles``, its ``n_links``, and the least id that links lead to.
 
     Words lie between white space, with A to Z in lower case. A document with fewer words than a
-    shingle has them as its one shingle, and one with none is linked with nothing.
+    shingle has them as its one shingle, and one with none is linked with nothing. Without
+    ``count_links`` the groups are the same, and large loose ones are found with less work.
     """
     copies = Copies(one_per_id(texts(docs)))
     entries = _rarest_shingles(copies.originals, similarity)
-    return link_groups(copies, entries, similarity)
+    return link_groups(copies, entries, similarity, count_links)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, with all its columns, of each group of linked documents: that with the least id."""
-    later = jaccard_join(docs, similarity).where("doc_id <> component_id")
+    later = jaccard_join(docs, similarity, count_links=False).where("doc_id <> component_id")
     return one_per_id(without_ids(docs, later))
 
 

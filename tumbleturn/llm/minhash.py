@@ -111,5 +111,6 @@ def near_duplicate_groups(
     copies = Copies(one_per_id(texts(docs)))
     schema = "doc_id long, n_shingles long, buckets array<long>"
     banded = materialise(map_texts(copies.originals, entries, schema, _PORTION_BYTES))
-    groups = link_groups(copies, banded, Similarity(shape.shingle_words, threshold))
+    similarity = Similarity(shape.shingle_words, threshold)
+    groups = link_groups(copies, banded, similarity, count_links=False)
     return groups.selectExpr("doc_id", "component_id AS group_id")

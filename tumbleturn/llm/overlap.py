@@ -5,10 +5,14 @@ goes into a block of similar ones, and two blocks that share a bucket meet in a
 document-by-shingle incidence of one is multiplied with that of the other, which gives the overlap
 of every pair at once. A tile returns a row per document: its number of links, and one document of
 its group. A huge bucket makes many tiles of the usual size, and no link is lost.
+
+A large group of near copies is mostly spared even the tiles. Its members are first compared with
+one pivot, and those close to it form a cluster whose inner links are known without a product.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
+from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -16,8 +20,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tumbleturn.llm.arrays import offsets_of, ranges
+from tumbleturn.llm.arrays import distinct, offsets_of, ranges
 from tumbleturn.llm.corpus import Copies, with_ids
+from tumbleturn.llm.tasks import map_texts
 from tumbleturn.llm.words import Words, incidence
 from tumbleturn.operators.components import connected_components
 from tumbleturn.operators.joins import lookup
@@ -42,10 +47,15 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1:
             raise ValueError("A shingle needs a word, and the threshold lies above 0 and up to 1")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as it was written, so that 0.9 is exactly nine tenths."""
+        return Fraction(self.threshold).limit_denominator(10**7)
+
     def least_overlap(self, union: np.ndarray) -> np.ndarray:
         """The overlap that a link needs if the union has this size, in exact arithmetic."""
-        ratio = Fraction(self.threshold).limit_denominator(10**6)
-        return -(-union * ratio.numerator // ratio.denominator)
+        numerator, denominator = self.ratio.as_integer_ratio()
+        return -(-union * numerator // denominator)
 
 
 class Incidence(NamedTuple):
@@ -68,8 +78,10 @@ class Incidence(NamedTuple):
         return dense
 
 
-def link_groups(copies: Copies, entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Every document's ``n_shingles``, ``n_links`` and ``component_id``, its group's least id.
+def link_groups(
+    copies: Copies, entries: DataFrame, similarity: Similarity, count_links: bool
+) -> DataFrame:
+    """Every document's ``n_shingles``, its group's least id and, if asked for, its ``n_links``.
 
     ``entries`` is a stored table with a row per original: doc_id, n_shingles and its ``buckets``.
     A document without words is linked with nothing, not even with its copies.
@@ -78,24 +90,34 @@ def link_groups(copies: Copies, entries: DataFrame, similarity: Similarity) -> D
     def multiply(tile: pa.Table) -> pa.Table:
         return _tile_links(similarity, tile)
 
-    visits = materialise(_tile_visits(entries))
-    payload = with_ids(copies.originals, visits).join(copies.members, "doc_id")
-    tiles = lookup(visits, payload.drop("original_id"), ["doc_id"]).groupBy("left", "right")
-    found = materialise(tiles.applyInArrow(multiply, "doc_id long, leader long, n_links long"))
+    candidates = materialise(_candidates(entries))
+    payload = with_ids(copies.originals, candidates).join(copies.members, "doc_id")
+    payload = payload.select("doc_id", "text", "copies")
+
+    # All that link with one pivot are one group. All within half the distance link with each other.
+    closeness = (1 + similarity.ratio) / 2 if count_links else similarity.ratio
+    clusters = _clusters(candidates, copies, replace(similarity, threshold=closeness))
+    weights = clusters.groupBy("pivot").agg(F.sum("copies").alias("weight"))
+    inner = lookup(clusters, weights, ["pivot"]).selectExpr("doc_id", "pivot", "weight - copies")
+
+    visits = materialise(_tile_visits(candidates, clusters))
+    tiles = lookup(visits, payload, ["doc_id"]).groupBy("left", "right")
+    outer = tiles.applyInArrow(multiply, "doc_id long, leader long, n_links long")
+    found = materialise(outer.union(inner))
 
     labels = materialise(connected_components(found.selectExpr("doc_id AS a", "leader AS b")))
     least = labels.groupBy("component").agg(F.min("node").alias("least"))
     groups = lookup(labels, least, ["component"]).selectExpr("node AS doc_id", "least")
     links = found.groupBy("doc_id").agg(F.sum("n_links").alias("links"))
     originals = entries.drop("buckets").join(groups.join(links, "doc_id"), "doc_id", "left")
-    return lookup(
-        copies.members, originals.withColumnRenamed("doc_id", "original_id"), ["original_id"]
-    ).selectExpr(
+    by_original = originals.withColumnRenamed("doc_id", "original_id")
+    grouped = lookup(copies.members, by_original, ["original_id"]).selectExpr(
         "doc_id",
         "n_shingles",
         "if(n_shingles = 0, doc_id, coalesce(least, original_id)) AS component_id",
         "if(n_shingles = 0, 0, coalesce(links, 0) + copies - 1) AS n_links",
     )
+    return grouped if count_links else grouped.drop("n_links")
 
 
 def overlaps(left: Incidence, right: Incidence, width: int) -> np.ndarray:
@@ -121,26 +143,64 @@ def overlaps(left: Incidence, right: Incidence, width: int) -> np.ndarray:
     return counts
 
 
-def _tile_visits(entries: DataFrame) -> DataFrame:
-    """The tiles, as a ``left`` and a ``right`` block, that each candidate is needed in.
+def _candidates(entries: DataFrame) -> DataFrame:
+    """The documents that share ``buckets``, each with a ``home`` and perhaps a ``pivot``.
 
-    A document's home is its fullest bucket, which near copies mostly agree on. Each home is cut
-    into blocks, and a document visits those of every home that it shares a bucket with.
+    The home is the fullest bucket, and the pivot the least document of the buckets that overflow a
+    block. Near copies mostly agree on both.
     """
     postings = entries.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-    shared = postings.groupBy("bucket").count().where("count > 1")
-    candidates = materialise(
-        lookup(postings, shared, ["bucket"])
+    sizes = postings.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("first"))
+    return (
+        lookup(postings, sizes.where("n > 1"), ["bucket"])
         .groupBy("doc_id", "n_shingles")
         .agg(
-            F.max(F.struct("count", "bucket"))["bucket"].alias("home"),
+            F.max(F.struct("n", "bucket"))["bucket"].alias("home"),
+            F.min(F.when(F.col("n") > BLOCK_DOCUMENTS, F.col("first"))).alias("pivot"),
             F.collect_set("bucket").alias("buckets"),
         )
     )
+
+
+def _clusters(candidates: DataFrame, copies: Copies, closeness: Similarity) -> DataFrame:
+    """The candidates that are as close to their ``pivot`` as asked, with their ``copies``."""
+    pairs = candidates.where("pivot IS NOT NULL").select("doc_id", "pivot")
+    involved = with_ids(copies.originals, pairs)
+    rows = pairs.join(copies.members, "doc_id").join(involved, "doc_id")
+    rows = lookup(rows, involved.toDF("pivot", "pivot_text"), ["pivot"])
+    schema = "doc_id long, pivot long, copies long"
+    return materialise(map_texts(rows, partial(_close_to_pivot, closeness), schema))
+
+
+def _close_to_pivot(closeness: Similarity, batch: pa.RecordBatch) -> pa.RecordBatch:
+    pivots = batch["pivot_text"].dictionary_encode()
+    words = Words.of(pa.concat_arrays([batch["text"], pivots.dictionary]))
+    sets, _ = _shingle_sets(words.shingles(closeness.shingle_words))
+    pivot_row = len(batch) + pivots.indices.to_numpy().astype(np.int64)
+
+    own = sets.rows < len(batch)
+    wanted = pivot_row[sets.rows[own]] << 32 | sets.columns[own]
+    in_pivot = np.isin(wanted, sets.rows[~own] << 32 | sets.columns[~own])
+    shared = np.bincount(sets.rows[own][in_pivot], minlength=len(batch))
+    sizes = np.bincount(sets.rows, minlength=sets.height)
+    close = shared >= closeness.least_overlap(sizes[: len(batch)] + sizes[pivot_row] - shared)
+    return batch.select(["doc_id", "pivot", "copies"]).filter(close)
+
+
+def _tile_visits(candidates: DataFrame, clusters: DataFrame) -> DataFrame:
+    """The tiles, as a ``left`` and a ``right`` block, that each candidate is needed in.
+
+    A cluster is a home of its own. Each home is cut into blocks, and a document visits those of
+    every home that it shares a bucket with, except its own cluster.
+    """
+    in_cluster = clusters.select("doc_id", F.xxhash64("pivot").alias("cluster"))
+    candidates = candidates.join(in_cluster, "doc_id", "left")
+    candidates = candidates.withColumn("home", F.coalesce("cluster", "home"))
     needed = F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)
     homes = candidates.groupBy("home").agg(F.least(F.ceil(needed), F.count("*")).alias("blocks"))
     members = materialise(lookup(candidates, homes, ["home"])).selectExpr(
         "doc_id",
+        "cluster",
         "home",
         "blocks",
         "xxhash64(home, pmod(xxhash64(doc_id), blocks)) AS own",
@@ -148,8 +208,9 @@ def _tile_visits(entries: DataFrame) -> DataFrame:
     )
     neighbours = members.select("bucket", "home", "blocks").distinct()
     return (
-        lookup(members.select("doc_id", "own", "bucket"), neighbours, ["bucket"])
-        .drop("bucket")
+        lookup(members.select("doc_id", "cluster", "own", "bucket"), neighbours, ["bucket"])
+        .where("cluster IS DISTINCT FROM home")
+        .drop("bucket", "cluster")
         .distinct()
         .withColumn("number", F.expr("explode(sequence(0, blocks - 1))"))
         .withColumn("other", F.xxhash64("home", "number"))
@@ -187,9 +248,8 @@ def _linked_pairs(
     similarity: Similarity, shingles: Words, on_left: np.ndarray, on_right: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """The row numbers of each linked pair, once."""
-    numbered = pa.array(shingles.hashes).dictionary_encode()
-    rows, columns = incidence(shingles.lengths, numbered.indices.to_numpy())
-    sizes = np.bincount(rows, minlength=len(on_left))
+    (rows, columns, height), width = _shingle_sets(shingles)
+    sizes = np.bincount(rows, minlength=height)
 
     # The overlap is at most the smaller set and the union at least the larger.
     could_link = sizes[:, None] >= similarity.least_overlap(sizes)
@@ -202,12 +262,18 @@ def _linked_pairs(
         return Incidence(np.cumsum(members)[rows[kept]] - 1, columns[kept], members.sum())
 
     left, right = fits.any(axis=1), fits.any(axis=0)
-    shared = overlaps(matrix(left), matrix(right), len(numbered.dictionary))
+    shared = overlaps(matrix(left), matrix(right), width)
     enough = shared >= similarity.least_overlap(np.add.outer(sizes[left], sizes[right]) - shared)
     a, b = np.nonzero(enough & fits[np.ix_(left, right)])
     return np.flatnonzero(left)[a], np.flatnonzero(right)[b]
 
 
+def _shingle_sets(shingles: Words) -> tuple[Incidence, int]:
+    """The matrix of documents by their different shingles, and how many columns it has."""
+    different, numbers = distinct(shingles.hashes)
+    return Incidence(*incidence(shingles.lengths, numbers), len(shingles.lengths)), len(different)
+
+
 def _least_connected(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """For each row, the least id that the links between rows ``a`` and ``b`` lead to."""
     least = ids.copy()
