@@ -25,10 +25,17 @@ def entropy(exponent):
 
 @pytest.mark.parametrize("evenness", [0, 0.3, 0.8, 1])
 def test_the_exponent_meets_the_target_entropy(evenness):
-    solved = solve_temperature(SIZES, SOURCES, MixTarget(evenness))
+    solved = solve_temperature(SIZES, SOURCES, MixTarget(evenness, max_epochs=100))
     wanted = entropy(1) + evenness * (np.log(6) - entropy(1))
     assert entropy(solved.exponent) == pytest.approx(wanted)
-    assert (SIZES**solved.exponent / solved.scale * solved.budget / SIZES).max() <= 4 + 1e-9
+    assert solved.budget == SIZES @ SOURCES
+
+
+def test_a_tiny_source_costs_evenness_but_no_tokens():
+    target = MixTarget(max_epochs=1, budget_share=0.8)
+    solved = solve_temperature(np.array([1, 10**9 - 1]), np.array([1, 1]), target)
+    assert solved.budget == 0.8 * 10**9
+    assert solved.budget / solved.scale == pytest.approx(1)
 
 
 def test_a_fixed_budget_raises_the_exponent_to_the_repetition_limit():

@@ -46,7 +46,7 @@ def test_each_stage_drops_what_it_should_and_changes_no_row(spark, tmp_path):
     assert deduplicated == [*range(61), 300]
     assert decontaminated == list(range(61))
     assert {*range(10), 60} < set(mixed)
-    assert len(set(mixed)) == len(mixed) < 40
+    assert len(set(mixed)) == len(mixed) == 1 + round((0.8 * (60 * 201 + 2101) - 2101) / 201)
     assert [row[0] for row in rows_of(corpus_pipeline.run(spark, tables_dir))] == mixed
 
 

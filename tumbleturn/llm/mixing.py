@@ -26,20 +26,27 @@ class MixTarget:
     """The entropy, size and repetition that a mix should have.
 
     The target entropy lies ``evenness`` of the way from that of the sources' own shares to that of
-    equal ones. No source is read more than ``max_epochs`` times. Given ``budget_tokens``, the
-    exponent is raised as far as that limit demands. Otherwise the entropy is met, and the budget is
-    the size of the corpus or what the limit allows, if that is less.
+    equal ones. The mix has ``budget_tokens``, or else ``budget_share`` of the corpus's tokens. If a
+    source would have to be read more than ``max_epochs`` times, the exponent is raised until none
+    is, so one tiny source costs some evenness and never any of the budget.
     """
 
     evenness: float = 0.8
     max_epochs: float = 4.0
+    budget_share: float = 1.0
     budget_tokens: int | None = None
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 <= self.evenness <= 1 or self.max_epochs <= 0 or (self.budget_tokens or 0) < 0:
+        if not 0 <= self.evenness <= 1 or min(self.max_epochs, self.budget(1)) <= 0:
             raise ValueError("Evenness lies from 0 to 1, and epochs and budget are positive")
 
+    def budget(self, corpus_tokens: float) -> float:
+        """The tokens that a mix of such a corpus should have."""
+        if self.budget_tokens is None:
+            return self.budget_share * corpus_tokens
+        return self.budget_tokens
+
 
 class Temperature(NamedTuple):
     """A source of n tokens has the weight n ^ ``exponent`` / ``scale`` in the ``budget``."""
@@ -54,7 +61,9 @@ def solve_temperature(sizes: np.ndarray, sources: np.ndarray, target: MixTarget)
     if not len(sizes):
         return Temperature(1.0, 1.0, 0.0)
     sizes = sizes.astype(float)
-    corpus = sizes @ sources
+    budget = target.budget(sizes @ sources)
+    if budget > target.max_epochs * (sizes @ sources):
+        raise ValueError(f"{budget} tokens are more than {target.max_epochs} epochs of the corpus")
 
     def weights(exponent: float) -> np.ndarray:
         return sizes**exponent / (sizes**exponent @ sources)
@@ -62,18 +71,13 @@ def solve_temperature(sizes: np.ndarray, sources: np.ndarray, target: MixTarget)
     def entropy(exponent: float) -> float:
         return -(weights(exponent) * np.log(weights(exponent))) @ sources
 
-    def largest_budget(exponent: float) -> float:
-        return target.max_epochs * (sizes / weights(exponent)).min()
+    def most_epochs(exponent: float) -> float:
+        return (budget * weights(exponent) / sizes).max()
 
     wanted = (1 - target.evenness) * entropy(1) + target.evenness * entropy(0)
-    exponent = _least_exponent(lambda exponent: entropy(exponent) <= wanted)
-    budget = target.budget_tokens
-    if budget is None:
-        budget = min(corpus, largest_budget(exponent))
-    elif budget > target.max_epochs * corpus:
-        raise ValueError(f"{budget} tokens are more than {target.max_epochs} epochs of the corpus")
-    else:
-        exponent = max(exponent, _least_exponent(lambda each: largest_budget(each) >= budget))
+    exponent = _least_exponent(
+        lambda each: entropy(each) <= wanted and most_epochs(each) <= target.max_epochs
+    )
     return Temperature(exponent, float(sizes**exponent @ sources), float(budget))
 
 
