@@ -28,6 +28,7 @@ TEXTS = {
     10: prose(90, 55),
     11: around(11, " ".join([*WORDS[:100], prose(110, 40, "bb"), *WORDS[140:]])),
     12: "ha " * 400,
+    13: around(13, " ".join(word for word in prose(130, 8).split() for _ in range(17))),
     **{20 + n: " ".join(prose(20, 50).split()[4 * n : 4 * n + 14]) for n in range(10)},
     30: around(30, prose(20, 50)),
     31: around(31, prose(20, 50)),
@@ -58,6 +59,7 @@ def passages(docs):
         pytest.param(8, [(8, 202, 262, 141, 201, 1)], id="same document"),
         pytest.param(10, [(9, 0, 55, 0, 55, 1)], id="whole copy"),
         pytest.param(11, [(1, 141, 241, 141, 241, 1), (1, 281, 441, 281, 441, 1)], id="new middle"),
+        pytest.param(13, [], id="a stutter does not align a text with itself"),
         pytest.param(31, [(30, 141, 191, 141, 191, 1)], id="all seeds seen elsewhere before"),
     ],
 )

@@ -1,7 +1,7 @@
 """Collinear chaining of seed matches between two texts, and alignment along a chain."""
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise, product
 from typing import NamedTuple
 
@@ -95,19 +95,19 @@ def align_chain(
     min_words: int,
     min_identity: float,
     max_gap: int,
+    least_lead: float = float("-inf"),
 ) -> Iterator[Alignment]:
     """Align two word sequences along a chain and beyond its ends, and yield the passages in it.
 
     An alignment that is not alike enough, or has over ``max_gap`` unmatched words between two
-    matches, is cut at its worst gap, so that a poor stretch never hides a good one.
+    matches, is cut at its worst gap, so that a poor stretch never hides a good one. A text that is
+    its own source must stay ahead of itself: x - y is kept at ``least_lead`` or more.
     """
     (x, y, _), last = chain[0], chain[-1]
-    earlier = [
-        Match(x - back.x - back.size, y - back.y - back.size, back.size)
-        for back in _follow(text[:x][::-1], source[:y][::-1], 0, 0)
-    ]
-    matches = [*reversed(earlier), *chain[:-1], *_follow(text, source, last.x, last.y)]
-    matches = _maximal(text, source, matches)
+    backwards = _follow(text[:x][::-1], source[:y][::-1], 0, 0, lambda by: x - y - by >= least_lead)
+    earlier = [Match(x - dx - size, y - dy - size, size) for dx, dy, size in backwards]
+    later = _follow(text, source, last.x, last.y, lambda lead: lead >= least_lead)
+    matches = _maximal(text, source, [*reversed(earlier), *chain[:-1], *later])
 
     common, lost = [], []
     for left, right in pairwise(matches):
@@ -143,7 +143,9 @@ def longest_common_subsequence(first: Sequence[int], second: Sequence[int]) -> i
     return len(first) - column.bit_count()
 
 
-def _follow(text: list[int], source: list[int], x: int, y: int) -> Iterator[Match]:
+def _follow(
+    text: list[int], source: list[int], x: int, y: int, allows_diagonal: Callable[[int], bool]
+) -> Iterator[Match]:
     """The matches met by reading on from a place, until the texts no longer resume after edits."""
     while True:
         size = _equal_words(text, source, x, y, min(len(text) - x, len(source) - y))
@@ -152,7 +154,8 @@ def _follow(text: list[int], source: list[int], x: int, y: int) -> Iterator[Matc
         for skipped, source_skipped in _SKIPS:
             next_x, next_y = x + size + skipped, y + size + source_skipped
             ahead = text[next_x : next_x + _RESUMING_WORDS]
-            if len(ahead) == _RESUMING_WORDS and ahead == source[next_y : next_y + _RESUMING_WORDS]:
+            resumes = ahead == source[next_y : next_y + _RESUMING_WORDS]
+            if resumes and len(ahead) == _RESUMING_WORDS and allows_diagonal(next_x - next_y):
                 x, y = next_x, next_y
                 break
         else:

@@ -158,8 +158,11 @@ def _chains(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterato
         columns = [doc_ids, *map(np.asarray, batch["matches"].flatten().flatten())]
         order = np.lexsort(columns[2::-1])
         *matches, whole = (column[order] for column in columns)
+        # Any stutter is much like itself a word later, so an edited copy must lie a passage away.
+        doc_ids, sources, x, y = matches
+        short = ~whole & ((doc_ids != sources) | (x - y >= search.min_words))
         found = [
-            *_supported_chains(search, *(column[~whole] for column in matches)),
+            *_supported_chains(search, *(column[short] for column in matches)),
             *_verbatim_runs(search, *(column[whole] for column in matches)),
         ]
         if found:
@@ -244,7 +247,9 @@ def _align(search: PassageSearch, row: dict) -> Iterator[dict]:
     )
     chain = [Match(x - base, y - source_base, size) for x, y, size in row["chain"]]
     limits = search.min_words, search.min_identity, search.max_gap
-    for passage in align_chain(text, source, chain, *limits):
+    own_source = row["doc_id"] == row["source_id"]
+    lead = search.min_words + source_base - base if own_source else float("-inf")
+    for passage in align_chain(text, source, chain, *limits, least_lead=lead):
         yield {
             "doc_id": row["doc_id"],
             "source_id": row["source_id"],
