@@ -58,7 +58,7 @@ def _one_edit_apart(names: DataFrame) -> DataFrame:
     candidates = materialise(with_match(signed, shared, ["signature"]))
     others = candidates.withColumnsRenamed({"name": "other_name", "cut": "other_cut"})
     return (
-        candidates.join(others, [*_BIRTH, "signature"])
+        tiled_join(candidates, others, [*_BIRTH, "signature"], left_id="name")
         .where("name < other_name AND (cut = other_cut OR cut = 0 OR other_cut = 0)")
         .where(F.levenshtein("name", "other_name", 1) == 1)
         .select(*_BIRTH, "name", "other_name")
