@@ -3,6 +3,7 @@
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextvars import Context
 from functools import cache, wraps
 from importlib import resources
 from importlib.resources.abc import Traversable
@@ -85,7 +86,8 @@ def _ship_package(context: SparkContext) -> None:
             modules.writestr(name, source)
 
     spark = SparkSession.active()
-    path = f"{scratch_folder(spark)}/{_PACKAGE}-tasks.zip"
+    # New executors fetch the archive too, so it must outlive any scratch scope that is open now.
+    path = f"{Context().run(scratch_folder, spark)}/{_PACKAGE}-tasks.zip"
     system, location = hadoop_path(spark, path)
     stream = system.create(location, False)
     try:
