@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import frame
 from tests.support.comparing import rows_of
 from tumbleturn import files
-from tumbleturn.scratch import materialise, scratch_scope, shared_folder
+from tumbleturn.scratch import Iterations, materialise, scratch_scope, shared_folder
 from tumbleturn.sources import releases
 from tumbleturn.sources.csv_files import read_csv, write_csv
 from tumbleturn.sources.keyed_tables import KeyedTable
@@ -181,6 +181,15 @@ def test_a_scratch_scope_removes_only_its_own_tables(spark):
     assert outside.count() == 3
 
 
+def test_a_loop_keeps_only_its_last_state(spark):
+    steps = Iterations()
+    first = steps.store(spark.range(3))
+    first_file = Path(urlparse(first.inputFiles()[0]).path)
+    second = steps.store(first.selectExpr("id + 1"))
+    assert not first_file.exists()
+    assert rows_of(second) == [(1,), (2,), (3,)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

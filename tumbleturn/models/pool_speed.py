@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbleturn.operators.joins import lookup
-from tumbleturn.scratch import materialise
+from tumbleturn.scratch import Iterations, materialise
 from tumbleturn.views.results import v_race_results, valid_swims
 
 _MAX_ITERATIONS = 500
@@ -78,7 +78,7 @@ def _conjugate_gradients(pools: DataFrame, links: DataFrame, tolerance: float) -
     """
     scaled_residual = F.expr("residual / diagonal")
     state = pools.selectExpr("*", "0D AS effect", "target AS residual", "0D AS direction")
-    previous_norm = float("inf")
+    steps, previous_norm = Iterations(), float("inf")
     for _ in range(_MAX_ITERATIONS):
         norm, error_bound = state.agg(
             F.sum(F.col("residual") * scaled_residual), F.expr("max(abs(residual) / row_sum)")
@@ -86,7 +86,7 @@ def _conjugate_gradients(pools: DataFrame, links: DataFrame, tolerance: float) -
         if error_bound is None or error_bound <= tolerance:
             return state
         direction = scaled_residual + F.col("direction") * (norm / previous_norm)
-        state = materialise(_with_product(state.withColumn("direction", direction), links))
+        state = steps.store(_with_product(state.withColumn("direction", direction), links))
         step = norm / state.selectExpr("sum(direction * product)").first()[0]
         moved = {
             "effect": F.col("effect") + step * F.col("direction"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbleturn.analytics.rivals import rivalries
-from tumbleturn.scratch import materialise
+from tumbleturn.scratch import Iterations, materialise
 from tumbleturn.views.results import v_race_results
 
 
@@ -37,8 +37,9 @@ def strengths(records: DataFrame, iterations: int = 20) -> DataFrame:
     )
 
     ratings = swimmers.selectExpr("node", "wins", "1D AS strength")
+    steps = Iterations()
     for _ in range(iterations):
-        ratings = materialise(_next_ratings(pairs, ratings))
+        ratings = steps.store(_next_ratings(pairs, ratings))
     return swimmers.join(ratings.drop("wins"), "node").drop("node")
 
 

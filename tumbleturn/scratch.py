@@ -53,8 +53,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _scope_folder.reset(token)
-        system, location = hadoop_path(spark, folder)
-        system.delete(location, True)
+        _remove(spark, folder)
 
 
 def materialise(
@@ -68,3 +67,24 @@ def materialise(
     folder = scratch_folder(spark)
     rows.write.partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+class Iterations:
+    """The states of a loop in which each follows from the last alone, so only that is kept."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def store(self, state: DataFrame) -> DataFrame:
+        """As :func:`materialise`, but the state stored before can no longer be read afterwards."""
+        spark, outdated = state.sparkSession, self._folder
+        self._folder = scratch_folder(spark)
+        state.write.parquet(self._folder)
+        if outdated:
+            _remove(spark, outdated)
+        return spark.read.schema(state.schema).parquet(self._folder)
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    system, location = hadoop_path(spark, own_folder)
+    system.delete(location, True)
