@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Jobs over 14 tables generate more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Equal stages of different plans then share one generated class.
+    "spark.sql.codegen.useIdInClassName": "false",
+    # With a class loader per session, compiling a class makes a remote call for each name in it.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Spark describes a plan anew whenever a stage ends; the long form is slow and goes unread.
     "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression makes plans slower to build.
