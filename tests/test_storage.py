@@ -119,11 +119,11 @@ def test_an_export_keeps_its_address_and_replaces_only_its_own_files(spark, tmp_
     def export(name, rows):
         draft = draft_replacement(spark, str(tmp_path))
         draft.write(name, spark.range(rows))
-        draft.export()
+        return draft.export().read(name)
 
     export("a", 5)
     (tmp_path / "a" / "notes.txt").write_text("kept")
-    export("a", 2)
+    assert export("a", 2).count() == 2
     assert spark.read.parquet(f"{tmp_path}/a/*.parquet").count() == 2
     assert (tmp_path / "a" / "notes.txt").read_text() == "kept"
 

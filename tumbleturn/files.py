@@ -1,5 +1,6 @@
 """Small control files on whichever file system Spark itself reads and writes."""
 
+from fnmatch import fnmatchcase
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -24,19 +25,19 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def any_data_file(spark: SparkSession, path: str) -> str | None:
+def any_data_file(spark: SparkSession, path: str, names: str = "*") -> str | None:
     """One non-empty file that Spark would read at or below ``path``, found without listing all."""
     system, location = hadoop_path(spark, path)
     listing = system.listStatusIterator(location)
     while listing.hasNext():
         status = listing.next()
-        found = status.getPath().toString()
-        if status.getPath().getName().startswith(("_", ".")):
+        found, name = status.getPath().toString(), status.getPath().getName()
+        if name.startswith(("_", ".")):
             continue
         if status.isDirectory():
-            if below := any_data_file(spark, found):
+            if below := any_data_file(spark, found, names):
                 return below
-        elif status.getLen():
+        elif status.getLen() and fnmatchcase(name, names):
             return found
     return None
 

@@ -30,7 +30,7 @@ def import_deliveries(spark: SparkSession, deliveries_dir: str, warehouse_dir: s
 
     A delivery loads whole or not at all, and replaces its club's records only if it is sound and
     the club's highest revision; all other clubs stay as they are. The warehouse lists refused
-    deliveries with their reason and violations. One that it has assessed before is not read again,
+    deliveries with their reason and violations. One that it has assessed before is passed over,
     so a correction needs a new revision.
     """
     warehouse = Warehouse.open(spark, warehouse_dir)
@@ -43,7 +43,7 @@ def import_deliveries(spark: SparkSession, deliveries_dir: str, warehouse_dir: s
             parsed = ParsedDeliveries(deliveries_dir, new.where("club_id IS NOT NULL"))
             add_workbooks(draft, parsed.records, _inventory(new, parsed.files))
             DELIVERED_FILES.upsert(draft, parsed.files)
-            require_sound_references(Warehouse(draft))
+            require_sound_references(Warehouse(draft), new)
             warehouse = Warehouse(draft.publish())
     return _report(warehouse, offered)
 

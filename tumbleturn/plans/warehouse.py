@@ -189,12 +189,12 @@ def rebuild(
         if on_table_finished:
             on_table_finished(entity.name)
 
-    def judge(violations: DataFrame) -> DataFrame:
+    def assess(violations: DataFrame) -> DataFrame:
         return VERDICTS.versions(draft, _verdicts(extract.inventory(), records(), violations))
 
     with scratch_scope(spark):
         violations = step(VIOLATIONS, lambda: find_violations(records()))
-        verdicts = step(VERDICTS.name, partial(judge, violations))
+        verdicts = step(VERDICTS.name, partial(assess, violations))
         for level in load_levels():
             run_together(spark, {entity.name: partial(load, entity, verdicts) for entity in level})
     require_sound_references(Warehouse(draft))
@@ -234,11 +234,13 @@ def add_sheet_rows(sheet_rows: DataFrame, warehouse_dir: str | None = None) -> W
     return Warehouse(draft.publish())
 
 
-def require_sound_references(warehouse: Warehouse) -> None:
-    """Raise ``BrokenReferenceError`` if the written tables refer to a record that they lack."""
+def require_sound_references(warehouse: Warehouse, workbooks: DataFrame | None = None) -> None:
+    """Raise ``BrokenReferenceError`` if all or some written workbooks refer to a missing record."""
     records = union_all(
         as_records(warehouse.table(entity.name), entity, ORIGIN) for entity in ALL_ENTITIES
     )
+    if workbooks is not None:
+        records = with_match(records, workbooks, WORKBOOK)
     broken = broken_references(records, ALL_ENTITIES, WORKBOOK)
     if count := broken.count():
         raise BrokenReferenceError(f"{count} broken references, such as {broken.take(5)}")

@@ -33,16 +33,18 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.write.options(**options).csv(folder)
 
 
-def read_csv(spark: SparkSession, deliveries: Sequence[str], schema: StructType | str) -> DataFrame:
+def read_csv(
+    spark: SparkSession, deliveries: Sequence[str], schema: StructType | str, names: str = "*"
+) -> DataFrame:
     """Read deliveries of CSV files as one table with the declared ``schema``.
 
     A delivery is a file, or a folder whose files, at any depth, share a header. Columns are found
     by header name, extra ones are ignored and empty fields are null. A missing column raises
     ``ValueError`` at once; a value that does not fit its type, or a file whose header is unlike the
-    rest of its delivery, fails the read.
+    rest of its delivery, fails the read. Only files whose name matches the glob ``names`` count.
     """
     declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return union_all(_read_delivery(spark, delivery, declared) for delivery in deliveries)
+    return union_all(_read_delivery(spark, delivery, declared, names) for delivery in deliveries)
 
 
 def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
@@ -58,8 +60,10 @@ def read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
         wanted *= 4
 
 
-def _read_delivery(spark: SparkSession, delivery: str, declared: StructType) -> DataFrame:
-    sample = any_data_file(spark, delivery)
+def _read_delivery(
+    spark: SparkSession, delivery: str, declared: StructType, names: str
+) -> DataFrame:
+    sample = any_data_file(spark, delivery, names)
     if sample is None:
         return literal_table(spark, [], declared)
     header, line_end = read_header(spark, sample)
@@ -70,5 +74,5 @@ def _read_delivery(spark: SparkSession, delivery: str, declared: StructType) ->
     types = {field.name: field.dataType for field in declared}
     as_delivered = StructType([StructField(name, types.get(name, StringType())) for name in header])
     options = {**_DIALECT, "multiLine": True, "lineSep": line_end, "enforceSchema": False}
-    reader = spark.read.schema(as_delivered).options(**options)
+    reader = spark.read.schema(as_delivered).options(**options, pathGlobFilter=names)
     return reader.csv(delivery, mode="FAILFAST", recursiveFileLookup=True).select(declared.names)

@@ -19,6 +19,7 @@ import logging
 from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import asdict, dataclass, field, replace
+from fnmatch import fnmatchcase
 from functools import partial
 from itertools import count
 from typing import Any
@@ -45,6 +46,9 @@ _MAX_RANGES = 1 << 16
 # This file marks a folder as written by an export, which a later export may therefore replace.
 _EXPORT_MARK = "_EXPORTED"
 
+# What Spark calls the files it writes. Any other file in a data set's folder is someone else's.
+_OWN_FILES = "part-*"
+
 
 @dataclass(frozen=True)
 class DataSet:
@@ -90,12 +94,13 @@ class Release:
         folders, data_set = self.folders(name), self.data_sets[name]
         schema = StructType.fromJson(data_set.schema)
         if data_set.file_format == "csv":
-            return read_csv(self.spark, folders, schema)
+            return read_csv(self.spark, folders, schema, _OWN_FILES)
         if near is not None and data_set.ranges and data_set.cluster_by in near.columns:
             column = schema[data_set.cluster_by]
             values = near.select(near[column.name].cast(column.dataType))
             folders = self._folders_near(data_set, values)
-        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+        reader = self.spark.read.schema(schema)
+        return reader.parquet(*folders, recursiveFileLookup=True, pathGlobFilter=_OWN_FILES)
 
     def _folders_near(self, data_set: DataSet, values: DataFrame) -> list[str]:
         finest = _range_of(values.columns[0], max(data_set.ranges.values()))
@@ -195,7 +200,7 @@ class Draft(Release):
             files.create_file(self.spark, f"{written}/{_EXPORT_MARK}", "")
             if address in in_use:
                 for path in files.matches(self.spark, f"{address}/[!_.]*"):
-                    if not (entry := path.rpartition("/")[2]).startswith("part-"):
+                    if not fnmatchcase(entry := path.rpartition("/")[2], _OWN_FILES):
                         files.move(self.spark, path, f"{written}/{entry}")
                 files.move(self.spark, address, f"{self.root}/_earlier/{self._part(name)}")
             files.move(self.spark, written, address)
