@@ -1,7 +1,6 @@
 """Turning texts into token ids, without running the tokenizer again for a word it has seen."""
 
 import json
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -80,12 +79,6 @@ class Encoder:
         return np.fromiter(chain.from_iterable(ids), np.uint32), lengths
 
 
-@lru_cache(maxsize=1)
-def load_encoder(definition: str) -> Encoder:
-    """This process's encoder, which keeps what it has learned from one task to the next."""
-    return Encoder(definition)
-
-
 def _encodes_word_by_word(definition: dict) -> bool:
     def steps(stage: str, listed_as: str) -> list[dict]:
         return definition[stage].get(listed_as, [definition[stage]]) if definition[stage] else []

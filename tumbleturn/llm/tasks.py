@@ -36,6 +36,16 @@ def prepare_workers(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, 4 * MEGABYTE)
 
 
+def trim_worker_memory() -> None:
+    """Return what earlier tasks of this worker have freed, and let Arrow share numpy's allocator.
+
+    Workers are reused from job to job, and two allocators would each keep their own peak.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.system_memory_pool().release_unused()
+
+
 def map_texts(
     docs: DataFrame,
     work: Callable[[pa.RecordBatch], pa.RecordBatch],
@@ -45,6 +55,7 @@ def map_texts(
     """Apply ``work`` to batches of whole rows that hold about ``portion_bytes`` of ``text``."""
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trim_worker_memory()
         for batch in batches:
             for portion in portions(batch["text"], portion_bytes):
                 yield work(batch[portion])

@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from tumbleturn import files
 from tumbleturn.llm.arrays import list_column, runs
 from tumbleturn.llm.corpus import texts
-from tumbleturn.llm.encoding import load_encoder
-from tumbleturn.llm.tasks import MEGABYTE, prepare_workers, stored_result
+from tumbleturn.llm.encoding import Encoder
+from tumbleturn.llm.tasks import MEGABYTE, prepare_workers, stored_result, trim_worker_memory
 from tumbleturn.llm.words import portions
 from tumbleturn.scratch import materialise
 
@@ -76,10 +76,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
-    definition = spark.sparkContext.broadcast(files.read_bytes(spark, tokenizer_path).decode())
+    # A worker keeps a broadcast from task to task of one job, and so the words that it has seen.
+    definition = files.read_bytes(spark, tokenizer_path).decode()
+    encoder = spark.sparkContext.broadcast(Encoder(definition))
     rows = texts(docs).withColumn("text", F.make_valid_utf8("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    write = partial(_write_shard, definition, end_id, _address(spark, folder))
+    write = partial(_write_shard, encoder, end_id, _address(spark, folder))
     shards = materialise(ordered.mapInArrow(write, _SHARDS))
 
     # This window sees one row per shard.
@@ -109,12 +111,13 @@ def _address(spark: SparkSession, folder: str) -> str:
 
 
 def _write_shard(
-    definition: Broadcast, end_id: int, folder: str, batches: Iterable[pa.RecordBatch]
+    shared: Broadcast, end_id: int, folder: str, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     parts = (batch[part] for batch in batches for part in portions(batch["text"], 4 * MEGABYTE))
     if (first := next(parts, None)) is None:
         return
-    encoder = load_encoder(definition.value)
+    trim_worker_memory()
+    encoder = shared.value
     token_bytes = 2 if max(encoder.highest_id, end_id) < 1 << 16 else 4
     system, root = fs.FileSystem.from_uri(folder)
     system.create_dir(root)
