@@ -27,6 +27,8 @@ SHARD_KEYS = 1_000_000
 _SPARE_BITS = 16
 _LEAST_BITS = 40
 
+_ADDRESS = "task int, block long, kind long, shard int"
+
 Block = dict[str, np.ndarray]
 
 
@@ -65,19 +67,20 @@ class CountedBlocks:
         self._keys_of = keys_of
         layout = "size long, names array<string>, arrays array<binary>"
         blocks = map_texts(docs, partial(_store, summarise), layout, BLOCK_BYTES)
-        self._blocks = materialise(blocks.withColumn("block", F.monotonically_increasing_id()))
+        places = {"task": F.spark_partition_id(), "block": F.monotonically_increasing_id()}
+        self._blocks = materialise(blocks.withColumns(places))
 
-        size = self._blocks.agg(F.sum("size")).first()[0] or 0
-        shards = max(size // SHARD_KEYS, docs.sparkSession.sparkContext.defaultParallelism) + 1
+        size, last_task = self._blocks.agg(F.sum("size"), F.max("task")).fillna(0).first()
+        self._tasks = last_task + 1
+        shards = max(size // SHARD_KEYS, docs.sparkSession.sparkContext.defaultParallelism, 2)
         spare = max(64 - max(size.bit_length() + _SPARE_BITS, _LEAST_BITS), 0)
         slices = self._blocks.mapInArrow(
-            partial(_slices, keys_of, shards, spare),
-            "block long, kind long, shard long, keys binary, counts binary",
+            partial(_slices, keys_of, shards, spare), f"{_ADDRESS}, keys binary, counts binary"
         )
+        # Shards and blocks are few and large, so hashing them would fill the tasks unevenly.
+        by_shard = slices.repartitionById(shards, "shard").groupBy("shard", "kind")
         self._answers = materialise(
-            slices.groupBy("kind", "shard").applyInArrow(
-                _answer, "block long, kind long, shard long, totals binary, n long, different long"
-            )
+            by_shard.applyInArrow(_answer, f"{_ADDRESS}, totals binary, n long, different long")
         )
 
     def census(self, kind: int = 0) -> tuple[int, int]:
@@ -100,8 +103,11 @@ class CountedBlocks:
                 counts.append(Counts(np.concatenate([np.zeros(0, np.int64), *totals]), index))
             return work(block, counts)
 
-        answers = self._answers.select("block", "kind", "shard", "totals").groupBy("block")
-        return self._blocks.groupBy("block").cogroup(answers).applyInArrow(apply, schema)
+        blocks, answers = (
+            table.repartitionById(self._tasks, "task").groupBy("task", "block")
+            for table in (self._blocks, self._answers)
+        )
+        return blocks.cogroup(answers).applyInArrow(apply, schema)
 
 
 def _store(summarise: Callable[[pa.RecordBatch], Block], batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -131,9 +137,10 @@ def _slices(
             starts, _ = runs(shard)
             yield pa.record_batch(
                 {
+                    "task": np.full(len(starts), row["task"], np.int32),
                     "block": np.full(len(starts), row["block"]),
                     "kind": np.full(len(starts), kind),
-                    "shard": shard[starts],
+                    "shard": shard[starts].astype(np.int32),
                     "keys": list(map(pack, np.split(hashes, starts[1:]))),
                     "counts": list(map(pack, np.split(counts, starts[1:]))),
                 }
@@ -154,7 +161,7 @@ def _answer(slices: pa.Table) -> pa.Table:
     totals = np.bincount(index, np.concatenate(counts)).astype(np.int64)
     return pa.table(
         {
-            **{name: slices[name] for name in ("block", "kind", "shard")},
+            **{name: slices[name] for name in ("task", "block", "kind", "shard")},
             "totals": list(map(pack, np.split(totals[index], cuts))),
             "n": np.full(len(slices), totals.sum()),
             "different": np.full(len(slices), np.count_nonzero(totals)),
