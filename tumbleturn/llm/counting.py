@@ -3,31 +3,39 @@
 A row per occurrence would make a shuffle many times the size of the text. Documents are instead
 stored in blocks of a few megabytes. Each block adds up its own keys, sorts them and sends a packed
 slice to every shard of the key space. A shard adds up the slices and answers each with the totals
-in the same order. A key reaches its shard at most once per block, however hot it is, and no table
-of counts is ever broadcast or brought to one place.
+in the same order. No table of counts is ever broadcast or brought to one place.
+
+Blocks and shards both grow in number with the corpus, so slices between all of them would grow with
+its square. With many shards, the slices therefore pass through relays that add them up on the way.
+Every stop then deals with a bounded number of others, however hot a key is.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from typing import NamedTuple
+from itertools import count
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tumbleturn.llm.arrays import distinct, offsets_of, pack, runs, unpack
+from tumbleturn.llm.arrays import distinct, mix, offsets_of, pack, runs, unpack
 from tumbleturn.llm.tasks import MEGABYTE, map_texts
 from tumbleturn.scratch import materialise
 
 BLOCK_BYTES = 4 * MEGABYTE
 SHARD_KEYS = 1_000_000
+# The most slices that a block or relay sends. Two hops reach enough shards for 100 TB of text.
+FAN_OUT = 4096
 
 # Abridged keys keep this many bits more than it takes to number all occurrences.
 _SPARE_BITS = 16
 _LEAST_BITS = 40
 
 _ADDRESS = "task int, block long, kind long, shard int"
+_SLICES = f"{_ADDRESS}, keys binary, counts binary"
+_ANSWERS = f"{_ADDRESS}, totals binary"
 
 Block = dict[str, np.ndarray]
 
@@ -51,6 +59,34 @@ class Counts(NamedTuple):
     index: np.ndarray
 
 
+class Route(NamedTuple):
+    """The way from the blocks to the shards: a butterfly network of ``hops`` steps.
+
+    A stop's number has that many digits to the base ``fan``. A block may start anywhere, and each
+    hop replaces one more leading digit by that of the key's shard.
+    """
+
+    fan: int
+    hops: int
+
+    @classmethod
+    def reaching(cls, shards: int) -> Self:
+        """The shortest route to at least so many shards, and the narrowest of that length."""
+        hops = next(hops for hops in count(1) if FAN_OUT**hops >= shards)
+        return cls(next(fan for fan in count(2) if fan**hops >= shards), hops)
+
+    @property
+    def shards(self) -> int:
+        """The number of stops after any hop."""
+        return self.fan**self.hops
+
+    def stops(self, keys: np.ndarray, here: int, hop: int) -> np.ndarray:
+        """Where a hop, counted from 1, takes each key; sorted keys go to ascending stops."""
+        shard = (keys // np.uint64((1 << 64) // self.shards + 1)).view(np.int64)
+        undecided = self.fan ** (self.hops - hop)
+        return shard - shard % undecided + here % undecided
+
+
 class CountedBlocks:
     """A corpus as stored blocks, with the corpus-wide counts of the keys in each.
 
@@ -72,20 +108,24 @@ class CountedBlocks:
 
         size, last_task = self._blocks.agg(F.sum("size"), F.max("task")).fillna(0).first()
         self._tasks = last_task + 1
-        shards = max(size // SHARD_KEYS, docs.sparkSession.sparkContext.defaultParallelism, 2)
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        self._route = Route.reaching(max(size // SHARD_KEYS, cores))
         spare = max(64 - max(size.bit_length() + _SPARE_BITS, _LEAST_BITS), 0)
-        slices = self._blocks.mapInArrow(
-            partial(_slices, keys_of, shards, spare), f"{_ADDRESS}, keys binary, counts binary"
-        )
-        # Shards and blocks are few and large, so hashing them would fill the tasks unevenly.
-        by_shard = slices.repartitionById(shards, "shard").groupBy("shard", "kind")
-        self._answers = materialise(
-            by_shard.applyInArrow(_answer, f"{_ADDRESS}, totals binary, n long, different long")
-        )
+        slices = self._blocks.mapInArrow(partial(_slices, keys_of, self._route, spare), _SLICES)
+
+        trail = []
+        for hop in range(2, self._route.hops + 1):
+            slices, places = self._relayed(slices, hop)
+            trail.append(places)
+        summed = self._at(slices).applyInArrow(_answer, f"{_ANSWERS}, n long, different long")
+        self._answers = self._summed = materialise(summed)
+        for places in reversed(trail):
+            met = self._at(places).cogroup(self._at(self._answers, "task"))
+            self._answers = materialise(met.applyInArrow(_pass_back, _ANSWERS))
 
     def census(self, kind: int = 0) -> tuple[int, int]:
         """The sum of all counts of one kind of key, and how many different keys have a count."""
-        shards = self._answers.where(F.col("kind") == kind).select("shard", "n", "different")
+        shards = self._summed.where(F.col("kind") == kind).select("shard", "n", "different")
         total, different = shards.distinct().agg(F.sum("n"), F.sum("different")).first()
         return total or 0, different or 0
 
@@ -109,6 +149,22 @@ class CountedBlocks:
         )
         return blocks.cogroup(answers).applyInArrow(apply, schema)
 
+    def _at(self, slices: DataFrame, stop: str = "shard") -> GroupedData:
+        """Stops are few and large, so hashing them would fill the tasks unevenly."""
+        tasks = min(self._route.shards, max(self._tasks, FAN_OUT))
+        return slices.repartitionById(tasks, stop).groupBy(stop, "kind")
+
+    def _relayed(self, slices: DataFrame, hop: int) -> tuple[DataFrame, DataFrame]:
+        """The slices that relays send on, and the ``places`` of those they received among them."""
+        route = self._route
+
+        def relay(received: pa.Table) -> pa.Table:
+            return _relay(route, hop, received)
+
+        both = materialise(self._at(slices).applyInArrow(relay, f"{_SLICES}, places binary"))
+        onward = both.where("places IS NULL").drop("places")
+        return onward, both.where("places IS NOT NULL").drop("keys", "counts")
+
 
 def _store(summarise: Callable[[pa.RecordBatch], Block], batch: pa.RecordBatch) -> pa.RecordBatch:
     block = {"doc_id": batch["doc_id"].to_numpy(), **summarise(batch)}
@@ -122,29 +178,20 @@ def _load(row: dict) -> Block:
 
 def _slices(
     keys_of: Callable[[Block], list[Keys]],
-    shards: int,
+    route: Route,
     spare_bits: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for row in (row for batch in batches for row in batch.to_pylist()):
+        start = mix(np.array([row["block"]], np.uint64)).item()
         for kind, keys in enumerate(keys_of(_load(row))):
             if not len(keys.hashes):
                 continue
             hashes, counts = _tally(keys)
             if keys.abridged:
                 hashes &= ~np.uint64((1 << spare_bits) - 1)
-            shard = (hashes // np.uint64((1 << 64) // shards + 1)).view(np.int64)
-            starts, _ = runs(shard)
-            yield pa.record_batch(
-                {
-                    "task": np.full(len(starts), row["task"], np.int32),
-                    "block": np.full(len(starts), row["block"]),
-                    "kind": np.full(len(starts), kind),
-                    "shard": shard[starts].astype(np.int32),
-                    "keys": list(map(pack, np.split(hashes, starts[1:]))),
-                    "counts": list(map(pack, np.split(counts, starts[1:]))),
-                }
-            )
+            sender = row["task"], row["block"], kind
+            yield _sliced(sender, route.stops(hashes, start, 1), hashes, counts)
 
 
 def _tally(keys: Keys) -> tuple[np.ndarray, np.ndarray]:
@@ -154,16 +201,61 @@ def _tally(keys: Keys) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.bincount(index, keys.weights).astype(np.int64)
 
 
-def _answer(slices: pa.Table) -> pa.Table:
-    keys, counts = (list(map(unpack, slices[name].to_pylist())) for name in ("keys", "counts"))
-    cuts = offsets_of(np.array(list(map(len, keys))))[1:-1]
-    _, index = distinct(np.concatenate(keys).view(np.uint64))
-    totals = np.bincount(index, np.concatenate(counts)).astype(np.int64)
-    return pa.table(
+def _sliced(
+    sender: tuple[int, int, int], stops: np.ndarray, keys: np.ndarray, counts: np.ndarray
+) -> pa.RecordBatch:
+    """Sorted keys and their counts as one row for each stop that they go to."""
+    task, block, kind = sender
+    starts, _ = runs(stops)
+    return pa.record_batch(
         {
-            **{name: slices[name] for name in ("task", "block", "kind", "shard")},
-            "totals": list(map(pack, np.split(totals[index], cuts))),
-            "n": np.full(len(slices), totals.sum()),
-            "different": np.full(len(slices), np.count_nonzero(totals)),
+            "task": np.full(len(starts), task, np.int32),
+            "block": np.full(len(starts), block),
+            "kind": np.full(len(starts), kind),
+            "shard": stops[starts].astype(np.int32),
+            "keys": list(map(pack, np.split(keys, starts[1:]))),
+            "counts": list(map(pack, np.split(counts, starts[1:]))),
         }
     )
+
+
+def _added_up(slices: pa.Table) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The different keys of some slices, their totals, and where each slice's keys are in them."""
+    keys, counts = _unpacked(slices["keys"]), _unpacked(slices["counts"])
+    cuts = offsets_of(np.array(list(map(len, keys))))[1:-1]
+    different, index = distinct(np.concatenate(keys).view(np.uint64))
+    totals = np.bincount(index, np.concatenate(counts)).astype(np.int64)
+    return different, totals, np.split(index, cuts)
+
+
+def _relay(route: Route, hop: int, slices: pa.Table) -> pa.Table:
+    """A relay gives its own number as the ``task`` that the answers must come back to."""
+    keys, totals, places = _added_up(slices)
+    here, kind = (slices[name][0].as_py() for name in ("shard", "kind"))
+    onward = pa.table(_sliced((here, 0, kind), route.stops(keys, here, hop), keys, totals))
+    remembered = _addressed(slices, places=list(map(pack, places)))
+    return pa.concat_tables([onward, remembered], promote_options="default")
+
+
+def _answer(slices: pa.Table) -> pa.Table:
+    _, totals, places = _added_up(slices)
+    return _addressed(
+        slices,
+        totals=[pack(totals[each]) for each in places],
+        n=np.full(len(slices), totals.sum()),
+        different=np.full(len(slices), np.count_nonzero(totals)),
+    )
+
+
+def _pass_back(remembered: pa.Table, answers: pa.Table) -> pa.Table:
+    totals = np.concatenate(_unpacked(answers.sort_by("shard")["totals"]))
+    places = _unpacked(remembered["places"])
+    return _addressed(remembered, totals=[pack(totals[each]) for each in places])
+
+
+def _addressed(slices: pa.Table, **columns: np.ndarray | list[bytes]) -> pa.Table:
+    return pa.table({name: slices[name] for name in ("task", "block", "kind", "shard")} | columns)
+
+
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    return list(map(unpack, column.to_pylist()))
