@@ -77,3 +77,26 @@ def test_clean_rows_are_kept_whole_also_when_nothing_is_broadcast(spark, benchma
 
 def test_an_empty_benchmark_finds_nothing(spark, benchmark):
     assert benchmark_matches(documents(spark, {1: ORIGINAL}), benchmark.limit(0)).isEmpty()
+
+
+def test_stock_phrases_pair_nothing_by_themselves_but_still_count(spark, monkeypatch):
+    short, long = "which of the following is the best answer to", prose(60, 13, "bb")
+    own = [prose(100 + n, 20, "cc").split() for n in range(40)]
+    items = [(n, " ".join([short if n < 20 else long, *words])) for n, words in enumerate(own)]
+    texts = {n: f"{prose(n, 9)} {short} {prose(-n, 9)}" for n in range(10, 40)}
+    texts |= {1: " ".join([short, *own[3][:4]]), 2: " ".join([short, *own[3][:3]]), 3: long}
+    matching, paired = decontamination._matching_windows, set()
+
+    def watched(*arguments):
+        windows = materialise(matching(*arguments))
+        paired.update(doc_id for (doc_id,) in rows_of(windows, "doc_id"))
+        return windows
+
+    monkeypatch.setattr(decontamination, "_matching_windows", watched)
+    questions = literal_table(spark, items, "item_id long, text string")
+    found = benchmark_matches(documents(spark, texts), questions)
+    assert rows_of(found, "doc_id", "item_id", "start", "end") == [
+        (1, 3, 0, 13),
+        *((3, n, 0, 13) for n in range(20, 40)),
+    ]
+    assert paired == {1, 2, 3}

@@ -4,6 +4,10 @@ Both sides are reduced to templates, and the hashes of their windows are joined.
 neighbouring diagonals make an occurrence. Its slots are then compared: in a question that was
 re-parameterised, a value that recurs has been replaced by the same value each time. All of this is
 DataFrame code, and no Python runs on the executors.
+
+A stock phrase, such as "which of the following is the best answer", would pair every document that
+has it with every item that has it. Where an item's stock phrases are too little evidence by
+themselves, they are compared only with the documents that match another of its windows.
 """
 
 from dataclasses import dataclass
@@ -15,9 +19,13 @@ from tumbleturn.llm.canonical import canonical, is_slot, tokens, value
 from tumbleturn.llm.corpus import broadcast_if_small, one_per_id, texts, with_ids, without_ids
 from tumbleturn.llm.diagonals import merge_diagonals
 from tumbleturn.llm.tasks import stored_result
-from tumbleturn.operators.joins import lookup
+from tumbleturn.operators.joins import lookup, with_match, without_match
 from tumbleturn.scratch import materialise
 
+# A window that the benchmark has more often than this is a stock phrase. No result depends on it.
+STOCK_WINDOWS = 16
+
+_COVERED = "explode(sequence(first, first + width - 1))"
 _OCCURRENCE = ["doc_id", "item", "occurrence"]
 # A window of hardly anything but slots would match every table of numbers or list of names.
 _WINDOW_LITERALS = 2
@@ -40,6 +48,10 @@ class Evidence:
     shortest_item: int = 5
     consistency: float = 0.75
 
+    def needed(self, item_tokens: str) -> Column:
+        """How many tokens must match, of an item whose length is in the named column."""
+        return F.least(F.lit(self.tokens), F.col(item_tokens) * self.coverage)
+
 
 @stored_result
 def benchmark_matches(
@@ -89,29 +101,57 @@ def drop_contaminated(
 
 def _aligned_tokens(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
     """For each occurrence with enough matches, the ``position`` of each ``item_position``."""
-    known = materialise(_item_windows(items, evidence.window))
-    widths = [row.width for row in known.select("width").distinct().take(evidence.window)]
-    form = F.transform(tokens("text"), lambda token: F.xxhash64(canonical(token)))
-    windows = F.array(*(_window_hashes("form", F.lit(n)) for n in widths or [evidence.window]))
     diagonals = (
-        docs.select("doc_id", form.alias("form"))
-        .select("doc_id", F.explode(windows).alias("hashes"))
-        .selectExpr("doc_id", "posexplode(hashes) AS (position, hash)")
-        .join(broadcast_if_small(known), "hash")
+        _matching_windows(docs, items, evidence)
         .withColumn("diagonal", F.expr("position - first"))
-        .withColumn("item_position", F.expr("explode(sequence(first, first + width - 1))"))
+        .withColumn("item_position", F.expr(_COVERED))
         .groupBy("doc_id", "item", "item_tokens", "diagonal")
         .agg(F.collect_set("item_position").alias("covered"))
     )
-    needed = F.least(F.lit(evidence.tokens), F.col("item_tokens") * evidence.coverage)
     return (
         merge_diagonals(diagonals, ["doc_id", "item"], evidence.drift)
         .withColumn("item_position", F.explode("covered"))
         .groupBy(*_OCCURRENCE, "item_tokens", "item_position")
         .agg(F.expr("min(item_position + diagonal)").alias("position"))
         .withColumn("matched", F.count("*").over(Window.partitionBy(_OCCURRENCE)))
-        .where(F.col("matched") >= needed)
+        .where(F.col("matched") >= evidence.needed("item_tokens"))
+    )
+
+
+def _matching_windows(docs: DataFrame, items: DataFrame, evidence: Evidence) -> DataFrame:
+    """The equal windows of each document and item that could have enough of them."""
+    known = materialise(_item_windows(items, evidence.window))
+    hits = materialise(_known_windows(docs, known, evidence.window))
+    stock = materialise(_stock_windows(known, evidence))
+    telling = hits.join(without_match(known, stock, ["item", "hash", "first"]), "hash")
+    candidates = telling.select("doc_id", "item").distinct()
+    return telling.unionByName(candidates.join(stock, "item").join(hits, ["doc_id", "hash"]))
+
+
+def _known_windows(docs: DataFrame, known: DataFrame, window: int) -> DataFrame:
+    """The ``position`` and ``hash`` of each window of a document that some item has too."""
+    widths = [row.width for row in known.select("width").distinct().take(window)]
+    form = F.transform(tokens("text"), lambda token: F.xxhash64(canonical(token)))
+    windows = F.array(*(_window_hashes("form", F.lit(n)) for n in widths or [window]))
+    return (
+        docs.select("doc_id", form.alias("form"))
+        .select("doc_id", F.explode(windows).alias("hashes"))
+        .selectExpr("doc_id", "posexplode(hashes) AS (position, hash)")
+        .join(broadcast_if_small(known.select("hash")), "hash", "left_semi")
+    )
+
+
+def _stock_windows(known: DataFrame, evidence: Evidence) -> DataFrame:
+    """The common windows of those items of which all of them together cover too little."""
+    frequent = known.groupBy("hash").count().where(F.col("count") > STOCK_WINDOWS)
+    common = with_match(known, frequent, ["hash"])
+    slight = (
+        common.withColumn("item_position", F.expr(_COVERED))
+        .groupBy("item", "item_tokens")
+        .agg(F.size(F.collect_set("item_position")).alias("covered"))
+        .where(F.col("covered") < evidence.needed("item_tokens"))
     )
+    return with_match(common, slight, ["item"])
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
