@@ -51,6 +51,21 @@ def test_the_files_hold_every_row_in_order(spark, configure, tmp_path, name, end
         write_token_files(docs, path, str(folder), end_id)
 
 
+def test_full_shards_end_even_within_the_rows_of_one_id(spark, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    path, folder = str(tokenizer_file("word_bpe_49k.json")), str(tmp_path / "tokens")
+    rows = sorted((n // 10, prose(n, 5 + n)) for n in range(30))
+    manifest = write_token_files(documents(spark, rows), path, folder, 2, shard_tokens=1)
+    assert rows_of(manifest, "n_docs") == [(2,)] * 15
+
+    tokenizer, expected, start = Tokenizer.from_file(path), [], 0
+    for doc_id, text in rows:
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+        expected.append((start, doc_id, ids))
+        start += len(ids)
+    assert rows_of(read_token_files(spark, folder), "start", "doc_id", "ids") == expected
+
+
 def test_remembering_and_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(encoding, "REMEMBERED_WORDS", 20)
     definition = tokenizer_file("word_bpe_49k.json").read_text()

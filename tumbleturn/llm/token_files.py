@@ -36,8 +36,12 @@ from tumbleturn.llm.tasks import MEGABYTE, prepare_workers, stored_result, trim_
 from tumbleturn.llm.words import portions
 from tumbleturn.scratch import materialise
 
+# A shard ends soon after this many tokens, so that one that must be fetched fits into memory.
+SHARD_TOKENS = 1 << 26
+
 _READ_TOKENS = 1 << 20
-_SHARDS = "name string, first_doc_id long, n_docs long, n_tokens long, token_bytes long"
+_PORTION_BYTES = 4 * MEGABYTE
+_SHARDS = "name string, n_docs long, n_tokens long, token_bytes long, first_doc_id long, part long"
 
 
 @dataclass(frozen=True)
@@ -66,12 +70,15 @@ class Shard:
 
 
 @stored_result
-def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id: int) -> DataFrame:
+def write_token_files(
+    docs: DataFrame, tokenizer_path: str, folder: str, end_id: int, shard_tokens: int = SHARD_TOKENS
+) -> DataFrame:
     """Encode every row, add ``end_id`` and write the ids in order of doc_id; return the manifest.
 
     ``tokenizer_path`` is a JSON file of the ``tokenizers`` library, and no special tokens are
     added. A null or empty text is the end id alone. Rows that share an id, as those of a mix with
     repeats do, are all written, in order of their text. A folder that has a manifest is refused.
+    A shard holds whole documents, and ends with the batch of them that reaches ``shard_tokens``.
     """
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/manifest"):
@@ -81,12 +88,12 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, end_id:
     encoder = spark.sparkContext.broadcast(Encoder(definition))
     rows = texts(docs).withColumn("text", F.make_valid_utf8("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    write = partial(_write_shard, encoder, end_id, _address(spark, folder))
+    write = partial(_write_shards, encoder, end_id, _address(spark, folder), shard_tokens)
     shards = materialise(ordered.mapInArrow(write, _SHARDS))
 
     # This window sees one row per shard.
-    base = F.sum("n_tokens").over(Window.orderBy("first_doc_id")) - F.col("n_tokens")
-    shards.withColumn("base", base).write.parquet(f"{folder}/manifest")
+    base = F.sum("n_tokens").over(Window.orderBy("first_doc_id", "part")) - F.col("n_tokens")
+    shards.withColumn("base", base).drop("part").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
 
@@ -110,14 +117,22 @@ def _address(spark: SparkSession, folder: str) -> str:
     return system.makeQualified(location).toUri().toASCIIString()
 
 
-def _write_shard(
-    shared: Broadcast, end_id: int, folder: str, batches: Iterable[pa.RecordBatch]
+def _write_shards(
+    shared: Broadcast, end_id: int, folder: str, limit: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    parts = (batch[part] for batch in batches for part in portions(batch["text"], 4 * MEGABYTE))
-    if (first := next(parts, None)) is None:
-        return
+    """The ``part`` number orders those shards of a task that begin with the same id."""
     trim_worker_memory()
-    encoder = shared.value
+    parts = (batch[part] for batch in batches for part in portions(batch["text"], _PORTION_BYTES))
+    for number, first in enumerate(parts):
+        shard = _write_shard(shared.value, end_id, folder, limit, chain([first], parts))
+        place = {"first_doc_id": first["doc_id"][0].as_py(), "part": number}
+        yield pa.RecordBatch.from_pylist([shard | place])
+
+
+def _write_shard(
+    encoder: Encoder, end_id: int, folder: str, limit: int, parts: Iterator[pa.RecordBatch]
+) -> dict:
+    """Take parts until the shard has ``limit`` tokens or they run out, and describe the shard."""
     token_bytes = 2 if max(encoder.highest_id, end_id) < 1 << 16 else 4
     system, root = fs.FileSystem.from_uri(folder)
     system.create_dir(root)
@@ -129,16 +144,16 @@ def _write_shard(
             for suffix in ("tokens", "offsets", "ids")
         )
         offsets.write(np.zeros(1, "<u8"))
-        for part in chain([first], parts):
+        for part in parts:
             ids, lengths = encoder.encode(part["text"])
             tokens.write(np.insert(ids, np.cumsum(lengths), end_id).astype(f"<u{token_bytes}"))
             offsets.write((n_tokens + np.cumsum(lengths + 1)).astype("<u8"))
             doc_ids.write(part["doc_id"].to_numpy().astype("<i8"))
             n_docs += len(part)
             n_tokens += len(ids) + len(part)
-
-    shard = {"name": name, "first_doc_id": first["doc_id"][0].as_py(), "n_docs": n_docs}
-    yield pa.RecordBatch.from_pylist([{**shard, "n_tokens": n_tokens, "token_bytes": token_bytes}])
+            if n_tokens >= limit:
+                break
+    return {"name": name, "n_docs": n_docs, "n_tokens": n_tokens, "token_bytes": token_bytes}
 
 
 def _read_shards(
