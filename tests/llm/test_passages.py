@@ -1,5 +1,7 @@
 """Fuzzy passages that are planted in made-up prose, with deliberate edits."""
 
+from itertools import product
+
 import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, untidy
@@ -14,6 +16,10 @@ def around(seed, middle):
     return f"{prose(seed, 140, 'bb')} <{seed} {middle} {seed}> {prose(-seed - 1000, 29, 'cc')}"
 
 
+def replaced(text, places, mark="x"):
+    return " ".join(f"{mark}{at}" if at in places else word for at, word in enumerate(text.split()))
+
+
 TEXTS = {
     **ODD_TEXTS,
     1: around(1, PASSAGE),
@@ -29,6 +35,8 @@ TEXTS = {
     11: around(11, " ".join([*WORDS[:100], prose(110, 40, "bb"), *WORDS[140:]])),
     12: "ha " * 400,
     13: around(13, " ".join(word for word in prose(130, 8).split() for _ in range(17))),
+    14: around(14, prose(140, 50)),
+    15: around(15, replaced(prose(140, 50), range(4, 45, 5))),
     **{20 + n: " ".join(prose(20, 50).split()[4 * n : 4 * n + 14]) for n in range(10)},
     30: around(30, prose(20, 50)),
     31: around(31, prose(20, 50)),
@@ -60,6 +68,7 @@ def passages(docs):
         pytest.param(10, [(9, 0, 55, 0, 55, 1)], id="whole copy"),
         pytest.param(11, [(1, 141, 241, 141, 241, 1), (1, 281, 441, 281, 441, 1)], id="new middle"),
         pytest.param(13, [], id="a stutter does not align a text with itself"),
+        pytest.param(15, [(14, 141, 191, 141, 191, 41 / 50)], id="a single common seed"),
         pytest.param(31, [(30, 141, 191, 141, 191, 1)], id="all seeds seen elsewhere before"),
     ],
 )
@@ -67,6 +76,19 @@ def test_a_passage_is_aligned_with_its_first_occurrence(passages, doc_id, expect
     assert rows_of(passages.where(passages.doc_id == doc_id).drop("doc_id")) == expected
 
 
+def test_short_passages_with_an_edit_every_few_words_are_all_found(spark):
+    texts, expected = {}, []
+    for n, (size, every) in enumerate(product(range(50, 81), range(6, 10))):
+        passage = prose(2000 + n, size)
+        texts |= {2 * n: passage, 2 * n + 1: edited(passage, every)}
+        last_edit = range(every // 2, size, every)[-1]
+        end = size if size - last_edit > 3 else last_edit
+        if end >= 50:
+            expected.append((2 * n + 1, 2 * n, 0, end))
+    found = repeated_passages(documents(spark, texts))
+    assert rows_of(found, "doc_id", "source_id", "start", "end") == expected
+
+
 def test_a_common_passage_gives_a_row_per_copy_and_not_per_pair(passages):
     found = rows_of(passages.where("doc_id BETWEEN 100 AND 199"), "doc_id", "source_id")
     assert found == [(doc_id, 100) for doc_id in range(101, 160)]

@@ -6,8 +6,8 @@ from itertools import pairwise, product
 from typing import NamedTuple
 
 # An alignment goes on past an edit of up to this many words if so many then agree again.
-_LONGEST_SKIP, _RESUMING_WORDS = 4, 3
-_SKIPS = sorted(product(range(_LONGEST_SKIP + 1), repeat=2), key=lambda by: (max(by), sum(by)))
+LONGEST_SKIP, RESUMING_WORDS = 4, 3
+_SKIPS = sorted(product(range(LONGEST_SKIP + 1), repeat=2), key=lambda by: (max(by), sum(by)))
 
 
 class Match(NamedTuple):
@@ -153,9 +153,9 @@ def _follow(
             yield Match(x, y, size)
         for skipped, source_skipped in _SKIPS:
             next_x, next_y = x + size + skipped, y + size + source_skipped
-            ahead = text[next_x : next_x + _RESUMING_WORDS]
-            resumes = ahead == source[next_y : next_y + _RESUMING_WORDS]
-            if resumes and len(ahead) == _RESUMING_WORDS and allows_diagonal(next_x - next_y):
+            ahead = text[next_x : next_x + RESUMING_WORDS]
+            resumes = ahead == source[next_y : next_y + RESUMING_WORDS]
+            if resumes and len(ahead) == RESUMING_WORDS and allows_diagonal(next_x - next_y):
                 x, y = next_x, next_y
                 break
         else:

@@ -1,6 +1,6 @@
 """Finding and removing passages that repeat earlier text, word for word or with edits.
 
-Seeds are word k-mers, thinned to the least of each few so that equal stretches keep the same ones.
+Every word k-mer that occurs more than once is a seed, and one common seed can lead to a passage.
 Every occurrence of a seed is joined to that seed's first occurrence in the corpus. A passage with a
 million copies so gives a million matches rather than all their pairs. The matches of a document
 with one source are chained, and each chain is aligned on the words around it.
@@ -12,15 +12,15 @@ a whole passage are therefore joined too, unthinned, so that no word-for-word re
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tumbleturn.llm.arrays import merge_spans, minimisers, offsets_of, owners, ranges, runs
-from tumbleturn.llm.chaining import Match, align_chain, chain_matches
+from tumbleturn.llm.arrays import merge_spans, offsets_of, owners, ranges, runs
+from tumbleturn.llm.chaining import LONGEST_SKIP, RESUMING_WORDS, Match, align_chain, chain_matches
 from tumbleturn.llm.corpus import Copies, attach, one_per_id, texts, with_ids, word_count
 from tumbleturn.llm.counting import Block, CountedBlocks, Counts, Keys
 from tumbleturn.llm.tasks import map_texts, stored_result
@@ -30,10 +30,13 @@ from tumbleturn.scratch import materialise
 
 # Words are fetched for an alignment in pages, as far as it can reach beyond the ends of its chain.
 _PAGE_WORDS, _REACH = 128, 64
-# In a tandem repeat such as "ha ha ha", one seed is kept in every so many words.
+# In a tandem repeat such as "ha ha ha", each seed is looked up once in so many words.
 _TANDEM_WORDS = 16
-# Matches with a source count as chance unless this many lie close, over this share of a passage.
-_SUPPORT_SEEDS, _SUPPORT_SHARE = 3, 0.3
+# A seed's flanks are a few bits of each word before and after it, the nearest word lowest.
+_FLANK_WORDS, _FLANK_BITS = LONGEST_SKIP + RESUMING_WORDS + 1, 4
+_SEEDS = (
+    "seed long, doc_id long, position long, whole boolean, before int, after int, tandem boolean"
+)
 _CHAINS = "doc_id long, source_id long, chain array<array<long>>, verbatim boolean"
 _PASSAGES = (
     "doc_id long, source_id long, start long, end long, source_start long, source_end long, "
@@ -45,22 +48,21 @@ _PASSAGES = (
 class PassageSearch:
     """A passage has ``min_words`` or more, and a share of ``min_identity`` equals its source.
 
-    Any ``seed_words + seed_spacing - 1`` equal words in a row hold a common seed. ``gap_cost`` is
+    It has ``seed_words`` equal words in a row somewhere, and three at either end. ``gap_cost`` is
     what a chain pays per skipped word, and more than ``max_gap`` new words in a row end a passage.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 5
-    seed_spacing: int = 6
     gap_cost: float = 0.25
     max_gap: int = 20
 
     def __post_init__(self) -> None:
         if not 0 < self.min_identity <= 1:
             raise ValueError("The identity lies above 0 and up to 1")
-        if self.min_words < _SUPPORT_SEEDS * self.seed_spacing + self.seed_words - 1:
-            raise ValueError(f"A passage must be long enough for {_SUPPORT_SEEDS} seeds")
+        if self.min_words < 3 * self.seed_words:
+            raise ValueError("A passage must be long enough for 3 seeds")
 
 
 @stored_result
@@ -74,11 +76,15 @@ def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch())
     docs = one_per_id(texts(docs))
     copies = Copies(docs)
     seeds = _shared_seeds(copies.originals, search)
-    firsts = seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "position")).alias("first"))
-    match = F.expr("struct(first.doc_id AS source_id, position AS x, first.position AS y, whole)")
+    place = F.struct("doc_id", "position", "before", "after")
+    firsts = seeds.groupBy("seed").agg(F.min(place).alias("source"))
+    match = F.expr(
+        "struct(source.doc_id AS source_id, position AS x, source.position AS y, before, after, "
+        "source.before AS source_before, source.after AS source_after, whole)"
+    )
     chains = materialise(
-        lookup(seeds, firsts, ["seed"])
-        .where("first <> struct(doc_id, position)")
+        lookup(seeds.where("NOT tandem"), firsts, ["seed"])
+        .where(F.col("source") < place)
         .groupBy("doc_id")
         .agg(F.collect_list(match).alias("matches"))
         .mapInArrow(partial(_chains, search), _CHAINS)
@@ -115,70 +121,119 @@ def _shared_seeds(docs: DataFrame, search: PassageSearch) -> DataFrame:
     """The occurrences of the seeds, short ones and ``whole`` passages, that are not unique."""
 
     def repeated(block: Block, counts: list[Counts]) -> pa.Table:
-        tables = []
-        for whole, seeds, (totals, index) in zip((False, True), kinds(block), counts, strict=True):
-            shared = totals[index] > 1
-            hashes, row, position = (column[shared] for column in seeds)
-            places = {"doc_id": block["doc_id"][row], "position": position}
-            flags = np.full(len(row), whole)
-            tables.append(pa.table({"seed": hashes.view(np.int64), **places, "whole": flags}))
+        words, tables = Words.from_block(block), []
+        for whole, size, (totals, index) in zip((False, True), sizes, counts, strict=True):
+            kmers, shared = words.ngrams(size), totals[index] > 1
+            hashes = kmers.hashes[shared].view(np.int64)
+            row, position = owners(kmers.lengths)[shared], ranges(0, kmers.lengths)[shared]
+            at = offsets_of(words.lengths)[row] + position
+            columns = {
+                "seed": hashes,
+                "doc_id": block["doc_id"][row],
+                "position": position,
+                "whole": np.full(len(row), whole),
+            }
+            if whole:
+                columns |= dict.fromkeys(["before", "after"], np.zeros(len(row), np.int32))
+                columns["tandem"] = np.zeros(len(row), bool)
+            else:
+                columns["before"] = _flanks(words, at - 1, -1)
+                columns["after"] = _flanks(words, at + size, 1)
+                columns["tandem"] = _tandem(hashes, row, position)
+            tables.append(pa.table(columns))
         return pa.concat_tables(tables)
 
-    def kinds(block: Block) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        words = Words.from_block(block)
-        whole = words.ngrams(search.min_words)
-        every = whole.hashes, owners(whole.lengths), ranges(0, whole.lengths)
-        return [_short_seeds(search, words), every]
-
+    sizes = search.seed_words, search.min_words
     blocks = CountedBlocks(
         docs,
         lambda batch: Words.of(batch["text"]).to_block(),
-        lambda block: [Keys(hashes) for hashes, _, _ in kinds(block)],
+        lambda block: [Keys(Words.from_block(block).ngrams(size).hashes) for size in sizes],
     )
-    return blocks.map(repeated, "seed long, doc_id long, position long, whole boolean")
+    return blocks.map(repeated, _SEEDS)
+
+
+def _flanks(words: Words, nearest: np.ndarray, step: int) -> np.ndarray:
+    """What is read beyond the end of a document can only cause a needless alignment."""
+    flanks = np.zeros(len(nearest), np.uint32)
+    for distance in range(_FLANK_WORDS):
+        hashes = words.hashes.take(nearest + step * distance, mode="clip").astype(np.uint32)
+        flanks |= (hashes & ((1 << _FLANK_BITS) - 1)) << (_FLANK_BITS * distance)
+    return flanks.view(np.int32)
+
 
+def _tandem(hashes: np.ndarray, row: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """Whether a seed has already occurred in its few words of the document."""
+    keys = hashes, position // _TANDEM_WORDS, row
+    order, tandem = np.lexsort(keys), np.ones(len(row), bool)
+    tandem[order[runs(*(key[order] for key in keys))[0]]] = False
+    return tandem
 
-def _short_seeds(search: PassageSearch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hash, document number and position of each seed."""
-    kmers = words.ngrams(search.seed_words)
-    offsets = offsets_of(kmers.lengths)
-    windows = ranges(offsets[:-1], np.maximum(kmers.lengths - search.seed_spacing + 1, 0))
-    chosen = minimisers(kmers.hashes, search.seed_spacing)[windows]
-    chosen = chosen[runs(chosen)[0]]
 
-    hashes, row = kmers.hashes[chosen], owners(kmers.lengths)[chosen]
-    position = chosen - offsets[row]
-    kept, _ = runs(hashes, row, position // _TANDEM_WORDS)
-    return hashes[kept], row[kept], position[kept]
+def _may_resume(flanks: np.ndarray, source_flanks: np.ndarray) -> np.ndarray:
+    """False only where an alignment cannot get more than a word into the flanks."""
+
+    def piece(of: np.ndarray, skip: int, words: int = RESUMING_WORDS) -> np.ndarray:
+        return (of >> (_FLANK_BITS * skip)) & ((1 << _FLANK_BITS * words) - 1)
+
+    skips = range(_FLANK_WORDS - RESUMING_WORDS + 1)
+    pieces = ([piece(side, skip) for skip in skips] for side in (flanks, source_flanks))
+    resumes = piece(flanks, 0, 2) == piece(source_flanks, 0, 2)
+    for own, source in product(*pieces):
+        resumes |= own == source
+    return resumes
 
 
 def _chains(search: PassageSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc_ids = np.repeat(batch["doc_id"].to_numpy(), batch["matches"].value_lengths().to_numpy())
-        columns = [doc_ids, *map(np.asarray, batch["matches"].flatten().flatten())]
-        order = np.lexsort(columns[2::-1])
-        *matches, whole = (column[order] for column in columns)
+        *matches, whole = [doc_ids, *map(np.asarray, batch["matches"].flatten().flatten())]
+        _, sources, x, y = matches[:4]
+        order = np.lexsort((x, x - y, sources, doc_ids))
         # Any stutter is much like itself a word later, so an edited copy must lie a passage away.
-        doc_ids, sources, x, y = matches
-        short = ~whole & ((doc_ids != sources) | (x - y >= search.min_words))
+        apart = (doc_ids != sources) | (x - y >= search.min_words)
+        short, long = order[(apart & ~whole)[order]], order[whole[order]]
         found = [
-            *_supported_chains(search, *(column[short] for column in matches)),
-            *_verbatim_runs(search, *(column[whole] for column in matches)),
+            *_seed_chains(search, *(column[short] for column in matches)),
+            *_verbatim_runs(search, *(column[long] for column in matches[:4])),
         ]
         if found:
             yield pa.RecordBatch.from_pylist(found)
 
 
-def _supported_chains(
-    search: PassageSearch, doc_ids: np.ndarray, sources: np.ndarray, x: np.ndarray, y: np.ndarray
-) -> Iterator[dict]:
-    first, count = runs(doc_ids, sources, np.cumsum(np.diff(x, prepend=0) > _REACH))
-    extent = x[first + count - 1] - x[first] + search.seed_words
-    supported = (count >= _SUPPORT_SEEDS) & (extent >= _SUPPORT_SHARE * search.min_words)
-    for at, size in zip(first[supported], count[supported], strict=True):
-        pair = {"doc_id": doc_ids[at], "source_id": sources[at]}
-        for chain in _chain_seeds(search, x[at : at + size], y[at : at + size]):
-            yield {**pair, "chain": chain, "verbatim": False}
+def _seed_chains(search: PassageSearch, *matches: np.ndarray) -> Iterator[dict]:
+    """The chains that are as long as a passage, or that an alignment might lengthen.
+
+    The edits that a passage may have can spoil all its seeds but one, so their number says nothing.
+    """
+    doc_ids, sources, x, y, sizes, unfinished = _fused(search, *matches)
+    pair = owners(runs(doc_ids, sources)[1]) << 32
+    reached = np.maximum.accumulate(pair + x + sizes) - pair
+    first, count = runs(pair, np.cumsum(x - np.roll(reached, 1) > _REACH))
+    # A finished match can still gain a word at either end.
+    enough = search.min_words - 2
+    hopeful = reached[first + count - 1] - x[first] >= enough
+    hopeful[owners(count)[unfinished]] = True
+    for at, size in zip(first[hopeful], count[hopeful], strict=True):
+        *places, flags = (column[at : at + size].tolist() for column in (x, y, sizes, unfinished))
+        may_grow = dict(zip(map(Match, *places), flags, strict=True))
+        ids = {"doc_id": doc_ids[at], "source_id": sources[at]}
+        for chain in _chain_seeds(search, list(may_grow)):
+            head, tail = chain[0], chain[-1]
+            if may_grow[head] or may_grow[tail] or tail.x + tail.size - head.x >= enough:
+                yield {**ids, "chain": chain, "verbatim": False}
+
+
+def _fused(search: PassageSearch, *matches: np.ndarray) -> list[np.ndarray]:
+    """Fuse the touching seeds of each diagonal, and order the results along the text."""
+    doc_ids, sources, x, y, before, after, source_before, source_after = matches
+    breaks = np.cumsum(np.diff(x, prepend=0) > search.seed_words)
+    first, count = runs(doc_ids, sources, x - y, breaks)
+    order = np.lexsort((x[first], sources[first], doc_ids[first]))
+    first, last = first[order], (first + count - 1)[order]
+    unfinished = _may_resume(before[first], source_before[first])
+    unfinished |= _may_resume(after[last], source_after[last])
+    sizes = x[last] - x[first] + search.seed_words
+    return [doc_ids[first], sources[first], x[first], y[first], sizes, unfinished]
 
 
 def _verbatim_runs(
@@ -189,11 +244,8 @@ def _verbatim_runs(
         yield {"doc_id": doc_ids[at], "source_id": sources[at], "chain": [match], "verbatim": True}
 
 
-def _chain_seeds(search: PassageSearch, x: np.ndarray, y: np.ndarray) -> Iterator[list[Match]]:
-    """Fuse touching seeds of a diagonal, chain them, and part chains that jump out of reach."""
-    first, count = runs(x - y, np.cumsum(np.diff(x, prepend=0) > search.seed_words))
-    sizes = x[first + count - 1] - x[first] + search.seed_words
-    matches = list(map(Match, x[first].tolist(), y[first].tolist(), sizes.tolist()))
+def _chain_seeds(search: PassageSearch, matches: list[Match]) -> Iterator[list[Match]]:
+    """Chain the matches, and part chains that jump out of reach."""
     for chain in chain_matches(matches, search.gap_cost, overlap=search.seed_words - 1):
         jumps = [
             number
