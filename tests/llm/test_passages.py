@@ -1,6 +1,7 @@
 """Fuzzy passages that are planted in made-up prose, with deliberate edits."""
 
 from itertools import product
+from operator import eq
 
 import pytest
 
@@ -89,6 +90,48 @@ def test_short_passages_with_an_edit_every_few_words_are_all_found(spark):
     assert rows_of(found, "doc_id", "source_id", "start", "end") == expected
 
 
+def repeated_words(texts, doc_id):
+    """By brute force, any 50 words that equal earlier ones in 40 places and at both ends."""
+
+    def windows(text):
+        words = text.split()
+        return [words[at : at + 50] for at in range(len(words) - 49)]
+
+    earlier = [window for other in texts if other < doc_id for window in windows(texts[other])]
+    return {
+        (doc_id, word)
+        for at, own in enumerate(windows(texts[doc_id]))
+        for source in earlier
+        if own[:3] == source[:3] and own[-3:] == source[-3:] and sum(map(eq, own, source)) >= 40
+        for word in range(at, at + 50)
+    }
+
+
+def test_an_edited_copy_is_found_however_often_its_pieces_came_before(spark):
+    texts, edits = [], [[25], range(3, 50, 6), range(4, 45, 8)]
+    for n, (times, places) in enumerate(product([1, 20], edits)):
+        passage = prose(3000 + n, 50)
+        pieces = [" ".join(passage.split()[at : at + 14]) for at in range(0, 40, 4)] * times
+        texts += [f"{piece} #{number}" for number, piece in enumerate(pieces)]
+        texts += [around(4000 + n, passage), around(5000 + n, replaced(passage, places))]
+    texts = dict(enumerate(texts))
+    found = rows_of(repeated_passages(documents(spark, texts)))
+    assert [doc_id - source_id for doc_id, source_id, *_ in found] == [1] * 6
+    words = {(doc_id, word) for doc_id, _, start, end, *_ in found for word in range(start, end)}
+    assert words == set().union(*(repeated_words(texts, doc_id) for doc_id in texts))
+
+
+def test_passages_of_common_stutters_are_found_from_their_ends(spark):
+    texts = {n: f"{word} " * 21 for n, word in enumerate(["ha", "ho", "hi"])}
+    texts |= {10: "ha " * 25 + "one " + "ho " * 25, 11: "ha " * 25 + "two " + "ho " * 25}
+    texts |= {12: "hi " * 50, 13: "hi " * 25 + "three " + "hi " * 24}
+    found = repeated_passages(documents(spark, texts))
+    assert rows_of(found, "doc_id", "source_id", "start", "end") == [
+        (11, 10, 0, 51),
+        (13, 12, 0, 50),
+    ]
+
+
 def test_a_common_passage_gives_a_row_per_copy_and_not_per_pair(passages):
     found = rows_of(passages.where("doc_id BETWEEN 100 AND 199"), "doc_id", "source_id")
     assert found == [(doc_id, 100) for doc_id in range(101, 160)]

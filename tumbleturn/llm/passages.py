@@ -1,22 +1,25 @@
 """Finding and removing passages that repeat earlier text, word for word or with edits.
 
 Every word k-mer that occurs more than once is a seed, and one common seed can lead to a passage.
-Every occurrence of a seed is joined to that seed's first occurrence in the corpus. A passage with a
-million copies so gives a million matches rather than all their pairs. The matches of a document
-with one source are chained, and each chain is aligned on the words around it.
-
-Each seed of a passage might first occur in some other text than the passage does. K-mers as long as
-a whole passage are therefore joined too, unthinned, so that no word-for-word repeat is ever missed.
+The matches of a document with one source are chained, and each chain is aligned on the words around
+it. A rare seed is joined to all its earlier occurrences.
+
+A frequent seed is first joined to its first occurrence, which settles a passage with a million
+copies in a million matches rather than all their pairs. Where that leaves frequent seeds outside
+any passage, and they lie densely enough to make one by themselves, they are joined in tiles to all
+earlier dense occurrences. K-mers as long as a whole passage are joined to their first occurrence
+too, so that no word-for-word repeat is ever missed.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise, product
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tumbleturn.llm.arrays import merge_spans, offsets_of, owners, ranges, runs
@@ -25,19 +28,26 @@ from tumbleturn.llm.corpus import Copies, attach, one_per_id, texts, with_ids, w
 from tumbleturn.llm.counting import Block, CountedBlocks, Counts, Keys
 from tumbleturn.llm.tasks import map_texts, stored_result
 from tumbleturn.llm.words import NOT_SPACE, Words, text_bytes, word_spans
-from tumbleturn.operators.joins import lookup
+from tumbleturn.operators.joins import lookup, tiled_join
 from tumbleturn.scratch import materialise
 
+# A seed that the corpus has more often than this is frequent.
+RARE_OCCURRENCES = 16
+
 # Words are fetched for an alignment in pages, as far as it can reach beyond the ends of its chain.
 _PAGE_WORDS, _REACH = 128, 64
-# In a tandem repeat such as "ha ha ha", each seed is looked up once in so many words.
+# In a tandem repeat such as "ha ha ha", a first occurrence is tried once in so many words.
 _TANDEM_WORDS = 16
 # A seed's flanks are a few bits of each word before and after it, the nearest word lowest.
 _FLANK_WORDS, _FLANK_BITS = LONGEST_SKIP + RESUMING_WORDS + 1, 4
+# Flags of a seed that is one word over and over: it opens or closes that stutter, which may resume.
+_STUTTER, _OPENS, _CLOSES, _RESUMES = 1, 2, 4, 8
 _SEEDS = (
-    "seed long, doc_id long, position long, whole boolean, before int, after int, tandem boolean"
+    "seed long, doc_id long, position long, whole boolean, before int, after int, "
+    "tandem boolean, rare boolean, dense boolean, wide boolean, stutter byte"
 )
-_CHAINS = "doc_id long, source_id long, chain array<array<long>>, verbatim boolean"
+_PLACE = "struct(doc_id, position, before, after)"
+_CHAINS = "doc_id long, source_id long, chain array<array<long>>"
 _PASSAGES = (
     "doc_id long, source_id long, start long, end long, source_start long, source_end long, "
     "identity double"
@@ -50,6 +60,9 @@ class PassageSearch:
 
     It has ``seed_words`` equal words in a row somewhere, and three at either end. ``gap_cost`` is
     what a chain pays per skipped word, and more than ``max_gap`` new words in a row end a passage.
+
+    A passage is compared with its source if they share a rare seed, or if its edits are single
+    words, ``seed_words`` or more apart. With neither, it is sure to meet only first occurrences.
     """
 
     min_words: int = 50
@@ -64,45 +77,46 @@ class PassageSearch:
         if self.min_words < 3 * self.seed_words:
             raise ValueError("A passage must be long enough for 3 seeds")
 
+    @property
+    def seeded_words(self) -> int:
+        """The words that seeds cover if edits lie a seed apart: all equal ones but the ends."""
+        return ceil(self.min_words * self.min_identity) - 2 * (self.seed_words - 1)
+
+    @property
+    def seeded_span(self) -> int:
+        """How far those seeds reach: over all but the ends and the edit next to each."""
+        return self.min_words - 2 * self.seed_words
+
 
 @stored_result
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """One row per passage, from word ``start`` up to ``end``, that repeats one of ``source_id``.
 
     The source has a lower id or lies earlier in the same document, so a first occurrence is never
-    listed. Words lie between white space, with A to Z in lower case. Passages may overlap. A
-    document that is too short for a passage has none, even if it has copies.
+    listed. Words lie between white space, with A to Z in lower case. Passages may overlap, but each
+    has a word that none from an earlier source has. A document that is too short for a passage has
+    none, even if it has copies.
     """
     docs = one_per_id(texts(docs))
     copies = Copies(docs)
     seeds = _shared_seeds(copies.originals, search)
-    place = F.struct("doc_id", "position", "before", "after")
-    firsts = seeds.groupBy("seed").agg(F.min(place).alias("source"))
-    match = F.expr(
-        "struct(source.doc_id AS source_id, position AS x, source.position AS y, before, after, "
-        "source.before AS source_before, source.after AS source_after, whole)"
+    whole, short = seeds.where("whole"), seeds.where("NOT whole")
+    verbatim = _chained(_first_matches(whole), search).selectExpr(
+        "doc_id", "source_id", "chain[0][0] x", "chain[0][1] y", "chain[0][2] n"
     )
-    chains = materialise(
-        lookup(seeds.where("NOT tandem"), firsts, ["seed"])
-        .where(F.col("source") < place)
-        .groupBy("doc_id")
-        .agg(F.collect_list(match).alias("matches"))
-        .mapInArrow(partial(_chains, search), _CHAINS)
-        .withColumn("chain_id", F.monotonically_increasing_id())
+    found = _aligned(_first_matches(short).union(_rare_matches(short)), docs, search).union(
+        verbatim.selectExpr("doc_id", "source_id", "x", "x + n", "y", "y + n", "1D")
     )
-    paged = _with_pages(chains.where("NOT verbatim"), docs)
-    aligned = paged.mapInArrow(partial(_alignments, search), _PASSAGES)
+    further = _aligned(_remaining_matches(short, found, search), docs, search)
 
     later = copies.members.where("doc_id <> original_id")
     sizes = materialise(with_ids(docs, later).select("doc_id", word_count("text").alias("n")))
-    verbatim = (
-        chains.where("verbatim")
-        .selectExpr("doc_id", "source_id", "chain[0][0] x", "chain[0][1] y", "chain[0][2] n")
-        .union(later.join(sizes, "doc_id").selectExpr("doc_id", "original_id", "0L", "0L", "n"))
+    copied = (
+        later.join(sizes, "doc_id")
         .where(F.col("n") >= search.min_words)
-        .selectExpr("doc_id", "source_id", "x", "x + n", "y", "y + n", "1D")
+        .selectExpr("doc_id", "original_id", "0L", "n", "0L", "n", "1D")
     )
-    return _outermost(aligned.union(verbatim))
+    return _earliest(found.union(further)).union(copied)
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -116,6 +130,89 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     return map_texts(marked, _cut, schema).withColumn("text", F.col("text").cast("string"))
 
 
+def _first_matches(seeds: DataFrame) -> DataFrame:
+    """The ``place`` of each frequent or whole seed, with its first occurrence as ``source``."""
+    placed = seeds.where("NOT rare AND NOT tandem").selectExpr("seed", f"{_PLACE} place", "whole")
+    firsts = placed.groupBy("seed").agg(F.min("place").alias("source"))
+    matches = lookup(placed, firsts, ["seed"]).where("source < place")
+    return matches.select("place", "source", "whole")
+
+
+def _rare_matches(seeds: DataFrame) -> DataFrame:
+    """Each occurrence of a rare seed with every earlier one."""
+    return (
+        seeds.where("rare")
+        .groupBy("seed")
+        .agg(F.expr(f"sort_array(collect_list({_PLACE}))").alias("places"))
+        .selectExpr("places", "posexplode(places) AS (earlier, place)")
+        .selectExpr("place", "explode(slice(places, 1, earlier)) AS source", "false AS whole")
+    )
+
+
+def _remaining_matches(seeds: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """The seeds of wide, dense stretches that no passage holds yet, with all earlier dense ones."""
+    paged = found.selectExpr(
+        "doc_id AS holder",
+        "start",
+        "end",
+        f"explode(sequence(start div {_PAGE_WORDS}, end div {_PAGE_WORDS})) AS page",
+    )
+    within = F.expr(
+        f"doc_id = holder AND position div {_PAGE_WORDS} = page "
+        f"AND position BETWEEN start AND end - {search.seed_words}"
+    )
+    unsettled = seeds.where("dense AND wide").join(paged, within, "left_anti")
+    # Stutters would match at every shift. Their insides meet only the ends of those that resume.
+    lanes = (
+        f"explode(CASE WHEN stutter = {_STUTTER} THEN array({{}}) "
+        f"WHEN stutter > {_RESUMES} THEN array(0, {{}}) ELSE array(0) END) AS lane"
+    )
+    placed = unsettled.selectExpr("seed", f"{_PLACE} AS place", "stutter", lanes.format(1, 2))
+    sources = seeds.where("dense").selectExpr(
+        "seed", f"{_PLACE} AS source", "stutter AS source_stutter", lanes.format(2, 1)
+    )
+    plain = F.expr(f"stutter = 0 OR greatest(stutter, source_stutter) > {_RESUMES}")
+    return (
+        tiled_join(materialise(placed), sources, ["seed", "lane"], "place")
+        .where("source < place")
+        .where(plain | _leads_out(_OPENS, "before") | _leads_out(_CLOSES, "after"))
+        .selectExpr("place", "source", "false AS whole")
+    )
+
+
+def _leads_out(end: int, flank: str) -> Column:
+    """Whether two stutters meet at this end, and an alignment might go on beyond it."""
+    mask = (1 << _FLANK_BITS * RESUMING_WORDS) - 1
+    own, source = (
+        [f"({side}.{flank} >> {_FLANK_BITS * skip}) & {mask}" for skip in range(LONGEST_SKIP + 1)]
+        for side in ("place", "source")
+    )
+    resumes = " OR ".join(f"({one}) = ({other})" for one, other in product(own, source))
+    return F.expr(f"(stutter & source_stutter & {end}) > 0 AND ({resumes})")
+
+
+def _chained(matches: DataFrame, search: PassageSearch) -> DataFrame:
+    """The stored chains of the matches of seeds, each at a ``place`` and at its ``source``."""
+    match = F.expr(
+        "struct(source.doc_id AS source_id, place.position AS x, source.position AS y, "
+        "place.before, place.after, source.before AS source_before, source.after AS source_after, "
+        "whole)"
+    )
+    return materialise(
+        matches.groupBy(F.col("place.doc_id").alias("doc_id"))
+        .agg(F.collect_list(match).alias("matches"))
+        .mapInArrow(partial(_chains, search), _CHAINS)
+        .withColumn("chain_id", F.monotonically_increasing_id())
+    )
+
+
+@stored_result
+def _aligned(matches: DataFrame, docs: DataFrame, search: PassageSearch) -> DataFrame:
+    """The passages that the matches of short seeds lead to."""
+    paged = _with_pages(_chained(matches, search), docs)
+    return paged.mapInArrow(partial(_alignments, search), _PASSAGES)
+
+
 @stored_result
 def _shared_seeds(docs: DataFrame, search: PassageSearch) -> DataFrame:
     """The occurrences of the seeds, short ones and ``whole`` passages, that are not unique."""
@@ -135,11 +232,16 @@ def _shared_seeds(docs: DataFrame, search: PassageSearch) -> DataFrame:
             }
             if whole:
                 columns |= dict.fromkeys(["before", "after"], np.zeros(len(row), np.int32))
-                columns["tandem"] = np.zeros(len(row), bool)
+                columns |= dict.fromkeys(["tandem", "rare", "dense", "wide"], ~columns["whole"])
+                columns["stutter"] = np.zeros(len(row), np.int8)
             else:
                 columns["before"] = _flanks(words, at - 1, -1)
                 columns["after"] = _flanks(words, at + size, 1)
                 columns["tandem"] = _tandem(hashes, row, position)
+                columns["rare"] = rare = totals[index[shared]] <= RARE_OCCURRENCES
+                columns["dense"], columns["wide"] = flags = np.zeros((2, len(row)), bool)
+                flags[:, ~rare] = _stretches(search, (row << 32 | position)[~rare])
+                columns["stutter"] = _stutters(words, size, row, position)
             tables.append(pa.table(columns))
         return pa.concat_tables(tables)
 
@@ -152,6 +254,38 @@ def _shared_seeds(docs: DataFrame, search: PassageSearch) -> DataFrame:
     return blocks.map(repeated, _SEEDS)
 
 
+def _stretches(search: PassageSearch, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For seeds at ascending places, whether their stretch is as dense and as wide as a passage."""
+    step = np.diff(at, prepend=at[:1])
+    first, count = runs(np.cumsum(step > search.seed_words + search.max_gap))
+    stretch, covered = owners(count), np.cumsum(np.minimum(step, search.seed_words))
+    last = np.searchsorted(at, at + search.min_words) - 1
+    dense = np.zeros(len(first), bool)
+    dense[stretch[covered[last] - covered + search.seed_words >= search.seeded_words]] = True
+    wide = at[first + count - 1] - at[first] + search.seed_words >= search.seeded_span
+    return dense[stretch], wide[stretch]
+
+
+def _stutters(words: Words, size: int, row: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """The stutter flags of each seed, which are 0 if it has two different words."""
+    at = offsets_of(words.lengths)[row] + position
+
+    def repeats(start: int, count: int) -> np.ndarray:
+        others = (words.hashes.take(at + by, mode="clip") for by in range(start, start + count))
+        return np.all([other == words.hashes[at] for other in others], axis=0)
+
+    stutters, flags = repeats(1, size - 1), np.zeros(len(at), np.int8)
+    at, row, position = at[stutters], row[stutters], position[stutters]
+    opens = (position == 0) | ~repeats(-1, 1)
+    closes = (position + size == words.lengths[row]) | ~repeats(size, 1)
+    resumes = np.zeros_like(opens)
+    for skip in range(1, LONGEST_SKIP + 1):
+        resumes |= opens & repeats(-skip - RESUMING_WORDS, RESUMING_WORDS)
+        resumes |= closes & repeats(size + skip, RESUMING_WORDS)
+    flags[stutters] = _STUTTER + _OPENS * opens + _CLOSES * closes + _RESUMES * resumes
+    return flags
+
+
 def _flanks(words: Words, nearest: np.ndarray, step: int) -> np.ndarray:
     """What is read beyond the end of a document can only cause a needless alignment."""
     flanks = np.zeros(len(nearest), np.uint32)
@@ -220,7 +354,7 @@ def _seed_chains(search: PassageSearch, *matches: np.ndarray) -> Iterator[dict]:
         for chain in _chain_seeds(search, list(may_grow)):
             head, tail = chain[0], chain[-1]
             if may_grow[head] or may_grow[tail] or tail.x + tail.size - head.x >= enough:
-                yield {**ids, "chain": chain, "verbatim": False}
+                yield {**ids, "chain": chain}
 
 
 def _fused(search: PassageSearch, *matches: np.ndarray) -> list[np.ndarray]:
@@ -241,7 +375,7 @@ def _verbatim_runs(
 ) -> Iterator[dict]:
     for at, count in zip(*runs(doc_ids, sources, x - y, x - np.arange(len(x))), strict=True):
         match = Match(x[at], y[at], count - 1 + search.min_words)
-        yield {"doc_id": doc_ids[at], "source_id": sources[at], "chain": [match], "verbatim": True}
+        yield {"doc_id": doc_ids[at], "source_id": sources[at], "chain": [match]}
 
 
 def _chain_seeds(search: PassageSearch, matches: list[Match]) -> Iterator[list[Match]]:
@@ -313,14 +447,25 @@ def _align(search: PassageSearch, row: dict) -> Iterator[dict]:
         }
 
 
-def _outermost(passages: DataFrame) -> DataFrame:
-    """Two chains can grow into the same passage; drop those within another from the same source."""
-    in_order = Window.partitionBy("doc_id", "source_id").orderBy(
-        "start", F.desc("end"), F.desc("identity"), "source_start", "source_end"
-    )
-    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = passages.withColumn("reached", F.zeroifnull(reached))
-    return marked.where("end > reached").drop("reached")
+def _earliest(passages: DataFrame) -> DataFrame:
+    """Many chains and sources lead to the same words; keep the passages that are first to any."""
+    rank = "source_id, start, -end, -identity, source_start, source_end"
+    ranked = F.expr(f"struct({rank}, struct({', '.join(passages.columns)}) AS passage)")
+    in_order = F.sort_array(F.collect_list(ranked))["passage"].alias("passages")
+    return passages.groupBy("doc_id").agg(in_order).mapInArrow(_with_new_words, _PASSAGES)
+
+
+def _with_new_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        passages = batch["passages"].flatten()
+        starts, ends = (passages.field(name).to_numpy() for name in ("start", "end"))
+        kept = np.zeros(len(passages), bool)
+        for low, high in pairwise(offsets_of(batch["passages"].value_lengths().to_numpy())):
+            taken = np.zeros(ends[low:high].max(), bool)
+            for at in range(low, high):
+                kept[at] = not taken[starts[at] : ends[at]].all()
+                taken[starts[at] : ends[at]] = True
+        yield pa.RecordBatch.from_struct_array(passages.filter(kept))
 
 
 def _cut(batch: pa.RecordBatch) -> pa.RecordBatch:
