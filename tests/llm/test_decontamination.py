@@ -75,6 +75,23 @@ def test_clean_rows_are_kept_whole_also_when_nothing_is_broadcast(spark, benchma
     assert rows_of(drop_contaminated(docs, benchmark)) == rows_of(clean)
 
 
+def test_items_that_are_mostly_slots_are_found_by_their_values(spark):
+    items = [
+        "What is the mean of 12, 15, 18, 22, 27, 31, 35, 40, 44, 48?",
+        "3 kg, 40 g, 2 tons, 17 pounds, 5 ounces, 60 grams, 9 mg",
+        "Nora 12, Theo 15, Ravi 18, Ann 22, Bo 27",
+        "Compute 1 plus 2 plus 1 plus 3 plus 1 plus 4 plus 1 plus 5",
+    ]
+    texts = {n: f"{prose(n, 10)} {item} {prose(-n, 10)}" for n, item in enumerate(items)}
+    texts |= {10 + n: item.upper() for n, item in enumerate(items)}
+    texts |= {20: " ".join(map(str, range(99))), 21: "Cy 1, Di 2, Ed 3, Flo 4, Gus 5"}
+    questions = literal_table(spark, list(enumerate(items)), "item_id long, text string")
+    found = benchmark_matches(documents(spark, texts), questions)
+    assert rows_of(found, "doc_id", "item_id", "coverage", "verdict") == [
+        (doc_id, doc_id % 10, 1.0, "verbatim") for doc_id in texts if doc_id < 20
+    ]
+
+
 def test_an_empty_benchmark_finds_nothing(spark, benchmark):
     assert benchmark_matches(documents(spark, {1: ORIGINAL}), benchmark.limit(0)).isEmpty()
 

@@ -27,7 +27,8 @@ STOCK_WINDOWS = 16
 
 _COVERED = "explode(sequence(first, first + width - 1))"
 _OCCURRENCE = ["doc_id", "item", "occurrence"]
-# A window of hardly anything but slots would match every table of numbers or list of names.
+# As a template, a window of hardly anything but slots would match every table of numbers or list
+# of names. One with fewer other tokens than this must match value for value.
 _WINDOW_LITERALS = 2
 
 
@@ -108,11 +109,13 @@ def _aligned_tokens(docs: DataFrame, items: DataFrame, evidence: Evidence) -> Da
         .groupBy("doc_id", "item", "item_tokens", "diagonal")
         .agg(F.collect_set("item_position").alias("covered"))
     )
+    # A template such as "1 plus 2 plus 3" also matches itself shifted, but less of it does.
+    fullest = "min_by(item_position + diagonal, struct(-size(covered), diagonal))"
     return (
         merge_diagonals(diagonals, ["doc_id", "item"], evidence.drift)
         .withColumn("item_position", F.explode("covered"))
         .groupBy(*_OCCURRENCE, "item_tokens", "item_position")
-        .agg(F.expr("min(item_position + diagonal)").alias("position"))
+        .agg(F.expr(fullest).alias("position"))
         .withColumn("matched", F.count("*").over(Window.partitionBy(_OCCURRENCE)))
         .where(F.col("matched") >= evidence.needed("item_tokens"))
     )
@@ -131,13 +134,17 @@ def _matching_windows(docs: DataFrame, items: DataFrame, evidence: Evidence) ->
 def _known_windows(docs: DataFrame, known: DataFrame, window: int) -> DataFrame:
     """The ``position`` and ``hash`` of each window of a document that some item has too."""
     widths = [row.width for row in known.select("width").distinct().take(window)]
-    form = F.transform(tokens("text"), lambda token: F.xxhash64(canonical(token)))
+    forms = F.array(
+        F.transform("words", lambda token: F.xxhash64(canonical(token))), _value_hashes("words")
+    )
     windows = F.array(*(_window_hashes("form", F.lit(n)) for n in widths or [window]))
     return (
-        docs.select("doc_id", form.alias("form"))
+        docs.select("doc_id", tokens("text").alias("words"))
+        .select("doc_id", F.explode(forms).alias("form"))
         .select("doc_id", F.explode(windows).alias("hashes"))
         .selectExpr("doc_id", "posexplode(hashes) AS (position, hash)")
         .join(broadcast_if_small(known.select("hash")), "hash", "left_semi")
+        .distinct()
     )
 
 
@@ -155,23 +162,33 @@ def _stock_windows(known: DataFrame, evidence: Evidence) -> DataFrame:
 
 
 def _item_windows(items: DataFrame, window: int) -> DataFrame:
-    """The windows of each item's template, and of the one it has in a text all in one case."""
+    """The windows of each item's template, and of the one it has in a text all in one case.
+
+    Those that are nearly all slots are hashed by their values instead.
+    """
     templates = F.array(
         F.transform("words", lambda token: canonical(token)),
         F.transform("words", lambda token: canonical(token, names=False)),
     )
     stretch = F.slice("template", F.col("first") + 1, F.col("width"))
+    literals = F.size(F.filter(stretch, lambda token: ~is_slot(token)))
+    by_value = F.xxhash64(F.slice("values", F.col("first") + 1, F.col("width")))
     return (
-        items.select("item", "item_tokens", F.explode(templates).alias("template"))
+        items.withColumn("values", _value_hashes("words"))
+        .select("item", "item_tokens", "values", F.explode(templates).alias("template"))
         .withColumn("width", F.least("item_tokens", F.lit(window)))
         .withColumn("form", F.transform("template", lambda token: F.xxhash64(token)))
         .select("*", F.posexplode(_window_hashes("form", F.col("width"))).alias("first", "hash"))
-        .where(F.size(F.filter(stretch, lambda token: ~is_slot(token))) >= _WINDOW_LITERALS)
+        .withColumn("hash", F.when(literals < _WINDOW_LITERALS, by_value).otherwise(F.col("hash")))
         .select("hash", "item", "item_tokens", "first", "width")
         .distinct()
     )
 
 
+def _value_hashes(words: str) -> Column:
+    return F.transform(words, lambda token: F.xxhash64(value(token)))
+
+
 def _window_hashes(form: str, width: Column) -> Column:
     starts = F.when(F.size(form) >= width, F.sequence(F.lit(1), F.size(form) - width + 1))
     return F.transform(starts, lambda start: F.xxhash64(F.slice(form, start, width)))
