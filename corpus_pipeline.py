@@ -35,11 +35,12 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Even out the sources by giving up a fifth of the tokens, mostly those of large sources.
+    """Even out the sources by thinning large ones as needed, by a fifth of all tokens at most.
 
     Repeating small ones instead would undo the deduplication. A null source is one of its own.
     """
-    return mix_sources(docs, MixTarget(evenness=0.8, max_epochs=1, budget_share=0.8))
+    target = MixTarget(evenness=0.8, max_epochs=1, budget_share=0.8, thin_only=True)
+    return mix_sources(docs, target)
 
 
 def encode(

@@ -50,6 +50,17 @@ def test_each_stage_drops_what_it_should_and_changes_no_row(spark, tmp_path):
     assert [row[0] for row in rows_of(corpus_pipeline.run(spark, tables_dir))] == mixed
 
 
+@pytest.mark.parametrize(
+    ("sizes", "kept"),
+    [([30], [30]), ([20, 20], [20, 20]), ([40, 50], [40, 44]), ([1, 19, 80], [1, 19, 60])],
+)
+def test_mixing_gives_up_no_more_than_evens_out_the_sources(spark, sizes, kept):
+    sources = [f"s{number}" for number, size in enumerate(sizes) for _ in range(size)]
+    docs = documents(spark, [(n, prose(n, 9), "aa", source) for n, source in enumerate(sources)])
+    mixed = corpus_pipeline.mix(spark, docs, "").groupBy("source").count()
+    assert [count for _, count in rows_of(mixed)] == kept
+
+
 JOBS = [corpus_pipeline.run, *commands_of(queries).values()]
 
 

@@ -29,6 +29,10 @@ class MixTarget:
     equal ones. The mix has ``budget_tokens``, or else ``budget_share`` of the corpus's tokens. If a
     source would have to be read more than ``max_epochs`` times, the exponent is raised until none
     is, so one tiny source costs some evenness and never any of the budget.
+
+    With ``thin_only``, the budget is instead the least to keep. Nothing is repeated, and sources
+    are thinned only as far as the weights need. If that would leave too little, the smallest stay
+    whole and the others share the rest of the budget by their weights.
     """
 
     evenness: float = 0.8
@@ -36,10 +40,13 @@ class MixTarget:
     budget_share: float = 1.0
     budget_tokens: int | None = None
     seed: int = 0
+    thin_only: bool = False
 
     def __post_init__(self) -> None:
         if not 0 <= self.evenness <= 1 or min(self.max_epochs, self.budget(1)) <= 0:
             raise ValueError("Evenness lies from 0 to 1, and epochs and budget are positive")
+        if self.thin_only and self.max_epochs != 1:
+            raise ValueError("A mix that only thins has max_epochs=1")
 
     def budget(self, corpus_tokens: float) -> float:
         """The tokens that a mix of such a corpus should have."""
@@ -75,6 +82,9 @@ def solve_temperature(sizes: np.ndarray, sources: np.ndarray, target: MixTarget)
         return (budget * weights(exponent) / sizes).max()
 
     wanted = (1 - target.evenness) * entropy(1) + target.evenness * entropy(0)
+    if target.thin_only:
+        exponent = _least_exponent(lambda each: entropy(each) <= wanted)
+        return _thinned(sizes, sources, exponent, budget)
     exponent = _least_exponent(
         lambda each: entropy(each) <= wanted and most_epochs(each) <= target.max_epochs
     )
@@ -90,6 +100,8 @@ def source_quotas(sized: DataFrame, target: MixTarget = MixTarget()) -> DataFram
     histogram = totals.groupBy("tokens").count().toArrow().sort_by("tokens")
     solved = solve_temperature(*(column.to_numpy() for column in histogram.columns), target)
     weight = F.pow("tokens", solved.exponent) / solved.scale
+    if target.thin_only:
+        weight = F.least(weight, F.col("tokens") / solved.budget)
     quota = F.least(F.round(weight * solved.budget), F.floor(F.col("tokens") * target.max_epochs))
     return totals.withColumns(
         {"exponent": F.lit(solved.exponent), "weight": weight, "quota": quota.cast("long")}
@@ -152,6 +164,18 @@ def _shuffled_offset(size: str, group: list[str], member: str, target: MixTarget
     return F.sum(size).over(Window.partitionBy(group).orderBy(draw, member)) - F.col(size)
 
 
+def _thinned(sizes: np.ndarray, sources: np.ndarray, exponent: float, least: float) -> Temperature:
+    """Give each source a multiple of its weight, or all it has, so that ``least`` tokens remain."""
+    order = np.argsort(sizes)
+    sizes, sources = sizes[order], sources[order]
+    # If all smaller sources are whole, each size tells the multiple that the others need.
+    whole = np.cumsum(sizes * sources) - sizes * sources
+    weights_left = np.cumsum((sizes**exponent * sources)[::-1])[::-1]
+    multiple = max(sizes[0] ** (1 - exponent), ((least - whole) / weights_left).max())
+    budget = np.minimum(sizes, multiple * sizes**exponent) @ sources
+    return Temperature(exponent, float(budget / multiple), float(budget))
+
+
 def _least_exponent(suffices: Callable[[float], bool]) -> float:
     """The least exponent from 0 to 1 with a property that all greater ones have too."""
     low, high = 0.0, 1.0
