@@ -46,6 +46,16 @@ def test_the_automaton_gives_the_smoothed_probabilities(spark, monkeypatch, orde
     assert rows_of(scored) == [pytest.approx(row, rel=1e-9) for row in expected]
 
 
+def test_no_ngram_takes_the_count_of_one_with_a_similar_hash(spark, monkeypatch):
+    # Abridged keys this short would collide even in a small corpus.
+    monkeypatch.setattr(counting, "_SPARE_BITS", 0)
+    monkeypatch.setattr(counting, "_LEAST_BITS", 8)
+    texts = {seed: prose(seed, 100) for seed in range(12)}
+    scored = score_documents(documents(spark, texts), F.col("doc_id") % 3 != 0, 3)
+    expected = [pytest.approx(row, rel=1e-9) for row in direct_scores(texts.items(), 3)]
+    assert rows_of(scored.drop("perplexity")) == expected
+
+
 def test_without_training_rows_nothing_is_known(spark):
     scored = score_documents(documents(spark, {1: "a b", 2: None}), F.col("lang") == "aa")
     assert rows_of(scored) == [(1, True, 3, 0, 0, 0, 0, 1), (2, True, 1, 0, 0, 0, 0, 1)]

@@ -178,7 +178,7 @@ def _ngram_keys(order: int, block: Block) -> list[Keys]:
     while len(levels) < order:
         longer = mix(np.roll(levels[-1].hashes, 1) * GOLDEN + tokens)
         longer[starts] = _START
-        levels.append(Keys(longer, weights))
+        levels.append(Keys(longer, weights, abridged=False))
     return levels
 
 
