@@ -7,6 +7,7 @@ import pytest
 
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, untidy
 from tests.support.comparing import rows_of
+from tumbleturn.llm import passages as searching
 from tumbleturn.llm.passages import PassageSearch, remove_passages, repeated_passages
 
 PASSAGE = prose(1, 300)
@@ -150,3 +151,33 @@ def test_removal_leaves_all_other_text_as_it_is(docs, passages):
 def test_passages_too_short_for_their_seeds_are_refused():
     with pytest.raises(ValueError, match="seeds"):
         PassageSearch(min_words=10)
+
+
+def test_no_words_are_fetched_for_a_shared_phrase_that_cannot_grow(spark, monkeypatch):
+    fetched, with_pages = set(), searching._with_pages
+
+    def recording(chains, docs):
+        fetched.update(rows_of(chains, "doc_id", "source_id"))
+        return with_pages(chains, docs)
+
+    monkeypatch.setattr(searching, "_with_pages", recording)
+    phrase, passage = prose(60, 12), prose(61, 50)
+    middles = [phrase, replaced(phrase, [7]), passage, replaced(passage, range(4, 45, 5))]
+    filler = [" ".join(f"w{n}-{at}" for at in range(490)) for n in range(8)]
+    texts = {n: f"{filler[n]} {middle} {filler[4 + n]}" for n, middle in enumerate(middles)}
+    found = repeated_passages(documents(spark, texts))
+    assert rows_of(found, "doc_id", "source_id", "start", "end") == [(3, 2, 490, 540)]
+    assert fetched == {(3, 2)}
+
+
+def test_frequent_seeds_give_the_same_passages_in_several_lots(spark, monkeypatch):
+    monkeypatch.setattr(searching, "RARE_OCCURRENCES", 1)
+    monkeypatch.setattr(searching, "LOT_PAIRS", 0.5)
+    texts = []
+    for n in range(4):
+        passage = prose(3000 + n, 50)
+        texts += [" ".join(passage.split()[at : at + 14]) for at in range(0, 40, 4)]
+        texts += [around(4000 + n, passage), around(5000 + n, replaced(passage, [25]))]
+    found = repeated_passages(documents(spark, dict(enumerate(texts))))
+    expected = [(12 * n + 11, 12 * n + 10, 141, 191) for n in range(4)]
+    assert rows_of(found, "doc_id", "source_id", "start", "end") == expected
