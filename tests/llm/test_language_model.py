@@ -59,3 +59,17 @@ def test_no_ngram_takes_the_count_of_one_with_a_similar_hash(spark, monkeypatch)
 def test_without_training_rows_nothing_is_known(spark):
     scored = score_documents(documents(spark, {1: "a b", 2: None}), F.col("lang") == "aa")
     assert rows_of(scored) == [(1, True, 3, 0, 0, 0, 0, 1), (2, True, 1, 0, 0, 0, 0, 1)]
+
+
+def test_the_ngrams_of_each_order_are_shuffled_by_themselves(spark, monkeypatch):
+    orders, materialise = [], counting.materialise
+
+    def recording(rows):
+        stored = materialise(rows)
+        if "totals" in stored.columns:
+            orders.append(rows_of(stored.select("kind").distinct()))
+        return stored
+
+    monkeypatch.setattr(counting, "materialise", recording)
+    score_documents(documents(spark, {1: prose(1, 50)}), F.lit(True), 3)
+    assert orders == [[(0,)], [(1,)], [(2,)]]

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tumbleturn.llm.arrays import distinct, mix, offsets_of, pack, runs, unpack
 from tumbleturn.llm.tasks import MEGABYTE, map_texts
+from tumbleturn.operators.frames import union_all
 from tumbleturn.scratch import materialise
 
 BLOCK_BYTES = 4 * MEGABYTE
@@ -91,7 +92,8 @@ class CountedBlocks:
     """A corpus as stored blocks, with the corpus-wide counts of the keys in each.
 
     ``summarise`` turns a column of texts into named integer arrays, to which ``doc_id`` is added.
-    ``keys_of`` derives one or more kinds of key from those. Counting starts at once.
+    ``keys_of`` derives one or more kinds of key from those. Counting starts at once. The kinds
+    are dealt to ``passes`` that run one after the other, so their slices never share the disk.
     """
 
     def __init__(
@@ -99,6 +101,7 @@ class CountedBlocks:
         docs: DataFrame,
         summarise: Callable[[pa.RecordBatch], Block],
         keys_of: Callable[[Block], list[Keys]],
+        passes: int = 1,
     ) -> None:
         self._keys_of = keys_of
         layout = "size long, names array<string>, arrays array<binary>"
@@ -111,17 +114,13 @@ class CountedBlocks:
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self._route = Route.reaching(max(size // SHARD_KEYS, cores))
         spare = max(64 - max(size.bit_length() + _SPARE_BITS, _LEAST_BITS), 0)
-        slices = self._blocks.mapInArrow(partial(_slices, keys_of, self._route, spare), _SLICES)
-
-        trail = []
-        for hop in range(2, self._route.hops + 1):
-            slices, places = self._relayed(slices, hop)
-            trail.append(places)
-        summed = self._at(slices).applyInArrow(_answer, f"{_ANSWERS}, n long, different long")
-        self._answers = self._summed = materialise(summed)
-        for places in reversed(trail):
-            met = self._at(places).cogroup(self._at(self._answers, "task"))
-            self._answers = materialise(met.applyInArrow(_pass_back, _ANSWERS))
+        summed, answers = [], []
+        for number in range(passes):
+            cut = partial(_slices, keys_of, slice(number, None, passes), self._route, spare)
+            at_shards, at_blocks = self._counted(self._blocks.mapInArrow(cut, _SLICES))
+            summed.append(at_shards)
+            answers.append(at_blocks)
+        self._summed, self._answers = union_all(summed), union_all(answers)
 
     def census(self, kind: int = 0) -> tuple[int, int]:
         """The sum of all counts of one kind of key, and how many different keys have a count."""
@@ -149,6 +148,19 @@ class CountedBlocks:
         )
         return blocks.cogroup(answers).applyInArrow(apply, schema)
 
+    def _counted(self, slices: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored answers to some slices, as the shards give them and as the blocks get them."""
+        trail = []
+        for hop in range(2, self._route.hops + 1):
+            slices, places = self._relayed(slices, hop)
+            trail.append(places)
+        summed = self._at(slices).applyInArrow(_answer, f"{_ANSWERS}, n long, different long")
+        answers = summed = materialise(summed)
+        for places in reversed(trail):
+            met = self._at(places).cogroup(self._at(answers, "task"))
+            answers = materialise(met.applyInArrow(_pass_back, _ANSWERS))
+        return summed, answers
+
     def _at(self, slices: DataFrame, stop: str = "shard") -> GroupedData:
         """Stops are few and large, so hashing them would fill the tasks unevenly."""
         tasks = min(self._route.shards, max(self._tasks, FAN_OUT))
@@ -178,13 +190,14 @@ def _load(row: dict) -> Block:
 
 def _slices(
     keys_of: Callable[[Block], list[Keys]],
+    kinds: slice,
     route: Route,
     spare_bits: int,
     batches: Iterable[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
     for row in (row for batch in batches for row in batch.to_pylist()):
         start = mix(np.array([row["block"]], np.uint64)).item()
-        for kind, keys in enumerate(keys_of(_load(row))):
+        for kind, keys in list(enumerate(keys_of(_load(row))))[kinds]:
             if not len(keys.hashes):
                 continue
             hashes, counts = _tally(keys)

@@ -155,7 +155,7 @@ def score_documents(
     if order < 2:
         raise ValueError("A backoff model needs an order of 2 or more")
     rows = texts(docs, F.coalesce(learn_from, F.lit(False)).cast("int").alias("learn"))
-    blocks = CountedBlocks(rows, _summarise, partial(_ngram_keys, order))
+    blocks = CountedBlocks(rows, _summarise, partial(_ngram_keys, order), passes=order)
     scores = blocks.map(partial(_score_block, smoothing, *blocks.census()), _SCORES)
     return scores.withColumn("perplexity", F.expr("pow(10, -score / n_tokens)"))
 
