@@ -132,3 +132,9 @@ def test_season_points_are_added_up_before_any_shuffle_by_swimmer(
     (steps,) = steps_after(plan, "race_lanes.parquet")
     by_swimmer = r"partial_sum|hashpartitioning\((coalesce\()?swimmer_id"
     assert "partial_sum" in next(step for step in steps if re.search(by_swimmer, step))
+
+
+def test_lanes_get_the_details_of_their_race_after_their_last_shuffle(spark, odd_dir, plan_of):
+    (steps,) = steps_after(plan_of(QUERIES["v_race_results"](spark, odd_dir)), "race_lanes.parquet")
+    keys = re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)", "\n".join(steps))
+    assert keys == ["race_id", "swimmer_id", "race_id"]

@@ -55,7 +55,11 @@ def occupied_lanes(lanes: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Dimensions:
-    """What lanes are joined to. Six tables are joined up per race, so lanes shuffle only once."""
+    """What lanes are joined to. Six tables are joined up per race, so lanes shuffle only once.
+
+    Races and swimmers grow with the league and take many times their file size in memory, so they
+    are never broadcast.
+    """
 
     scope: tuple[str, ...]
     outcomes: DataFrame
@@ -90,8 +94,13 @@ class Dimensions:
         """
         in_pool = lanes.where(f"lane_number BETWEEN 1 AND {LANES_PER_RACE}")
         outcomes = self.outcomes.withColumn("_known_result", F.col("result_type_id"))
-        entries = lookup(in_pool, outcomes, [*self.scope, "result_type_id"], "left")
-        entries = lookup(entries, self.races, [*self.scope, "race_id"])
+        races = self.races.hint("merge")
+        race, result = [*self.scope, "race_id"], [*self.scope, "result_type_id"]
+        # A league's few outcomes are added last. Those of many clubs need a shuffle, so come first.
+        if self.scope:
+            entries = lookup(lookup(in_pool, outcomes, result, "left"), races, race)
+        else:
+            entries = lookup(lookup(in_pool, races, race), outcomes, result, "left")
         derived = {
             "result_type_id": F.col("_known_result"),
             "time_seconds": F.expr("if(abs(time_taken) < double('Infinity'), time_taken, NULL)"),
@@ -100,8 +109,12 @@ class Dimensions:
         return entries.withColumns(derived).drop("_known_result")
 
     def describe(self, lanes: DataFrame) -> DataFrame:
-        """The rows of :meth:`with_races` whose swimmer is known, with that swimmer's details."""
-        return lookup(self.with_races(lanes), self.swimmers, [*self.scope, "swimmer_id"])
+        """The rows of :meth:`with_races` whose swimmer is known, with that swimmer's details.
+
+        A race's details are most of an entry, so they are added after the last shuffle.
+        """
+        swimmers = self.swimmers.hint("merge")
+        return self.with_races(lookup(lanes, swimmers, [*self.scope, "swimmer_id"]))
 
 
 def first_lanes(season: Season) -> DataFrame:
