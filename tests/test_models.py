@@ -183,3 +183,14 @@ def test_four_clusters_explain_half_the_spread(spark, data_dir, tmp_path):
     assert set(members.cluster_id) == {0, 1, 2, 3}
     assert (within**2).sum().sum() <= ((profiles - profiles.mean()) ** 2).sum().sum() / 2
     assert dict(rows_of(clusters, "cluster_id", "swimmers")) == Counter(members.cluster_id)
+
+
+def test_strengths_do_not_depend_on_tiles_and_blocks(odd_results, monkeypatch, configure):
+    records = rivalries(odd_results)
+    expected = rows_of(strength.strengths(records, iterations=2))
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "20"})
+    monkeypatch.setattr(strength, "TILE_PAIRS", 20)
+    monkeypatch.setattr(strength, "BLOCK_BITS", 2)
+    assert rows_of(strength.strengths(records, iterations=2)) == [
+        (*totals, pytest.approx(rating, rel=1e-12)) for *totals, rating in expected
+    ]

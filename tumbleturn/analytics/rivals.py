@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tumbleturn.entities import GUEST_ID
 from tumbleturn.operators.components import connected_components
+from tumbleturn.operators.grouping import in_small_tasks
 from tumbleturn.operators.joins import lookup, tiled_join
 from tumbleturn.scratch import materialise
 from tumbleturn.views.results import v_race_results, valid_swims
@@ -19,15 +20,18 @@ def rivalries(results: DataFrame) -> DataFrame:
     columns = ["race_id", "swimmer_id AS swimmer_a", "time_seconds AS time_a", "meet_date"]
     swims = materialise(valid_swims(results).selectExpr(columns))
     opponents = swims.selectExpr("race_id", "swimmer_a AS swimmer_b", "time_a AS time_b")
+    pairs = tiled_join(swims, opponents, ["race_id"], left_id="swimmer_a")
+    duels = pairs.where("swimmer_a < swimmer_b").selectExpr(
+        "swimmer_a", "swimmer_b", "meet_date", "int(time_a < time_b) - int(time_b < time_a) AS lead"
+    )
     return (
-        tiled_join(swims, opponents, ["race_id"], left_id="swimmer_a")
-        .where("swimmer_a < swimmer_b")
+        in_small_tasks(duels, "swimmer_a", "swimmer_b")
         .groupBy("swimmer_a", "swimmer_b")
         .agg(
             F.count("*").alias("meetings"),
-            F.expr("count_if(time_a < time_b) AS wins_a"),
-            F.expr("count_if(time_b < time_a) AS wins_b"),
-            F.expr("count_if(time_a = time_b) AS dead_heats"),
+            F.expr("count_if(lead > 0) AS wins_a"),
+            F.expr("count_if(lead < 0) AS wins_b"),
+            F.expr("count_if(lead = 0) AS dead_heats"),
             F.max("meet_date").alias("last_met"),
         )
     )

@@ -1,5 +1,18 @@
-"""Bradley-Terry strengths, fitted by minorisation-maximisation (Hunter, Ann. Statist. 2004)."""
+"""Bradley-Terry strengths, fitted by minorisation-maximisation (Hunter, Ann. Statist. 2004).
 
+A row per pair would be shuffled twice in every iteration. As in Spark's ALS, the pairs are instead
+packed once into tiles, and the swimmers numbered in blocks. A block sends each tile a slice with
+the strengths that it needs, and the tile answers with what its duels add up to for each of them.
+"""
+
+import sys
+import zlib
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +20,16 @@ from tumbleturn.analytics.rivals import rivalries
 from tumbleturn.scratch import Iterations, materialise
 from tumbleturn.views.results import v_race_results
 
+# The arithmetic travels with its tasks, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+TILE_PAIRS = 1_000_000
+BLOCK_BITS = 16
+
+_IMAGINED = -1
+_TILES = "nodes binary, a binary, b binary, meetings binary"
+_SLICES = "tile long, block long, places binary, values binary"
+
 
 def strengths(records: DataFrame, iterations: int = 20) -> DataFrame:
     """Each swimmer's duels, wins and strength, from the ``records`` of :func:`rivalries`.
@@ -20,7 +43,7 @@ def strengths(records: DataFrame, iterations: int = 20) -> DataFrame:
         """stack(2, swimmer_a, wins_a + dead_heats / 2, swimmer_b, wins_b + dead_heats / 2)
            AS (swimmer_id, wins)""",
     )
-    # Every iteration joins twice, which numbers do much faster than text. Storing fixes them.
+    # The numbers of a block count up from its start without gaps. Storing fixes them.
     # Keeping swimmers and pairs in id order lets each task sum up most of its pairs by itself.
     swimmers = materialise(
         sides.groupBy("swimmer_id")
@@ -28,19 +51,29 @@ def strengths(records: DataFrame, iterations: int = 20) -> DataFrame:
         .orderBy("swimmer_id")
         .withColumn("node", F.monotonically_increasing_id())
     )
-    numbers = swimmers.select("swimmer_id", "node")
-    pairs = materialise(
+    numbers = swimmers.select("swimmer_id", "node").hint("merge")
+    pairs = (
         records.join(numbers.toDF("swimmer_a", "a"), "swimmer_a")
         .join(numbers.toDF("swimmer_b", "b"), "swimmer_b")
         .select("a", "b", "meetings")
-        .orderBy("a", "b")
+        .union(swimmers.select("node", F.lit(_IMAGINED), F.lit(2)))
+        .repartition(F.shiftright("a", BLOCK_BITS))
+        .sortWithinPartitions("a", "b")
     )
+    tiles = pairs.mapInArrow(partial(_tiles, TILE_PAIRS), _TILES)
+    tiles = materialise(tiles.withColumn("tile", F.monotonically_increasing_id()))
+    blocks = swimmers.groupBy(F.shiftright("node", BLOCK_BITS).alias("block"))
+    wins = materialise(blocks.agg(F.expr("sort_array(collect_list((node, wins))).wins AS wins")))
 
-    ratings = swimmers.selectExpr("node", "wins", "1D AS strength")
     steps = Iterations()
+    slices = steps.store(tiles.select("tile", "nodes").mapInArrow(_first_strengths, _SLICES))
     for _ in range(iterations):
-        ratings = steps.store(_next_ratings(pairs, ratings))
-    return swimmers.join(ratings.drop("wins"), "node").drop("node")
+        at_tiles = tiles.groupBy("tile").cogroup(slices.groupBy("tile"))
+        exposures = at_tiles.applyInArrow(_exposures, _SLICES)
+        at_blocks = wins.groupBy("block").cogroup(exposures.groupBy("block"))
+        slices = steps.store(at_blocks.applyInArrow(_next_strengths, _SLICES))
+    ratings = slices.groupBy("block").applyInArrow(_ratings, "node long, strength double")
+    return swimmers.join(ratings, "node").drop("node")
 
 
 def swimmer_strength_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,17 +81,86 @@ def swimmer_strength_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     return strengths(rivalries(v_race_results(spark, tables_dir)))
 
 
-def _next_ratings(pairs: DataFrame, ratings: DataFrame) -> DataFrame:
-    return (
-        pairs.join(ratings.toDF("a", "wins_a", "strength_a"), "a")
-        .join(ratings.toDF("b", "wins_b", "strength_b"), "b")
-        .selectExpr(
-            "meetings / (strength_a + strength_b) AS exposure",
-            "stack(2, a, wins_a, strength_a, b, wins_b, strength_b) AS (node, wins, strength)",
-        )
-        .groupBy("node")
-        .agg(
-            F.max("wins").alias("wins"),
-            F.expr("(max(wins) + 1) / (2 / (max(strength) + 1) + sum(exposure)) AS strength"),
-        )
+def _tiles(size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= size:
+            yield _tile(pa.Table.from_batches(pending))
+            pending = []
+    if pending:
+        yield _tile(pa.Table.from_batches(pending))
+
+
+def _tile(pairs: pa.Table) -> pa.RecordBatch:
+    a, b, meetings = (column.to_numpy() for column in pairs.columns)
+    nodes, index = np.unique(np.concatenate([a, b]), return_inverse=True)
+    arrays = {"nodes": nodes, "a": index[: len(a)], "b": index[len(a) :], "meetings": meetings}
+    return pa.record_batch({name: [_pack(values)] for name, values in arrays.items()})
+
+
+def _first_strengths(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for tile in (tile for batch in batches for tile in batch.to_pylist()):
+        nodes = _unpack(tile["nodes"])
+        yield _sliced(tile["tile"], nodes, np.ones(len(nodes)))
+
+
+def _exposures(tiles: pa.Table, slices: pa.Table) -> pa.Table:
+    """For each swimmer of a tile, the sum of 1 / (own + opponent's strength) over its duels."""
+    (tile,) = tiles.to_pylist()
+    nodes, a, b, meetings = (_unpack(tile[name]) for name in ("nodes", "a", "b", "meetings"))
+    received = b"".join(slices.sort_by("block")["values"].to_pylist())
+    strength = np.ones(len(nodes))
+    strength[nodes != _IMAGINED] = np.frombuffer(received)
+    exposure = meetings / (strength[a] + strength[b])
+    sums = np.bincount(a, exposure, len(nodes)) + np.bincount(b, exposure, len(nodes))
+    return pa.table(_sliced(tile["tile"], nodes, sums))
+
+
+def _next_strengths(block: pa.Table, slices: pa.Table) -> pa.Table:
+    slices, wins = slices.sort_by("tile"), block["wins"][0].values.to_numpy()
+    places, exposures = _contents(slices)
+    strength = (wins + 1) / np.bincount(np.concatenate(places), exposures)
+    values = pa.array([strength[each].tobytes() for each in places], pa.binary())
+    return slices.drop_columns("values").append_column("values", values)
+
+
+def _ratings(slices: pa.Table) -> pa.Table:
+    places, strength = _contents(slices)
+    offsets, first = np.unique(np.concatenate(places), return_index=True)
+    nodes = (slices["block"][0].as_py() << BLOCK_BITS) + offsets
+    return pa.table({"node": nodes, "strength": strength[first]})
+
+
+def _sliced(tile: int, nodes: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
+    """A value for each of a tile's ascending nodes, as one row for each block of real swimmers."""
+    real = nodes != _IMAGINED
+    blocks, places = np.divmod(nodes[real], 1 << BLOCK_BITS)
+    blocks, starts = np.unique(blocks, return_index=True)
+    return pa.record_batch(
+        {
+            "tile": np.full(len(blocks), tile),
+            "block": blocks,
+            "places": list(map(_pack, np.split(places, starts[1:]))),
+            "values": [part.tobytes() for part in np.split(values[real], starts[1:])],
+        }
     )
+
+
+def _contents(slices: pa.Table) -> tuple[list[np.ndarray], np.ndarray]:
+    """The places of each slice within its block, and the values of all, end to end."""
+    places = list(map(_unpack, slices["places"].to_pylist()))
+    return places, np.frombuffer(b"".join(slices["values"].to_pylist()))
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Neighbours differ little, so their differences, with the sign last, are mostly zero bytes."""
+    steps = np.diff(numbers.astype(np.int64), prepend=0)
+    folded = (steps << 1 ^ steps >> 63).astype("<i8")
+    return zlib.compress(folded.view(np.uint8).reshape(-1, 8).T.tobytes(), 3)
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(8, -1)
+    folded = np.ascontiguousarray(planes.T).view("<i8").ravel()
+    return np.cumsum(folded >> 1 ^ -(folded & 1))
