@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import entry, frame, results_of
 from tests.support.comparing import rows_of
 from tests.support.workbooks import sheet_rows_of, sound_workbook
+from tumbleturn.analytics.participation import participation_rollup
 from tumbleturn.analytics.rivals import head_to_head
 from tumbleturn.cleaning.sheets import clean_records
 from tumbleturn.operators import grouping
@@ -45,6 +46,7 @@ def test_a_swimmers_sums_cover_all_stretches(spark):
 @pytest.mark.parametrize(
     "query",
     [
+        participation_rollup,
         head_to_head,
     ],
 )

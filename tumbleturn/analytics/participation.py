@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tumbleturn.cleaning.poolside import clean_lanes
 from tumbleturn.functions.numbers import percentage
-from tumbleturn.functions.outcomes import entry_totals
+from tumbleturn.functions.outcomes import entry_tallies, entry_totals
+from tumbleturn.operators.grouping import swimmer_sums
 from tumbleturn.functions.text import name_list
 from tumbleturn.operators.joins import lookup, with_match, with_total
 from tumbleturn.scratch import materialise
@@ -142,11 +143,9 @@ def participation_cube(results: DataFrame) -> DataFrame:
     ``cube`` would shuffle eight copies of every entry to count different swimmers; here a
     swimmer's few totals are brought together first and copied after the shuffle.
     """
-    cells = (
-        results.groupBy("swimmer_id", *_FILTER_BITS)
-        .agg(F.count("*").alias("entries"), *entry_totals("total_points", "dnf_dsq"))
-        .repartition("swimmer_id")
-    )
+    tallies = entry_tallies()
+    addends = {"entries": F.lit(1), **{name: tallies[name] for name in ("total_points", "dnf_dsq")}}
+    cells = swimmer_sums(results, list(_FILTER_BITS), addends)
     subsets = F.sequence(F.lit(0), F.lit(sum(_FILTER_BITS.values())))
     kept_or_null = {
         name: F.expr(f"if(totalled_over & {bit} = 0, {name}, NULL)")
