@@ -106,21 +106,23 @@ def _update_totals(draft: Draft, changes: DataFrame) -> None:
 def _update_bests(draft: Draft, changes: DataFrame, dimensions: Dimensions) -> None:
     key = PERSONAL_BESTS.key
     swims = materialise(_as_bests(changes, "sign"))
-    standing = PERSONAL_BESTS.read(draft, among=swims.select(*key))
-    withdrawn = swims.where("sign = -1")
+    standing = PERSONAL_BESTS.read(draft, among=swims.select(*key)).withColumn("sign", F.lit(0))
+    withdrawn = materialise(swims.where("sign = -1"))
     candidates = [swims.where("sign = 1"), without_match(standing, withdrawn, ["source_row"])]
 
     # Only where the best swim itself was withdrawn must the swimmer's other lanes be read again.
     # The bare key is a candidate too; it comes last, and so wins only if no swim is left.
-    vacated = materialise(with_match(standing, withdrawn, ["source_row"]).select(*key))
+    at_risk = PERSONAL_BESTS.read(draft, among=withdrawn.select(*key))
+    vacated = materialise(with_match(at_risk, withdrawn, ["source_row"]).select(*key))
     if not vacated.isEmpty():
-        lanes = COUNTED_LANES.read(draft, among=vacated.select("swimmer_id"))
-        remaining = with_match(_as_bests(dimensions.describe(lanes)), vacated, key)
+        lanes = materialise(COUNTED_LANES.read(draft, among=vacated.select("swimmer_id")))
+        remaining = with_match(_as_bests(dimensions.near(lanes).describe(lanes)), vacated, key)
         candidates += [remaining, vacated]
 
     order = [F.asc_nulls_last("best_time"), "set_on", "source_row"]
     bests = keep_first(union_all(candidates, pad=True), key, order)
-    PERSONAL_BESTS.upsert(draft, bests, delete_when=F.isnull("best_time"))
+    changed = bests.where("sign IS DISTINCT FROM 0")
+    PERSONAL_BESTS.upsert(draft, changed, delete_when=F.isnull("best_time"))
 
 
 def _as_bests(entries: DataFrame, *extra_columns: str) -> DataFrame:

@@ -18,6 +18,9 @@ from tumbleturn.scratch import materialise
 from tumbleturn.sources.tables import Season
 from tumbleturn.views.dimensions import race_details, swimmer_details
 
+# The ids of up to this many lanes are sent to every executor.
+SMALL_BATCH = 100_000
+
 RESULT_COLUMNS = (
     "source_row",
     "race_lane_id",
@@ -78,11 +81,16 @@ class Dimensions:
         return type(self)(self.scope, *tables)
 
     def near(self, lanes: DataFrame) -> Self:
-        """Only the races and swimmers of some stored lanes, so that a small batch moves little."""
+        """Only the races and swimmers of some stored lanes, so that a small batch moves little.
+
+        For a large batch they stay whole, since picking them would itself shuffle them all.
+        """
+        if lanes.count() > SMALL_BATCH:
+            return self
 
         def named(table: DataFrame, id_column: str) -> DataFrame:
             key = [*self.scope, id_column]
-            return with_match(table, lanes.select(key).distinct(), key)
+            return with_match(table, F.broadcast(lanes.select(key).distinct()), key)
 
         races, swimmers = named(self.races, "race_id"), named(self.swimmers, "swimmer_id")
         return replace(self, races=races, swimmers=swimmers)
