@@ -19,6 +19,7 @@ from tumbleturn.plans.reconciliation import reconcile_counts
 from tumbleturn.plans.reports import warehouse_reports
 from tumbleturn.plans.warehouse import BrokenReferenceError, Warehouse, add_sheet_rows
 from tumbleturn.sources.club_csv import file_name, heading
+from tumbleturn.sources.deliveries import ParsedDeliveries, list_deliveries
 from tumbleturn.sources.releases import current_release
 from tumbleturn.sources.tables import SEASON_SCHEMAS, read_table
 from tumbleturn.views.totals import v_season_points
@@ -156,3 +157,15 @@ def test_only_sound_newer_deliveries_replace_a_club(spark, tmp_path):
     files = set(Path(warehouse_dir).rglob("*"))
     assert rows_of(import_deliveries(spark, str(second), warehouse_dir)) == report
     assert set(Path(warehouse_dir).rglob("*")) == files
+
+
+def test_new_deliveries_are_read_without_listing_every_file(spark, tmp_path, monkeypatch):
+    for folder in ("1_1", "1_2"):
+        deliver(tmp_path / folder, CLEAN)
+    (tmp_path / "1_2" / "coaches.csv").write_text("")
+    (tmp_path / "2_2").write_text("no folder")
+    wanted = list_deliveries(spark, str(tmp_path)).where("revision = 2")
+    monkeypatch.delattr(type(spark.read), "load")
+    assert rows_of(ParsedDeliveries(str(tmp_path), wanted).files) == sorted(
+        (1, 2, name, len(records), None) for name, records in CLEAN.items() if name != "coaches"
+    )

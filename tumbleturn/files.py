@@ -20,9 +20,13 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def matches(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, of which there should be few."""
+    """The paths that match a glob pattern, fetched from the JVM all at once."""
     system, location = hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in system.globStatus(location) or ()]
+    if not (found := system.globStatus(location)):
+        return []
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
+    return joined.split("\0")
 
 
 def any_data_file(spark: SparkSession, path: str, names: str = "*") -> str | None:

@@ -8,9 +8,11 @@ import csv
 import io
 import sys
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import islice
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +28,10 @@ from tumbleturn.sources.club_csv import file_name, heading
 # The parsing code travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Spark takes every file for some megabytes, and so would start a task for every other delivery.
+DELIVERIES_PER_TASK = 500
+
+_FILES_PER_BATCH = 100
 _ROWS_PER_BATCH = 10_000
 _PARSED = pa.schema(
     {
@@ -57,13 +63,7 @@ class ParsedDeliveries:
             ],
             "file string, entity string, first_row int, headings array<string>",
         )
-        system, location = files.hadoop_path(spark, deliveries_dir)
-        prefix = system.makeQualified(location).toString().rstrip("/") + "/"
-        within = F.split(F.substr("path", F.lit(len(prefix) + 1)), "/", 2)
-        scan = spark.read.load(deliveries_dir, "binaryFile", recursiveFileLookup=True)
-        named = scan.select(within[0].alias("folder"), F.get(within, 1).alias("file"), "content")
-        chosen = with_match(_labelled(named), wanted, WORKBOOK).join(F.broadcast(layouts), "file")
-
+        chosen = _contents(deliveries_dir, wanted, F.broadcast(layouts))
         parsed = materialise(chosen.mapInArrow(_parse, from_arrow_schema(_PARSED)))
         self.records = parsed.where("source_row IS NOT NULL").drop("rows_read", "error")
         self.files = parsed.where("source_row IS NULL").drop("source_row", "fields")
@@ -79,6 +79,44 @@ def list_deliveries(spark: SparkSession, deliveries_dir: str) -> DataFrame:
     return _labelled(literal_table(spark, names, "folder string"))
 
 
+def _contents(deliveries_dir: str, wanted: DataFrame, layouts: DataFrame) -> DataFrame:
+    """The ``content`` and layout of each file of the wanted deliveries; an empty one is no file.
+
+    Spark's reader lists all files ever delivered in one place. On a mounted file system, tasks
+    open just the wanted ones by name instead.
+    """
+    spark = wanted.sparkSession
+    tasks = max(wanted.count() // DELIVERIES_PER_TASK, spark.sparkContext.defaultParallelism)
+    system, location = files.hadoop_path(spark, deliveries_dir)
+    root = system.makeQualified(location)
+    if root.toUri().getScheme() == "file":
+        named = wanted.select(*WORKBOOK).repartitionByRange(tasks, *WORKBOOK).crossJoin(layouts)
+        schema = named.withColumn("content", F.lit(None).cast("binary")).schema
+        return named.mapInArrow(partial(_read_mounted, root.toUri().getPath()), schema)
+
+    within = F.split(F.substr("path", F.lit(len(root.toString().rstrip("/")) + 2)), "/", 2)
+    scan = spark.read.load(deliveries_dir, "binaryFile", recursiveFileLookup=True).coalesce(tasks)
+    named = scan.select(within[0].alias("folder"), F.get(within, 1).alias("file"), "content")
+    return with_match(_labelled(named), wanted, WORKBOOK).join(layouts, "file")
+
+
+def _read_mounted(root: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    system = fs.LocalFileSystem()
+
+    def content(file: dict) -> bytes | None:
+        found = system.get_file_info(f"{root}/{file['club_id']}_{file['revision']}/{file['file']}")
+        if not (found.is_file and found.size):
+            return None
+        with system.open_input_file(found.path) as stream:
+            return stream.read()
+
+    for batch in batches:
+        for start in range(0, len(batch), _FILES_PER_BATCH):
+            some = batch.slice(start, _FILES_PER_BATCH)
+            contents = pa.array(list(map(content, some.to_pylist())), pa.binary())
+            yield some.append_column("content", contents).filter(contents.is_valid())
+
+
 def _labelled(rows: DataFrame) -> DataFrame:
     """Only the plain spelling of the two numbers counts, so no two folders claim one workbook."""
     club_id, revision = (F.get(F.split("folder", "_"), part).try_cast("long") for part in (0, 1))
