@@ -194,3 +194,18 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_large_batches_are_cut_up_only_once_a_small_one_follows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(releases, "RANGE_BYTES", 20_000)
+    table = KeyedTable("lanes", key=("race",), schema="race bigint, time bigint")
+    release, cut = current_release(spark, str(tmp_path)), []
+    for races in ((0, 8000), (7000, 15_000), (14_000, 22_000), (7000, 7001)):
+        draft = draft_update(release)
+        rows = spark.range(*races).selectExpr("id race", "xxhash64(id) time")
+        table.upsert(draft, rows, delete_when=F.col("race") == races[0] + 1)
+        release = draft.publish()
+        cut.append(len(release.data_sets["lanes"].ranges))
+    assert cut == [1, 1, 1, 3]
+    left = [(race,) for race in range(22_000) if race not in (1, 7001, 14_001)]
+    assert rows_of(table.read(release), "race") == left

@@ -42,6 +42,8 @@ MAX_PARTS = 16
 # A clustered part is cut into hash ranges of about this size, so that a lookup reads only a few.
 RANGE_BYTES = 64 << 20
 _MAX_RANGES = 1 << 16
+# A part is small beside one that has this many times its size.
+_DWARFED = 8
 
 # This file marks a folder as written by an export, which a later export may therefore replace.
 _EXPORT_MARK = "_EXPORTED"
@@ -157,6 +159,9 @@ class Draft(Release):
         When there are too many parts, the newest are merged, and an older one only if they outweigh
         it. ``live`` then picks the rows worth keeping. Those that are a ``tombstone`` for older
         rows go only once all parts are merged.
+
+        Cutting a part into ranges means shuffling it and writing it again, and only small batches
+        gain by that. After the first, a part is therefore cut once a small one follows it.
         """
         earlier = self.data_sets.get(name, DataSet("parquet", {}, []))
         self.write(name, rows)
@@ -164,20 +169,30 @@ class Draft(Release):
         sizes = [earlier.sizes.get(part) or self._size(part) for part in parts]
         ranges, kept = dict(earlier.ranges), _parts_to_keep(sizes)
 
-        wanted = 1 << (sum(sizes[kept:]) // RANGE_BYTES).bit_length() if cluster_by else 1
-        if kept < len(parts) - 1 or wanted > 1:
-            self.data_sets[name] = DataSet("parquet", schema, parts[kept:])
-            merged, part = self.read(name), f"{self._part(name)}-merged"
+        def ranges_for(chosen: slice) -> int:
+            return 1 << (sum(sizes[chosen]) // RANGE_BYTES).bit_length() if cluster_by else 1
+
+        def rewrite(chosen: slice, suffix: str) -> None:
+            self.data_sets[name] = DataSet("parquet", schema, parts[chosen])
+            merged, part = self.read(name), f"{self._part(name)}-{suffix}"
             merged = live(merged) if live else merged
-            if tombstone is not None and not kept:
+            if tombstone is not None and not chosen.start:
                 merged = merged.where(~tombstone)
             writer = merged.write
-            if wanted > 1:
-                ranges[part] = min(wanted, _MAX_RANGES)
+            if ranges_for(chosen) > 1:
+                ranges[part] = min(ranges_for(chosen), _MAX_RANGES)
                 merged = merged.withColumn("range", _range_of(cluster_by, ranges[part]))
                 writer = merged.hint("rebalance", "range").write.partitionBy("range")
             writer.parquet(f"{self.root}/{part}")
-            parts[kept:], sizes[kept:] = [part], [self._size(part)]
+            parts[chosen], sizes[chosen] = [part], [self._size(part)]
+
+        for at in range(kept):
+            older, dwarfs = slice(at, at + 1), sizes[at] > _DWARFED * sizes[-1]
+            if dwarfs and parts[at] not in ranges and ranges_for(older) > 1:
+                rewrite(older, f"cut-{at}")
+        newest = slice(kept, None)
+        if kept < len(parts) - 1 or (not kept and ranges_for(newest) > 1):
+            rewrite(newest, "merged")
 
         ranges = {part: ranges[part] for part in parts if part in ranges}
         by_part = dict(zip(parts, sizes, strict=True))
