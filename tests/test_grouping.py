@@ -10,6 +10,7 @@ from tests.support.builders import entry, frame, results_of
 from tests.support.comparing import rows_of
 from tests.support.workbooks import sheet_rows_of, sound_workbook
 from tumbleturn.analytics.participation import participation_rollup
+from tumbleturn.analytics.progress import swimmer_trends
 from tumbleturn.analytics.rivals import head_to_head
 from tumbleturn.cleaning.sheets import clean_records
 from tumbleturn.operators import grouping
@@ -48,6 +49,7 @@ def test_a_swimmers_sums_cover_all_stretches(spark):
     [
         participation_rollup,
         head_to_head,
+        swimmer_trends,
     ],
 )
 def test_tasks_grow_in_number_with_the_league(spark, odd_dir, groups_in_many_tasks, query):

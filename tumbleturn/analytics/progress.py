@@ -18,6 +18,7 @@ from tumbleturn.functions.numbers import (
     time_difference,
 )
 from tumbleturn.operators.dedupe import keep_first
+from tumbleturn.operators.grouping import in_small_tasks, stretch
 from tumbleturn.operators.joins import lookup
 from tumbleturn.operators.ordered import previous_value, running_totals
 from tumbleturn.scratch import materialise
@@ -103,7 +104,9 @@ def stroke_trends(results: DataFrame, plateau_ms_per_week: int = 100) -> DataFra
         F.col("week").cast("decimal(10, 0)").alias("w"),
         milliseconds("time_seconds").cast("decimal(18, 0)").alias("t"),
         (F.col("time_seconds") * SHRINK).alias("shrunk"),
+        stretch().alias("stretch"),
     )
+    swims = in_small_tasks(swims, "swimmer_id", "stroke_type", "stretch")
     terms = {"t": "t", "tt": "t * t", "wt": "w * t"}
     moments = swims.groupBy("swimmer_id", "stroke_type").agg(
         *map(F.expr, ("count(*) AS swims", "sum(w) AS w", "sum(w * w) AS ww")),
@@ -178,4 +181,4 @@ def _stored_swims(spark: SparkSession, tables_dir: str, stroke: str) -> DataFram
 
 def _block() -> Column:
     """A stretch of the season's order that holds at most a million of one swimmer's swims."""
-    return F.struct("week", F.shiftright("source_row", 20).alias("stretch"))
+    return F.struct("week", stretch().alias("stretch"))
