@@ -54,3 +54,8 @@ def test_a_swimmers_sums_cover_all_stretches(spark):
 )
 def test_tasks_grow_in_number_with_the_league(spark, odd_dir, groups_in_many_tasks, query):
     assert groups_in_many_tasks(query(spark, odd_dir))
+
+
+def test_keys_are_counted_in_more_tasks_for_more_records(spark, groups_in_many_tasks):
+    sheet_rows = frame(spark, "sheet_rows", sheet_rows_of({(1, 1): sound_workbook()}))
+    assert groups_in_many_tasks(find_violations(materialise(clean_records(sheet_rows))))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tumbleturn.entities import NUMERIC_KINDS, Entity, Field, Unique
 from tumbleturn.functions.numbers import parsed_integer, parsed_number
 from tumbleturn.operators.frames import literal_table
+from tumbleturn.operators.grouping import in_small_tasks
 from tumbleturn.operators.joins import without_match
 
 
@@ -86,8 +87,11 @@ def shared_keys(
     and ``last_row`` by ``source_row``. Combinations with a null never collide.
     """
     keyed, parts = _key_parts(records, entities, rules)
+    # Nearly every key is unique, so counting before the shuffle would only fill memory.
+    group = [*scope, "entity", "rule", "rule_name", *parts]
     return (
-        keyed.groupBy(*scope, "entity", "rule", "rule_name", *parts)
+        in_small_tasks(keyed.select(*group, "source_row"), *group)
+        .groupBy(group)
         .agg(
             F.concat_ws("|", *parts).alias("key_value"),
             F.count("*").alias("records"),
