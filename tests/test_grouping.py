@@ -59,3 +59,11 @@ def test_tasks_grow_in_number_with_the_league(spark, odd_dir, groups_in_many_tas
 def test_keys_are_counted_in_more_tasks_for_more_records(spark, groups_in_many_tasks):
     sheet_rows = frame(spark, "sheet_rows", sheet_rows_of({(1, 1): sound_workbook()}))
     assert groups_in_many_tasks(find_violations(materialise(clean_records(sheet_rows))))
+
+
+def test_weeks_are_added_up_in_more_tasks_for_more_entries(
+    odd_results, groups_in_many_tasks, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(weekly_totals, "materialise", Mock(wraps=weekly_totals.materialise))
+    weekly_totals.add_weeks(odd_results.where("week = 1"), str(tmp_path))
+    assert groups_in_many_tasks(weekly_totals.materialise.call_args.args[0])

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tumbleturn.functions.outcomes import entry_totals
+from tumbleturn.functions.outcomes import entry_tallies
+from tumbleturn.operators.grouping import swimmer_sums
 from tumbleturn.scratch import materialise
 from tumbleturn.sources.keyed_tables import KeyedTable
 from tumbleturn.sources.releases import Release, current_release, draft_update
@@ -29,12 +30,9 @@ def add_weeks(results: DataFrame, store_dir: str) -> Release:
     """
     release = current_release(results.sparkSession, store_dir)
     added = release.notes.get("weeks", [])
-    weekly = materialise(
-        results.where(~F.col("week").isin(added))
-        .groupBy("swimmer_id", F.col("week").alias("last_week"))
-        .agg(*entry_totals(*_SUMMED)),
-        partition_by=["last_week"],
-    )
+    new = results.where(~F.col("week").isin(added)).withColumnRenamed("week", "last_week")
+    addends = {name: tally for name, tally in entry_tallies().items() if name in _SUMMED}
+    weekly = materialise(swimmer_sums(new, ["last_week"], addends), partition_by=["last_week"])
     sums = [F.sum(name).alias(name) for name in _SUMMED]
     for week in sorted(weekly.agg(F.collect_set("last_week")).first()[0]):
         this_week = weekly.where(F.col("last_week") == week)
