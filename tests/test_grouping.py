@@ -18,6 +18,7 @@ from tumbleturn.plans import weekly_totals
 from tumbleturn.quality.workbook_checks import find_violations
 from tumbleturn.questions import results as questions
 from tumbleturn.scratch import materialise
+from tumbleturn.views.totals import v_coach_scorecard
 
 MANY_TASKS = r"HashAggregate.*partial_.*\n.*Exchange hashpartitioning\(.*, 97\), REPARTITION_BY_NUM"
 
@@ -50,6 +51,7 @@ def test_a_swimmers_sums_cover_all_stretches(spark):
         participation_rollup,
         head_to_head,
         swimmer_trends,
+        v_coach_scorecard,
     ],
 )
 def test_tasks_grow_in_number_with_the_league(spark, odd_dir, groups_in_many_tasks, query):

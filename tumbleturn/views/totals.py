@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbleturn.functions.numbers import percentage, rounded_ratio
-from tumbleturn.functions.outcomes import entry_totals
+from tumbleturn.functions.outcomes import entry_tallies, entry_totals
+from tumbleturn.operators.grouping import in_small_tasks
 from tumbleturn.sources.tables import Season
 from tumbleturn.views.dimensions import swimmer_dim
 from tumbleturn.views.results import unnamed_results, v_race_results
@@ -33,10 +34,16 @@ def coach_scorecard(results: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
     ``total_points`` is null if none of the division's entries has a result.
     """
-    totals = results.groupBy(*scope, "division_id", "division_label", "coach_name").agg(
-        F.count_distinct("swimmer_id").alias("swimmer_count"),
-        F.sum("points").alias("total_points"),
-        *entry_totals("races_entered", "races_completed", "wins", "dnf_dsq"),
+    division = [*scope, "division_id", "division_label", "coach_name"]
+    addends = entry_tallies() | {"total_points": F.col("points")}
+    sums = [F.sum(name).alias(name) for name in addends]
+    entries = results.withColumns(addends).select(*division, "swimmer_id", *addends)
+    totals = (
+        in_small_tasks(entries, *scope, "division_id", "swimmer_id")
+        .groupBy(*division, "swimmer_id")
+        .agg(*sums)
+        .groupBy(division)
+        .agg(F.count("swimmer_id").alias("swimmer_count"), *sums)
     )
     return totals.select(
         *scope,
