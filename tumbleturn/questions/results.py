@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tumbleturn.functions.numbers import mean_time, rounded_ratio, time_addends
 from tumbleturn.functions.outcomes import NOT_COMPLETED, place_number
 from tumbleturn.functions.text import name_list
+from tumbleturn.operators.grouping import swimmer_sums
 from tumbleturn.operators.ranking import top_ranks
 from tumbleturn.views.results import v_race_results, valid_swims
 from tumbleturn.views.totals import v_season_points
@@ -86,12 +87,9 @@ def swimmer_strokes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def strongest_strokes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each swimmer's strokes ranked by the points they earned; ties share a rank, without gaps."""
     best_first = Window.partitionBy("swimmer_id").orderBy(F.desc_nulls_last("points"))
-    return (
-        v_race_results(spark, tables_dir)
-        .groupBy("swimmer_id", "stroke_type")
-        .agg(F.sum("points").alias("points"))
-        .withColumn("stroke_rank", F.dense_rank().over(best_first).cast("long"))
-    )
+    entries = v_race_results(spark, tables_dir)
+    points = swimmer_sums(entries, ["stroke_type"], {"points": F.col("points")})
+    return points.withColumn("stroke_rank", F.dense_rank().over(best_first).cast("long"))
 
 
 def race_days(spark: SparkSession, tables_dir: str) -> DataFrame:
