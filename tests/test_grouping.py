@@ -53,6 +53,7 @@ def test_a_swimmers_sums_cover_all_stretches(spark):
         swimmer_trends,
         v_coach_scorecard,
         questions.strongest_strokes,
+        questions.workload_to_date,
     ],
 )
 def test_tasks_grow_in_number_with_the_league(spark, odd_dir, groups_in_many_tasks, query):

@@ -103,12 +103,9 @@ def workload_to_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each swimmer's entries per week and stroke, and in all strokes by the end of that week."""
     by_week = Window.partitionBy("swimmer_id").orderBy("week")
     through_week = by_week.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return (
-        v_race_results(spark, tables_dir)
-        .groupBy("swimmer_id", "week", "stroke_type")
-        .agg(F.count("*").alias("entries"))
-        .withColumn("entries_to_date", F.sum("entries").over(through_week))
-    )
+    entries = v_race_results(spark, tables_dir)
+    counts = swimmer_sums(entries, ["week", "stroke_type"], {"entries": F.lit(1)})
+    return counts.withColumn("entries_to_date", F.sum("entries").over(through_week))
 
 
 def weekly_points(spark: SparkSession, tables_dir: str) -> DataFrame:
