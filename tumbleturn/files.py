@@ -25,8 +25,7 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     if not (found := system.globStatus(location)):
         return []
     paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-    joined = getattr(spark._jvm, "org.apache.commons.lang3.StringUtils").join(paths, "\0")
-    return joined.split("\0")
+    return getattr(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
 
 
 def any_data_file(spark: SparkSession, path: str, names: str = "*") -> str | None:
