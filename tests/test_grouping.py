@@ -20,7 +20,10 @@ from tumbleturn.questions import results as questions
 from tumbleturn.scratch import materialise
 from tumbleturn.views.totals import v_coach_scorecard
 
-MANY_TASKS = r"HashAggregate.*partial_.*\n.*Exchange hashpartitioning\(.*, 97\), REPARTITION_BY_NUM"
+MANY_TASKS = (
+    r"HashAggregate.*partial_.*\n(.*- Project .*\n)*"
+    r".*Exchange hashpartitioning\(.*, 97\), REPARTITION_BY_NUM"
+)
 
 
 @pytest.fixture
