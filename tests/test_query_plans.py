@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from tests.support.builders import lane, register, write_tables
 from tumbleturn import Season
 from tumbleturn.cli import commands
+from tumbleturn.functions.text import WHITE_SPACE
 from tumbleturn.operators.joins import lookup, without_match
+from tumbleturn.sources.releases import Draft
 from tumbleturn.views.results import in_stroke, of_swimmers, race_results
 
 QUERIES = commands()
@@ -138,3 +140,40 @@ def test_lanes_get_the_details_of_their_race_after_their_last_shuffle(spark, odd
     (steps,) = steps_after(plan_of(QUERIES["v_race_results"](spark, odd_dir)), "race_lanes.parquet")
     keys = re.findall(r"Exchange hashpartitioning\((?:coalesce\()?(\w+)", "\n".join(steps))
     assert keys == ["race_id", "swimmer_id", "race_id"]
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The rows that were last written under each data set's name."""
+    data_sets, write = {}, Draft.write
+
+    def record(draft, name, rows, **options):
+        data_sets[name] = rows
+        return write(draft, name, rows, **options)
+
+    monkeypatch.setattr(Draft, "write", record)
+    return data_sets
+
+
+def shuffles_after(plan, scan):
+    """For each line of a plan that matches ``scan``, how often its rows are shuffled."""
+    paths = steps_after(plan.replace(WHITE_SPACE, ""), scan)
+    return [sum(step.startswith("Exchange") for step in steps) for steps in paths]
+
+
+def test_exported_entries_are_shuffled_twice_and_before_they_get_any_details(
+    spark, odd_dir, plan_of, written
+):
+    QUERIES["publish_views"](spark, odd_dir)
+    written["v_race_results"].collect()
+    plan = plan_of(written["v_race_results"]).partition("Initial Plan")[0]
+    assert len(steps_after(plan, "race_lanes.parquet")) == 1
+    assert len(re.findall(r"ReusedExchange \[[^\]]*source_row", plan)) == 1
+    assert min(shuffles_after(plan_of(written["v_race_results"].select("*")), "race_lanes")) == 2
+
+
+def test_audited_pairs_are_not_shuffled_again_to_meet_their_event(
+    spark, odd_dir, plan_of, nothing_is_small
+):
+    plan = plan_of(QUERIES["v_nomination_audit"](spark, odd_dir))
+    assert shuffles_after(plan, "nominations.parquet") == [2]

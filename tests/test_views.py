@@ -4,6 +4,7 @@ import math
 
 from tests.support.builders import entry, lane, nomination, results_of, season_of
 from tests.support.comparing import rows_of
+from tumbleturn import Season
 from tumbleturn.views.dimensions import swimmer_dim
 from tumbleturn.views.nominations import HONOURED, NO_SHOW, UNANNOUNCED, nomination_audit
 from tumbleturn.views.results import race_results
@@ -55,3 +56,15 @@ def test_the_audit_has_one_row_per_swimmer_and_event(spark):
         ("swmr02", NO_SHOW),
         ("swmr03", UNANNOUNCED),
     ]
+
+
+def test_crowded_divisions_are_shared_out_and_keep_all_their_entries(
+    spark, odd_dir, odd_results, monkeypatch
+):
+    monkeypatch.setattr("tumbleturn.views.results.DIVISION_RACES", 2)
+    monkeypatch.setattr("tumbleturn.views.results.task_count", lambda rows: 4)
+    results = race_results(Season.from_folder(spark, odd_dir), by_division=True)
+    placed = results.selectExpr("*", "spark_partition_id() AS task").toArrow()
+    assert rows_of(placed, *results.columns) == rows_of(odd_results)
+    shares = set(rows_of(placed, "division_id", "task"))
+    assert len(shares) > len({division for division, _ in shares})

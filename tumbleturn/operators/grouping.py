@@ -14,6 +14,9 @@ from tumbleturn import files
 # A task gets the rows of about this much of the source files.
 TASK_BYTES = 4 << 20
 
+# The column that says which task a row was dealt to. It is never null.
+TASK = "_task"
+
 _MOST_TASKS = 1 << 15
 _FILES_SIZED = 32
 
@@ -31,6 +34,20 @@ def in_small_tasks(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows), *keys)
 
 
+def task_of(tasks: int, *keys: Column | str) -> Column:
+    """A value for ``TASK``: the one of so many tasks that gets the rows with these keys."""
+    return F.coalesce(F.pmod(F.xxhash64(*keys), tasks), F.lit(0)).cast("int")
+
+
+def dealt(rows: DataFrame, tasks: int) -> DataFrame:
+    """The rows, each in its ``TASK``.
+
+    Tables dealt to equally many tasks are joined and grouped on that column and any others
+    without a further shuffle.
+    """
+    return rows.repartitionById(tasks, TASK)
+
+
 def stretch() -> Column:
     """A million source rows. As a further key, it spreads a hot one over many tasks."""
     return F.shiftright("source_row", 20)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tumbleturn.operators.grouping import TASK
 from tumbleturn.scratch import materialise
 
 
@@ -14,10 +15,11 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     Spark broadcasts the table if it finds it small, and otherwise splits the partitions of hot
     keys at run time. It declines to split a join that shares its shuffle with a grouping or
     another join on the same keys; the null-safe comparison gives this join a shuffle of its own,
-    so it can always be split.
+    so it can always be split. With ``TASK`` among the keys, dealt rows are joined where they are.
     """
     aliases = {key: f"_lookup_{key}" for key in keys}
-    same_key = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
+    equal = (f"`{key}` {'=' if key == TASK else '<=>'} `{alias}`" for key, alias in aliases.items())
+    same_key = F.expr(" AND ".join(equal))
     return rows.join(table.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 

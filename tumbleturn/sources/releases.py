@@ -36,6 +36,9 @@ from tumbleturn.sources.csv_files import read_csv, write_csv
 
 log = logging.getLogger(__name__)
 
+# Write options for large data sets that other tools read.
+COMPRESSED = {"compression": "zstd"}
+
 # A data set that grows beyond this many folders has its newest ones merged.
 MAX_PARTS = 16
 
@@ -131,9 +134,10 @@ class Draft(Release):
         write_csv(rows, f"{self.root}/{self._part(name)}")
         self.data_sets[name] = DataSet("csv", rows.schema.jsonValue(), [self._part(name)])
 
-    def write_all(self, data_sets: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    def write_all(self, data_sets: Mapping[str, DataFrame], **options: Any) -> dict[str, DataFrame]:
         """Write several Parquet data sets at the same time and return them as read back."""
-        writes = {name: partial(self.write, name, rows) for name, rows in data_sets.items()}
+        write = partial(self.write, **options)
+        writes = {name: partial(write, name, rows) for name, rows in data_sets.items()}
         return run_together(self.spark, writes)
 
     def write_once(self, name: str, build: Callable[[], DataFrame], run_key: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tumbleturn.cleaning.poolside import complete_nominations
+from tumbleturn.operators.grouping import in_small_tasks
 from tumbleturn.operators.joins import lookup
 from tumbleturn.sources.tables import Season
 from tumbleturn.views.dimensions import scheduled_events, swimmer_dim
@@ -20,7 +21,7 @@ UNANNOUNCED = "Raced but did not nominate"
 def events_raced(lanes: DataFrame, season: Season) -> DataFrame:
     """The swimmer and event of each occupied lane in a known race, whatever its result."""
     race = season.key("race_id")
-    events_of_races = season["races"].select(*race, "meet_event_id")
+    events_of_races = season["races"].select(*race, "meet_event_id").hint("merge")
     raced = occupied_lanes(lanes).select(*race, "swimmer_id").join(events_of_races, race)
     return raced.select(season.key("swimmer_id", "meet_event_id"))
 
@@ -29,12 +30,13 @@ def pair_statuses(nominations: DataFrame, lanes: DataFrame, season: Season) -> D
     """The ``status`` of each swimmer and event that a nomination or a lane names.
 
     DNS counts as racing. The two sides are stacked and grouped rather than joined, which takes
-    one shuffle and absorbs repeated rows on the way.
+    one shuffle and absorbs repeated rows on the way. That shuffle keeps each event together.
     """
     pair = season.key("swimmer_id", "meet_event_id")
     nominated = complete_nominations(nominations).select(*pair, F.lit(NO_SHOW).alias("status"))
     raced = events_raced(lanes, season).withColumn("status", F.lit(UNANNOUNCED))
-    return combined_statuses(nominated.unionByName(raced), pair)
+    stacked = in_small_tasks(nominated.unionByName(raced), *season.key("meet_event_id"))
+    return combined_statuses(stacked, pair)
 
 
 def combined_statuses(statuses: DataFrame, pair: Sequence[str]) -> DataFrame:
@@ -49,9 +51,12 @@ def combined_statuses(statuses: DataFrame, pair: Sequence[str]) -> DataFrame:
 
 
 def describe_pairs(pairs: DataFrame, season: Season) -> DataFrame:
-    """Add the event's and the swimmer's details to the pairs for which both are known."""
-    pairs = lookup(pairs, scheduled_events(season), season.key("meet_event_id"))
-    return lookup(pairs, swimmer_dim(season), season.key("swimmer_id"))
+    """Add the event's and the swimmer's details to the pairs for which both are known.
+
+    Pairs that lie together by event get its details where they are.
+    """
+    pairs = pairs.join(scheduled_events(season), season.key("meet_event_id"))
+    return lookup(pairs, swimmer_dim(season).hint("merge"), season.key("swimmer_id"))
 
 
 def sign_ups(season: Season) -> DataFrame:

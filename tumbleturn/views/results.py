@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tumbleturn.entities import LANES_PER_RACE
 from tumbleturn.functions.outcomes import is_completed
 from tumbleturn.operators.dedupe import keep_first
+from tumbleturn.operators.grouping import TASK, dealt, task_count, task_of
 from tumbleturn.operators.joins import lookup, with_match
 from tumbleturn.scratch import materialise
 from tumbleturn.sources.tables import Season
@@ -21,6 +22,9 @@ from tumbleturn.views.dimensions import race_details, swimmer_details
 # The ids of up to this many lanes are sent to every executor.
 SMALL_BATCH = 100_000
 
+# A division with more races than this is shared among several tasks.
+DIVISION_RACES = 4096
+
 RESULT_COLUMNS = (
     "source_row",
     "race_lane_id",
@@ -61,13 +65,14 @@ class Dimensions:
     """What lanes are joined to. Six tables are joined up per race, so lanes shuffle only once.
 
     Races and swimmers grow with the league and take many times their file size in memory, so they
-    are never broadcast.
+    are never broadcast. If ``by_division``, they lie in the tasks of the lanes that need them.
     """
 
     scope: tuple[str, ...]
     outcomes: DataFrame
     races: DataFrame
     swimmers: DataFrame
+    by_division: bool = False
 
     @classmethod
     def of(cls, season: Season) -> Self:
@@ -103,7 +108,7 @@ class Dimensions:
         in_pool = lanes.where(f"lane_number BETWEEN 1 AND {LANES_PER_RACE}")
         outcomes = self.outcomes.withColumn("_known_result", F.col("result_type_id"))
         races = self.races.hint("merge")
-        race, result = [*self.scope, "race_id"], [*self.scope, "result_type_id"]
+        race, result = self._key("race_id"), [*self.scope, "result_type_id"]
         # A league's few outcomes are added last. Those of many clubs need a shuffle, so come first.
         if self.scope:
             entries = lookup(lookup(in_pool, outcomes, result, "left"), races, race)
@@ -122,7 +127,10 @@ class Dimensions:
         A race's details are most of an entry, so they are added after the last shuffle.
         """
         swimmers = self.swimmers.hint("merge")
-        return self.with_races(lookup(lanes, swimmers, [*self.scope, "swimmer_id"]))
+        return self.with_races(lookup(lanes, swimmers, self._key("swimmer_id")))
+
+    def _key(self, id_column: str) -> list[str]:
+        return ["division_id", id_column, TASK] if self.by_division else [*self.scope, id_column]
 
 
 def first_lanes(season: Season) -> DataFrame:
@@ -130,13 +138,28 @@ def first_lanes(season: Season) -> DataFrame:
     lanes = occupied_lanes(season["race_lanes"])
     if season.checked:
         return lanes
-    return keep_first(lanes, season.key("race_id", "swimmer_id"), ["source_row"])
+    entry, order = season.key("race_id", "swimmer_id"), ["source_row"]
+    if TASK in lanes.columns:
+        entry += ["division_id", TASK]
+        # Ordered by all columns, every use of these lanes reads one and the same shuffle.
+        order += [name for name in lanes.columns if name not in entry + order]
+    return keep_first(lanes, entry, order)
 
 
-def race_results(season: Season) -> DataFrame:
-    """One row per entry, with every dimension attached."""
-    entries = Dimensions.of(season).describe(first_lanes(season))
-    return entries.selectExpr(*season.scope, *RESULT_COLUMNS)
+def race_results(
+    season: Season, columns: Sequence[str] = RESULT_COLUMNS, by_division: bool = False
+) -> DataFrame:
+    """One row per entry, with every dimension attached.
+
+    ``by_division`` keeps the entries of a league's division together. They then take less room
+    when stored, and totals per swimmer or division are nearly complete before they are shuffled.
+    """
+    if by_division and not season.scope:
+        unused = {"race_lane_id", "recorded_at", "remark"}.difference(columns)
+        dimensions, lanes = _dealt_by_division(season, season["race_lanes"].drop(*unused))
+    else:
+        dimensions, lanes = Dimensions.of(season), first_lanes(season)
+    return dimensions.describe(lanes).selectExpr(*season.scope, *columns)
 
 
 def unnamed_results(season: Season) -> DataFrame:
@@ -200,3 +223,30 @@ def v_race_results(spark: SparkSession, tables_dir: str) -> DataFrame:
 def v_weekly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every completed, timed swim by swimmer, stroke and week."""
     return weekly_trends(v_race_results(spark, tables_dir))
+
+
+def _dealt_by_division(season: Season, lanes: DataFrame) -> tuple[Dimensions, DataFrame]:
+    """The dimensions and the first lanes, dealt alike by the division of the race.
+
+    A swimmer's details go once to each division that they raced in, so no lane has to carry them,
+    and the guests' lanes are as evenly spread as all others.
+    """
+    tasks, whole, races = task_count(lanes), Dimensions.of(season), season["races"]
+    sizes = races.groupBy("division_id").agg(F.ceil(F.count("*") / DIVISION_RACES).alias("_tiles"))
+    crowded = materialise(sizes.where("_tiles > 1"))
+    tile = F.pmod(F.xxhash64("race_id"), F.coalesce("_tiles", F.lit(1)))
+
+    def with_task(table: DataFrame) -> DataFrame:
+        tiled = lookup(table, crowded, ["division_id"], "left")
+        return tiled.withColumn(TASK, task_of(tasks, "division_id", tile)).drop("_tiles")
+
+    lanes, places = (
+        table.repartition(tasks, "race_id")
+        for table in (lanes, with_task(races.select("race_id", "division_id")))
+    )
+    lanes = dealt(lanes.join(places.distinct().hint("merge"), "race_id"), tasks)
+    lanes = first_lanes(season.replacing(race_lanes=lanes))
+    entrants = lanes.select("division_id", "swimmer_id", TASK).distinct()
+    swimmers = dealt(lookup(entrants, whole.swimmers.hint("merge"), ["swimmer_id"]), tasks)
+    details = dealt(with_task(whole.races), tasks)
+    return replace(whole, races=details, swimmers=swimmers, by_division=True), lanes
