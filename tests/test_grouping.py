@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support.builders import entry, frame, results_of
 from tests.support.comparing import rows_of
 from tests.support.workbooks import sheet_rows_of, sound_workbook
+from tumbleturn.analytics import progress
 from tumbleturn.analytics.participation import participation_rollup
 from tumbleturn.analytics.progress import swimmer_trends
 from tumbleturn.analytics.rivals import head_to_head
@@ -74,3 +75,12 @@ def test_weeks_are_added_up_in_more_tasks_for_more_entries(
     monkeypatch.setattr(weekly_totals, "materialise", Mock(wraps=weekly_totals.materialise))
     weekly_totals.add_weeks(odd_results.where("week = 1"), str(tmp_path))
     assert groups_in_many_tasks(weekly_totals.materialise.call_args.args[0])
+
+
+def test_a_crowded_swimmer_is_followed_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(progress, "TASK_SWIMS", 2)
+    guests = [entry("swmr00", 1 + n // 2, 40.0 - 2 * n, source_row=n << 20) for n in range(4)]
+    results = results_of(spark, [*guests, entry("swmr01", 2, 31.0), entry("swmr01", 1, 35.0)])
+    means = rows_of(progress.running_averages(results), "running_avg_seconds")
+    assert means == [(33.0,), (35.0,), (37.0,), (38.0,), (39.0,), (40.0,)]
+    assert rows_of(progress.improvements(results), "improvement_seconds") == [(2.0,)] * 3 + [(4.0,)]

@@ -177,3 +177,10 @@ def test_audited_pairs_are_not_shuffled_again_to_meet_their_event(
 ):
     plan = plan_of(QUERIES["v_nomination_audit"](spark, odd_dir))
     assert shuffles_after(plan, "nominations.parquet") == [2]
+
+
+def test_the_season_run_cleans_all_lanes_in_one_shuffle(spark, odd_dir, plan_of, written):
+    QUERIES["season_report_run"](spark, odd_dir)
+    plan = plan_of(written["lane_utilisation"])
+    assert "race_lanes.parquet" in plan
+    assert not re.search(r"Exchange hashpartitioning.*swimmer_id", plan)

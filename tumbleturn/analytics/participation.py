@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tumbleturn.cleaning.poolside import clean_lanes
 from tumbleturn.functions.numbers import percentage
 from tumbleturn.functions.outcomes import entry_tallies, entry_totals
-from tumbleturn.operators.grouping import swimmer_sums
+from tumbleturn.operators.grouping import TASK, dealt, swimmer_sums, task_count, task_of
 from tumbleturn.functions.text import name_list
 from tumbleturn.operators.joins import lookup, with_match, with_total
 from tumbleturn.scratch import materialise
@@ -33,7 +33,7 @@ def full_attendees(results: DataFrame, weeks: int = 4, scope: Sequence[str] = ()
     """Each race division's swimmers who were entered there in exactly ``weeks`` weeks, DNS too."""
     return (
         results.groupBy(*scope, "division_id", "division_label", "swimmer_id", "swimmer_name")
-        .agg(F.count_distinct("week").alias("weeks"))
+        .agg(F.size(F.collect_set("week")).cast("long").alias("weeks"))
         .where(F.col("weeks") == weeks)
     )
 
@@ -81,15 +81,19 @@ def frequent_failures(
     )
 
 
-def lanes_filled(season: Season) -> DataFrame:
+def lanes_filled(season: Season, by_race: bool = False) -> DataFrame:
     """The share of cleaned lanes that hold a swimmer, per kind of event.
 
-    It reads the lanes themselves, since the race results leave empty lanes out.
+    It reads the lanes themselves, since the race results leave empty lanes out. ``by_race`` cleans
+    them in one shuffle instead of two, but leaves all lanes of a race to the same task.
     """
-    lanes = season["race_lanes"]
+    lanes, scope, race = season["race_lanes"], season.key(), season.key("race_id")
     if not season.checked:
-        lanes = clean_lanes(lanes, season.scope)
-    race = season.key("race_id")
+        if by_race:
+            tasks, scope = task_count(lanes), season.key(TASK)
+            lanes = lanes.where("race_id IS NOT NULL").withColumn(TASK, task_of(tasks, *race))
+            lanes = dealt(lanes, tasks)
+        lanes = clean_lanes(lanes, scope)
     per_race = lanes.groupBy(race).agg(
         F.count("*").alias("slots"), F.count("swimmer_id").alias("used")
     )

@@ -31,6 +31,9 @@ from tumbleturn.views.results import (
     valid_swims,
 )
 
+# A swimmer with more swims than this is shared among several tasks.
+TASK_SWIMS = 100_000
+
 _SEASON_ORDER = ("week", "source_row")
 _SWIM = ("source_row", "swimmer_id", "swimmer_name", "week", "time_seconds")
 
@@ -40,7 +43,8 @@ def improvements(
 ) -> DataFrame:
     """Each swim but a swimmer's first, with the seconds gained on the swim before it."""
     swims, swimmer = _swims_in(results, stroke), [*scope, "swimmer_id"]
-    paired = previous_value(swims, swimmer, _SEASON_ORDER, "time_seconds", "previous", _block())
+    swims, block = _in_blocks(swims, swimmer)
+    paired = previous_value(swims, swimmer, _SEASON_ORDER, "time_seconds", "previous", block)
     return paired.where("previous IS NOT NULL").select(
         *scope,
         "source_row",
@@ -68,7 +72,8 @@ def running_averages(
     """Each swim with the swimmer's number of swims and mean time up to and including it."""
     swims, swimmer = _swims_in(results, stroke), [*scope, "swimmer_id"]
     amounts = {"races_so_far": F.lit(1), **time_addends("time_seconds")}
-    return running_totals(swims, swimmer, _SEASON_ORDER, amounts, _block()).select(
+    swims, block = _in_blocks(swims, swimmer)
+    return running_totals(swims, swimmer, _SEASON_ORDER, amounts, block).select(
         *scope, *_SWIM, mean_time("races_so_far").alias("running_avg_seconds"), "races_so_far"
     )
 
@@ -179,6 +184,12 @@ def _stored_swims(spark: SparkSession, tables_dir: str, stroke: str) -> DataFram
     return materialise(swims.select(*_SWIM, "division_label", "stroke_type", "completed_flag"))
 
 
-def _block() -> Column:
-    """A stretch of the season's order that holds at most a million of one swimmer's swims."""
-    return F.struct("week", stretch().alias("stretch"))
+def _in_blocks(swims: DataFrame, swimmer: Sequence[str]) -> tuple[DataFrame, Column]:
+    """The swims, and the stretch of the season that holds at most a million of one swimmer's.
+
+    Each further block costs a row that sums up those before, so most swimmers get only one.
+    """
+    sizes = swims.groupBy(*swimmer).agg(F.count("*").alias("_swims"))
+    crowded = materialise(sizes.where(F.col("_swims") > TASK_SWIMS))
+    block = F.when(F.isnotnull("_swims"), F.struct("week", stretch().alias("stretch")))
+    return lookup(swims, crowded, swimmer, "left"), block

@@ -14,11 +14,11 @@ from tumbleturn.functions.outcomes import is_failure
 from tumbleturn.operators.frames import row_counts, union_all
 from tumbleturn.operators.parallel import run_together
 from tumbleturn.plans.warehouse import Warehouse, add_sheet_rows
-from tumbleturn.scratch import materialise, scratch_scope
-from tumbleturn.sources.releases import Draft, Release, draft_replacement
+from tumbleturn.scratch import COMPACT, materialise, scratch_scope
+from tumbleturn.sources.releases import COMPRESSED, Draft, Release, draft_replacement
 from tumbleturn.sources.tables import Season, read_table
 from tumbleturn.views.catalog import season_views
-from tumbleturn.views.results import race_results
+from tumbleturn.views.results import RESULT_COLUMNS, race_results
 
 # Columns of the race results that no report reads, and that are therefore not stored for them.
 _UNREPORTED = ("race_lane_id", "race_id", "pool_location", "meet_id")
@@ -86,7 +86,7 @@ def write_season_reports(
             "dnf_anomalies": lambda: participation.frequent_failures(
                 results, asked.min_races, scope
             ),
-            "lane_utilisation": lambda: participation.lanes_filled(season),
+            "lane_utilisation": lambda: participation.lanes_filled(season, by_race=True),
             "personal_best_weeks": lambda: best_times.peak_weeks(results, asked.stroke, scope),
             "multi_stroke_tracker": lambda: participation.all_rounder_results(
                 results, *tracked, scope
@@ -187,14 +187,16 @@ def _report_sizes(release: Release) -> DataFrame:
 
 
 def _views_on_stored_results(season: Season) -> dict[str, DataFrame]:
-    return season_views(season, results=materialise(race_results(season).drop(*_UNREPORTED)))
+    reported = [name for name in RESULT_COLUMNS if name not in _UNREPORTED]
+    results = race_results(season, reported, by_division=True)
+    return season_views(season, results=materialise(results, **COMPACT))
 
 
 def _build_and_write(draft: Draft, builders: Mapping[str, Callable[[], DataFrame]]) -> None:
     """Building a report can itself run Spark jobs, so that too is done side by side."""
 
     def write(name: str) -> None:
-        draft.write(name, builders[name]())
+        draft.write(name, builders[name](), **COMPRESSED)
 
     run_together(draft.spark, {name: partial(write, name) for name in builders})
 

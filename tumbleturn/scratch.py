@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tumbleturn.files import hadoop_path
 
+# Write options for large tables of ids and counters, which this format stores as differences.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -57,7 +60,10 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialise(
-    rows: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None
+    rows: DataFrame,
+    partition_by: Sequence[str] = (),
+    reader: SparkSession | None = None,
+    **options: str,
 ) -> DataFrame:
     """Compute ``rows`` once, now, and return them without their lineage.
 
@@ -65,7 +71,7 @@ def materialise(
     """
     spark = reader or rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
