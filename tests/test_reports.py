@@ -1,6 +1,7 @@
 """What the reporting jobs publish."""
 
 from collections import Counter
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,3 +58,10 @@ def test_an_analyst_cannot_run_a_command(spark, odd_dir):
     with pytest.raises(ParseException):
         adhoc_view_sql(spark, odd_dir, statement="DROP VIEW v_race_results")
     assert spark.catalog.tableExists("v_race_results")
+
+
+def test_the_trending_page_keeps_the_swims_of_a_division_together(spark, odd_dir, tmp_path):
+    dashboard_refresh(spark, odd_dir, str(tmp_path))
+    (folder,) = current_release(spark, str(tmp_path)).folders("trending/v_weekly_trends")
+    divisions = [name for name, _ in groupby(pq.read_table(folder)["division_id"].to_pylist())]
+    assert len(divisions) == len(set(divisions)) > 1

@@ -161,7 +161,7 @@ def dashboard_refresh(
     with scratch_scope(spark):
         views = _views_on_stored_results(Season.from_folder(spark, tables_dir))
         results, points = views["v_race_results"], views["v_season_points"]
-        audit = materialise(views["v_nomination_audit"])
+        audit = materialise(views["v_nomination_audit"], **COMPACT)
         pages = {
             "overview/season_overview": lambda: dashboard.division_overview(points),
             "trending/v_weekly_trends": lambda: views["v_weekly_trends"],
