@@ -5,12 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.builders import lane, register, write_tables
+from tests.support.builders import lane, nomination, register, write_file, write_tables
+from tests.support.comparing import rows_of
 from tumbleturn import Season
 from tumbleturn.cli import commands
 from tumbleturn.functions.text import WHITE_SPACE
 from tumbleturn.operators.joins import lookup, without_match
 from tumbleturn.sources.releases import Draft
+from tumbleturn.streaming import commands as live
 from tumbleturn.views.results import in_stroke, of_swimmers, race_results
 
 QUERIES = commands()
@@ -184,3 +186,24 @@ def test_the_season_run_cleans_all_lanes_in_one_shuffle(spark, odd_dir, plan_of,
     plan = plan_of(written["lane_utilisation"])
     assert "race_lanes.parquet" in plan
     assert not re.search(r"Exchange hashpartitioning.*swimmer_id", plan)
+
+
+@pytest.fixture
+def large_batches(configure, monkeypatch):
+    """Treat each batch of a stream as too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "2"})
+    monkeypatch.setattr("tumbleturn.sources.keyed_tables.FEW_ROWS", 0)
+
+
+def test_stored_statuses_are_shuffled_once_for_a_batch(
+    spark, tmp_path, plan_of, written, large_batches
+):
+    folders = [str(tmp_path / name) for name in ("sign-ups", "lanes", "register", "store")]
+    write_tables(tmp_path / "register", register())
+    for row, (nominated, raced) in enumerate([("swmr01", "swmr02"), ("swmr03", "swmr01")]):
+        write_file(f"{folders[0]}/{row}.parquet", "nominations", [nomination(row, nominated)])
+        write_file(f"{folders[1]}/{row}.parquet", "race_lanes", [lane(row, raced)])
+        turnout = live.live_nomination_audit(spark, *folders)
+    for query in (written["pair_statuses"], turnout):
+        assert shuffles_after(plan_of(query), "/pair_statuses") == [1]
+    assert rows_of(turnout) == [("freestyle/1", 1, 1, 1)]

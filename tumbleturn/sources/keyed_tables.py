@@ -1,16 +1,23 @@
 """Published tables that take upserts and deletes."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tumbleturn.operators.dedupe import keep_first
 from tumbleturn.operators.frames import literal_table
+from tumbleturn.operators.grouping import in_small_tasks
 from tumbleturn.operators.joins import with_match
+from tumbleturn.scratch import COMPACT
 from tumbleturn.sources.releases import Draft, Release
 
+# The keys of up to this many rows are sent to every executor.
+FEW_ROWS = 100_000
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -24,6 +31,8 @@ class KeyedTable:
     key: tuple[str, ...]
     schema: str
 
+    _write_options: ClassVar[dict[str, str]] = {}
+
     def read(self, release: Release, among: DataFrame | None = None) -> DataFrame:
         """The table's rows; it is empty before its first upsert.
 
@@ -36,13 +45,13 @@ class KeyedTable:
         if among is not None:
             versions = self._narrowed(versions, among.distinct())
         if len(release.folders(self.name)) > 1:
-            versions = self._newest(versions)
-        return versions.where("NOT _deleted").select(StructType.fromDDL(self.schema).names)
+            versions = self._newest(self._gathered(versions))
+        return self._rows(versions)
 
     def upsert(self, draft: Draft, rows: DataFrame, delete_when: Column | None = None) -> None:
         """Insert or replace ``rows``, one per key; those meeting ``delete_when`` are deleted."""
-        versions = self.versions(draft, rows, delete_when)
-        draft.append(self.name, versions, self._newest, F.col("_deleted"), cluster_by=self.key[0])
+        versions, deleted = self.versions(draft, rows, delete_when), F.col("_deleted")
+        draft.append(self.name, versions, self._newest, deleted, self.key[0], **self._write_options)
 
     def versions(
         self, draft: Draft, rows: DataFrame, delete_when: Column | None = None
@@ -64,3 +73,41 @@ class KeyedTable:
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         return keep_first(versions, self.key, [F.desc("_release")])
+
+    def _gathered(self, versions: DataFrame) -> DataFrame:
+        return versions
+
+    def _rows(self, versions: DataFrame) -> DataFrame:
+        return versions.where("NOT _deleted").select(StructType.fromDDL(self.schema).names)
+
+
+@dataclass(frozen=True)
+class GroupedTable(KeyedTable):
+    """A large keyed table whose rows are added up in small groups.
+
+    Rows that agree in the key columns ``together``, whose values may not be hot, are read by one
+    task. A single shuffle then serves both to compare their versions and to group them.
+    """
+
+    together: tuple[str, ...]
+
+    _write_options: ClassVar[dict[str, str]] = COMPACT
+
+    def history(self, draft: Draft, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """Stored ``rows`` that are yet to be upserted, and all row versions in their groups.
+
+        ``group`` names key columns, among them those of ``together``. For many rows, the other
+        groups are dropped after the shuffle, since picking them first would take another.
+        """
+        versions, keys = self.versions(draft, rows), rows.select(*group)
+        if self.name not in draft:
+            return self._gathered(versions)
+        earlier = draft.read(self.name, near=keys)
+        if rows.count() <= FEW_ROWS:
+            earlier = with_match(earlier, F.broadcast(keys.distinct()), group)
+        latest = F.max("_release").over(Window.partitionBy(*group))
+        stacked = self._gathered(versions.unionByName(earlier)).withColumn("_latest", latest)
+        return stacked.where(F.col("_latest") == draft.number).drop("_latest")
+
+    def _gathered(self, versions: DataFrame) -> DataFrame:
+        return in_small_tasks(versions, *self.together)

@@ -157,6 +157,7 @@ class Draft(Release):
         live: Callable[[DataFrame], DataFrame] | None = None,
         tombstone: Column | None = None,
         cluster_by: str | None = None,
+        **options: Any,
     ) -> None:
         """Add rows to a data set, at a cost that follows the rows rather than the data set.
 
@@ -168,7 +169,7 @@ class Draft(Release):
         gain by that. After the first, a part is therefore cut once a small one follows it.
         """
         earlier = self.data_sets.get(name, DataSet("parquet", {}, []))
-        self.write(name, rows)
+        self.write(name, rows, **options)
         schema, parts = self.data_sets[name].schema, [*earlier.parts, self._part(name)]
         sizes = [earlier.sizes.get(part) or self._size(part) for part in parts]
         ranges, kept = dict(earlier.ranges), _parts_to_keep(sizes)
@@ -187,7 +188,7 @@ class Draft(Release):
                 ranges[part] = min(ranges_for(chosen), _MAX_RANGES)
                 merged = merged.withColumn("range", _range_of(cluster_by, ranges[part]))
                 writer = merged.hint("rebalance", "range").write.partitionBy("range")
-            writer.parquet(f"{self.root}/{part}")
+            writer.options(**options).parquet(f"{self.root}/{part}")
             parts[chosen], sizes[chosen] = [part], [self._size(part)]
 
         for at in range(kept):

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tumbleturn.cleaning.poolside import complete_nominations, is_complete_nomination
 from tumbleturn.operators.joins import lookup
-from tumbleturn.scratch import materialise
-from tumbleturn.sources.keyed_tables import KeyedTable
+from tumbleturn.scratch import COMPACT, materialise
+from tumbleturn.sources.keyed_tables import GroupedTable, KeyedTable
 from tumbleturn.sources.releases import Draft, Release
 from tumbleturn.sources.tables import SCHEMAS, Season
 from tumbleturn.streaming.feeds import keep_current
@@ -18,7 +18,8 @@ from tumbleturn.views.dimensions import scheduled_events, swimmer_dim
 from tumbleturn.views.nominations import combined_statuses, pair_statuses, status_totals
 
 # Sign-ups arrive event by event, so the event leads the key and the tables are clustered by it.
-_PAIR = ("meet_event_id", "swimmer_id")
+_EVENT = ("meet_event_id",)
+_PAIR = (*_EVENT, "swimmer_id")
 
 NOMINATIONS = KeyedTable(
     "nominations",
@@ -30,8 +31,11 @@ NOMINATIONS = KeyedTable(
 )
 RECEIVED = KeyedTable("received", key=(*_PAIR, "source_row"), schema=SCHEMAS["nominations"])
 SET_ASIDE = KeyedTable("set_aside", key=("source_row",), schema=SCHEMAS["nominations"])
-PAIR_STATUSES = KeyedTable(
-    "pair_statuses", key=_PAIR, schema="swimmer_id string, meet_event_id string, status string"
+PAIR_STATUSES = GroupedTable(
+    "pair_statuses",
+    key=_PAIR,
+    schema="swimmer_id string, meet_event_id string, status string",
+    together=_EVENT,
 )
 
 
@@ -58,13 +62,14 @@ def follow_nomination_audit(
         lanes.select("swimmer_id", "race_id"), allowMissingColumns=True
     )
     events = materialise(scheduled_events(register).select("meet_event_id"))
-    swimmers = materialise(swimmer_dim(register).select("swimmer_id"))
+    swimmers = materialise(swimmer_dim(register).select("swimmer_id")).hint("merge")
 
     def store(draft: Draft, batch: DataFrame) -> None:
-        arrived = lookup(pair_statuses(batch, batch, register), events, ["meet_event_id"])
-        arrived = materialise(lookup(arrived, swimmers, ["swimmer_id"]))
-        stored = PAIR_STATUSES.read(draft, among=arrived.select(*_PAIR))
-        PAIR_STATUSES.upsert(draft, combined_statuses(arrived.unionByName(stored), _PAIR))
+        arrived = pair_statuses(batch, batch, register).join(events, "meet_event_id")
+        arrived = materialise(lookup(arrived, swimmers, ["swimmer_id"]), **COMPACT)
+        # A pair never loses a side, so its outdated statuses do no harm.
+        statuses = PAIR_STATUSES.history(draft, arrived, _PAIR)
+        PAIR_STATUSES.upsert(draft, combined_statuses(statuses, _PAIR))
 
     return keep_current(both, store_dir, store, every)
 
