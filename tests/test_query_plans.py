@@ -207,3 +207,16 @@ def test_stored_statuses_are_shuffled_once_for_a_batch(
     for query in (written["pair_statuses"], turnout):
         assert shuffles_after(plan_of(query), "/pair_statuses") == [1]
     assert rows_of(turnout) == [("freestyle/1", 1, 1, 1)]
+
+
+def test_the_scorecard_sorts_lanes_only_in_tasks_of_a_steady_size(spark, odd_dir, plan_of):
+    plan = plan_of(QUERIES["v_coach_scorecard"](spark, odd_dir))
+    steps = min(steps_after(plan, "race_lanes.parquet"), key=len)
+    source, sorted_after = "FileScan", []
+    for step in steps:
+        if step.startswith("Exchange"):
+            source = step
+        elif step.startswith("Sort "):
+            sorted_after.append(source)
+    assert sorted_after
+    assert all("REPARTITION_BY_NUM" in source for source in sorted_after)

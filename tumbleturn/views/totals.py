@@ -10,7 +10,7 @@ from tumbleturn.functions.outcomes import entry_tallies, entry_totals
 from tumbleturn.operators.grouping import in_small_tasks
 from tumbleturn.sources.tables import Season
 from tumbleturn.views.dimensions import swimmer_dim
-from tumbleturn.views.results import unnamed_results, v_race_results
+from tumbleturn.views.results import RESULT_COLUMNS, race_results, unnamed_results
 
 
 def season_points(results: DataFrame, swimmers: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -69,4 +69,6 @@ def v_season_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def v_coach_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Key figures per coach and division, scaled so that divisions of different sizes compare."""
-    return coach_scorecard(v_race_results(spark, tables_dir))
+    season = Season.from_folder(spark, tables_dir)
+    columns = [name for name in RESULT_COLUMNS if name != "race_lane_id"]
+    return coach_scorecard(race_results(season, columns, by_division=True))
