@@ -220,3 +220,15 @@ def test_the_scorecard_sorts_lanes_only_in_tasks_of_a_steady_size(spark, odd_dir
             sorted_after.append(source)
     assert sorted_after
     assert all("REPARTITION_BY_NUM" in source for source in sorted_after)
+
+
+def test_received_sign_ups_are_shuffled_once_for_a_batch(
+    spark, tmp_path, plan_of, written, large_batches
+):
+    inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
+    first = [nomination(5, "swmr01"), nomination(6, "swmr02")]
+    for number, rows in enumerate([first, [first[0], *[nomination(2, "swmr1")] * 2]]):
+        write_file(f"{inbox}/{number}.parquet", "nominations", rows)
+        kept = live.live_nominations(spark, inbox, store)
+    assert rows_of(kept, "source_row", "times_sent") == [(2, 2), (6, 1)]
+    assert shuffles_after(plan_of(written["nominations"]), "/received") == [1]

@@ -109,5 +109,9 @@ class GroupedTable(KeyedTable):
         stacked = self._gathered(versions.unionByName(earlier)).withColumn("_latest", latest)
         return stacked.where(F.col("_latest") == draft.number).drop("_latest")
 
+    def revised(self, draft: Draft, rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        """The groups of :meth:`history` as they will be once ``rows`` are upserted."""
+        return self._rows(self._newest(self.history(draft, rows, group)))
+
     def _gathered(self, versions: DataFrame) -> DataFrame:
         return in_small_tasks(versions, *self.together)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tumbleturn.cleaning.poolside import complete_nominations, is_complete_nomination
+from tumbleturn.operators.grouping import in_small_tasks
 from tumbleturn.operators.joins import lookup
 from tumbleturn.scratch import COMPACT, materialise
 from tumbleturn.sources.keyed_tables import GroupedTable, KeyedTable
@@ -21,15 +22,18 @@ from tumbleturn.views.nominations import combined_statuses, pair_statuses, statu
 _EVENT = ("meet_event_id",)
 _PAIR = (*_EVENT, "swimmer_id")
 
-NOMINATIONS = KeyedTable(
+NOMINATIONS = GroupedTable(
     "nominations",
     key=_PAIR,
     schema=(
         "swimmer_id string, meet_event_id string, source_row bigint, nomination_id string, "
         "date_nominated date, times_sent bigint"
     ),
+    together=_EVENT,
+)
+RECEIVED = GroupedTable(
+    "received", key=(*_PAIR, "source_row"), schema=SCHEMAS["nominations"], together=_EVENT
 )
-RECEIVED = KeyedTable("received", key=(*_PAIR, "source_row"), schema=SCHEMAS["nominations"])
 SET_ASIDE = KeyedTable("set_aside", key=("source_row",), schema=SCHEMAS["nominations"])
 PAIR_STATUSES = GroupedTable(
     "pair_statuses",
@@ -82,8 +86,8 @@ def event_turnout(store: Release) -> DataFrame:
 def _store_nominations(draft: Draft, batch: DataFrame) -> None:
     SET_ASIDE.upsert(draft, batch.where(~is_complete_nomination()).distinct())
     arrived = complete_nominations(batch)
-    RECEIVED.upsert(draft, arrived.distinct())
-    sent = RECEIVED.read(draft, among=arrived.select(*_PAIR))
+    sent = RECEIVED.revised(draft, arrived, _PAIR)
+    RECEIVED.upsert(draft, in_small_tasks(arrived, *_EVENT).distinct())
     firsts = sent.groupBy(*_PAIR).agg(
         F.min("source_row").alias("source_row"),
         F.min_by("nomination_id", "source_row").alias("nomination_id"),
