@@ -232,3 +232,16 @@ def test_received_sign_ups_are_shuffled_once_for_a_batch(
         kept = live.live_nominations(spark, inbox, store)
     assert rows_of(kept, "source_row", "times_sent") == [(2, 2), (6, 1)]
     assert shuffles_after(plan_of(written["nominations"]), "/received") == [1]
+
+
+def test_stored_lane_tallies_are_shuffled_once_for_a_batch(
+    spark, tmp_path, plan_of, written, large_batches
+):
+    folders = [str(tmp_path / name) for name in ("inbox", "register", "store")]
+    write_tables(tmp_path / "register", register())
+    first = [lane(1, "swmr01"), lane(100, "swmr02")]
+    for number, rows in enumerate([first, [first[0], lane(2, None)]]):
+        write_file(f"{folders[0]}/{number}.parquet", "race_lanes", rows)
+        hours = live.live_pool_utilisation(spark, *folders)
+    assert rows_of(hours, "lane_slots", "lanes_used") == [(3, 2)]
+    assert shuffles_after(plan_of(written["pool_hours"]), "/lane_tallies") == [1]

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tumbleturn.functions.numbers import percentage
 from tumbleturn.operators.joins import lookup
-from tumbleturn.scratch import materialise
-from tumbleturn.sources.keyed_tables import KeyedTable
+from tumbleturn.scratch import COMPACT, materialise
+from tumbleturn.sources.keyed_tables import GroupedTable, KeyedTable
 from tumbleturn.sources.releases import Draft
 from tumbleturn.sources.tables import Season
 from tumbleturn.streaming.feeds import keep_current
@@ -20,13 +20,14 @@ POOL_HOURS = KeyedTable(
         "utilisation_pct double"
     ),
 )
-LANE_TALLIES = KeyedTable(
+LANE_TALLIES = GroupedTable(
     "lane_tallies",
     key=(*POOL_HOURS.key, "race_id", "row_block"),
     schema=(
         "pool_location string, hour_start timestamp, race_id string, row_block bigint, "
         "slots int, used int"
     ),
+    together=POOL_HOURS.key,
 )
 
 
@@ -37,17 +38,17 @@ def follow_pool_utilisation(
 
     Rows can be weeks late and still revise their own hour, so there is no watermark.
     """
-    pools = register["races"].select("race_id", "pool_location")
+    pools = register["races"].select("race_id", "pool_location").hint("merge")
 
     def store(draft: Draft, changed: DataFrame) -> None:
-        located = materialise(lookup(changed, pools, ["race_id"]))
-        LANE_TALLIES.upsert(draft, located)
+        located = materialise(lookup(changed, pools, ["race_id"]), **COMPACT)
         hours = (
-            LANE_TALLIES.read(draft, among=located.select(*POOL_HOURS.key))
+            LANE_TALLIES.revised(draft, located, POOL_HOURS.key)
             .groupBy(*POOL_HOURS.key)
             .agg(F.sum("slots").alias("lane_slots"), F.sum("used").alias("lanes_used"))
             .withColumn("utilisation_pct", percentage("lanes_used", "lane_slots", places=1))
         )
+        LANE_TALLIES.upsert(draft, located)
         POOL_HOURS.upsert(draft, hours)
 
     return keep_current(_tallies(lanes), store_dir, store, every)
