@@ -84,3 +84,16 @@ def test_a_crowded_swimmer_is_followed_across_blocks(spark, monkeypatch):
     means = rows_of(progress.running_averages(results), "running_avg_seconds")
     assert means == [(33.0,), (35.0,), (37.0,), (38.0,), (39.0,), (40.0,)]
     assert rows_of(progress.improvements(results), "improvement_seconds") == [(2.0,)] * 3 + [(4.0,)]
+
+
+def test_keys_of_records_are_checked_in_small_shares(spark, monkeypatch, capsys):
+    sheet_rows = frame(spark, "sheet_rows", sheet_rows_of({(1, 1): sound_workbook()}))
+    records = materialise(clean_records(sheet_rows))
+    monkeypatch.setattr(grouping, "TASK_BYTES", 64)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    find_violations(records).explain()
+    plan = capsys.readouterr().out
+    tasks = re.findall(r"Exchange \w+\(.*, (\d+)\), [A-Z_]+,", plan)
+    assert len(tasks) == 3
+    assert min(map(int, tasks)) >= 8 * grouping.task_count(records)
+    assert not re.search("BroadcastHashJoin.*LeftAnti", plan)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tumbleturn.entities import NUMERIC_KINDS, Entity, Field, Unique
 from tumbleturn.functions.numbers import parsed_integer, parsed_number
 from tumbleturn.operators.frames import literal_table
-from tumbleturn.operators.grouping import in_small_tasks
-from tumbleturn.operators.joins import without_match
+from tumbleturn.operators.grouping import TASK, dealt, in_small_tasks, task_count, task_of
+from tumbleturn.operators.joins import lookup
 
 
 class Rule(StrEnum):
@@ -33,6 +33,9 @@ class Rule(StrEnum):
 VALUE_RULES = (Rule.NOT_NULL, Rule.ENUM, Rule.RANGE, Rule.NUMBER)
 KEY_RULES = (Rule.PRIMARY_KEY, Rule.UNIQUE)
 
+# A record is a few bytes in its file, but gives several wide keys in memory.
+_KEY_WEIGHT = 8
+
 
 def value_rules(field: Field) -> list[Rule]:
     """The rules that a field's value obeys on its own."""
@@ -90,7 +93,7 @@ def shared_keys(
     # Nearly every key is unique, so counting before the shuffle would only fill memory.
     group = [*scope, "entity", "rule", "rule_name", *parts]
     return (
-        in_small_tasks(keyed.select(*group, "source_row"), *group)
+        in_small_tasks(keyed.select(*group, "source_row"), *group, weight=_KEY_WEIGHT)
         .groupBy(group)
         .agg(
             F.concat_ws("|", *parts).alias("key_value"),
@@ -120,12 +123,21 @@ def broken_references(
         .drop("fields", "position")
     )
     parents = sorted({parent for *_, parent in links})
-    parent_keys = (
-        records.where(F.col("entity").isin(parents))
-        .selectExpr(*scope, "entity AS parent", "fields[0] AS bad_value")
-        .distinct()
+    parent_keys = records.where(F.col("entity").isin(parents)).selectExpr(
+        *scope, "entity AS parent", "fields[0] AS bad_value"
     )
-    dangling = without_match(references, parent_keys, [*scope, "parent", "bad_value"])
+    key = [*scope, "parent", "bad_value"]
+    # Only a league-wide id can be hot, and so needs a join that Spark may split.
+    if scope:
+        tasks = task_count(records, _KEY_WEIGHT)
+        references, parent_keys = (
+            dealt(side.withColumn(TASK, task_of(tasks, *key)), tasks)
+            for side in (references, parent_keys)
+        )
+        key = ["bad_value", *scope, "parent", TASK]
+    # The keys grow with the records and take many times their file size, so are never broadcast.
+    known = parent_keys.distinct().withColumn("_known", F.lit(True)).hint("merge")
+    dangling = lookup(references, known, key, "left").where("_known IS NULL").drop("_known", TASK)
     return dangling.withColumn("rule", F.lit(Rule.FOREIGN_KEY))
 
 

@@ -21,17 +21,20 @@ _MOST_TASKS = 1 << 15
 _FILES_SIZED = 32
 
 
-def task_count(rows: DataFrame) -> int:
-    """The tasks for ``rows``, estimated from their source files without running a job."""
+def task_count(rows: DataFrame, weight: int = 1) -> int:
+    """The tasks for ``rows``, estimated from their source files without running a job.
+
+    ``weight`` is for rows that take so many times the usual memory for each byte of their files.
+    """
     spark, paths = rows.sparkSession, sorted(rows.inputFiles())
     sized = paths[:: 1 + len(paths) // _FILES_SIZED]
     size = sum(files.size(spark, unquote(path)) for path in sized) * len(paths) // (len(sized) or 1)
-    return max(min(size // TASK_BYTES, _MOST_TASKS), spark.sparkContext.defaultParallelism)
+    return max(min(size * weight // TASK_BYTES, _MOST_TASKS), spark.sparkContext.defaultParallelism)
 
 
-def in_small_tasks(rows: DataFrame, *keys: Column | str) -> DataFrame:
+def in_small_tasks(rows: DataFrame, *keys: Column | str, weight: int = 1) -> DataFrame:
     """The rows dealt by ``keys``, none of whose values may be hot, to tasks of a steady size."""
-    return rows.repartition(task_count(rows), *keys)
+    return rows.repartition(task_count(rows, weight), *keys)
 
 
 def task_of(tasks: int, *keys: Column | str) -> Column:
