@@ -181,3 +181,29 @@ def test_frequent_seeds_give_the_same_passages_in_several_lots(spark, monkeypatc
     found = repeated_passages(documents(spark, dict(enumerate(texts))))
     expected = [(12 * n + 11, 12 * n + 10, 141, 191) for n in range(4)]
     assert rows_of(found, "doc_id", "source_id", "start", "end") == expected
+
+
+def test_a_common_footer_is_matched_only_between_texts_that_share_more(spark, monkeypatch):
+    compared, chained = set(), searching._chained
+
+    def recording(matches, search):
+        pairs = matches.selectExpr("place.doc_id", "source.doc_id AS source_id").distinct()
+        compared.update(rows_of(pairs.where("doc_id <> source_id")))
+        return chained(matches, search)
+
+    monkeypatch.setattr(searching, "_chained", recording)
+    footer = prose(70, 14)
+    texts = {n: f"w{n} " * 40 + footer for n in range(60)}
+    texts[60] = "w7 " * 40 + "and " + footer
+    found = repeated_passages(documents(spark, texts))
+    assert rows_of(found, "doc_id", "source_id", "start", "end") == [(60, 7, 0, 55)]
+    assert compared == {(60, 7)}
+
+
+def test_a_passage_of_frequent_seeds_takes_in_a_common_footer_after_a_gap(spark):
+    footer, passage = prose(70, 14), prose(71, 80)
+    texts = {n: f"<{n} {footer}" for n in range(200)}
+    texts |= {n: f"<{n} {passage}" for n in range(200, 220)}
+    texts |= {220: f"<220 {passage} {footer}", 221: f"<221 {passage} {prose(72, 9, 'bb')} {footer}"}
+    found = repeated_passages(documents(spark, texts)).where("doc_id = 221")
+    assert rows_of(found, "source_id", "start", "end") == [(200, 1, 81), (220, 1, 104)]
