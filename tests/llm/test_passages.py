@@ -194,9 +194,9 @@ def test_a_common_footer_is_matched_only_between_texts_that_share_more(spark, mo
     monkeypatch.setattr(searching, "_chained", recording)
     footer = prose(70, 14)
     texts = {n: f"w{n} " * 40 + footer for n in range(60)}
-    texts[60] = "w7 " * 40 + "and " + footer
+    texts[60] = "w7 " * 40 + f"{prose(73, 6, 'bb')} {footer}"
     found = repeated_passages(documents(spark, texts))
-    assert rows_of(found, "doc_id", "source_id", "start", "end") == [(60, 7, 0, 55)]
+    assert rows_of(found, "doc_id", "source_id", "start", "end") == [(60, 7, 0, 60)]
     assert compared == {(60, 7)}
 
 
@@ -204,6 +204,6 @@ def test_a_passage_of_frequent_seeds_takes_in_a_common_footer_after_a_gap(spark)
     footer, passage = prose(70, 14), prose(71, 80)
     texts = {n: f"<{n} {footer}" for n in range(200)}
     texts |= {n: f"<{n} {passage}" for n in range(200, 220)}
-    texts |= {220: f"<220 {passage} {footer}", 221: f"<221 {passage} {prose(72, 9, 'bb')} {footer}"}
+    texts |= {220: f"<220 {passage} {footer}", 221: f"<221 {passage} {prose(72, 3, 'bb')} {footer}"}
     found = repeated_passages(documents(spark, texts)).where("doc_id = 221")
-    assert rows_of(found, "source_id", "start", "end") == [(200, 1, 81), (220, 1, 104)]
+    assert rows_of(found, "source_id", "start", "end") == [(200, 1, 81), (220, 1, 98)]
