@@ -194,9 +194,9 @@ def test_a_common_footer_is_matched_only_between_texts_that_share_more(spark, mo
     monkeypatch.setattr(searching, "_chained", recording)
     footer = prose(70, 14)
     texts = {n: f"w{n} " * 40 + footer for n in range(60)}
-    texts[60] = "w7 " * 40 + f"{prose(73, 6, 'bb')} {footer}"
+    texts |= {-1: "w7 " * 6, 60: "w7 " * 40 + "and " + footer}
     found = repeated_passages(documents(spark, texts))
-    assert rows_of(found, "doc_id", "source_id", "start", "end") == [(60, 7, 0, 60)]
+    assert rows_of(found, "doc_id", "source_id", "start", "end") == [(60, 7, 0, 55)]
     assert compared == {(60, 7)}
 
 
