@@ -207,3 +207,27 @@ def test_a_passage_of_frequent_seeds_takes_in_a_common_footer_after_a_gap(spark)
     texts |= {220: f"<220 {passage} {footer}", 221: f"<221 {passage} {prose(72, 3, 'bb')} {footer}"}
     found = repeated_passages(documents(spark, texts)).where("doc_id = 221")
     assert rows_of(found, "source_id", "start", "end") == [(200, 1, 81), (220, 1, 98)]
+
+
+def form(n, first, second):
+    """Three common lines of 39 words in all, with two blanks and an ending of its own."""
+    lines = [prose(73 + line, 13) for line in range(3)]
+    return f"{lines[0]} {first} {lines[1]} {second} {lines[2]} {n}> {prose(7000 + n, 20, 'bb')}"
+
+
+def test_texts_with_the_same_few_lines_are_not_all_paired(spark, monkeypatch):
+    pairs, tiled_join = [], searching.tiled_join
+
+    def recording(*arguments):
+        joined = tiled_join(*arguments)
+        pairs.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(searching, "tiled_join", recording)
+    texts = {n: form(n, f"a{n}", f"b{n}") for n in range(120)}
+    # These two share no seed but those of the common lines, and neither is the first to have them.
+    opening = prose(76, 12, "cc")
+    texts |= {70: f"{opening} {texts[70]}", 110: f"{replaced(opening, [3, 7, 11])} {texts[110]}"}
+    found = repeated_passages(documents(spark, texts))
+    assert rows_of(found, "doc_id", "source_id", "start", "end") == [(110, 70, 0, 53)]
+    assert sum(pairs) < len(texts)
